@@ -20,6 +20,7 @@ class SilverModel:
     """A table that grows by the cleaned rows of its source's new deliveries.
 
     `finish` takes the accepted rows, then the parents. A `distinct` table holds no row twice.
+    Unless a model `reshapes`, it has exactly one row per accepted raw row.
     """
 
     name: str
@@ -28,6 +29,7 @@ class SilverModel:
     finish: Callable[..., DataFrame] = _unchanged
     parents: tuple[str, ...] = ()
     distinct: bool = False
+    reshapes: bool = False
 
     write_mode = "append"
 
@@ -65,12 +67,20 @@ STAGES: tuple[tuple[Model, ...], ...] = (
     (
         SilverModel("silver_payments", declared.PAYMENTS, silver.payment_rules),
         SilverModel(
-            "silver_coin_change", declared.COIN_CHANGE, silver.rate_rules, silver.rates_by_currency
+            "silver_coin_change",
+            declared.COIN_CHANGE,
+            silver.rate_rules,
+            silver.rates_by_currency,
+            reshapes=True,
         ),
         SilverModel("silver_check_in", declared.CHECK_IN, silver.check_in_rules),
         SilverModel("silver_updates", declared.UPDATES, silver.update_rules),
         SilverModel(
-            "silver_flight_schedule", declared.FLIGHT_SCHEDULE, silver.schedule_rules, distinct=True
+            "silver_flight_schedule",
+            declared.FLIGHT_SCHEDULE,
+            silver.schedule_rules,
+            distinct=True,
+            reshapes=True,
         ),
     ),
     (

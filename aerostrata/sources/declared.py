@@ -23,7 +23,11 @@ _TOPIC_FILES = {"recursiveFileLookup": "true"}
 
 @dataclass(frozen=True)
 class Source:
-    """One raw feed. Every column is text unless `numeric` lists it."""
+    """One raw feed.
+
+    Every column is text unless `numeric` lists it. `stray_header` gives the value by which a
+    header line shows up as a row in a feed that should have none.
+    """
 
     name: str
     folder: str
@@ -32,6 +36,7 @@ class Source:
     numeric: tuple[str, ...] = ()
     spellings: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
+    stray_header: Mapping[str, str] = field(default_factory=dict)
     topic: str | None = None
 
     @property
@@ -103,6 +108,7 @@ FLIGHT_BOOKING = Source(
         BATCH,
     ),
     options=_CSV_FILES,
+    stray_header={"d_d": "D_D"},
 )
 FLIGHT_SCHEDULE = Source(
     name="raw_flight_schedule",
