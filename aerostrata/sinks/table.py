@@ -43,6 +43,7 @@ class Table:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._folder = Folder(spark, location)
+        self.location = self._folder.location
         self.version = self._folder.count("_versions")
         self._state: dict[str, Any] = {"notes": {}}
         if self.version:
@@ -122,11 +123,11 @@ class Table:
             stored = StructType.fromJson(self._state["data"]["schema"]).simpleString()
             given = rows.schema.simpleString()
             if given != stored:
-                raise ValueError(f"{self._folder.location} holds {stored}, not {given}")
+                raise ValueError(f"{self.location} holds {stored}, not {given}")
 
     def _read(self, area: str) -> DataFrame:
         if area not in self._state:
-            raise FileNotFoundError(f"no {area} has been written to {self._folder.location}")
+            raise FileNotFoundError(f"no {area} has been written to {self.location}")
         return self._scan(self._state[area])
 
     def _scan(self, files: Mapping[str, Any]) -> DataFrame:
