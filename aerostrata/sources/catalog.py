@@ -23,7 +23,9 @@ class BronzeCatalog:
         self._spark = spark
         self._database = "`" + database.replace("`", "``") + "`"
         self._bronze_dir = bronze_dir
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database}")
+        # The database gets an empty folder of its own, so that dropping it cannot touch a feed.
+        own_folder = _quoted(f"{bronze_dir}/_database")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {own_folder}")
 
     def register(self, source: Source) -> None:
         """Create the source's table with its declared schema; batches appear with `sync`."""

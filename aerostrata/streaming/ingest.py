@@ -57,7 +57,8 @@ def _bronze_rows(records: DataFrame, source: Source) -> DataFrame:
     )
 
 
-def _land(bronze: Folder, flush_records: int, messages: DataFrame, batch: MicroBatch) -> None:
+def land(bronze: Folder, flush_records: int, messages: DataFrame, batch: MicroBatch) -> None:
+    """Write one micro-batch of broker records to the folders that do not have it yet."""
     flush, draft = f"flush-{batch.stream_id}-{batch.number:08d}", f"_draft-{uuid4().hex}"
 
     def write(folder: str, rows: DataFrame) -> None:
@@ -84,7 +85,7 @@ def ingestion(messages: DataFrame, bronze_dir: str, flush_records: int = FLUSH_R
     """The job that lands a stream of broker records, at most `flush_records` of them per file."""
     bronze = Folder(messages.sparkSession, bronze_dir)
     checkpoint = bronze.child("checkpoints/ingestion")
-    return StreamJob(messages, checkpoint, partial(_land, bronze, flush_records))
+    return StreamJob(messages, checkpoint, partial(land, bronze, flush_records))
 
 
 def _read_flushes(spark: SparkSession, bronze_dir: str, folder: str, schema: str) -> DataFrame:

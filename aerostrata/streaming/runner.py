@@ -36,13 +36,17 @@ class MicroBatch:
         return table.notes.get("micro_batch", -1) >= self.number
 
 
-@dataclass(frozen=True)
 class StreamJob:
     """A stream, where it saves its progress, and a handler that may safely see a batch twice."""
 
-    stream: DataFrame
-    checkpoint: str
-    handle: Callable[[DataFrame, MicroBatch], None]
+    def __init__(
+        self, stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, MicroBatch], None]
+    ):
+        self.stream = stream
+        self.checkpoint = checkpoint
+        self.handle = handle
+        self._between_batches = Event()
+        self._between_batches.set()
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the saved progress, then stop."""
@@ -61,21 +65,25 @@ class StreamJob:
         try:
             while not shutdown.is_set() and not query.awaitTermination(0.2):
                 pass
+            self._between_batches.wait()
         finally:
             query.stop()
-        log.info("shutting down after a last pass over %s", self.checkpoint)
+        log.info("shutting down after a last pass from %s", self.checkpoint)
         self.catch_up()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        context = self.stream.sparkSession.sparkContext
-
-        def handle(rows: DataFrame, number: int) -> None:
-            self.handle(rows, MicroBatch(context.getLocalProperty("sql.streaming.queryId"), number))
-
         return (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
-            .foreachBatch(handle)
+            .foreachBatch(self._process)
             .start()
         )
+
+    def _process(self, rows: DataFrame, number: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self._between_batches.clear()
+        try:
+            self.handle(rows, MicroBatch(stream_id, number))
+        finally:
+            self._between_batches.set()
