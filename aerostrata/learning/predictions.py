@@ -9,6 +9,7 @@ from aerostrata.functions.numbers import HOME_CURRENCY, ratio
 from aerostrata.functions.times import DAY, HOUR, elapsed
 from aerostrata.learning.runs import ModelRun, is_before
 from aerostrata.operators.screening import all_present
+from aerostrata.plans.gold import SCHEDULE_LABELS
 from aerostrata.plans.silver import RATE_COLUMNS
 from aerostrata.plans.warehouse import Warehouse
 from aerostrata.reports.facts import (
@@ -23,7 +24,7 @@ DEPARTURE_CUTOFF = date(2025, 5, 1)
 BOOKING_CUTOFF = date(2025, 4, 15)
 FORECAST_HORIZON = timedelta(days=14)
 
-_SCHEDULE = ("departure_date", "departure_airport", "destination", "airline_name")
+_SALE = ("flight_price_ils", "passenger_count")
 
 
 def _clipped(value: Column, low: float, high: float) -> Column:
@@ -47,19 +48,12 @@ def no_show_model(
 ) -> DataFrame:
     """The chance that a booking never checks in, from what is known before check-in opens."""
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
-    cases = (
-        bookings_with_flights(warehouse, "inner")
-        .where(~is_cancelled())
-        .select(
-            "booking_id",
-            F.isnull("check_in_date").alias("no_show"),
-            "user_id",
-            "booking_date",
-            "departure_date",
-            "passenger_count",
-            "num_of_payments",
-        )
+    known = ["booking_id", "user_id", "booking_date", "passenger_count", "num_of_payments"]
+    trips = bookings_with_flights(
+        warehouse, [*known, "check_in_date"], ["departure_date", "status"], "inner"
     )
+    no_show = F.isnull("check_in_date").alias("no_show")
+    cases = trips.where(~is_cancelled()).select(*known, "departure_date", no_show)
     features = {
         "lead_months": _lead_days() / 30,
         "undated": F.isnull("booking_date"),
@@ -84,11 +78,9 @@ def flight_delay_model(
     """The chance that a flight leaves more than 15 minutes late, from the schedule alone."""
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
     delayed = (delay_minutes() > DELAY_TOLERANCE_MINUTES).alias("delayed")
-    cases = (
-        warehouse.rows("gold_flights")
-        .select("flight_id", delayed, "departure_date", "departure_airport", "airline_name")
-        .where(all_present("delayed"))
-    )
+    planned = ["flight_id", "departure_date", "departure_airport", "airline_name"]
+    flights = warehouse.rows("gold_flights", *planned, "status", "new_departure_date")
+    cases = flights.select(*planned, delayed).where(all_present("delayed"))
     features = {
         "airline": F.col("airline_name"),
         "airport": F.col("departure_airport"),
@@ -113,11 +105,14 @@ def fare_model(
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
     price, party, fare = F.col("flight_price_ils"), F.col("passenger_count"), F.col("fare_ils")
     convertible = F.col("original_currency_type").isin(HOME_CURRENCY, *RATE_COLUMNS)
-    cases = (
-        bookings_with_flights(warehouse, "inner")
-        .where(all_present("booking_date") & convertible & (price > 0) & (party > 0))
-        .select("booking_id", ratio(price, party).alias("fare_ils"), "booking_date", *_SCHEDULE)
+    trips = bookings_with_flights(
+        warehouse,
+        ["booking_id", "booking_date", "original_currency_type", *_SALE],
+        ["departure_date", *SCHEDULE_LABELS],
+        "inner",
     )
+    priced = trips.where(all_present("booking_date") & convertible & (price > 0) & (party > 0))
+    cases = priced.withColumn("fare_ils", ratio(price, party)).drop("flight_id", *_SALE)
     ends = ("departure_airport", "destination")
     features = {
         # Distance sets the fare, and it is the same in both directions.
@@ -141,14 +136,16 @@ def _flight_demand(warehouse: Warehouse) -> DataFrame:
     """Each scheduled flight with its seats and its passengers, early on and in the end."""
     party = F.col("passenger_count")
     is_early = F.col("booking_date") <= F.col("departure_date") - F.lit(FORECAST_HORIZON)
+    trips = bookings_with_flights(
+        warehouse, ["booking_date", "passenger_count"], ["departure_date"], "inner"
+    )
     booked = (
-        bookings_with_flights(warehouse, "inner")
-        .where(party > 0)
+        trips.where(party > 0)
         .groupBy("flight_id")
         .agg(F.sum(F.when(is_early, party)).alias("early"), F.sum(party).alias("final"))
     )
     return (
-        warehouse.rows("gold_flights")
+        warehouse.rows("gold_flights", "flight_id", "departure_date")
         .join(booked, "flight_id", "left")
         .join(declared_seats(warehouse), "flight_id", "left")
         .select(

@@ -95,12 +95,9 @@ def destination_recommendations(
     The report counts how many were booked later, against recommending by popularity alone.
     """
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
-    trips = materialized(
-        warehouse.rows("gold_booking")
-        .select("user_id", "destination", "booking_date")
-        .where(all_present("user_id", "booking_date") & is_known(F.col("destination"))),
-        "trips",
-    )
+    bookings = warehouse.rows("gold_booking", "user_id", "destination", "booking_date")
+    complete = all_present("user_id", "booking_date") & is_known(F.col("destination"))
+    trips = materialized(bookings.where(complete), "trips")
     trains = is_before("booking_date", cutoff)
     histories = travel_histories(trips.where(trains))
     run = ModelRun(warehouse, "destination_recommendations")

@@ -41,7 +41,8 @@ def customer_segments(
     The measures are compared on a logarithmic scale, or a single agency would be a segment.
     """
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
-    customers = _customer_measures(warehouse.rows("gold_booking"))
+    bookings = warehouse.rows("gold_booking", "user_id", "booking_date", "flight_price_ils")
+    customers = _customer_measures(bookings)
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("measures", array_to_vector(F.array(*map(F.log1p, _MEASURES))))

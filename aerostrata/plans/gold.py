@@ -3,8 +3,14 @@
 Silver keeps repeats and amendments, so every input is first reduced to one row per key. That
 keeps joins from multiplying rows, makes the result independent of the order of arrival, and
 shrinks hot keys before they are shuffled.
+
+Both tables can be asked for some of their columns. They then open only the inputs behind those
+columns, so a report neither needs nor lists the files of a feed that it does not use.
 """
 
+from collections.abc import Sequence
+from typing import Protocol
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -13,7 +19,6 @@ from aerostrata.functions.numbers import HOME_CURRENCY, converted
 from aerostrata.functions.times import HOUR, MINUTE, elapsed, midnight, ticks
 from aerostrata.operators.dedup import greatest_per_key
 from aerostrata.operators.lookups import lookup
-from aerostrata.operators.screening import all_present
 from aerostrata.plans.silver import payment_summary, with_booked_seats
 
 CANCELLED = "CANCELLED"
@@ -22,6 +27,39 @@ CANCELLED = "CANCELLED"
 ANNOUNCEMENT = ("update_time", "new_departure_date", "status")
 BOOKING_VERSION = ("booking_date", "price", "passenger_count", "user_id", "flight_id")
 OPERATING_FIGURES = ("fuel_consumption", "fuel_price_per_liter", "crew_members")
+SCHEDULE_LABELS = ("departure_airport", "destination_airport", "airline_name")
+
+FLIGHT_COLUMNS = (
+    "flight_id",
+    "flight_number",
+    "departure_date",
+    *SCHEDULE_LABELS,
+    "total_seats",
+    *OPERATING_FIGURES,
+    "status",
+    "update_time",
+    "new_departure_date",
+)
+BOOKING_COLUMNS = (
+    "booking_id",
+    "user_id",
+    "flight_id",
+    "passenger_count",
+    "original_currency_type",
+    "booking_date",
+    "check_in_date",
+    "flight_price_ils",
+    "num_of_payments",
+    "checkin_to_departure_minutes",
+    "from_booking_to_check_in_hours",
+    "destination",
+)
+
+
+class Read(Protocol):
+    """Gives the named columns of a warehouse table, or all of them if none is named."""
+
+    def __call__(self, name: str, *columns: str) -> DataFrame: ...
 
 
 def newest_announcements(updates: DataFrame) -> DataFrame:
@@ -31,39 +69,36 @@ def newest_announcements(updates: DataFrame) -> DataFrame:
 
 def current_schedule(schedule: DataFrame) -> DataFrame:
     """One plan per flight: the latest departure, then the first airports and airline by name."""
-    labels = ("departure_airport", "destination_airport", "airline_name")
-    plan = F.struct("flight_number", "departure_date", *labels)
-    preference = F.struct(-ticks(F.col("departure_date"), MINUTE), *labels)
+    plan = F.struct("flight_number", "departure_date", *SCHEDULE_LABELS)
+    preference = F.struct(-ticks(F.col("departure_date"), MINUTE), *SCHEDULE_LABELS)
     plans = schedule.groupBy("flight_id").agg(F.min_by(plan, preference).alias("plan"))
     return plans.select("flight_id", "plan.*")
 
 
-def flight_table(
-    schedule: DataFrame, flights: DataFrame, bookings: DataFrame, updates: DataFrame
-) -> DataFrame:
+def flight_table(read: Read, columns: Sequence[str] = FLIGHT_COLUMNS) -> DataFrame:
     """Each scheduled flight with its operating figures, booked seats and newest status.
 
     Seats are summed afresh, because a silver row only knows the bookings delivered before it.
     """
-    plans = current_schedule(schedule)
-    figures = with_booked_seats(greatest_per_key(flights, ["flight_id"], OPERATING_FIGURES), bookings)
-    return (
-        plans.join(figures, "flight_id", "left")
-        .join(newest_announcements(updates), "flight_id", "left")
-        .select(
-            *plans.columns,
-            "total_seats",
-            *OPERATING_FIGURES,
-            "status",
-            "update_time",
-            "new_departure_date",
-        )
-    )
-
-
-def current_bookings(bookings: DataFrame) -> DataFrame:
+    wanted = set(columns)
+    flights = current_schedule(read("silver_flight_schedule"))
+    if wanted & {"total_seats", *OPERATING_FIGURES}:
+        reported = read("silver_flights", "flight_id", *OPERATING_FIGURES)
+        figures = greatest_per_key(reported, ["flight_id"], OPERATING_FIGURES)
+        if "total_seats" in wanted:
+            bookings = read("silver_flight_booking", "flight_id", "passenger_count")
+            figures = with_booked_seats(figures, bookings)
+        flights = flights.join(figures, "flight_id", "left")
+    if wanted & set(ANNOUNCEMENT):
+        flights = flights.join(newest_announcements(read("gold_updates")), "flight_id", "left")
+    return flights.select(*columns)
+
+
+def current_bookings(read: Read) -> DataFrame:
     """The latest version of every booking that has a number."""
-    return greatest_per_key(bookings.where(all_present("booking_id")), ["booking_id"], BOOKING_VERSION)
+    versions = read("silver_flight_booking", "booking_id", *BOOKING_VERSION)
+    numbered = versions.where("booking_id IS NOT NULL")
+    return greatest_per_key(numbered, ["booking_id"], BOOKING_VERSION)
 
 
 def numbered_check_ins(check_ins: DataFrame) -> DataFrame:
@@ -73,22 +108,18 @@ def numbered_check_ins(check_ins: DataFrame) -> DataFrame:
 
 def daily_rates(rates: DataFrame) -> DataFrame:
     """One rate per currency and day: of revised rates, the greatest."""
-    return rates.groupBy("currency_type", "change_date").agg(F.max("coin_value").alias("coin_value"))
+    days = rates.groupBy("currency_type", "change_date")
+    return days.agg(F.max("coin_value").alias("coin_value"))
 
 
 def with_booking_day_rate(bookings: DataFrame, rates: DataFrame) -> DataFrame:
     """Add `coin_value`, the rate for `currency_type` on the day of booking, or null."""
     dated = bookings.withColumn("change_date", midnight(F.col("booking_date")))
-    return lookup(dated, daily_rates(rates), ["currency_type", "change_date"]).drop("change_date")
+    return lookup(dated, daily_rates(rates), ["currency_type", "change_date"])
 
 
 def booking_fact(
-    bookings: DataFrame,
-    payments: DataFrame,
-    check_ins: DataFrame,
-    rates: DataFrame,
-    flights: DataFrame,
-    observation: Observation | None = None,
+    read: Read, columns: Sequence[str] = BOOKING_COLUMNS, observation: Observation | None = None
 ) -> DataFrame:
     """Each booking with its price in ILS, payment count, first check-in and lead times.
 
@@ -96,38 +127,32 @@ def booking_fact(
     price without a rate counts as ILS; `observation` receives the number of foreign prices to
     which that happened as `prices_without_rate`.
     """
-    first_check_ins = (
-        numbered_check_ins(check_ins)
-        .groupBy("booking_id")
-        .agg(F.min("check_in_date").alias("check_in_date"))
-    )
-    # All three sides were just grouped by booking_id, so these joins move no rows.
-    per_booking = (
-        current_bookings(bookings)
-        .join(payment_summary(payments), "booking_id", "left")
-        .join(first_check_ins, "booking_id", "left")
-    )
-    facts = lookup(
-        with_booking_day_rate(per_booking, rates),
-        flights.select("flight_id", "departure_date", "destination_airport"),
-        ["flight_id"],
-    )
+    wanted = set(columns)
+    # Bookings, payments and check-ins are all grouped by booking_id, so joining them moves no rows.
+    facts = current_bookings(read)
+    if wanted & {"original_currency_type", "flight_price_ils", "num_of_payments"}:
+        facts = facts.join(payment_summary(read("silver_payments")), "booking_id", "left")
+    if wanted & {"check_in_date", "checkin_to_departure_minutes", "from_booking_to_check_in_hours"}:
+        visits = numbered_check_ins(read("silver_check_in")).groupBy("booking_id")
+        first_visits = visits.agg(F.min("check_in_date").alias("check_in_date"))
+        facts = facts.join(first_visits, "booking_id", "left")
+    if "flight_price_ils" in wanted:
+        facts = with_booking_day_rate(facts, read("silver_coin_change"))
+    if wanted & {"checkin_to_departure_minutes", "destination"}:
+        flights = read("gold_flights", "flight_id", "departure_date", "destination_airport")
+        facts = lookup(facts, flights, ["flight_id"])
+
+    currency, price, rate = F.col("currency_type"), F.col("price"), F.col("coin_value")
     if observation is not None:
-        lacks_rate = (F.col("currency_type") != HOME_CURRENCY) & F.isnull("coin_value")
-        doubtful = F.count(F.when(lacks_rate, F.col("price"))).alias("prices_without_rate")
-        facts = facts.observe(observation, doubtful)
+        unconverted = F.when((currency != HOME_CURRENCY) & rate.isNull(), price)
+        facts = facts.observe(observation, F.count(unconverted).alias("prices_without_rate"))
     booked, checked_in = F.col("booking_date"), F.col("check_in_date")
-    return facts.select(
-        "booking_id",
-        "user_id",
-        "flight_id",
-        "passenger_count",
-        F.col("currency_type").alias("original_currency_type"),
-        booked,
-        checked_in,
-        converted(F.col("price"), F.coalesce("coin_value", F.lit(1))).alias("flight_price_ils"),
-        F.zeroifnull("num_of_payments").alias("num_of_payments"),
-        elapsed(checked_in, F.col("departure_date"), MINUTE).alias("checkin_to_departure_minutes"),
-        elapsed(booked, checked_in, HOUR).alias("from_booking_to_check_in_hours"),
-        F.col("destination_airport").alias("destination"),
-    )
+    derived = {
+        "original_currency_type": currency,
+        "flight_price_ils": converted(price, F.coalesce(rate, F.lit(1))),
+        "num_of_payments": F.zeroifnull("num_of_payments"),
+        "checkin_to_departure_minutes": elapsed(checked_in, F.col("departure_date"), MINUTE),
+        "from_booking_to_check_in_hours": elapsed(booked, checked_in, HOUR),
+        "destination": F.col("destination_airport"),
+    }
+    return facts.select(*(derived[c].alias(c) if c in derived else c for c in columns))

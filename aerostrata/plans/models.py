@@ -1,6 +1,6 @@
 """The warehouse's tables: what each is made from and how it is written."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,13 +43,14 @@ class SilverModel:
 class DerivedModel:
     """A table computed from other tables: merged on `key`, or replaced in full without one.
 
-    With a `watermark`, a refresh only takes the first parent's rows that are newer, in that
-    column, than the stored table. An `observed` model reports figures about each refresh.
+    `compute` takes a `gold.Read` for the parents and, optionally, the columns wanted. With a
+    `watermark`, a refresh only takes the first parent's rows that are newer, in that column, than
+    the stored table. An `observed` model reports figures about each refresh.
     """
 
     name: str
     parents: tuple[str, ...]
-    compute: Callable[..., DataFrame] = _unchanged
+    compute: Callable[..., DataFrame]
     key: str | None = None
     watermark: str | None = None
     observed: bool = False
@@ -60,6 +61,17 @@ class DerivedModel:
         return "merge" if self.key else "replace"
 
 
+def _snapshot(
+    name: str, *parents: str, combine: Callable[..., DataFrame] = _unchanged
+) -> DerivedModel:
+    """A table that is replaced by a function of its whole parents; by default, a copy of one."""
+
+    def compute(read: gold.Read, columns: Sequence[str] = ("*",)) -> DataFrame:
+        return combine(*map(read, parents)).select(*columns)
+
+    return DerivedModel(name, parents, compute)
+
+
 Model = SilverModel | DerivedModel
 
 # A table reads only tables of earlier stages, so those of one stage can be built side by side.
@@ -100,14 +112,15 @@ STAGES: tuple[tuple[Model, ...], ...] = (
             silver.with_booked_seats,
             parents=("silver_flight_booking",),
         ),
-        DerivedModel(
+        _snapshot(
             "silver_schedule_backfill",
-            ("silver_flight_schedule", "silver_flight_booking"),
-            silver.with_booked_destinations,
+            "silver_flight_schedule",
+            "silver_flight_booking",
+            combine=silver.with_booked_destinations,
         ),
-        DerivedModel("gold_updates", ("silver_updates",)),
-        DerivedModel("gold_payments", ("silver_payments",)),
-        DerivedModel("gold_coin_change", ("silver_coin_change",)),
+        _snapshot("gold_updates", "silver_updates"),
+        _snapshot("gold_payments", "silver_payments"),
+        _snapshot("gold_coin_change", "silver_coin_change"),
     ),
     (
         DerivedModel(

@@ -62,7 +62,6 @@ class Warehouse:
         self._location = location
         self._lookback = lookback
         self._lineage = lineage
-        self._views: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, bronze_dir: str, location: str | None = None) -> "Warehouse":
@@ -78,23 +77,23 @@ class Warehouse:
         """The stored table of this name, which need not exist yet."""
         return Table(self.spark, self.path(name))
 
-    def rows(self, name: str) -> DataFrame:
-        """A model's rows: the stored ones if there are any, else computed from its inputs."""
-        if name not in self._views:
-            stored = self._location and self.table(name)
-            if stored and stored.exists:
-                self._views[name] = stored.read().drop(BATCH, LOAD_RUN)
-            else:
-                self._views[name] = self.recomputed(name)
-        return self._views[name]
+    def rows(self, name: str, *columns: str) -> DataFrame:
+        """A model's rows, stored if there are any, else computed; all columns if none is named."""
+        stored = self._location and self.table(name)
+        if not (stored and stored.exists):
+            return self.recomputed(name, *columns)
+        return stored.read().select(*columns) if columns else stored.read().drop(BATCH, LOAD_RUN)
 
-    def recomputed(self, name: str) -> DataFrame:
+    def recomputed(self, name: str, *columns: str) -> DataFrame:
         """What the model would hold if it were built afresh from its present inputs."""
         model = MODELS[name]
-        parents = [self.rows(parent) for parent in model.parents]
-        if isinstance(model, SilverModel):
-            return model.rows(self.screening(name), *parents)
-        return model.compute(*parents)
+        if isinstance(model, DerivedModel):
+            return model.compute(self.rows, columns) if columns else model.compute(self.rows)
+        screening = self.screening(name)
+        if columns and not model.reshapes and set(columns) <= set(model.rules().cleaned):
+            return screening.accepted.select(*columns)
+        whole = model.rows(screening, *map(self.rows, model.parents))
+        return whole.select(*columns) if columns else whole
 
     def screening(self, name: str, carry: Sequence[str] = ()) -> Screening:
         """A silver model's verdicts on all rows of its source."""
@@ -119,9 +118,7 @@ class Warehouse:
         try:
             for stage in stages:
                 run_together(self.spark, [partial(self._refresh, one, scope) for one in stage])
-                self._views.clear()
         finally:
-            self._views.clear()
             reports.write_text(report_name, json.dumps(list(map(asdict, outcomes)), indent=2))
         return outcomes
 
@@ -167,11 +164,15 @@ class Warehouse:
         }
         if all(versions.values()) and table.notes.get("inputs") == inputs:
             return {}
-        parents = [self.rows(parent) for parent in model.parents]
-        if model.watermark and table.exists:
-            parents[0] = newer_than(parents[0], table.read(), model.watermark, self._lookback)
+
+        def read(name: str, *columns: str) -> DataFrame:
+            rows = self.rows(name, *columns)
+            if model.watermark and table.exists and name == model.parents[0]:
+                return newer_than(rows, table.read(), model.watermark, self._lookback)
+            return rows
+
         observer = {"observation": Observation()} if model.observed else {}
-        rows = self._stamped(model.compute(*parents, **observer), table)
+        rows = self._stamped(model.compute(read, **observer), table)
         if model.key is None:
             table.replace(rows, {"inputs": inputs})
         else:

@@ -17,7 +17,12 @@ def booking_curve(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Per destination, how demand builds up and fares move in the weeks before departure."""
-    trips = bookings_with_flights(Warehouse.open(spark, bronze_dir, warehouse_dir), "inner")
+    trips = bookings_with_flights(
+        Warehouse.open(spark, bronze_dir, warehouse_dir),
+        ["booking_date", "passenger_count", "flight_price_ils"],
+        ["destination_airport", "departure_date"],
+        "inner",
+    )
     booked, departs = F.col("booking_date"), F.col("departure_date")
     party, price = F.col("passenger_count"), F.col("flight_price_ils")
     fare = ratio(F.sum(F.when(price > 0, price)), F.sum(F.when(price > 0, party)))
@@ -42,7 +47,9 @@ def customer_value(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """One profile per customer: bookings, spend, check-ins, activity span and favourite place."""
-    bookings = Warehouse.open(spark, bronze_dir, warehouse_dir).rows("gold_booking")
+    warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
+    columns = ("user_id", "destination", "booking_date", "check_in_date", "flight_price_ils")
+    bookings = warehouse.rows("gold_booking", *columns)
     per_destination = (
         bookings.where(all_present("user_id"))
         .groupBy("user_id", "destination")
@@ -71,9 +78,10 @@ def top_customers_by_destination(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Each destination's three customers with the most revenue, and their share of it."""
-    bookings = Warehouse.open(spark, bronze_dir, warehouse_dir).rows("gold_booking")
+    warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
+    bookings = warehouse.rows("gold_booking", "user_id", "destination", "flight_price_ils")
     sums = (
-        bookings.where(all_present("user_id", "destination", "flight_price_ils"))
+        bookings.where(all_present(*bookings.columns))
         .groupingSets([["destination", "user_id"], ["destination"]], "destination", "user_id")
         .agg(F.count("*").alias("bookings"), F.sum("flight_price_ils").alias("revenue_ils"))
     )
@@ -101,10 +109,11 @@ def customer_cohorts(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Of the customers who first booked in a month, how many book in each month after it."""
-    bookings = Warehouse.open(spark, bronze_dir, warehouse_dir).rows("gold_booking")
+    warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
+    bookings = warehouse.rows("gold_booking", "user_id", "booking_date")
     # After this step even the busiest agency has only one row per month.
     active_months = (
-        bookings.where(all_present("user_id", "booking_date"))
+        bookings.where(all_present(*bookings.columns))
         .groupBy("user_id", month_start(F.col("booking_date")).alias("month"))
         .count()
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))

@@ -84,7 +84,7 @@ def approx_customers_by_destination(
     """
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
     sketches = (
-        warehouse.rows("gold_booking")
+        warehouse.rows("gold_booking", "user_id", "destination", "booking_date")
         .where(all_present("user_id", "destination", "booking_date"))
         .groupBy("destination", month_start(F.col("booking_date")).alias("booking_month"))
         .agg(
@@ -104,7 +104,10 @@ def approx_check_in_lead_quantiles(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Per airport, the minutes before departure at which late, typical and early guests check in."""
-    trips = bookings_with_flights(Warehouse.open(spark, bronze_dir, warehouse_dir), "inner")
+    warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
+    trips = bookings_with_flights(
+        warehouse, ["check_in_date"], ["departure_airport", "departure_date"], "inner"
+    )
     minutes = elapsed(F.col("check_in_date"), F.col("departure_date"), MINUTE)
     quantiles = F.percentile_approx(minutes, [0.05, 0.5, 0.95], _QUANTILE_ACCURACY)
     return (

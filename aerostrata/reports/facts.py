@@ -1,5 +1,7 @@
 """Views and conditions on the gold tables that several reports and models share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +27,14 @@ def delay_minutes() -> Column:
     return F.when(~is_cancelled(), delay)
 
 
-def bookings_with_flights(warehouse: Warehouse, how: str = "left") -> DataFrame:
-    """Each booking beside its flight; 'inner' leaves out bookings on unscheduled flights."""
-    bookings = warehouse.rows("gold_booking").drop("destination")
-    flights = warehouse.rows("gold_flights").withColumnRenamed("destination_airport", "destination")
-    return lookup(bookings, flights, ["flight_id"], how)
+def bookings_with_flights(
+    warehouse: Warehouse, of_booking: Sequence[str], of_flight: Sequence[str], how: str
+) -> DataFrame:
+    """Columns of each booking and of its flight; 'inner' leaves out unscheduled flights."""
+    bookings = warehouse.rows("gold_booking", "flight_id", *of_booking)
+    flights = warehouse.rows("gold_flights", "flight_id", *of_flight)
+    renamed = flights.withColumnRenamed("destination_airport", "destination")
+    return lookup(bookings, renamed, ["flight_id"], how)
 
 
 def declared_seats(warehouse: Warehouse) -> DataFrame:

@@ -9,7 +9,7 @@ from aerostrata.functions.numbers import HOME_CURRENCY, RATE_TYPE, converted
 from aerostrata.functions.times import month_start, ticks
 from aerostrata.operators.lookups import lookup
 from aerostrata.operators.screening import all_present
-from aerostrata.plans.gold import current_bookings, daily_rates
+from aerostrata.plans.gold import OPERATING_FIGURES, current_bookings, daily_rates
 from aerostrata.plans.warehouse import Warehouse
 from aerostrata.reports.facts import bookings_with_flights
 
@@ -51,7 +51,7 @@ def payment_reconciliation(
         .when(balance > 0, "underpaid")
         .otherwise("overpaid")
     )
-    bookings = current_bookings(warehouse.rows("silver_flight_booking"))
+    bookings = current_bookings(warehouse.rows)
     return bookings.join(received, "booking_id", "left").select(
         "booking_id",
         "currency_type",
@@ -177,7 +177,12 @@ def revenue_subtotals(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Revenue by airline, destination and month; `depth` says by how many of them a row groups."""
-    trips = bookings_with_flights(Warehouse.open(spark, bronze_dir, warehouse_dir))
+    trips = bookings_with_flights(
+        Warehouse.open(spark, bronze_dir, warehouse_dir),
+        ["booking_date", "passenger_count", "flight_price_ils"],
+        ["airline_name", "destination_airport"],
+        "left",
+    )
     month = month_start(F.col("booking_date")).alias("booking_month")
     # Rolling up the finest cells, not the bookings, saves copying every booking for each depth.
     cells = trips.groupBy("airline_name", "destination", month).agg(
@@ -205,14 +210,15 @@ def route_profit(
 ) -> DataFrame:
     """Revenue against fuel cost per route; the margin covers only flights whose cost is known."""
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
-    bookings = warehouse.rows("gold_booking")
+    bookings = warehouse.rows("gold_booking", "flight_id", "flight_price_ils")
     sales = bookings.groupBy("flight_id").agg(F.sum("flight_price_ils").alias("sales"))
     revenue = F.zeroifnull("sales")
     fuel_cost = F.col("fuel_consumption") * F.col("fuel_price_per_liter")
+    route = ("departure_airport", "destination_airport")
     return (
-        warehouse.rows("gold_flights")
+        warehouse.rows("gold_flights", "flight_id", *route, *OPERATING_FIGURES)
         .join(sales, "flight_id", "left")
-        .groupBy("departure_airport", "destination_airport")
+        .groupBy(*route)
         .agg(
             F.count("*").alias("flights"),
             F.count(fuel_cost).alias("costed_flights"),

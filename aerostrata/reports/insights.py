@@ -26,7 +26,7 @@ def revenue_by_destination(
     The ranking is stored, along with `revenue_chart`: a copy without nulls, ready to be plotted.
     """
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
-    bookings = warehouse.rows("gold_booking")
+    bookings = warehouse.rows("gold_booking", "destination", "flight_price_ils")
     revenue = bookings.groupBy("destination").agg(F.sum("flight_price_ils").alias("revenue"))
     # The window sees one row per airport, not the bookings.
     by_revenue = Window.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("destination"))
@@ -40,7 +40,8 @@ def average_booking_price(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The mean price of a booking in ILS, to the cent."""
-    bookings = Warehouse.open(spark, bronze_dir, warehouse_dir).rows("gold_booking")
+    warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
+    bookings = warehouse.rows("gold_booking", "flight_price_ils")
     mean = rounded_quotient(F.sum("flight_price_ils"), F.count("flight_price_ils"))
     return bookings.agg(mean.alias("avg_price_ils"))
 
@@ -49,7 +50,8 @@ def average_days_before_trip(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The mean number of days from booking to check-in, to two decimals."""
-    bookings = Warehouse.open(spark, bronze_dir, warehouse_dir).rows("gold_booking")
+    warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
+    bookings = warehouse.rows("gold_booking", "from_booking_to_check_in_hours")
     hours = F.col("from_booking_to_check_in_hours")
     days = rounded_quotient(F.sum(hours), F.count(hours) * 24)
     return bookings.agg(days.cast("double").alias("avg_days_before_trip"))
@@ -59,7 +61,8 @@ def bookings_by_payment_count(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """How many bookings were paid in no, one, two or more payments."""
-    bookings = Warehouse.open(spark, bronze_dir, warehouse_dir).rows("gold_booking")
+    warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
+    bookings = warehouse.rows("gold_booking", "num_of_payments")
     histogram = bookings.groupBy("num_of_payments").agg(F.count("*").alias("bookings"))
     return histogram.orderBy("num_of_payments")
 

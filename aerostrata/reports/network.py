@@ -15,7 +15,6 @@ from aerostrata.functions.times import MINUTE, ticks
 from aerostrata.operators.graph import fewest_hops, page_rank
 from aerostrata.operators.lookups import lookup
 from aerostrata.operators.unions import stacked
-from aerostrata.plans.gold import current_schedule
 from aerostrata.plans.warehouse import Warehouse
 from aerostrata.sinks.scratch import materialized
 
@@ -29,12 +28,9 @@ _OPENS, _ASKS, _CLOSES = range(3)
 
 def flight_legs(warehouse: Warehouse) -> DataFrame:
     """The scheduled flights between two different known airports."""
-    legs = current_schedule(warehouse.rows("silver_flight_schedule")).select(
-        "flight_id",
-        F.col("departure_airport").alias("origin"),
-        F.col("destination_airport").alias("destination"),
-        "departure_date",
-    )
+    legs = warehouse.rows(
+        "gold_flights", "flight_id", "departure_airport", "destination_airport", "departure_date"
+    ).toDF("flight_id", "origin", "destination", "departure_date")
     origin, destination = F.col("origin"), F.col("destination")
     return legs.where(is_known(origin) & is_known(destination) & (origin != destination))
 

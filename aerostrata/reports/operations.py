@@ -25,7 +25,7 @@ def flight_load_factor(
 ) -> DataFrame:
     """Booked passengers against the aircraft's seats; an amended booking counts once."""
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
-    bookings = warehouse.rows("gold_booking")
+    bookings = warehouse.rows("gold_booking", "flight_id", "passenger_count")
     booked = bookings.groupBy("flight_id").agg(F.sum("passenger_count").alias("booked"))
     passengers, seats = F.zeroifnull("booked"), F.col("declared_seats")
     return (
@@ -48,7 +48,8 @@ def airline_punctuality(
 
     The exact median is read off a histogram of whole minutes, so no task sorts a group's flights.
     """
-    flights = Warehouse.open(spark, bronze_dir, warehouse_dir).rows("gold_flights")
+    warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
+    flights = warehouse.rows("gold_flights", "airline_name", "departure_date", *ANNOUNCEMENT)
     month = month_start(F.col("departure_date")).alias("departure_month")
     histogram = flights.groupBy("airline_name", month, delay_minutes().alias("delay")).agg(
         F.count("*").alias("flights"),
@@ -131,7 +132,7 @@ def cancelled_flight_rebooking(
     """Bookings on cancelled flights, whether they were refunded, and the route's next flight."""
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
     route = ["departure_airport", "destination_airport"]
-    flights = warehouse.rows("gold_flights").select("flight_id", *route, "departure_date", "status")
+    flights = warehouse.rows("gold_flights", "flight_id", *route, "departure_date", "status")
     offer = ["next_departure_date", "next_flight_id"]
     operating = (
         flights.where(~is_cancelled() & is_known(F.col(route[0])) & is_known(F.col(route[1])))
@@ -140,17 +141,13 @@ def cancelled_flight_rebooking(
     )
     cancelled = join_next(flights.where(is_cancelled()), operating, route, "departure_date", offer)
     refunds = warehouse.rows("silver_payments").where("amount < 0").groupBy("booking_id").count()
-    return (
-        lookup(warehouse.rows("gold_booking"), cancelled, ["flight_id"], "inner")
-        .join(refunds, "booking_id", "left")
-        .select(
-            "booking_id",
-            "flight_id",
-            "passenger_count",
-            F.isnotnull("count").alias("refunded"),
-            "next_flight_id",
-            "next_departure_date",
-        )
+    bookings = warehouse.rows("gold_booking", "booking_id", "flight_id", "passenger_count")
+    settled = bookings.join(refunds, "booking_id", "left")
+    return lookup(settled, cancelled, ["flight_id"], "inner").select(
+        *bookings.columns,
+        F.isnotnull("count").alias("refunded"),
+        "next_flight_id",
+        "next_departure_date",
     )
 
 
@@ -158,7 +155,12 @@ def booking_funnel(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Bookings through payment and check-in per airline and month, with the no-show rate."""
-    trips = bookings_with_flights(Warehouse.open(spark, bronze_dir, warehouse_dir))
+    trips = bookings_with_flights(
+        Warehouse.open(spark, bronze_dir, warehouse_dir),
+        ["num_of_payments", "check_in_date"],
+        ["airline_name", "departure_date", "status"],
+        "left",
+    )
     paid, checked_in, due = F.col("num_of_payments") > 0, F.isnotnull("check_in_date"), ~is_cancelled()
     return (
         trips.groupBy("airline_name", month_start(F.col("departure_date")).alias("departure_month"))

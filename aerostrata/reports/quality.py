@@ -1,6 +1,6 @@
 """What the feeds get wrong, and what that costs the warehouse."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostrata.functions.keys import flight_key, tail_number
@@ -78,29 +78,22 @@ def merge_key_conflicts(
 ) -> DataFrame:
     """The keys that a silver table holds more than once, and for which gold must pick a winner."""
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
-
-    def repeated(model: str, key: Column, rows: DataFrame | None = None) -> DataFrame:
-        keyed = (rows or warehouse.rows(model)).groupBy(key.alias("key"))
-        return (
-            keyed.agg(F.count(key).alias("row_count"))
-            .where("row_count > 1")
-            .select(
-                F.lit(model).alias("model"),
-                F.col("key").cast("string").alias("key_text"),
-                "row_count",
-            )
-        )
-
-    visits = numbered_check_ins(warehouse.rows("silver_check_in")).drop("flight_id").distinct()
+    visits = numbered_check_ins(warehouse.rows("silver_check_in", "booking_id", "check_in_date"))
     rate_key = F.concat_ws(" ", "currency_type", iso_day(F.col("change_date")))
+    keys = {
+        "silver_flight_booking": warehouse.rows("silver_flight_booking", "booking_id"),
+        "silver_flight_schedule": warehouse.rows("silver_flight_schedule", "flight_id"),
+        "silver_flights": warehouse.rows("silver_flights", "flight_id"),
+        "silver_coin_change": warehouse.rows("silver_coin_change").select(rate_key),
+        "silver_check_in": visits.distinct().select("booking_id"),
+    }
     return stacked(
-        [
-            repeated("silver_flight_booking", F.col("booking_id")),
-            repeated("silver_flight_schedule", F.col("flight_id")),
-            repeated("silver_flights", F.col("flight_id")),
-            repeated("silver_coin_change", rate_key),
-            repeated("silver_check_in", F.col("booking_id"), visits),
-        ]
+        rows.toDF("key")
+        .groupBy("key")
+        .agg(F.count("key").alias("row_count"))
+        .where("row_count > 1")
+        .selectExpr(f"'{model}' AS model", "CAST(key AS STRING) AS key_text", "row_count")
+        for model, rows in keys.items()
     )
 
 
@@ -110,7 +103,8 @@ def missing_rate_report(
     """Per currency and day, the bookings whose ILS price rests on no rate or on a rate of zero."""
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
     currency, rate = F.col("original_currency_type"), F.col("coin_value")
-    foreign = warehouse.rows("gold_booking").where(~currency.eqNullSafe(HOME_CURRENCY))
+    columns = ("original_currency_type", "booking_date", "flight_price_ils")
+    foreign = warehouse.rows("gold_booking", *columns).where(~currency.eqNullSafe(HOME_CURRENCY))
     rated = with_booking_day_rate(
         foreign.withColumn("currency_type", currency), warehouse.rows("silver_coin_change")
     )
@@ -149,7 +143,7 @@ def unmatched_flight_keys(
         .agg(F.count("*").alias("row_count"))
         .withColumn("flight_id", flight_key(number, day))
     )
-    scheduled = warehouse.rows("silver_flight_schedule").select("flight_id").distinct()
+    scheduled = warehouse.rows("silver_flight_schedule", "flight_id").distinct()
     rescues = flight_key(number, repaired_day(day)) == F.col("repaired_flight_id")
     return (
         keys.join(scheduled, "flight_id", "left_anti")
@@ -180,7 +174,7 @@ def orphan_booking_references(
             F.max("seen").alias("last_seen"),
         )
     )
-    known = warehouse.rows("silver_flight_booking").select("booking_id").distinct()
+    known = warehouse.rows("silver_flight_booking", "booking_id").distinct()
     return mentions.join(known, "booking_id", "left_anti")
 
 

@@ -57,7 +57,7 @@ def booking_check_in_pairs(
     """Every booking with its distinct check-in times, numbered from 1, or with nulls if none."""
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
     numbered = all_present("booking_id")
-    bookings = warehouse.rows("silver_flight_booking").select("booking_id").where(numbered)
+    bookings = warehouse.rows("silver_flight_booking", "booking_id").where(numbered)
     times = numbered_check_ins(warehouse.rows("silver_check_in")).drop("flight_id").where(numbered)
     # Check-ins are timed to the minute, so the calendar bounds a booking's distinct times.
     in_order = Window.partitionBy("booking_id").orderBy("check_in_date")

@@ -2,13 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 class Folder:
     """A folder addressed by a path or URI; names are relative to it. Nothing is ever removed."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, _PATH_CLASS)
         self._files = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
@@ -19,9 +21,10 @@ class Folder:
         """Whether a file or folder of this name exists."""
         return self._files.exists(self._path(self.child(name)))
 
-    def has_file(self, name: str) -> bool:
-        """Whether the name is that of a single file."""
-        return self._files.isFile(self._path(self.child(name)))
+    def file_size(self, name: str) -> int | None:
+        """The bytes of a single file; None for a folder or a name that does not exist."""
+        path = self._path(self.child(name))
+        return self._files.getFileStatus(path).getLen() if self._files.isFile(path) else None
 
     def count(self, name: str) -> int:
         """The number of entries in a sub-folder, 0 if it does not exist."""

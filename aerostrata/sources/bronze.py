@@ -12,6 +12,9 @@ from aerostrata.sources.declared import BATCH, SOURCES
 
 # The most input that one micro-batch of a file stream takes on.
 BYTES_PER_TRIGGER = 256 * 2**30
+# The least input that is worth a cleaning task of its own, and the usual size of a row group.
+_BYTES_PER_TASK = 384 * 2**10
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 class SchemaMismatchError(ValueError):
@@ -27,11 +30,30 @@ class Files(NamedTuple):
     options: Mapping[str, str]
 
 
+def _spread(rows: DataFrame, file_size: int | None) -> DataFrame:
+    """Share the rows of one modest file among the cores; folders and big files split by themselves.
+
+    A row group is read by a single task, and cleaning a row costs far more than moving it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if file_size is None or not 2 * _BYTES_PER_TASK <= file_size < cores * _ROW_GROUP_BYTES // 4:
+        return rows
+    return rows.repartition(min(cores, file_size // _BYTES_PER_TASK))
+
+
+def read_files(spark: SparkSession, folder: Folder, files: Files) -> DataFrame:
+    """Read a file or folder with a declared schema."""
+    location = folder.child(files.name)
+    rows = spark.read.load(location, files.file_format, files.schema, **files.options)
+    return _spread(rows, folder.file_size(files.name))
+
+
 def stream_files(spark: SparkSession, folder: Folder, files: Files) -> DataFrame:
     """Follow a folder as a stream, from its oldest file on; a single file is a finite stream."""
+    file_size = folder.file_size(files.name)
     # File streams take folders and patterns, so a single file is named by a pattern.
-    name = f"{{{files.name}}}" if folder.has_file(files.name) else files.name
-    return spark.readStream.load(
+    name = files.name if file_size is None else f"{{{files.name}}}"
+    rows = spark.readStream.load(
         folder.child(name),
         files.file_format,
         files.schema,
@@ -39,6 +61,7 @@ def stream_files(spark: SparkSession, folder: Folder, files: Files) -> DataFrame
         maxFileAge="36500d",
         **files.options,
     )
+    return _spread(rows, file_size)
 
 
 class Bronze:
@@ -55,8 +78,10 @@ class Bronze:
     def read(self, name: str, paths: Sequence[str] | None = None) -> DataFrame:
         """The source's rows, or only those of the given files."""
         files = self._files(name)
-        location = list(paths) if paths else self._folder.child(files.name)
-        rows = self.spark.read.load(location, files.file_format, files.schema, **files.options)
+        if paths:
+            rows = self.spark.read.load(list(paths), files.file_format, files.schema, **files.options)
+        else:
+            rows = read_files(self.spark, self._folder, files)
         return rows.toDF(*SOURCES[name].columns)
 
     def stream(self, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerostrata.plans import gold, silver
+from aerostrata.plans import silver
 from aerostrata.plans.warehouse import Warehouse
 from aerostrata.sinks.scratch import materialized
 from aerostrata.sources.declared import PAYMENTS, UPDATES
@@ -21,15 +21,13 @@ Messages = Callable[[], DataFrame]
 
 
 def _hourly_check_ins(warehouse: Warehouse, messages: Messages, location: str) -> StreamJob:
-    flights = gold.current_schedule(warehouse.rows("silver_flight_schedule"))
-    airports = materialized(flights.select("flight_id", "departure_airport"), "airports")
-    return live.check_ins_per_hour(messages(), airports, location)
+    airports = warehouse.rows("gold_flights", "flight_id", "departure_airport")
+    return live.check_ins_per_hour(messages(), materialized(airports, "airports"), location)
 
 
 def _progress(warehouse: Warehouse, messages: Messages, location: str) -> StreamJob:
-    bookings = gold.current_bookings(warehouse.rows("silver_flight_booking"))
-    parties = materialized(bookings.select("flight_id", "booking_id", "passenger_count"), "parties")
-    return live.check_in_progress(messages(), parties, location)
+    parties = warehouse.rows("gold_booking", "flight_id", "booking_id", "passenger_count")
+    return live.check_in_progress(messages(), materialized(parties, "parties"), location)
 
 
 def _updates(warehouse: Warehouse, _: Messages, location: str) -> StreamJob:

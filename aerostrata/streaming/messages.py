@@ -14,7 +14,7 @@ from aerostrata.functions.json_text import (
 )
 from aerostrata.operators.screening import Columns, with_parsed
 from aerostrata.sinks.files import Folder
-from aerostrata.sources.bronze import Files, stream_files
+from aerostrata.sources.bronze import Files, read_files, stream_files
 from aerostrata.sources.declared import SOURCES, TOPIC_SOURCES, Source
 
 TOPICS = tuple(source.topic for source in TOPIC_SOURCES)
@@ -26,15 +26,18 @@ MESSAGE_SCHEMA = (
 ARCHIVE = "flight_messages.parquet"
 
 
+def _archive_files() -> Files:
+    return Files(ARCHIVE, "parquet", StructType.fromDDL(MESSAGE_SCHEMA), {})
+
+
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archived broker records as a table."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{archive_dir}/{ARCHIVE}")
+    return read_files(spark, Folder(spark, archive_dir), _archive_files())
 
 
 def replay_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archived broker records as a stream, with the columns that `read_broker` gives."""
-    files = Files(ARCHIVE, "parquet", StructType.fromDDL(MESSAGE_SCHEMA), {})
-    return stream_files(spark, Folder(spark, archive_dir), files)
+    return stream_files(spark, Folder(spark, archive_dir), _archive_files())
 
 
 @cache
