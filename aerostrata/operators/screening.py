@@ -1,7 +1,6 @@
 """Split raw rows into those a job can read and those it must set aside."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
 from operator import and_, or_
@@ -11,20 +10,24 @@ from pyspark.sql import functions as F
 
 Columns = Mapping[str, Column]
 
+# A struct of the whole raw row and the complaint about it; null where there is no complaint.
+EVIDENCE = "_evidence"
+_FAULTY = "_faulty"
+
 
 def all_present(*names: str) -> Column:
     """True where none of the named columns is null."""
-    return reduce(and_, (F.col(f"`{name}`").isNotNull() for name in names))
+    return reduce(and_, (F.isnotnull(f"`{name}`") for name in names))
 
 
 def any_present(*names: str) -> Column:
     """True where at least one of the named columns is not null."""
-    return reduce(or_, (F.col(f"`{name}`").isNotNull() for name in names))
+    return reduce(or_, (F.isnotnull(f"`{name}`") for name in names))
 
 
 def unreadable(raw: str, parsed: str) -> Column:
     """True where a raw value was given but parsing it produced nothing."""
-    return F.col(raw).isNotNull() & F.col(parsed).isNull()
+    return F.isnotnull(raw) & F.isnull(parsed)
 
 
 def with_parsed(rows: DataFrame, *steps: Columns) -> DataFrame:
@@ -38,48 +41,44 @@ def with_parsed(rows: DataFrame, *steps: Columns) -> DataFrame:
     return parsed.select(*rows.columns, F.inline(F.array(F.struct(*steps[-1]))))
 
 
-@contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several outputs are made from them.
-
-    Their lineage stays, so what a lost executor held is simply computed again.
-    """
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @dataclass(frozen=True)
 class Screening:
     """The usable rows of a feed, each with its cleaned values and a verdict."""
 
-    judged: DataFrame
+    _judged: DataFrame
 
     @property
     def accepted(self) -> DataFrame:
         """The cleaned columns of the rows without a fault."""
-        return self.judged.where("NOT _faulty").drop("_faulty", "_evidence")
+        return self._judged.where(f"NOT {_FAULTY}").drop(_FAULTY, EVIDENCE)
+
+    @property
+    def evidence(self) -> DataFrame:
+        """The `EVIDENCE` of every row that was set aside."""
+        return self._judged.select(EVIDENCE).where(F.isnotnull(EVIDENCE))
 
     @property
     def quarantined(self) -> DataFrame:
         """The whole raw rows that were set aside, with source, reason and offending values."""
-        set_aside = self.judged.where("_evidence IS NOT NULL")
-        return set_aside.select("_evidence.row.*", "_evidence.complaint.*")
+        return self.evidence.select(f"{EVIDENCE}.*")
+
+    @property
+    def marked(self) -> DataFrame:
+        """The cleaned columns and the `EVIDENCE` of all rows, to store both kinds in one pass."""
+        return self._judged.drop(_FAULTY)
 
     @property
     def verdicts(self) -> DataFrame:
         """One boolean `quarantined` for each usable row."""
-        return self.judged.select(F.col("_faulty").alias("quarantined"))
+        return self._judged.select(F.col(_FAULTY).alias("quarantined"))
 
 
 @dataclass(frozen=True)
 class Rules:
     """How the rows of one feed are cleaned, one by one; they apply to batches and streams alike.
 
-    Rows that are not `usable` are dropped. `parsed` are the steps of `with_parsed`, whose results
-    the other expressions may use. `faults` maps a raw column to the condition under which it
+    `parsed` are the steps of `with_parsed`, whose results the other expressions may use. Rows
+    that are not `usable` are dropped. `faults` maps a raw column to the condition under which it
     quarantines its row. `flaws` does the same for values that are lost alone: the row is accepted
     and a copy goes to the quarantine. Conditions must never be null.
     """
@@ -93,27 +92,29 @@ class Rules:
 
     def screen(self, raw: DataFrame, carry: Sequence[str] = ()) -> Screening:
         """Judge raw rows; the accepted ones keep the raw `carry` columns after the cleaned ones."""
-        cleaned, set_aside, complaint = self._outputs
-        evidence = F.struct(F.struct(*raw.columns).alias("row"), complaint)
-        parsed = with_parsed(raw.where(self.usable), *self.parsed)
-        return Screening(parsed.select(*cleaned, *carry, F.when(set_aside, evidence).alias("_evidence")))
+        evidence = F.when(self._is_set_aside, F.struct(*raw.columns, *self._complaint))
+        usable = with_parsed(raw, *self.parsed).where(self.usable)
+        return Screening(usable.select(*self._outputs, *carry, evidence.alias(EVIDENCE)))
 
     @cached_property
-    def _outputs(self) -> tuple[list[Column], Column, Column]:
-        complaints = {**self.faults, **self.flaws}
-        names = [F.when(found, name) for name, found in complaints.items()]
-        values = [
-            F.when(found, F.struct(F.lit(name).alias("column_name"), F.col(name).alias("bad_value")))
-            for name, found in self.faults.items()
-        ]
-        complaint = F.struct(
+    def _outputs(self) -> list[Column]:
+        outputs = {**self.cleaned, _FAULTY: reduce(or_, self.faults.values())}
+        return [value.alias(name) for name, value in outputs.items()]
+
+    @cached_property
+    def _is_set_aside(self) -> Column:
+        return reduce(or_, [*self.faults.values(), *self.flaws.values()])
+
+    @cached_property
+    def _complaint(self) -> list[Column]:
+        names = [F.when(found, name) for name, found in {**self.faults, **self.flaws}.items()]
+        values = [F.when(found, _offender(name)) for name, found in self.faults.items()]
+        return [
             F.lit(self.source_name).alias("source_name"),
             F.concat(F.lit("unreadable "), F.concat_ws(", ", *names)).alias("reason"),
             F.array_except(F.array(*values), F.array(F.lit(None))).alias("faults"),
-        )
-        cleaned = {**self.cleaned, "_faulty": reduce(or_, self.faults.values())}
-        return (
-            [value.alias(name) for name, value in cleaned.items()],
-            reduce(or_, complaints.values()),
-            complaint.alias("complaint"),
-        )
+        ]
+
+
+def _offender(name: str) -> Column:
+    return F.struct(F.lit(name).alias("column_name"), F.col(name).alias("bad_value"))

@@ -1,42 +1,29 @@
-"""Session settings, and a way to keep the cluster busy with independent jobs."""
+"""Start a session, and share its executors between jobs."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-# Applied unless the cluster or the caller sets them.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streams remember every key they have seen, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's defaults; the master comes from `spark-submit`."""
-    spark = (
+    """Return a session for the library's jobs; master and sizing come from `spark-submit`."""
+    return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
+        # Lookups count on adaptive execution to split the partition of a hot key.
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
         # Recording the Python call site of every column makes plans several times slower to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
         .getOrCreate()
     )
-    configured = spark.sparkContext.getConf()
-    for name, value in DEFAULT_SETTINGS.items():
-        if not configured.contains(name):
-            spark.conf.set(name, value)
-    return spark
 
 
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
@@ -44,3 +31,16 @@ def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> l
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several outputs are made from them.
+
+    Their lineage stays, so what a lost executor held is simply computed again.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

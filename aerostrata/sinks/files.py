@@ -1,17 +1,29 @@
 """Small file operations on any file system that the session can reach."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from typing import NamedTuple
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
-_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
+class ParquetLayout(NamedTuple):
+    """What the footer of a Parquet file says about its size."""
+
+    rows: int
+    row_groups: int
 
 
 class Folder:
-    """A folder addressed by a path or URI; names are relative to it. Nothing is ever removed."""
+    """A folder addressed by a path or URI; names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._path = getattr(spark._jvm, _PATH_CLASS)
-        self._files = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._new_path(self.location).getFileSystem(self._settings)
 
     def child(self, name: str) -> str:
         """The full location of an entry."""
@@ -19,36 +31,48 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
-        return self._files.exists(self._path(self.child(name)))
+        return self._files.exists(self._path(name))
 
-    def file_size(self, name: str) -> int | None:
-        """The bytes of a single file; None for a folder or a name that does not exist."""
-        path = self._path(self.child(name))
-        return self._files.getFileStatus(path).getLen() if self._files.isFile(path) else None
+    def is_file(self, name: str) -> bool:
+        """Whether the name is that of a single file."""
+        return self._files.isFile(self._path(name))
 
-    def count(self, name: str) -> int:
-        """The number of entries in a sub-folder, 0 if it does not exist."""
-        return len(self._files.listStatus(self._path(self.child(name)))) if self.has(name) else 0
+    def entries(self, name: str) -> list[str]:
+        """The names inside a sub-folder, which need not exist."""
+        found = self._files.listStatus(self._path(name)) if self.has(name) else []
+        return sorted(entry.getPath().getName() for entry in found)
+
+    def parquet_layout(self, name: str) -> ParquetLayout:
+        """The rows and row groups of a single Parquet file."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(self._settings, self._path(name))) as footer:
+            return ParquetLayout(footer.getRecordCount(), footer.getRowGroups().size())
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._files.open(self._path(self.child(name)))
-        try:
+        with closing(self._files.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that must not exist yet."""
-        stream = self._files.create(self._path(self.child(name)), False)
-        try:
+        with closing(self._files.create(self._path(name), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def publish(self, draft: str, name: str) -> None:
         """Make a finished file or folder visible under a name that must still be free."""
-        target = self._path(self.child(name))
+        target = self._path(name)
         self._files.mkdirs(target.getParent())
-        if self.has(name) or not self._files.rename(self._path(self.child(draft)), target):
+        if self.has(name) or not self._files.rename(self._path(draft), target):
             raise FileExistsError(f"{self.child(name)} was published by another writer")
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """The name of a new hidden folder to publish from; what stays in it is removed."""
+        name = f"_draft-{uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._files.delete(self._path(name), True)
+
+    def _path(self, name: str):
+        return self._new_path(self.child(name))

@@ -6,15 +6,18 @@ was, and no run overwrites or removes a file that a reader may be using.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerostrata.operators.incremental import join_on_keys, require_unique
+from aerostrata.operators.incremental import in_key_range, join_on_keys, require_unique
+from aerostrata.operators.screening import EVIDENCE
 from aerostrata.sinks.files import Folder
 
 Notes = Mapping[str, Any]
@@ -27,9 +30,36 @@ def in_even_files(rows: DataFrame, together: Column | None = None) -> DataFrame:
     return rows.withColumn("_together", together).hint("rebalance", "_together").drop("_together")
 
 
-def _relative(file_path: str) -> str:
-    """'data/<folder>/<file>' from the full location of one of a table's files."""
-    return "/".join(file_path.split("/")[-3:])
+@dataclass(frozen=True)
+class _Version:
+    """The content of a version file. Paths look like 'data/<version>-<random>[/...]'."""
+
+    schema: dict | None = None
+    paths: Sequence[str] = ()
+    quarantine_schema: dict | None = None
+    quarantine_paths: Sequence[str] = ()
+    compacted_in: int = 0
+    notes: Notes = field(default_factory=dict)
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number}.json"
+
+
+def _latest_version(folder: Folder) -> int:
+    """Search by halving, because a stream leaves more version files than are worth listing."""
+    beyond = 1
+    while folder.has(_version_file(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=lambda n: not folder.has(_version_file(n)))
+
+
+def _written_after(version: int, paths: Iterable[str]) -> list[str]:
+    return [path for path in paths if int(path.removeprefix("data/").split("-")[0]) > version]
+
+
+def _relative(file_location: str) -> str:
+    return "data/" + file_location.rpartition("/data/")[2]
 
 
 class Table:
@@ -37,17 +67,19 @@ class Table:
 
     A write fails with `FileExistsError` if someone else changed the table in the meantime.
     Every write can store `notes` in the same step, such as which input it has consumed, which
-    is how jobs know after a crash what is left to do.
+    is how jobs know after a crash what is left to do. `rows_written` and `rows_quarantined`
+    describe the last write through this object.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.location
-        self.version = self._folder.count("_versions")
-        self._state: dict[str, Any] = {"notes": {}}
-        if self.version:
-            self._state = json.loads(self._folder.read_text(f"_versions/{self.version}.json"))
+        self.version = _latest_version(self._folder)
+        self.rows_written = self.rows_quarantined = 0
+        self._now = _Version()
+        if self.exists:
+            self._now = _Version(**json.loads(self._folder.read_text(_version_file(self.version))))
 
     @property
     def exists(self) -> bool:
@@ -57,91 +89,149 @@ class Table:
     @property
     def notes(self) -> Notes:
         """What earlier writes noted; a later note replaces an earlier one of the same name."""
-        return self._state["notes"]
+        return self._now.notes
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._read("data")
+        return self.read_since(0)
+
+    def read_since(self, version: int) -> DataFrame:
+        """The rows in files written after that version: all new rows, and any that were moved."""
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been written to {self.location}")
+        return self._scan(self._now.schema, _written_after(version, self._now.paths))
 
     def read_quarantine(self) -> DataFrame:
-        """The raw rows that appends set aside."""
-        return self._read("quarantine")
+        """The raw rows that appends set aside, each with its reason."""
+        if self._now.quarantine_schema is None:
+            raise FileNotFoundError(f"{self.location} has no quarantine")
+        set_aside = self._scan(self._now.quarantine_schema, self._now.quarantine_paths)
+        return set_aside.select(f"{EVIDENCE}.*")
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self._publish(notes, data=self._write("data", rows))
+        path, self.rows_written = self._write(rows)
+        self._publish(notes, schema=rows.schema.jsonValue(), paths=[path])
         return self.read()
 
-    def append(
-        self, rows: DataFrame, quarantined: DataFrame | None = None, notes: Notes | None = None
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Add rows."""
+        schema = self._checked_schema(rows)
+        path, self.rows_written = self._write(rows)
+        self._publish(notes, schema=schema, paths=[*self._now.paths, path])
+
+    def append_screened(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Add rows, except that those with `EVIDENCE` against them go to the quarantine.
+
+        One partitioned write fills both, so the input is cleaned once and never cached.
+        """
+        schema = self._checked_schema(rows.drop(EVIDENCE))
+        sorted_out, path = rows.withColumn("quarantined", F.isnotnull(EVIDENCE)), self._new_path()
+        tally = Observation()
+        counts = F.count_if(F.isnull(EVIDENCE)).alias("good"), F.count(EVIDENCE).alias("bad")
+        writer = sorted_out.observe(tally, *counts).write.partitionBy("quarantined")
+        writer.parquet(self._folder.child(path))
+        self.rows_written, self.rows_quarantined = tally.get["good"], tally.get["bad"]
+        accepted = [f"{path}/quarantined=false"] if self.rows_written else []
+        set_aside = [f"{path}/quarantined=true"] if self.rows_quarantined else []
+        self._publish(
+            notes,
+            schema=schema,
+            paths=[*self._now.paths, *accepted],
+            quarantine_schema=StructType([rows.schema[EVIDENCE]]).jsonValue(),
+            quarantine_paths=[*self._now.quarantine_paths, *set_aside],
+        )
+
+    def merge(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        notes: Notes | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """Add rows, and with them their quarantined siblings; return the new rows as stored."""
-        self._require_same_columns(rows)
-        written = {"data": self._write("data", rows)}
-        if quarantined is not None:
-            written["quarantine"] = self._write("quarantine", in_even_files(quarantined))
-        grown = {
-            area: {**new, "paths": self._state.get(area, {}).get("paths", []) + new["paths"]}
-            for area, new in written.items()
-        }
-        self._publish(notes, **grown)
-        return self._scan(written["data"])
-
-    def merge(self, rows: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> DataFrame:
-        """Insert rows, replacing stored ones with equal keys; return the new rows as stored.
-
-        The source is computed once, must be unique on the keys, and only the files that hold a
-        replaced row are written again.
+        """Upsert rows, and return what the table now holds for their keys.
+
+        By default the rows must be unique on the keys, and each replaces the stored row of its
+        key. With `combine`, which reduces any rows to one per key, stored and new rows are
+        reduced together. The source is computed once, and only the files that hold one of its
+        keys are written again.
+        """
+        rows = combine(rows) if combine else rows
+        schema = self._checked_schema(rows)
+        path, self.rows_written = self._write(rows)
+        source = self._scan(schema, [path])
+        if not combine:
+            require_unique(source, keys)
+        kept = list(self._now.paths)
+        if touched := self._files_holding(source, keys):
+            old = self._scan(schema, touched)
+            neighbours, _ = self._write(join_on_keys(old, source, keys, "left_anti"))
+            kept = [*sorted(set(map(_relative, self.read().inputFiles())) - touched), neighbours]
+            if combine:
+                replaced = join_on_keys(old, source, keys, "left_semi")
+                path, _ = self._write(combine(replaced.unionByName(source)))
+        self._publish(notes, schema=schema, paths=[*kept, path])
+        return self._scan(schema, [path])
+
+    def compact(self, after_writes: int = 1) -> None:
+        """Rewrite what was added since the last compaction into evenly sized files.
+
+        Nothing happens until there have been `after_writes` writes since then.
         """
-        self._require_same_columns(rows)
-        written = self._write("data", rows)
-        source = self._scan(written)
-        require_unique(source, keys)
-        surviving = self._paths_without(source, keys) if self.exists else []
-        self._publish(notes, data={**written, "paths": surviving + written["paths"]})
-        return source
-
-    def compact(self) -> None:
-        """Rewrite the rows into evenly sized files, after many small appends or merges."""
-        areas = [area for area in ("data", "quarantine") if area in self._state]
-        self._publish(None, **{a: self._write(a, in_even_files(self._read(a))) for a in areas})
-
-    def _paths_without(self, source: DataFrame, keys: Sequence[str]) -> list[str]:
-        """Paths that hold the stored rows whose keys are not in `source`."""
-        stored = self.read()
-        placed = stored.select(*keys, F.col("_metadata.file_path").alias("_file"))
-        hits = join_on_keys(placed, source, keys, "left_semi").select("_file").distinct()
-        touched = {_relative(hit["_file"]) for hit in hits.collect()}
-        if not touched:
-            return self._state["data"]["paths"]
-        neighbours = self._scan({**self._state["data"], "paths": sorted(touched)})
-        rewritten = self._write("data", join_on_keys(neighbours, source, keys, "left_anti"))
-        return sorted(set(map(_relative, stored.inputFiles())) - touched) + rewritten["paths"]
-
-    def _require_same_columns(self, rows: DataFrame) -> None:
+        if self.version - self._now.compacted_in < after_writes:
+            return
+
+        def evened(schema: dict, paths: Sequence[str]) -> list[str]:
+            recent = _written_after(self._now.compacted_in, paths)
+            if len(recent) < 2:
+                return list(paths)
+            path, _ = self._write(in_even_files(self._scan(schema, recent)))
+            return [*sorted(set(paths) - set(recent)), path]
+
+        self._publish(
+            None,
+            paths=evened(self._now.schema, self._now.paths),
+            quarantine_paths=evened(self._now.quarantine_schema, self._now.quarantine_paths),
+            compacted_in=self.version + 1,
+        )
+
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions and failed runs, which may go once no reader needs them."""
+        written = [f"data/{name}" for name in self._folder.entries("data")]
+        paths = [*self._now.paths, *self._now.quarantine_paths]
+        in_use = {"/".join(path.split("/")[:2]) for path in paths}
+        in_use.update(_written_after(self.version, written))
+        return [self._folder.child(path) for path in written if path not in in_use]
+
+    def _files_holding(self, source: DataFrame, keys: Sequence[str]) -> set[str]:
+        if not self._now.paths:
+            return set()
+        placed = self.read().select(*keys, F.col("_metadata.file_path").alias("_file"))
+        hits = join_on_keys(in_key_range(placed, source, keys), source, keys, "left_semi")
+        return {_relative(hit[0]) for hit in hits.select("_file").distinct().collect()}
+
+    def _checked_schema(self, rows: DataFrame) -> dict:
         if self.exists:
-            stored = StructType.fromJson(self._state["data"]["schema"]).simpleString()
-            given = rows.schema.simpleString()
-            if given != stored:
+            stored = StructType.fromJson(self._now.schema).simpleString()
+            if (given := rows.schema.simpleString()) != stored:
                 raise ValueError(f"{self.location} holds {stored}, not {given}")
+        return rows.schema.jsonValue()
 
-    def _read(self, area: str) -> DataFrame:
-        if area not in self._state:
-            raise FileNotFoundError(f"no {area} has been written to {self.location}")
-        return self._scan(self._state[area])
+    def _scan(self, schema: dict, paths: Iterable[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(schema))
+        return reader.parquet(*map(self._folder.child, paths))
 
-    def _scan(self, files: Mapping[str, Any]) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(files["schema"]))
-        return reader.parquet(*map(self._folder.child, files["paths"]))
+    def _new_path(self) -> str:
+        return f"data/{self.version + 1}-{uuid4().hex}"
 
-    def _write(self, area: str, rows: DataFrame) -> dict[str, Any]:
-        path = f"{area}/{uuid4().hex}"
-        rows.write.parquet(self._folder.child(path))
-        return {"schema": rows.schema.jsonValue(), "paths": [path]}
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        path, tally = self._new_path(), Observation()
+        rows.observe(tally, F.count("*").alias("rows")).write.parquet(self._folder.child(path))
+        return path, tally.get["rows"]
 
-    def _publish(self, notes: Notes | None, **areas: Mapping[str, Any]) -> None:
-        state = {**self._state, **areas, "notes": {**self.notes, **(notes or {})}}
+    def _publish(self, notes: Notes | None, **changes: Any) -> None:
+        following = replace(self._now, **changes, notes={**self.notes, **(notes or {})})
         draft = f"_draft-{uuid4().hex}.json"
-        self._folder.write_text(draft, json.dumps(state))
-        self._folder.publish(draft, f"_versions/{self.version + 1}.json")
-        self._state, self.version = state, self.version + 1
+        self._folder.write_text(draft, json.dumps(asdict(following)))
+        self._folder.publish(draft, _version_file(self.version + 1))
+        self._now, self.version = following, self.version + 1

@@ -1,69 +1,19 @@
 """Read the raw feeds by name."""
 
-from collections.abc import Collection, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from aerostrata.sinks.files import Folder
 from aerostrata.sources.declared import BATCH, SOURCES
-
-# The most input that one micro-batch of a file stream takes on.
-BYTES_PER_TRIGGER = 256 * 2**30
-# The least input that is worth a cleaning task of its own, and the usual size of a row group.
-_BYTES_PER_TASK = 384 * 2**10
-_ROW_GROUP_BYTES = 128 * 2**20
+from aerostrata.sources.files import Files
 
 
 class SchemaMismatchError(ValueError):
     """A source's files lack a declared column or hold it with another type."""
 
 
-class Files(NamedTuple):
-    """Where a set of files lies and how to read it."""
-
-    name: str
-    file_format: str
-    schema: StructType
-    options: Mapping[str, str]
-
-
-def _spread(rows: DataFrame, file_size: int | None) -> DataFrame:
-    """Share the rows of one modest file among the cores; folders and big files split by themselves.
-
-    A row group is read by a single task, and cleaning a row costs far more than moving it.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if file_size is None or not 2 * _BYTES_PER_TASK <= file_size < cores * _ROW_GROUP_BYTES // 4:
-        return rows
-    return rows.repartition(min(cores, file_size // _BYTES_PER_TASK))
-
-
-def read_files(spark: SparkSession, folder: Folder, files: Files) -> DataFrame:
-    """Read a file or folder with a declared schema."""
-    location = folder.child(files.name)
-    rows = spark.read.load(location, files.file_format, files.schema, **files.options)
-    return _spread(rows, folder.file_size(files.name))
-
-
-def stream_files(spark: SparkSession, folder: Folder, files: Files) -> DataFrame:
-    """Follow a folder as a stream, from its oldest file on; a single file is a finite stream."""
-    file_size = folder.file_size(files.name)
-    # File streams take folders and patterns, so a single file is named by a pattern.
-    name = files.name if file_size is None else f"{{{files.name}}}"
-    rows = spark.readStream.load(
-        folder.child(name),
-        files.file_format,
-        files.schema,
-        maxBytesPerTrigger=BYTES_PER_TRIGGER,
-        maxFileAge="36500d",
-        **files.options,
-    )
-    return _spread(rows, file_size)
-
-
 class Bronze:
     """The raw feeds under one folder, always read with their declared schemas.
 
@@ -75,57 +25,52 @@ class Bronze:
         self.spark = spark
         self._folder = Folder(spark, location)
 
-    def read(self, name: str, paths: Sequence[str] | None = None) -> DataFrame:
-        """The source's rows, or only those of the given files."""
-        files = self._files(name)
-        if paths:
-            rows = self.spark.read.load(list(paths), files.file_format, files.schema, **files.options)
-        else:
-            rows = read_files(self.spark, self._folder, files)
-        return rows.toDF(*SOURCES[name].columns)
+    def read(self, name: str, paths: Sequence[str] = (), *, to_parse: bool = False) -> DataFrame:
+        """The source's rows; the other arguments are those of `Files.read`."""
+        return self._files(name).read(paths, to_parse=to_parse).toDF(*SOURCES[name].columns)
 
     def stream(self, name: str) -> DataFrame:
         """The source's rows as a stream that picks up files as they land."""
-        return stream_files(self.spark, self._folder, self._files(name)).toDF(*SOURCES[name].columns)
+        return self._files(name).stream().toDF(*SOURCES[name].columns)
 
     def new_deliveries(self, name: str, loaded: Collection[str]) -> tuple[list[str], DataFrame]:
-        """The deliveries that are not among `loaded`, and their rows.
+        """The names of the deliveries that are not among `loaded`, and their rows.
 
         A delivery is a batch, or a file where the source has no batches. It must be complete
         when it appears and never change. Loaded deliveries are not read again.
         """
-        rows = self.read(name)
+        everything = self.read(name)
         if SOURCES[name].batched:
+            self._check_schema(name, everything.inputFiles())
             batch = F.coalesce(BATCH, F.lit(""))
-            fresh = rows.where(~batch.isin(*loaded))
-            return sorted(row[0] for row in fresh.select(batch).distinct().collect()), fresh
-        paths = sorted(set(rows.inputFiles()) - set(loaded))
-        if loaded:
-            rows = self.read(name, paths) if paths else rows.where(F.lit(False))
-        return paths, rows
-
-    def check_schema(self, name: str) -> None:
-        """Raise `SchemaMismatchError` if a Parquet source contradicts its declaration.
+            unloaded = everything.where(~batch.isin(*loaded)).select(batch).distinct()
+            batches = sorted(row[0] for row in unloaded.collect())
+            return batches, self.read(name, to_parse=True).where(batch.isin(*batches))
+        # Files are remembered by their place within bronze, so that the whole folder may move.
+        top = self._files(name).name
+        found = {path[path.rindex(f"/{top}") + 1 :]: path for path in everything.inputFiles()}
+        files = sorted(found.keys() - set(loaded))
+        if not files:
+            return [], everything.limit(0)
+        paths = [unquote(found[file]) for file in files]
+        self._check_schema(name, paths)
+        return files, self.read(name, paths, to_parse=True)
+
+    def _check_schema(self, name: str, paths: Sequence[str]) -> None:
+        """Raise `SchemaMismatchError` if the last of some Parquet files contradicts the schema.
 
         Without this, a renamed column would be read as nulls and its rows silently dropped.
         JSON and CSV files have no schema of their own; their values are judged row by row.
         """
         files = self._files(name)
-        if files.file_format != "parquet" or not self.read(name).inputFiles():
+        if files.file_format != "parquet" or not paths:
             return
-        stored = self.spark.read.options(**files.options).parquet(self._folder.child(files.name))
-        found = {column.name.lower(): column.dataType for column in stored.schema}
-        for column in files.schema:
-            stored_type = found.get(column.name.lower())
-            # The type of a folder name is only Spark's guess.
-            if stored_type is None or (stored_type != column.dataType and column.name != BATCH):
-                problem = f"is {stored_type.simpleString()}" if stored_type else "is missing"
-                raise SchemaMismatchError(
-                    f"{name}: declared {column.dataType.simpleString()} '{column.name}' {problem}"
-                )
 
     def _files(self, name: str) -> Files:
         source = SOURCES[name]
         if self._folder.has(f"{name}.parquet"):
-            return Files(f"{name}.parquet", "parquet", source.schema(), {})
-        return Files(source.folder, source.file_format, source.schema(as_stored=True), source.options)
+            return Files(self.spark, self._folder, f"{name}.parquet", source.schema())
+        schema = source.schema(as_stored=True)
+        return Files(
+            self.spark, self._folder, source.folder, schema, source.file_format, source.options
+        )
