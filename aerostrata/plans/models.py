@@ -1,11 +1,11 @@
 """The warehouse's tables: what each is made from and how it is written."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from aerostrata.operators.screening import Rules, Screening
+from aerostrata.operators.screening import Rules
 from aerostrata.plans import gold, silver
 from aerostrata.sources import declared
 from aerostrata.sources.declared import Source
@@ -19,24 +19,24 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 class SilverModel:
     """A table that grows by the cleaned rows of its source's new deliveries.
 
-    `finish` takes the accepted rows, then the parents. A `distinct` table holds no row twice.
-    Unless a model `reshapes`, it has exactly one row per accepted raw row.
+    `finish` takes the cleaned rows, then the named columns of each parent. A `distinct` table
+    holds no row twice. Unless a model `reshapes`, finishing only adds columns to each row.
     """
 
     name: str
     source: Source
     rules: Callable[[], Rules]
     finish: Callable[..., DataFrame] = _unchanged
-    parents: tuple[str, ...] = ()
+    parents: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     distinct: bool = False
     reshapes: bool = False
 
     write_mode = "append"
 
-    def rows(self, screening: Screening, *parents: DataFrame) -> DataFrame:
-        """The table's rows for one screened input."""
-        finished = self.finish(screening.accepted, *parents)
-        return finished.distinct() if self.distinct else finished
+    def finished(self, cleaned: DataFrame, read: gold.Read) -> DataFrame:
+        """The table's rows for some cleaned rows of its source."""
+        rows = self.finish(cleaned, *(read(name, *used) for name, used in self.parents.items()))
+        return rows.distinct() if self.distinct else rows
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ STAGES: tuple[tuple[Model, ...], ...] = (
             declared.FLIGHT_BOOKING,
             silver.booking_rules,
             silver.with_currency,
-            parents=("silver_payments",),
+            parents={"silver_payments": ("booking_id", "currency")},
         ),
     ),
     (
@@ -110,7 +110,7 @@ STAGES: tuple[tuple[Model, ...], ...] = (
             declared.FLIGHTS,
             silver.flight_rules,
             silver.with_booked_seats,
-            parents=("silver_flight_booking",),
+            parents={"silver_flight_booking": ("flight_id", "passenger_count")},
         ),
         _snapshot(
             "silver_schedule_backfill",

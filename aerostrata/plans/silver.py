@@ -137,12 +137,12 @@ def booking_rules() -> Rules:
     A booking whose departure day cannot be repaired belongs to no flight and is dropped. An
     unreadable price or passenger count only becomes null.
     """
-    departure_day = repaired_day(F.col("d_d"))
     return Rules(
         declared.FLIGHT_BOOKING.name,
-        usable=all_present("f_n", "d_d") & departure_day.isNotNull(),
+        usable=all_present("f_n", "d_d", "departure_day"),
         parsed=[
             {
+                "departure_day": repaired_day(F.col("d_d")),
                 "booking_number": embedded_number(F.col("booking_id")),
                 "user_number": embedded_number(F.col("user_id")),
                 "booked_at": timestamp_text(F.col("booking_date")),
@@ -156,7 +156,7 @@ def booking_rules() -> Rules:
         cleaned={
             "booking_id": F.col("booking_number"),
             "user_id": F.col("user_number"),
-            "flight_id": flight_key(F.col("f_n"), departure_day),
+            "flight_id": flight_key(F.col("f_n"), F.col("departure_day")),
             "destination": label(F.col("destination")),
             "passenger_count": whole_number(F.col("passenger_count")),
             "price": decimal_number(F.col("price"), 2),

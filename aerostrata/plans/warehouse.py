@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.operators.incremental import join_on_keys, newer_than
-from aerostrata.operators.screening import Screening, held
+from aerostrata.operators.screening import Screening
 from aerostrata.plans.models import MODELS, STAGES, STANDARD_BUILD, DerivedModel, SilverModel
 from aerostrata.session import run_together
 from aerostrata.sinks.files import Folder
@@ -29,11 +29,14 @@ LOAD_RUN = "load_run"
 
 @dataclass
 class Outcome:
-    """One line of a run report. The status is 'built', 'up_to_date', 'failed' or 'not_reached'."""
+    """One line of a run report.
+
+    The status is 'built', 'up_to_date', 'failed' or 'not_reached'; `rows` are those written.
+    """
 
     model: str
     status: str = "not_reached"
-    rows: int | None = None
+    rows: int = 0
     seconds: float = 0.0
     details: dict[str, Any] = field(default_factory=dict)
 
@@ -89,25 +92,35 @@ class Warehouse:
         model = MODELS[name]
         if isinstance(model, DerivedModel):
             return model.compute(self.rows, columns) if columns else model.compute(self.rows)
-        screening = self.screening(name)
+        accepted = self.screening(name).accepted
         if columns and not model.reshapes and set(columns) <= set(model.rules().cleaned):
-            return screening.accepted.select(*columns)
-        whole = model.rows(screening, *map(self.rows, model.parents))
+            return accepted.select(*columns)
+        whole = model.finished(accepted, self.rows)
         return whole.select(*columns) if columns else whole
 
     def screening(self, name: str, carry: Sequence[str] = ()) -> Screening:
         """A silver model's verdicts on all rows of its source."""
         model = MODELS[name]
-        return model.rules().screen(self.bronze.read(model.source.name), carry)
+        return model.rules().screen(self.bronze.read(model.source.name, to_parse=True), carry)
+
+    def register_views(self, names: Collection[str] = STANDARD_BUILD) -> None:
+        """Make the tables, as they are now, available to `spark.sql` under their names."""
+        for name in names:
+            self.rows(name).createOrReplaceTempView(name)
 
     def build(
-        self, names: Collection[str] = STANDARD_BUILD, scope: Column | None = None
+        self,
+        names: Collection[str] = STANDARD_BUILD,
+        *,
+        scope: Column | None = None,
+        afresh: bool = False,
     ) -> list[Outcome]:
         """Bring the named tables up to date and write a run report under `runs/`.
 
         Every table records what it was built from, so a table whose input has not changed is
         skipped: after a failure, running again builds only what is unfinished. `scope` limits
-        the rows that merges write, for example to a rolling window of departures.
+        the rows that merges write, for example to a rolling window of departures. With `afresh`,
+        the tables are rebuilt from all of their input, as after a change of the rules.
         """
         if unknown := set(names) - set(MODELS):
             raise ValueError(f"no such models: {', '.join(sorted(unknown))}")
@@ -117,22 +130,23 @@ class Warehouse:
         report_name = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}.json"
         try:
             for stage in stages:
-                run_together(self.spark, [partial(self._refresh, one, scope) for one in stage])
+                refreshes = [partial(self._refresh, outcome, scope, afresh) for outcome in stage]
+                run_together(self.spark, refreshes)
         finally:
             reports.write_text(report_name, json.dumps(list(map(asdict, outcomes)), indent=2))
         return outcomes
 
-    def _refresh(self, outcome: Outcome, scope: Column | None) -> None:
+    def _refresh(self, outcome: Outcome, scope: Column | None, afresh: bool) -> None:
         model, started = MODELS[outcome.model], time.monotonic()
         try:
-            table = self.table(model.name)
+            table = Table(self.spark, self.path(model.name), afresh=afresh)
             version = table.version
             if isinstance(model, SilverModel):
                 outcome.details = self._append_deliveries(model, table)
             else:
                 outcome.details = self._recompute(model, table, scope)
             outcome.status = "built" if table.version > version else "up_to_date"
-            outcome.rows = table.read().count()
+            outcome.rows = table.rows_written
         except Exception as error:
             outcome.status, outcome.details = "failed", {"error": str(error)}
             raise
@@ -141,19 +155,24 @@ class Warehouse:
             log.info("%s", outcome)
 
     def _append_deliveries(self, model: SilverModel, table: Table) -> dict[str, Any]:
+        self.bronze.check_schema(model.source.name)
         loaded = table.notes.get("deliveries", [])
         deliveries, raw = self.bronze.new_deliveries(model.source.name, loaded)
         if deliveries or not table.exists:
-            self.bronze.check_schema(model.source.name)
-            carry = [BATCH] if self._lineage and model.source.batched else []
-            screening = model.rules().screen(raw, carry)
-            with held(screening.judged):
-                rows = model.rows(screening, *map(self.rows, model.parents))
-                if model.distinct and table.exists:
-                    rows = join_on_keys(rows, table.read(), rows.columns, "left_anti")
-                notes = {"deliveries": loaded + deliveries}
-                table.append(self._stamped(rows, table), screening.quarantined, notes)
-        return {"new_deliveries": len(deliveries)}
+            rows, notes = self._stamped(self._screened_rows(model, raw, table), table)
+            table.append_screened(rows, {**notes, "deliveries": loaded + deliveries})
+        return {"new_deliveries": len(deliveries), "quarantined": table.rows_quarantined}
+
+    def _screened_rows(self, model: SilverModel, raw: DataFrame, table: Table) -> DataFrame:
+        """The rows to add to a silver table, together with those for its quarantine."""
+        carry = [BATCH] if self._lineage and model.source.batched else []
+        screening = model.rules().screen(raw, carry)
+        if not model.reshapes:
+            return model.finished(screening.marked, self.rows)
+        rows = model.finished(screening.accepted, self.rows)
+        if model.distinct and table.exists:
+            rows = join_on_keys(rows, table.read(), rows.columns, "left_anti")
+        return rows.unionByName(screening.evidence, allowMissingColumns=True)
 
     def _recompute(self, model: DerivedModel, table: Table, scope: Column | None) -> dict[str, Any]:
         versions = {parent: self.table(parent).version for parent in model.parents}
@@ -172,17 +191,20 @@ class Warehouse:
             return rows
 
         observer = {"observation": Observation()} if model.observed else {}
-        rows = self._stamped(model.compute(read, **observer), table)
+        rows, notes = self._stamped(model.compute(read, **observer), table)
+        notes["inputs"] = inputs
         if model.key is None:
-            table.replace(rows, {"inputs": inputs})
+            table.replace(rows, notes)
         else:
             if scope is not None:
                 rows = rows.where(scope)
             if model.watermark:
                 # Later merges mostly replace recent rows, and rewrite only the files they are in.
                 rows = in_even_files(rows, together=F.col(model.watermark).cast("date"))
-            table.merge(rows, [model.key], {"inputs": inputs})
+            table.merge(rows, [model.key], notes)
         return observer["observation"].get if observer else {}
 
-    def _stamped(self, rows: DataFrame, table: Table) -> DataFrame:
-        return rows.withColumn(LOAD_RUN, F.lit(table.version + 1)) if self._lineage else rows
+    def _stamped(self, rows: DataFrame, table: Table) -> tuple[DataFrame, dict[str, Any]]:
+        """The rows as this run stores them, and the note that counts the table's runs."""
+        run = table.notes.get(LOAD_RUN, 0) + 1
+        return rows.withColumn(LOAD_RUN, F.lit(run)) if self._lineage else rows, {LOAD_RUN: run}

@@ -48,7 +48,8 @@ def _row_tallies(warehouse: Warehouse, model: SilverModel) -> DataFrame:
         screening.verdicts.selectExpr("if(quarantined, 'quarantined', 'accepted') AS tally"),
     ]
     if model.reshapes:
-        tallies.append(model.rows(screening).select(F.lit("silver").alias("tally")))
+        silver = model.finished(screening.accepted, warehouse.rows)
+        tallies.append(silver.select(F.lit("silver").alias("tally")))
     return stacked(tallies)
 
 

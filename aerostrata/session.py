@@ -19,6 +19,8 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         # Lookups count on adaptive execution to split the partition of a hot key.
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Tasks that write good and bad rows side by side need not sort them first.
+        .config("spark.sql.maxConcurrentOutputFileWriters", "4")
         # Recording the Python call site of every column makes plans several times slower to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
@@ -26,6 +28,19 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     )
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of the settings that the user has not chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs at once; wait for all, then raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:

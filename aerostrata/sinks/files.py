@@ -38,9 +38,10 @@ class Folder:
         return self._files.isFile(self._path(name))
 
     def entries(self, name: str) -> list[str]:
-        """The names inside a sub-folder, which need not exist."""
+        """The names inside a sub-folder, which need not exist, except those hidden from Spark."""
         found = self._files.listStatus(self._path(name)) if self.has(name) else []
-        return sorted(entry.getPath().getName() for entry in found)
+        names = (entry.getPath().getName() for entry in found)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def parquet_layout(self, name: str) -> ParquetLayout:
         """The rows and row groups of a single Parquet file."""
@@ -67,7 +68,7 @@ class Folder:
 
     @contextmanager
     def draft(self) -> Iterator[str]:
-        """The name of a new hidden folder to publish from; what stays in it is removed."""
+        """A new hidden name to write under and publish from; what stays there is removed."""
         name = f"_draft-{uuid4().hex}"
         try:
             yield name

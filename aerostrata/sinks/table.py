@@ -7,7 +7,7 @@ was, and no run overwrites or removes a file that a reader may be using.
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerostrata.operators.incremental import in_key_range, join_on_keys, require_unique
+from aerostrata.operators.incremental import join_on_keys, require_unique
 from aerostrata.operators.screening import EVIDENCE
 from aerostrata.sinks.files import Folder
 
@@ -58,6 +58,10 @@ def _written_after(version: int, paths: Iterable[str]) -> list[str]:
     return [path for path in paths if int(path.removeprefix("data/").split("-")[0]) > version]
 
 
+def _write_folder(path: str) -> str:
+    return "/".join(path.split("/")[:2])
+
+
 def _relative(file_location: str) -> str:
     return "data/" + file_location.rpartition("/data/")[2]
 
@@ -68,23 +72,24 @@ class Table:
     A write fails with `FileExistsError` if someone else changed the table in the meantime.
     Every write can store `notes` in the same step, such as which input it has consumed, which
     is how jobs know after a crash what is left to do. `rows_written` and `rows_quarantined`
-    describe the last write through this object.
+    describe the last write through this object. A table opened `afresh` looks as if it did not
+    exist, so that its next write supersedes everything before it.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, *, afresh: bool = False):
         self._spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.location
         self.version = _latest_version(self._folder)
         self.rows_written = self.rows_quarantined = 0
         self._now = _Version()
-        if self.exists:
+        if self.version and not afresh:
             self._now = _Version(**json.loads(self._folder.read_text(_version_file(self.version))))
 
     @property
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self.version > 0
+        return self._now.schema is not None
 
     @property
     def notes(self) -> Notes:
@@ -93,13 +98,9 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self.read_since(0)
-
-    def read_since(self, version: int) -> DataFrame:
-        """The rows in files written after that version: all new rows, and any that were moved."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written to {self.location}")
-        return self._scan(self._now.schema, _written_after(version, self._now.paths))
+        return self._scan(self._now.schema, self._now.paths)
 
     def read_quarantine(self) -> DataFrame:
         """The raw rows that appends set aside, each with its reason."""
@@ -125,13 +126,12 @@ class Table:
 
         One partitioned write fills both, so the input is cleaned once and never cached.
         """
-        schema = self._checked_schema(rows.drop(EVIDENCE))
-        sorted_out, path = rows.withColumn("quarantined", F.isnotnull(EVIDENCE)), self._new_path()
+        schema, path = self._checked_schema(rows.drop(EVIDENCE)), self._new_path()
         tally = Observation()
         counts = F.count_if(F.isnull(EVIDENCE)).alias("good"), F.count(EVIDENCE).alias("bad")
-        writer = sorted_out.observe(tally, *counts).write.partitionBy("quarantined")
-        writer.parquet(self._folder.child(path))
-        self.rows_written, self.rows_quarantined = tally.get["good"], tally.get["bad"]
+        sorted_out = rows.observe(tally, *counts).withColumn("quarantined", F.isnotnull(EVIDENCE))
+        sorted_out.write.partitionBy("quarantined").parquet(self._folder.child(path))
+        self.rows_written, self.rows_quarantined = tally.get.values()
         accepted = [f"{path}/quarantined=false"] if self.rows_written else []
         set_aside = [f"{path}/quarantined=true"] if self.rows_quarantined else []
         self._publish(
@@ -166,12 +166,13 @@ class Table:
         if touched := self._files_holding(source, keys):
             old = self._scan(schema, touched)
             neighbours, _ = self._write(join_on_keys(old, source, keys, "left_anti"))
-            kept = [*sorted(set(map(_relative, self.read().inputFiles())) - touched), neighbours]
+            kept = [*self._paths_without(touched), neighbours]
             if combine:
                 replaced = join_on_keys(old, source, keys, "left_semi")
                 path, _ = self._write(combine(replaced.unionByName(source)))
+                source = self._scan(schema, [path])
         self._publish(notes, schema=schema, paths=[*kept, path])
-        return self._scan(schema, [path])
+        return source
 
     def compact(self, after_writes: int = 1) -> None:
         """Rewrite what was added since the last compaction into evenly sized files.
@@ -198,17 +199,23 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed runs, which may go once no reader needs them."""
         written = [f"data/{name}" for name in self._folder.entries("data")]
-        paths = [*self._now.paths, *self._now.quarantine_paths]
-        in_use = {"/".join(path.split("/")[:2]) for path in paths}
+        in_use = set(map(_write_folder, [*self._now.paths, *self._now.quarantine_paths]))
         in_use.update(_written_after(self.version, written))
         return [self._folder.child(path) for path in written if path not in in_use]
 
     def _files_holding(self, source: DataFrame, keys: Sequence[str]) -> set[str]:
-        if not self._now.paths:
+        if not (self._now.paths and self.rows_written):
             return set()
         placed = self.read().select(*keys, F.col("_metadata.file_path").alias("_file"))
-        hits = join_on_keys(in_key_range(placed, source, keys), source, keys, "left_semi")
-        return {_relative(hit[0]) for hit in hits.select("_file").distinct().collect()}
+        files = join_on_keys(placed, source, keys, "left_semi").select("_file").distinct()
+        return {_relative(file) for (file,) in files.collect()}
+
+    def _paths_without(self, files: Collection[str]) -> list[str]:
+        """The table's paths less some files; only the folders that lose one are spelled out."""
+        losing = set(map(_write_folder, files))
+        opened = {path for path in self._now.paths if _write_folder(path) in losing}
+        their_files = set(map(_relative, self._scan(self._now.schema, opened).inputFiles()))
+        return sorted((set(self._now.paths) - opened) | (their_files - set(files)))
 
     def _checked_schema(self, rows: DataFrame) -> dict:
         if self.exists:
@@ -231,7 +238,7 @@ class Table:
 
     def _publish(self, notes: Notes | None, **changes: Any) -> None:
         following = replace(self._now, **changes, notes={**self.notes, **(notes or {})})
-        draft = f"_draft-{uuid4().hex}.json"
-        self._folder.write_text(draft, json.dumps(asdict(following)))
-        self._folder.publish(draft, _version_file(self.version + 1))
+        with self._folder.draft() as draft:
+            self._folder.write_text(draft, json.dumps(asdict(following)))
+            self._folder.publish(draft, _version_file(self.version + 1))
         self._now, self.version = following, self.version + 1

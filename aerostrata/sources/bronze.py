@@ -25,9 +25,11 @@ class Bronze:
         self.spark = spark
         self._folder = Folder(spark, location)
 
-    def read(self, name: str, paths: Sequence[str] = (), *, to_parse: bool = False) -> DataFrame:
+    def read(
+        self, name: str, parts: Sequence[str] | None = None, *, to_parse: bool = False
+    ) -> DataFrame:
         """The source's rows; the other arguments are those of `Files.read`."""
-        return self._files(name).read(paths, to_parse=to_parse).toDF(*SOURCES[name].columns)
+        return self._files(name).read(parts, to_parse=to_parse).toDF(*SOURCES[name].columns)
 
     def stream(self, name: str) -> DataFrame:
         """The source's rows as a stream that picks up files as they land."""
@@ -36,35 +38,38 @@ class Bronze:
     def new_deliveries(self, name: str, loaded: Collection[str]) -> tuple[list[str], DataFrame]:
         """The names of the deliveries that are not among `loaded`, and their rows.
 
-        A delivery is a batch, or a file where the source has no batches. It must be complete
-        when it appears and never change. Loaded deliveries are not read again.
+        A delivery is a batch or, where the source has no batches, a file or folder directly
+        inside its folder. It must be complete when it appears and never change. Loaded deliveries
+        are not read again. Their names are relative, so the bronze folder may move.
         """
-        everything = self.read(name)
-        if SOURCES[name].batched:
-            self._check_schema(name, everything.inputFiles())
-            batch = F.coalesce(BATCH, F.lit(""))
-            unloaded = everything.where(~batch.isin(*loaded)).select(batch).distinct()
-            batches = sorted(row[0] for row in unloaded.collect())
-            return batches, self.read(name, to_parse=True).where(batch.isin(*batches))
-        # Files are remembered by their place within bronze, so that the whole folder may move.
-        top = self._files(name).name
-        found = {path[path.rindex(f"/{top}") + 1 :]: path for path in everything.inputFiles()}
-        files = sorted(found.keys() - set(loaded))
-        if not files:
-            return [], everything.limit(0)
-        paths = [unquote(found[file]) for file in files]
-        self._check_schema(name, paths)
-        return files, self.read(name, paths, to_parse=True)
-
-    def _check_schema(self, name: str, paths: Sequence[str]) -> None:
-        """Raise `SchemaMismatchError` if the last of some Parquet files contradicts the schema.
+        if not SOURCES[name].batched:
+            parts = sorted(set(self._files(name).parts()) - set(loaded))
+            return parts, self.read(name, parts, to_parse=True)
+        # A batch folder with an empty name is read back as null.
+        batch = F.coalesce(BATCH, F.lit(""))
+        unloaded = self.read(name).where(~batch.isin(*loaded)).select(batch).distinct()
+        batches = sorted(name for (name,) in unloaded.collect())
+        return batches, self.read(name, to_parse=True).where(batch.isin(*batches))
+
+    def check_schema(self, name: str) -> None:
+        """Raise `SchemaMismatchError` if the source's last Parquet delivery contradicts its schema.
 
         Without this, a renamed column would be read as nulls and its rows silently dropped.
         JSON and CSV files have no schema of their own; their values are judged row by row.
         """
         files = self._files(name)
-        if files.file_format != "parquet" or not paths:
+        parts = files.parts()
+        stored = files.stored_schema(parts[-1]) if parts else None
+        if stored is None:
             return
+        found = {column.name.lower(): column.dataType.simpleString() for column in stored}
+        for column in files.schema:
+            # The batch may be the name of a folder instead of a column.
+            stored_type = found.get(column.name, "string" if column.name == BATCH else "missing")
+            if stored_type != (declared_type := column.dataType.simpleString()):
+                raise SchemaMismatchError(
+                    f"{name}: '{column.name}' is declared {declared_type} but is {stored_type}"
+                )
 
     def _files(self, name: str) -> Files:
         source = SOURCES[name]

@@ -1,7 +1,9 @@
 """Read a file or folder with a declared schema, once or as a stream."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,12 @@ from aerostrata.sinks.files import Folder
 # The most input that one micro-batch of a file stream takes on.
 BYTES_PER_TRIGGER = 256 * 2**30
 # The fewest rows that are worth a parsing task of their own.
-_ROWS_PER_TASK = 12_000
+_ROWS_PER_TASK = 8_000
+
+
+def _literal(name: str) -> str:
+    """Keep Spark from reading a file name as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
 
 
 @dataclass(frozen=True)
@@ -26,32 +33,49 @@ class Files:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    @property
-    def location(self) -> str:
-        """The full path or URI."""
-        return self.parent.child(self.name)
+    @cached_property
+    def _is_single_file(self) -> bool:
+        return self.parent.is_file(self.name)
+
+    def parts(self) -> list[str]:
+        """The single file, or the files and folders directly inside, by their path in `parent`."""
+        if self._is_single_file:
+            return [self.name]
+        if not self.parent.has(self.name):
+            raise FileNotFoundError(f"{self.parent.child(self.name)} does not exist")
+        return [f"{self.name}/{entry}" for entry in self.parent.entries(self.name)]
 
-    def read(self, paths: Sequence[str] = (), *, to_parse: bool = False) -> DataFrame:
-        """All rows, or those of the given files; `to_parse` announces costly work on each row."""
+    def read(self, parts: Sequence[str] | None = None, *, to_parse: bool = False) -> DataFrame:
+        """All rows, or those of the given `parts`; `to_parse` announces costly work on each row."""
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        rows = reader.options(**self.options).load(list(paths) or self.location)
+        rows = reader.options(**self.options).load(self._locations(parts))
         return self._spread(rows) if to_parse else rows
 
+    def stored_schema(self, part: str) -> StructType | None:
+        """The schema that a Parquet file of the part states itself; None for text or no file."""
+        if self.file_format != "parquet" or not self.read([part]).inputFiles():
+            return None
+        return self.spark.read.parquet(*self._locations([part]), recursiveFileLookup=True).schema
+
     def stream(self) -> DataFrame:
         """Follow the folder from its oldest file on; a single file is a finite stream."""
         # File streams take folders and patterns, so a single file is named by a pattern.
-        name = f"{{{self.name}}}" if self.parent.is_file(self.name) else self.name
+        name = f"{{{self.name}}}" if self._is_single_file else self.name
         reader = self.spark.readStream.format(self.file_format).schema(self.schema)
         reader.options(maxBytesPerTrigger=BYTES_PER_TRIGGER, maxFileAge="36500d", **self.options)
         return self._spread(reader.load(self.parent.child(name)))
 
+    def _locations(self, parts: Sequence[str] | None) -> list[str]:
+        names = [self.name] if parts is None else parts
+        return [self.parent.child(_literal(name)) for name in names]
+
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Share out the rows of a lone Parquet file that has too few row groups for the cores.
 
         A row group is read by a single task, and parsing a row costs far more than moving it.
         Folders and files of many row groups split by themselves and are not shuffled.
         """
-        if self.file_format != "parquet" or not self.parent.is_file(self.name):
+        if self.file_format != "parquet" or not self._is_single_file:
             return rows
         layout = self.parent.parquet_layout(self.name)
         tasks = min(self.spark.sparkContext.defaultParallelism, layout.rows // _ROWS_PER_TASK)

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.json_text import json_members, json_number
 from aerostrata.functions.text import is_blank
-from aerostrata.operators.screening import held, with_parsed
+from aerostrata.operators.lookups import lookup
+from aerostrata.operators.screening import with_parsed
+from aerostrata.session import held
 from aerostrata.sinks.files import Folder
 from aerostrata.sinks.scratch import scratch_folder
 from aerostrata.sources import declared
 from aerostrata.sources.declared import BATCH, CSV_DIALECT, Source
+from aerostrata.sources.files import Files
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, feed string, batch string, line_text string"
 POSITION = ["file_id", "line_no"]
@@ -63,7 +66,7 @@ def append_missing_lines(rows: DataFrame, folder: Folder, name: str) -> DataFram
     reader = rows.sparkSession.read.schema(rows.schema)
     if folder.has(name):
         files = rows.select("file_id").distinct()
-        loaded = reader.parquet(folder.child(name)).join(files, "file_id", "left_semi")
+        loaded = lookup(reader.parquet(folder.child(name)), files, ["file_id"], "left_semi")
         rows = rows.join(loaded, POSITION, "left_anti")
     partitions = [BATCH] if BATCH in rows.columns else []
     rows.write.parquet(folder.child(name), mode="append", partitionBy=partitions)
@@ -90,7 +93,8 @@ def load_feed(lines: DataFrame, feed: str, bronze_dir: str) -> DataFrame:
         stored = store(parse_csv_lines(own_lines, source))
     else:
         parsed = parse_json_lines(own_lines, source)
-        with held(parsed.withColumn("line_text", F.when(parsed.rejected, parsed.line_text))) as kept:
+        text_if_rejected = F.when(parsed.rejected, parsed.line_text)
+        with held(parsed.withColumn("line_text", text_if_rejected)) as kept:
             rejected = kept.where("rejected").select(*POSITION, "line_text")
             append_missing_lines(rejected, folder, f"rejected/{source.name}")
             stored = store(kept.where("NOT rejected"))
@@ -98,8 +102,8 @@ def load_feed(lines: DataFrame, feed: str, bronze_dir: str) -> DataFrame:
 
 
 def _loaded(feed: str, spark: SparkSession, landing_dir: str, bronze_dir: str | None) -> DataFrame:
-    lines = spark.read.schema(LINE_SCHEMA).parquet(f"{landing_dir}/landing_lines.parquet")
-    return load_feed(lines, feed, bronze_dir or scratch_folder(spark, "bronze"))
+    lines = Files(spark, Folder(spark, landing_dir), "landing_lines.parquet", LINE_SCHEMA)
+    return load_feed(lines.read(to_parse=True), feed, bronze_dir or scratch_folder(spark, "bronze"))
 
 
 def bronze_payments_load(

@@ -1,115 +1,93 @@
 """Land the two topics in bronze: one Parquet folder each, and one for rejected records.
 
-A micro-batch is written to hidden folders that are then renamed to `flush-<stream>-<number>`. So
-readers see whole flushes only, no file is ever overwritten, and a repeated micro-batch finds its
-folders in place. The result is plain Parquet beside whatever the folders already held, with no
-log that other engines would have to understand.
+A micro-batch is written in one pass to hidden folders that are then renamed to
+`flush-<stream>-<number>`. So readers see whole flushes only, no file is ever overwritten, and a
+repeated micro-batch finds its folders in place. The result is plain Parquet beside whatever the
+folders already held, with no log that other engines would have to understand.
 """
 
 import logging
 from functools import partial
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.operators.screening import held
-from aerostrata.session import run_together
 from aerostrata.sinks.files import Folder
 from aerostrata.sinks.scratch import scratch_folder
-from aerostrata.sources.declared import TOPIC_SOURCES, Source
+from aerostrata.sources.declared import TOPIC_SOURCES
 from aerostrata.streaming.broker import FLUSH_RECORDS
 from aerostrata.streaming.messages import (
+    FIELD_NAMES,
     MESSAGE_SCHEMA,
     POSITION,
+    REASONS,
     decoded,
     replay_archive,
-    topic_rows,
 )
 from aerostrata.streaming.runner import MicroBatch, StreamJob
 
 log = logging.getLogger(__name__)
 
-REJECTED_FOLDER = "rejected/flight_messages"
-_LANDED_COLUMNS = (
-    *POSITION,
-    "flight_number",
-    "departure_date",
-    "check_in_date",
-    "check_in_time",
-    "id",
-    "status",
-    "new_departure_date",
-    "update_time",
-    "ingestion_timestamp",
-)
+_REJECTED = "rejected"
+# Where the records of each topic go, and where the rejected ones do.
+_FOLDERS = {
+    **{source.topic: source.folder for source in TOPIC_SOURCES},
+    _REJECTED: "rejected/flight_messages",
+}
 
 
-def _bronze_rows(records: DataFrame, source: Source) -> DataFrame:
-    """A topic's rows as bronze stores them; the payload stays, so no undeclared field is lost."""
+def _bronze_rows(messages: DataFrame) -> DataFrame:
+    """Records as bronze stores them; the payload stays, so no undeclared field is lost."""
     utc_now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    route = F.when(F.isnull("reason"), F.col("topic")).otherwise(_REJECTED)
     return (
-        topic_rows(records, source)
-        .withColumns(
-            {"payload": F.col("payload").cast("string"), "ingestion_timestamp": utc_now.cast("string")}
-        )
-        .withColumnsRenamed({name: source.stored_name(name) for name in source.columns})
+        decoded(messages)
+        .withColumns({"ingestion_timestamp": utc_now.cast("string"), "route": route})
+        .withColumnsRenamed(FIELD_NAMES)
     )
 
 
 def land(bronze: Folder, flush_records: int, messages: DataFrame, batch: MicroBatch) -> None:
     """Write one micro-batch of broker records to the folders that do not have it yet."""
-    flush, draft = f"flush-{batch.stream_id}-{batch.number:08d}", f"_draft-{uuid4().hex}"
-
-    def write(folder: str, rows: DataFrame) -> None:
-        writer = rows.write.option("maxRecordsPerFile", flush_records)
-        writer.parquet(bronze.child(f"{folder}/{draft}"), compression="snappy")
-
-    with held(decoded(messages)) as records:
-        tally = dict(records.groupBy(F.coalesce("reason", "topic")).count().collect())
-        outputs = {
-            source.folder: _bronze_rows(records, source)
-            for source in TOPIC_SOURCES
-            if tally.pop(source.topic, 0)
-        }
-        if tally:
-            log.warning("%s skips records: %s", flush, tally)
-            outputs[REJECTED_FOLDER] = records.where(F.isnotnull("reason")).drop("members")
-        missing = [folder for folder in outputs if not bronze.has(f"{folder}/{flush}")]
-        run_together(messages.sparkSession, [partial(write, name, outputs[name]) for name in missing])
-    for folder in missing:
-        bronze.publish(f"{folder}/{draft}", f"{folder}/{flush}")
-
-
-def ingestion(messages: DataFrame, bronze_dir: str, flush_records: int = FLUSH_RECORDS) -> StreamJob:
+    flush, skipped = f"flush-{batch.stream_id}-{batch.number:08d}", Observation()
+    tallies = (F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS)
+    writer = _bronze_rows(messages).observe(skipped, *tallies).write.partitionBy("route")
+    with bronze.draft() as draft:
+        writer.options(maxRecordsPerFile=flush_records, compression="snappy")
+        writer.parquet(bronze.child(draft))
+        for route, folder in _FOLDERS.items():
+            if bronze.has(f"{draft}/route={route}") and not bronze.has(f"{folder}/{flush}"):
+                bronze.publish(f"{draft}/route={route}", f"{folder}/{flush}")
+    if any(skipped.get.values()):
+        log.warning("%s skipped records: %s", flush, skipped.get)
+
+
+def ingestion(
+    messages: DataFrame, bronze_dir: str, flush_records: int = FLUSH_RECORDS
+) -> StreamJob:
     """The job that lands a stream of broker records, at most `flush_records` of them per file."""
     bronze = Folder(messages.sparkSession, bronze_dir)
     checkpoint = bronze.child("checkpoints/ingestion")
     return StreamJob(messages, checkpoint, partial(land, bronze, flush_records))
 
 
-def _read_flushes(spark: SparkSession, bronze_dir: str, folder: str, schema: str) -> DataFrame:
+def _read_flushes(spark: SparkSession, bronze_dir: str, schema: str, *routes: str) -> DataFrame:
     bronze = Folder(spark, bronze_dir)
-    paths = [bronze.child(folder)] if bronze.has(folder) else []
+    paths = [bronze.child(_FOLDERS[route]) for route in routes if bronze.has(_FOLDERS[route])]
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 def read_landed(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The landed records of both topics; the other topic's columns are null."""
-
-    def read(source: Source) -> DataFrame:
-        fields = ", ".join(f"`{source.stored_name(name)}` string" for name in source.columns)
-        stamps = "topic string, msg_partition int, msg_offset bigint, ingestion_timestamp string"
-        rows = _read_flushes(spark, bronze_dir, source.folder, f"{stamps}, {fields}")
-        return rows.toDF(*POSITION, "ingestion_timestamp", *source.columns)
-
-    check_ins, updates = map(read, TOPIC_SOURCES)
-    return check_ins.unionByName(updates, allowMissingColumns=True).select(*_LANDED_COLUMNS)
+    texts = [*FIELD_NAMES.values(), "ingestion_timestamp"]
+    schema = ", ".join([MESSAGE_SCHEMA, *(f"`{name}` string" for name in texts)])
+    landed = _read_flushes(spark, bronze_dir, schema, *(source.topic for source in TOPIC_SOURCES))
+    return landed.select(*POSITION, *texts).toDF(*POSITION, *FIELD_NAMES, "ingestion_timestamp")
 
 
 def read_rejected(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The rejected records with their original bytes and the reason, ready to be replayed."""
-    return _read_flushes(spark, bronze_dir, REJECTED_FOLDER, f"{MESSAGE_SCHEMA}, reason string")
+    return _read_flushes(spark, bronze_dir, f"{MESSAGE_SCHEMA}, reason string", _REJECTED)
 
 
 def _ingest_archive(spark: SparkSession, archive_dir: str, bronze_dir: str | None) -> str:

@@ -5,88 +5,84 @@ it. The tables end up the same however the stream is cut into micro-batches and
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.times import SECOND, elapsed, hour_start
 from aerostrata.operators.lookups import lookup
-from aerostrata.operators.screening import Rules, all_present, held
+from aerostrata.operators.screening import Rules, all_present
 from aerostrata.plans import gold, silver
-from aerostrata.sinks.table import Table
+from aerostrata.session import held, run_together
+from aerostrata.sinks.table import Notes, Table
 from aerostrata.sources.declared import CHECK_IN, UPDATES
-from aerostrata.streaming.messages import decoded, topic_rows
+from aerostrata.streaming.messages import topic_rows
 from aerostrata.streaming.runner import MicroBatch, StreamJob
-from aerostrata.streaming.state import Combiners, accumulate, combined, sightings, with_stored
+from aerostrata.streaming.state import Combiners, sightings, totals_per
 
 # A message counts as late when it is sent more than this long after its event.
 LATE_AFTER_SECONDS = 3600
-
-
-def _raw_check_ins(messages: DataFrame) -> DataFrame:
-    return topic_rows(decoded(messages), CHECK_IN)
+# After this many micro-batches, their small files are written again as large ones.
+COMPACT_AFTER_WRITES = 100
 
 
 def _check_ins(messages: DataFrame, *carry: str) -> DataFrame:
-    return silver.check_in_rules().screen(_raw_check_ins(messages), carry).accepted
+    return silver.check_in_rules().screen(topic_rows(messages, CHECK_IN), carry).accepted
 
 
 def _announcements(messages: DataFrame, *carry: str) -> DataFrame:
-    return silver.update_rules().screen(topic_rows(decoded(messages), UPDATES), carry).accepted
+    return silver.update_rules().screen(topic_rows(messages, UPDATES), carry).accepted
 
 
 def _job(
-    stream: DataFrame, location: str, update: Callable[[Table, DataFrame, MicroBatch], None]
+    stream: DataFrame, location: str, update: Callable[[Table, DataFrame, Notes], object]
 ) -> StreamJob:
+    """Let every micro-batch `update` the table exactly once, with a write that stores the notes."""
+
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
-        update(Table(stream.sparkSession, location), rows, batch)
+        table = Table(stream.sparkSession, location)
+        if batch.is_in(table):
+            # The state store saves a micro-batch only once all of it has been read.
+            rows.write.save(format="noop", mode="append")
+        else:
+            update(table, rows, batch.notes)
+        table.compact(COMPACT_AFTER_WRITES)
 
     return StreamJob(stream, f"{location}/checkpoint", handle)
 
 
 def _totals_job(
-    seen: DataFrame,
+    stream: DataFrame,
     location: str,
-    contributions: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
     combiners: Combiners,
+    contributions: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamJob:
-    """Keep totals over what a stream of `sightings` contributes."""
+    """Keep totals per key over what the rows of each micro-batch contribute."""
 
-    def update(table: Table, rows: DataFrame, batch: MicroBatch) -> None:
-        with held(rows):
-            # The state store saves a micro-batch only once all of it has been read.
-            rows.count()
-            accumulate(table, contributions(rows), keys, combiners, batch)
+    def update(table: Table, rows: DataFrame, notes: Notes) -> None:
+        table.merge(contributions(rows), keys, notes, totals_per(keys, combiners))
 
-    return _job(seen, location, update)
+    return _job(stream, location, update)
 
 
 def cleaning(raw: DataFrame, rules: Rules, location: str, carry: Sequence[str] = ()) -> StreamJob:
     """Append a stream of raw rows to a silver table, cleaned by the same rules as in batch."""
-
-    def update(table: Table, rows: DataFrame, batch: MicroBatch) -> None:
-        if not batch.is_in(table):
-            screening = rules.screen(rows, carry)
-            with held(screening.judged):
-                table.append(screening.accepted, screening.quarantined, batch.notes)
-
-    return _job(raw, location, update)
+    return _job(rules.screen(raw, carry).marked, location, Table.append_screened)
 
 
 def check_in_cleaning(messages: DataFrame, location: str) -> StreamJob:
     """Clean check-ins from the topic straight into a silver table, with their broker position."""
     position = ["msg_partition", "msg_offset"]
-    return cleaning(_raw_check_ins(messages), silver.check_in_rules(), location, position)
+    return cleaning(topic_rows(messages, CHECK_IN), silver.check_in_rules(), location, position)
 
 
 def flight_status(messages: DataFrame, location: str) -> StreamJob:
     """Each flight's newest status; an older announcement that arrives late changes nothing."""
 
-    def update(table: Table, rows: DataFrame, batch: MicroBatch) -> None:
-        with held(rows):
-            newest = with_stored(table, rows, ["flight_id"], gold.newest_announcements)
-            table.merge(newest, ["flight_id"], batch.notes)
+    def update(table: Table, rows: DataFrame, notes: Notes) -> None:
+        table.merge(rows, ["flight_id"], notes, gold.newest_announcements)
 
     return _job(_announcements(messages), location, update)
 
@@ -104,14 +100,11 @@ def topic_lag(messages: DataFrame, location: str) -> StreamJob:
             lag.alias("max_lag_seconds"),
         )
 
-    def update(table: Table, rows: DataFrame, batch: MicroBatch) -> None:
-        combiners = {"messages": F.sum, "late_messages": F.sum, "max_lag_seconds": F.max}
-        with held(rows):
-            accumulate(table, rows, ["topic", "hour_start"], combiners, batch)
-
     check_ins = lags(_check_ins(messages, "topic", "msg_time"), "check_in_date")
     announcements = lags(_announcements(messages, "topic", "msg_time"), "update_time")
-    return _job(check_ins.unionByName(announcements), location, update)
+    both = check_ins.unionByName(announcements)
+    combiners = {"messages": F.sum, "late_messages": F.sum, "max_lag_seconds": F.max}
+    return _totals_job(both, location, ["topic", "hour_start"], combiners)
 
 
 def check_ins_per_hour(messages: DataFrame, flights: DataFrame, location: str) -> StreamJob:
@@ -128,7 +121,7 @@ def check_ins_per_hour(messages: DataFrame, flights: DataFrame, location: str) -
     check_ins = _check_ins(messages)
     seen = sightings(check_ins, check_ins.columns)
     keys = ["departure_airport", "hour_start"]
-    return _totals_job(seen, location, contributions, keys, {"check_ins": F.sum})
+    return _totals_job(seen, location, keys, {"check_ins": F.sum}, contributions)
 
 
 def check_in_progress(messages: DataFrame, bookings: DataFrame, location: str) -> StreamJob:
@@ -148,7 +141,8 @@ def check_in_progress(messages: DataFrame, bookings: DataFrame, location: str) -
                 F.max("last_check_in").alias("last_check_in"),
             )
         )
-        return per_flight.join(sizes, "flight_id", "left").withColumn("bookings", F.zeroifnull("count"))
+        sized = per_flight.join(sizes, "flight_id", "left")
+        return sized.withColumn("bookings", F.zeroifnull("count"))
 
     check_ins = gold.numbered_check_ins(_check_ins(messages))
     seen = sightings(check_ins, booking, F.max("check_in_date").alias("last_check_in"))
@@ -158,7 +152,7 @@ def check_in_progress(messages: DataFrame, bookings: DataFrame, location: str) -
         "checked_in_passengers": F.sum,
         "last_check_in": F.max,
     }
-    return _totals_job(seen, location, contributions, ["flight_id"], combiners)
+    return _totals_job(seen, location, ["flight_id"], combiners, contributions)
 
 
 def payment_totals(raw_payments: DataFrame, location: str) -> StreamJob:
@@ -176,7 +170,7 @@ def payment_totals(raw_payments: DataFrame, location: str) -> StreamJob:
     payments = silver.payment_rules().screen(raw_payments).accepted.where(all_present("booking_id"))
     seen = sightings(payments, payments.columns)
     combiners = {"payments": F.sum, "total_amount": F.sum, "last_payment": F.max}
-    return _totals_job(seen, location, contributions, ["booking_id", "currency"], combiners)
+    return _totals_job(seen, location, ["booking_id", "currency"], combiners, contributions)
 
 
 def cancellation_alerts(messages: DataFrame, location: str) -> StreamJob:
@@ -186,27 +180,28 @@ def cancellation_alerts(messages: DataFrame, location: str) -> StreamJob:
     cancellations. Here each side is reduced to its earliest time in a table of its own, and a
     micro-batch joins only what it changed on one side to the other side.
     """
-    passenger, flight = ["flight_id", "booking_id"], ["flight_id"]
-
-    def update(alerts: Table, rows: DataFrame, batch: MicroBatch) -> None:
-        passengers = Table(messages.sparkSession, f"{location}/passengers")
-        cancellations = Table(messages.sparkSession, f"{location}/cancellations")
+    spark, passenger, flight = messages.sparkSession, ["flight_id", "booking_id"], ["flight_id"]
+
+    def keep_earliest(side: Table, rows: DataFrame, keys: list[str], time: str) -> DataFrame:
+        known = rows.where(all_present(*keys, time))
+        return side.merge(known, keys, combine=totals_per(keys, {time: F.min}))
+
+    def update(alerts: Table, rows: DataFrame, notes: Notes) -> None:
+        passengers = Table(spark, f"{location}/passengers")
+        cancellations = Table(spark, f"{location}/cancellations")
+        sides = [
+            partial(keep_earliest, passengers, rows, passenger, "check_in_date"),
+            partial(keep_earliest, cancellations, rows, flight, "cancelled_at"),
+        ]
         with held(rows):
-            arrivals = rows.where(all_present("booking_id"))
-            notices = rows.where(all_present("cancelled_at"))
-            arrived = passengers.merge(
-                combined(passengers, arrivals, passenger, {"check_in_date": F.min}), passenger
-            )
-            cancelled = cancellations.merge(
-                combined(cancellations, notices, flight, {"cancelled_at": F.min}), flight
-            )
+            arrived, cancelled = run_together(spark, sides)
         if alerts.exists:
             # A flight that is cancelled once more need not have all its alerts written again.
             told = alerts.read().select(*cancelled.columns).distinct()
             cancelled = cancelled.join(told, cancelled.columns, "left_anti")
         by_passenger = lookup(arrived, cancellations.read(), flight, "inner")
         by_flight = lookup(passengers.read(), cancelled, flight, "inner")
-        alerts.merge(by_passenger.unionByName(by_flight).distinct(), passenger, batch.notes)
+        alerts.merge(by_passenger.unionByName(by_flight).distinct(), passenger, notes)
 
     announced = _announcements(messages).where(F.col("status") == gold.CANCELLED)
     events = _check_ins(messages).unionByName(

@@ -4,7 +4,6 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from aerostrata.functions.json_text import (
     is_json,
@@ -14,8 +13,8 @@ from aerostrata.functions.json_text import (
 )
 from aerostrata.operators.screening import Columns, with_parsed
 from aerostrata.sinks.files import Folder
-from aerostrata.sources.bronze import Files, read_files, stream_files
-from aerostrata.sources.declared import SOURCES, TOPIC_SOURCES, Source
+from aerostrata.sources.declared import TOPIC_SOURCES, Source
+from aerostrata.sources.files import Files
 
 TOPICS = tuple(source.topic for source in TOPIC_SOURCES)
 POSITION = ("topic", "msg_partition", "msg_offset")
@@ -24,20 +23,34 @@ MESSAGE_SCHEMA = (
     "msg_key string, payload binary"
 )
 ARCHIVE = "flight_messages.parquet"
+# Why a record may be rejected; the first that applies counts.
+REASONS = ("unknown_topic", "no_payload", "bad_utf8", "bad_json", "not_object")
+# The declared columns of both topics, the shared ones first, and their names in a payload.
+FIELD_NAMES = {
+    column: source.stored_name(column)
+    for source in TOPIC_SOURCES
+    for column in ("flight_number", "departure_date", *source.columns)
+}
 
 
-def _archive_files() -> Files:
-    return Files(ARCHIVE, "parquet", StructType.fromDDL(MESSAGE_SCHEMA), {})
+def _archive(spark: SparkSession, archive_dir: str) -> Files:
+    return Files(spark, Folder(spark, archive_dir), ARCHIVE, MESSAGE_SCHEMA)
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archived broker records as a table."""
-    return read_files(spark, Folder(spark, archive_dir), _archive_files())
+    return _archive(spark, archive_dir).read(to_parse=True)
 
 
 def replay_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archived broker records as a stream, with the columns that `read_broker` gives."""
-    return stream_files(spark, Folder(spark, archive_dir), _archive_files())
+    return _archive(spark, archive_dir).stream()
+
+
+def _declared_field(column: str) -> Column:
+    topics = [source.topic for source in TOPIC_SOURCES if column in source.columns]
+    value = member_ignoring_case(F.col("members"), FIELD_NAMES[column])
+    return F.when(F.col("topic").isin(*topics), value)
 
 
 @cache
@@ -52,26 +65,19 @@ def _decoding_steps() -> list[Columns]:
     return [
         {"text": F.try_validate_utf8(F.col("payload").cast("string"))},
         {"members": json_members(text)},
-        {"members": members, "reason": reason},
+        {"reason": reason, **{column: _declared_field(column) for column in FIELD_NAMES}},
     ]
 
 
 def decoded(messages: DataFrame) -> DataFrame:
-    """Add the payload's `members`, and the `reason` to reject the record (null to accept it)."""
+    """Add the `reason` to reject each record (null to accept it) and its topic's fields."""
     return with_parsed(messages, *_decoding_steps())
 
 
-@cache
-def _declared_fields(source_name: str) -> Columns:
-    source = SOURCES[source_name]
-    members = F.col("members")
-    return {name: member_ignoring_case(members, source.stored_name(name)) for name in source.columns}
-
-
-def topic_rows(records: DataFrame, source: Source) -> DataFrame:
-    """The accepted `decoded` records of the source's topic, with its declared columns added."""
-    accepted = records.where((F.col("topic") == source.topic) & F.isnull("reason"))
-    return with_parsed(accepted, _declared_fields(source.name)).drop("members", "reason")
+def topic_rows(messages: DataFrame, source: Source) -> DataFrame:
+    """The accepted records of the source's topic, with its declared columns added."""
+    accepted = decoded(messages.where(F.col("topic") == source.topic)).where(F.isnull("reason"))
+    return accepted.select(*messages.columns, *source.columns)
 
 
 def _is_declared(source: Source) -> Column:

@@ -8,7 +8,9 @@ from threading import Event
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from aerostrata.session import with_defaults
 from aerostrata.sinks.table import Notes, Table
+from aerostrata.streaming.state import STATE_ON_DISK
 
 log = logging.getLogger(__name__)
 
@@ -72,13 +74,15 @@ class StreamJob:
         self.catch_up()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        return (
-            self.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(self._process)
-            .start()
-        )
+        # A query keeps the settings that it was started with.
+        with with_defaults(self.stream.sparkSession, STATE_ON_DISK):
+            return (
+                self.stream.writeStream.outputMode("update")
+                .option("checkpointLocation", self.checkpoint)
+                .trigger(**trigger)
+                .foreachBatch(self._process)
+                .start()
+            )
 
     def _process(self, rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -2,7 +2,7 @@
 
 Messages come days late and retries come at any distance, and all of them must count. So there is
 no watermark: totals live in the result table itself, and Spark's state store only holds the keys
-that must not be counted twice.
+that must not be counted twice. It keeps them on disk, and a micro-batch looks up just its own.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,12 +10,17 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.operators.incremental import join_on_keys
-from aerostrata.sinks.table import Table
-from aerostrata.streaming.runner import MicroBatch
-
 Combiners = Mapping[str, Callable[[str], Column]]
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored keys for a metric would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key that a micro-batch mentions, with `is_new` if no earlier one did.
@@ -28,31 +33,18 @@ def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
     return stream.withColumn("_seen", F.current_timestamp()).groupBy(*keys).agg(is_new, *aggregates)
 
 
-def combined(table: Table, rows: DataFrame, keys: Sequence[str], combiners: Combiners) -> DataFrame:
-    """For the keys in `rows`, their values combined with each other and with the stored ones.
+def totals_per(keys: Sequence[str], combiners: Combiners) -> Callable[[DataFrame], DataFrame]:
+    """A function that reduces rows to one per key, keeping the type of every column.
 
     Each combiner must give the same result when applied in stages, as sum, min and max do.
     """
-    totals = [
-        combine(name).cast(rows.schema[name].dataType).alias(name)
-        for name, combine in combiners.items()
-    ]
-    return with_stored(table, rows, keys, lambda part: part.groupBy(*keys).agg(*totals))
-
-
-def with_stored(
-    table: Table, rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Reduce `rows` to one per key, then again together with the stored rows of those keys."""
-    news = reduce(rows)
-    if not table.exists:
-        return news
-    return reduce(join_on_keys(table.read(), news, keys, "left_semi").unionByName(news))
-
-
-def accumulate(
-    table: Table, rows: DataFrame, keys: Sequence[str], combiners: Combiners, batch: MicroBatch
-) -> None:
-    """Fold a micro-batch into the table's totals, exactly once."""
-    if not batch.is_in(table):
-        table.merge(combined(table, rows, keys, combiners), keys, batch.notes)
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            *(
+                combine(name).cast(rows.schema[name].dataType).alias(name)
+                for name, combine in combiners.items()
+            )
+        )
+
+    return totals
