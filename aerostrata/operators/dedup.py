@@ -29,6 +29,11 @@ def first_per_key(
     return winners if rank_column else winners.drop(rank)
 
 
+def distinct_on(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Like `first_per_key`, with the winners sorted by their keys, nulls last."""
+    return first_per_key(rows, keys, order).orderBy(*map(F.asc_nulls_last, keys))
+
+
 def first_complete_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:

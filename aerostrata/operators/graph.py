@@ -1,4 +1,4 @@
-"""Shortest chains and PageRank over an edge table with the columns `origin` and `destination`.
+"""Shortest chains and PageRank over an edge table with the text columns `origin`, `destination`.
 
 Each pass is written to shared scratch space, so plans stay short and a lost executor costs at
 most the pass it was working on.
@@ -7,13 +7,12 @@ most the pass it was working on.
 from itertools import count
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.operators.unions import stacked
-from aerostrata.sinks.scratch import materialized
-
-_STEPS_PER_PASS = 10
+from aerostrata.operators.lookups import lookup
+from aerostrata.sinks.scratch import saved_pass
 
 
 def fewest_hops(edges: DataFrame) -> DataFrame:
@@ -22,107 +21,75 @@ def fewest_hops(edges: DataFrame) -> DataFrame:
     Of equally short chains, the one with the smallest first stop counts. The search is
     breadth-first, and only the pairs found last are extended.
     """
-    links = materialized(
-        edges.where("origin != destination").select("origin", "destination").distinct(), "links"
-    )
+    pair, different = ["origin", "destination"], "origin != destination"
+    links, known = saved_pass(edges.where(different).select(*pair).distinct(), "links")
+    reached = links.withColumns({"hops": F.lit(1), "first_stop": F.col("destination")})
     onward = links.toDF("via", "destination")
-    levels = [links.withColumns({"hops": F.lit(1), "first_stop": F.col("destination")})]
-    for hops in count(2):
-        extended = (
-            levels[-1]
-            .withColumnRenamed("destination", "via")
-            .join(onward, "via")
-            .where("origin != destination")
-            .groupBy("origin", "destination")
-            .agg(F.lit(hops).alias("hops"), F.min("first_stop").alias("first_stop"))
-        )
-        reached = stacked(levels)
-        found = materialized(extended.join(reached, ["origin", "destination"], "left_anti"), "hops")
-        if found.isEmpty():
+    best = F.min(F.struct("hops", "first_stop")).alias("best")
+    for hops in count(1):
+        ends = reached.where(F.col("hops") == hops).withColumnRenamed("destination", "via")
+        extended = lookup(ends, onward, ["via"], "inner").selectExpr(*pair, "hops + 1", "first_stop")
+        chains = reached.union(extended.where(different)).groupBy(*pair).agg(best)
+        reached, size = saved_pass(chains.select(*pair, "best.*"), "hops")
+        if size == known:
             break
-        levels.append(found)
+        known = size
     return reached
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
-    """The `rank` of every `node` under the edges' positive `weight`; ranks add up to 1.
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, block_nodes: int = 2000
+) -> DataFrame:
+    """The `rank` of every `node` under the positive `weight` of distinct edges; ranks add up to 1.
 
     A node without outgoing edges passes its rank to all nodes alike. That only rescales the
-    result, so the ranks are the normalised solution of `score = 1 + damped inflow`. A pass sends
-    the remaining error along the edges several times and then extrapolates from those steps
-    (Sidi, "Vector extrapolation methods with applications to solution of large systems of
-    equations and to PageRank computations", 2008), which takes far fewer joins than plain power
-    iteration. It stops when the ranks' total error is provably within `tolerance`.
+    result, so the ranks are the normalised solution of `score = 1 + damped inflow`.
+
+    It is found by block Jacobi iteration. Nodes are hashed into blocks of about `block_nodes`,
+    which bounds every task whatever the degrees. A pass follows the `pending` value to its end
+    inside each block, then a join carries over what leaves the blocks. The loop stops when the
+    ranks' total error is provably within `tolerance`.
     """
-    shares = materialized(_damped_shares(edges, damping), "shares")
-    state = shares.where("stays").select(
-        F.col("origin").alias("node"), F.lit(0.0).alias("score"), F.lit(1.0).alias("error")
-    )
+    ends = edges.select(F.explode(F.array("origin", "destination")).alias("node"))
+    nodes, size = saved_pass(ends.distinct(), "nodes")
+
+    def block_of(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(size // block_nodes + 1))
+
+    shares, _ = saved_pass(_damped_shares(edges, damping), "shares")
+    stays_inside = block_of("origin") == block_of("destination")
+    inner = shares.where(stays_inside).withColumn("block", block_of("origin"))
+    outer = shares.where(~stays_inside).withColumnRenamed("origin", "node")
+    state = nodes.selectExpr("node", "0d AS score", "1d AS pending")
     while True:
-        trails = materialized(_error_trails(state, shares), "ranks")
-        # Plain steps always shrink the error, so taking the better of the two always converges.
-        options = [_advanced(np.ones(_STEPS_PER_PASS)), _advanced(_step_weights(trails))]
-        totals = trails.agg(
-            *(F.struct(F.sum(F.abs(error)), F.sum(score)) for score, error in options)
-        ).first()
-        (total_error, total_score), (score, error) = min(
-            zip(totals, options), key=lambda option: option[0][0] or 0.0
+        settled, _ = saved_pass(_settled(state.withColumn("block", block_of("node")), inner), "ranks")
+        leaving = lookup(outer, settled, ["node"], "inner")
+        parts = settled.selectExpr("node", "score", "0d AS pending").union(
+            leaving.selectExpr("destination", "0d", "share * passing")
         )
-        if total_error is None or 2 * total_error <= tolerance * (1 - damping) * total_score:
-            return trails.select("node", (score / (total_score or 1.0)).alias("rank"))
-        state = trails.select("node", score.alias("score"), error.alias("error"))
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("score", "pending")]
+        total = parts.agg(*sums).first()
+        if 2 * total.pending <= tolerance * (1 - damping) * total.score:
+            return settled.select("node", (F.col("score") / total.score).alias("rank"))
+        state = parts.groupBy("node").agg(*sums)
 
 
 def _damped_shares(edges: DataFrame, damping: float) -> DataFrame:
-    """Each edge's share of its origin's value, and per node a loop on which its own state stays."""
+    """Each edge's `share` of the value that passes through its origin."""
     outflow = edges.groupBy("origin").agg(F.sum("weight").alias("outflow"))
-    links = edges.join(outflow, "origin").select(
-        "origin",
-        "destination",
-        (F.col("weight") * damping / F.col("outflow")).alias("share"),
-        F.lit(False).alias("stays"),
-    )
-    nodes = edges.select(F.explode(F.array("origin", "destination")).alias("origin")).distinct()
-    loops = nodes.withColumns(
-        {"destination": F.col("origin"), "share": F.lit(0.0), "stays": F.lit(True)}
-    )
-    return links.unionByName(loops)
-
-
-def _error_trails(state: DataFrame, shares: DataFrame) -> DataFrame:
-    """Per node, its score and the `trail` of its error before and after each step of a pass."""
-    trails = state.select(F.col("node").alias("origin"), "score", F.array("error").alias("trail"))
-    own_score = F.max(F.when(F.col("stays"), F.col("score"))).alias("score")
-    own_trail = F.max(F.when(F.col("stays"), F.col("trail")))
-    inflow = F.sum(F.col("share") * F.element_at("trail", -1))
-    longer_trail = F.array_append(own_trail, inflow).alias("trail")
-    for _ in range(_STEPS_PER_PASS):
-        # A merge join reuses one shuffle of the edges, and finds the nodes already in place.
-        moved = trails.join(shares.hint("merge"), "origin").drop("origin")
-        trails = moved.groupBy(F.col("destination").alias("origin")).agg(own_score, longer_trail)
-    return trails.withColumnRenamed("origin", "node")
-
-
-def _step_weights(trails: DataFrame) -> np.ndarray:
-    """How much of each step to take so that the squared error left over is least."""
-    size = _STEPS_PER_PASS + 1
-    products = F.expr("flatten(transform(trail, a -> transform(trail, b -> a * b)))")
-    gram = np.zeros(size * size)
-    for position, total in trails.select(F.posexplode(products)).groupBy("pos").sum("col").collect():
-        gram[position] = total
-    gram = gram.reshape(size, size)
-    removed = np.eye(size, size - 1) - np.eye(size, size - 1, -1)
-    normal = removed.T @ gram @ removed
-    scale = np.sqrt(np.where(np.diag(normal) > 0, np.diag(normal), 1.0))
-    target = removed.T @ gram[:, 0]
-    return np.linalg.lstsq(normal / np.outer(scale, scale), target / scale)[0] / scale
-
-
-def _advanced(weights: np.ndarray) -> tuple[Column, Column]:
-    """The score, and the error left, after taking each step of the trail with the given weight."""
-
-    def along_trail(factors: np.ndarray) -> Column:
-        return F.expr(" + ".join(f"trail[{i}] * {x:.17e}" for i, x in enumerate(factors)))
-
-    left_over = np.append(1.0, weights) - np.append(weights, 0.0)
-    return F.col("score") + along_trail(weights), along_trail(left_over)
+    share = F.col("weight") * damping / F.col("outflow")
+    return lookup(edges, outflow, ["origin"]).select("origin", "destination", share.alias("share"))
+
+
+def _settled(state: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per node, the value `passing` through it until none is left in its block, and its new score."""
+
+    def solve(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+        position = pd.Index(nodes["node"]).get_indexer
+        system = np.eye(len(nodes))
+        system[position(links["destination"]), position(links["origin"])] -= links["share"].values
+        passing = np.linalg.solve(system, nodes["pending"])
+        return nodes[["node"]].assign(score=nodes["score"] + passing, passing=passing)
+
+    blocks = state.groupBy("block").cogroup(shares.groupBy("block"))
+    return blocks.applyInPandas(solve, "node string, score double, passing double")

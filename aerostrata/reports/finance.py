@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerostrata.functions.numbers import HOME_CURRENCY, RATE_TYPE, converted
+from aerostrata.functions.numbers import HOME_CURRENCY, RATE_TYPE, converted, ratio
+from aerostrata.functions.text import label_or_unknown
 from aerostrata.functions.times import month_start, ticks
 from aerostrata.operators.lookups import lookup
 from aerostrata.operators.screening import all_present
@@ -129,21 +130,39 @@ def with_last_known_rate(payments: DataFrame, rates: DataFrame) -> DataFrame:
     return lookup(dated, calendar, ["currency", "day"]).select(*payments.columns, "rate_day", "rate")
 
 
+def with_amount_ils(payments: DataFrame, rates: DataFrame) -> DataFrame:
+    """Like `with_last_known_rate`, with a rate of 1 for ILS itself and the `amount_ils`."""
+    rate = F.when(F.col("currency") == HOME_CURRENCY, 1).otherwise(F.col("rate")).cast(RATE_TYPE)
+    amount_ils = converted(F.col("amount"), rate)
+    return with_last_known_rate(payments, rates).withColumns({"rate": rate, "amount_ils": amount_ils})
+
+
 def payments_in_ils(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Every payment in ILS at the last known rate; null where no rate was ever quoted."""
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
-    rated = with_last_known_rate(warehouse.rows("silver_payments"), warehouse.rows("silver_coin_change"))
-    rate = F.when(F.col("currency") == HOME_CURRENCY, 1).otherwise(F.col("rate")).cast(RATE_TYPE)
-    return rated.select(
-        "payment_id",
-        "payment_date",
-        "currency",
-        "amount",
-        "rate_day",
-        rate.alias("rate"),
-        converted(F.col("amount"), rate).alias("amount_ils"),
+    payments = warehouse.rows("silver_payments", "payment_id", "payment_date", "currency", "amount")
+    return with_amount_ils(payments, warehouse.rows("silver_coin_change"))
+
+
+def payment_method_mix(
+    spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """How customers pay: each method's charges per month, their ILS value and their share."""
+    warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
+    charges = warehouse.rows("silver_payments").where("amount > 0 AND payment_date IS NOT NULL")
+    month = month_start(F.col("payment_date")).alias("payment_month")
+    month_total = F.sum("charges").over(Window.partitionBy("payment_month"))
+    return (
+        with_amount_ils(charges.distinct(), warehouse.rows("silver_coin_change"))
+        .groupBy(month, label_or_unknown(F.col("transaction_type")).alias("method"))
+        .agg(
+            F.count("*").alias("charges"),
+            F.count_if(F.isnull("amount_ils")).alias("unconverted_charges"),
+            F.sum("amount_ils").alias("charged_ils"),
+        )
+        .withColumn("charge_share", ratio(F.col("charges"), month_total))
     )
 
 

@@ -16,7 +16,7 @@ from aerostrata.operators.graph import fewest_hops, page_rank
 from aerostrata.operators.lookups import lookup
 from aerostrata.operators.unions import stacked
 from aerostrata.plans.warehouse import Warehouse
-from aerostrata.sinks.scratch import materialized
+from aerostrata.sinks.scratch import saved_pass
 
 SHORTEST_CONNECTION = timedelta(hours=3)
 LONGEST_CONNECTION = timedelta(hours=24)
@@ -157,7 +157,7 @@ def legs_to_airport(
         waiting = open_legs.withColumn("block", F.floor(ready / width))
         matched = lookup(waiting, blocks, ["destination", "block"])
         advanced = matched.select(*legs.columns, F.when(connects, length).alias("legs"))
-        state = materialized(advanced, "journeys")
+        state, _ = saved_pass(advanced, "journeys")
     return stacked([*levels, open_legs]).select("flight_id", "legs")
 
 
@@ -165,7 +165,7 @@ def flight_legs_to_hub(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """For each flight, the fewest legs that get its passengers to the airport with most arrivals."""
-    legs = materialized(flight_legs(Warehouse.open(spark, bronze_dir, warehouse_dir)), "legs")
+    legs, _ = saved_pass(flight_legs(Warehouse.open(spark, bronze_dir, warehouse_dir)), "legs")
     arrivals = legs.groupBy("destination").count()
     hub = arrivals.agg(F.min_by("destination", F.struct(-F.col("count"), "destination"))).first()[0]
     return legs_to_airport(legs, hub).select(
@@ -187,7 +187,7 @@ def airport_importance(
     """Each airport's traffic and its PageRank, with routes weighted by their number of flights."""
     legs = flight_legs(Warehouse.open(spark, bronze_dir, warehouse_dir))
     routes = legs.groupBy("origin", "destination").agg(F.count("*").alias("weight"))
-    routes = materialized(routes, "routes")
+    routes, _ = saved_pass(routes, "routes")
     ends = routes.selectExpr(
         "stack(2, origin, weight, 0L, destination, 0L, weight) AS (airport, leaving, arriving)"
     )

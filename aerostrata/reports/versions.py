@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerostrata.operators.dedup import first_complete_per_key, first_per_key
+from aerostrata.functions.times import timestamp_text
+from aerostrata.operators.dedup import distinct_on, first_complete_per_key, first_per_key
 from aerostrata.operators.screening import all_present
-from aerostrata.plans.gold import ANNOUNCEMENT, numbered_check_ins
+from aerostrata.plans.gold import (
+    ANNOUNCEMENT,
+    BOOKING_VERSION,
+    OPERATING_FIGURES,
+    numbered_check_ins,
+)
 from aerostrata.plans.warehouse import Warehouse
 from aerostrata.sources import declared
 
@@ -51,6 +57,53 @@ def dedup_complete_updates(
     return first_complete_per_key(updates, ["flight_id"], order)
 
 
+def latest_flight_reports(
+    spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The operating figures last reported for each flight, sorted by flight number and day.
+
+    Gold keeps a flight's greatest figures; this shows those that a correction has left standing.
+    """
+    warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
+    reports = (
+        warehouse.screening("silver_flights", carry=["row_date"])
+        .accepted.where(all_present("flight_id"))
+        .withColumn("reported_at", timestamp_text(F.col("row_date")))
+        .drop("row_date")
+    )
+    order = [F.desc_nulls_last(name) for name in ("reported_at", *OPERATING_FIGURES)]
+    return distinct_on(reports, ["flight_number", "departure_timestamp"], order)
+
+
+def booking_amendments(
+    spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The bookings that came in several versions, and what changed from the first to the last."""
+    warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
+    version, first, last = F.struct(*BOOKING_VERSION), F.col("first"), F.col("last")
+    return (
+        warehouse.rows("silver_flight_booking", "booking_id", *BOOKING_VERSION)
+        .where(all_present("booking_id"))
+        .distinct()
+        .groupBy("booking_id")
+        .agg(
+            F.count("*").alias("versions"),
+            F.min(version).alias("first"),
+            F.max(version).alias("last"),
+        )
+        .where("versions > 1")
+        .select(
+            "booking_id",
+            "versions",
+            first.booking_date.alias("first_booked"),
+            last.booking_date.alias("last_amended"),
+            (last.price - first.price).alias("price_change"),
+            (last.passenger_count.cast("bigint") - first.passenger_count).alias("passenger_change"),
+            (last.flight_id != first.flight_id).alias("flight_changed"),
+        )
+    )
+
+
 def booking_check_in_pairs(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

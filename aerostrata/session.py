@@ -21,6 +21,9 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         # Tasks that write good and bad rows side by side need not sort them first.
         .config("spark.sql.maxConcurrentOutputFileWriters", "4")
+        # A build or a micro-batch uses more generated classes than Spark keeps by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.codegen.useIdInClassName", "false")
         # Recording the Python call site of every column makes plans several times slower to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))

@@ -2,10 +2,9 @@
 
 import re
 import tempfile
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Up to this many rows, a shuffle takes longer to schedule than the work that it would share out.
@@ -39,13 +38,9 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def saved_pass(rows: DataFrame, purpose: str, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize one pass of a loop; also return its number of `rows` and the named aggregates.
-
-    The figures are taken while the rows are written, so the test to end the loop costs no job.
-    """
-    figures = Observation()
-    named = [total.alias(name) for name, total in {"rows": F.count("*"), **totals}.items()]
-    stored = materialized(rows.observe(figures, *named), purpose)
-    tiny = figures.get["rows"] <= _ROWS_FOR_ONE_TASK
-    return stored.coalesce(1) if tiny else stored, figures.get
+def saved_pass(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Materialize one pass of a loop, and count its rows while they are written."""
+    tally = Observation()
+    stored = materialized(rows.observe(tally, F.count("*").alias("rows")), purpose)
+    size = tally.get["rows"]
+    return stored.coalesce(1) if size <= _ROWS_FOR_ONE_TASK else stored, size

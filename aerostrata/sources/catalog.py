@@ -63,8 +63,12 @@ class BronzeCatalog:
         """The registered table under the library's column names."""
         return self._spark.table(self._table(source)).toDF(*source.columns)
 
+    def batch_sizes(self, source: Source) -> DataFrame:
+        """The `row_count` of each registered batch."""
+        return self.read(source).groupBy(BATCH).agg(F.count("*").alias("row_count"))
+
     def control_totals(self) -> DataFrame:
-        """Rows, filled values and characters per source and column, to hold against the sender's."""
+        """Rows, filled values and characters per source and column, to check with the sender."""
         return stacked(_column_totals(source, self.read(source)) for source in SOURCES.values())
 
     def _table(self, source: Source) -> str:

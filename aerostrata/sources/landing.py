@@ -101,9 +101,15 @@ def load_feed(lines: DataFrame, feed: str, bronze_dir: str) -> DataFrame:
     return stored.drop(BATCH).withColumnRenamed("delivered_batch", BATCH).select(*source.columns)
 
 
-def _loaded(feed: str, spark: SparkSession, landing_dir: str, bronze_dir: str | None) -> DataFrame:
+def read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The delivered lines of all feeds."""
     lines = Files(spark, Folder(spark, landing_dir), "landing_lines.parquet", LINE_SCHEMA)
-    return load_feed(lines.read(to_parse=True), feed, bronze_dir or scratch_folder(spark, "bronze"))
+    return lines.read(to_parse=True)
+
+
+def _loaded(feed: str, spark: SparkSession, landing_dir: str, bronze_dir: str | None) -> DataFrame:
+    location = bronze_dir or scratch_folder(spark, "bronze")
+    return load_feed(read_lines(spark, landing_dir), feed, location)
 
 
 def bronze_payments_load(

@@ -85,6 +85,20 @@ def read_landed(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return landed.select(*POSITION, *texts).toDF(*POSITION, *FIELD_NAMES, "ingestion_timestamp")
 
 
+def landed_positions(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Per topic partition, what has landed so far; more rows than offsets would mean repeats."""
+    return (
+        read_landed(spark, bronze_dir)
+        .groupBy("topic", "msg_partition")
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.count_distinct("msg_offset").alias("distinct_offsets"),
+            F.min("msg_offset").alias("min_offset"),
+            F.max("msg_offset").alias("max_offset"),
+        )
+    )
+
+
 def read_rejected(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The rejected records with their original bytes and the reason, ready to be replayed."""
     return _read_flushes(spark, bronze_dir, f"{MESSAGE_SCHEMA}, reason string", _REJECTED)

@@ -1,16 +1,12 @@
 """Broker records: their archive, which of them are acceptable, and what they carry."""
 
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.functions.json_text import (
-    is_json,
-    json_member_types,
-    json_members,
-    member_ignoring_case,
-)
+from aerostrata.functions.json_text import is_json, json_members, member_ignoring_case
 from aerostrata.operators.screening import Columns, with_parsed
 from aerostrata.sinks.files import Folder
 from aerostrata.sources.declared import TOPIC_SOURCES, Source
@@ -54,7 +50,7 @@ def _declared_field(column: str) -> Column:
 
 
 @cache
-def _decoding_steps() -> list[Columns]:
+def _decoding_steps(fields: tuple[str, ...]) -> list[Columns]:
     text, members = F.col("text"), F.col("members")
     reason = (
         F.when(~F.col("topic").isin(*TOPICS), "unknown_topic")
@@ -65,37 +61,19 @@ def _decoding_steps() -> list[Columns]:
     return [
         {"text": F.try_validate_utf8(F.col("payload").cast("string"))},
         {"members": json_members(text)},
-        {"reason": reason, **{column: _declared_field(column) for column in FIELD_NAMES}},
+        {"reason": reason, **{column: _declared_field(column) for column in fields}},
     ]
 
 
-def decoded(messages: DataFrame) -> DataFrame:
-    """Add the `reason` to reject each record (null to accept it) and its topic's fields."""
-    return with_parsed(messages, *_decoding_steps())
+def decoded(messages: DataFrame, fields: Iterable[str] = FIELD_NAMES) -> DataFrame:
+    """Add the `reason` to reject each record (null to accept it) and the named declared fields.
+
+    A field is null in the records of a topic that does not declare it.
+    """
+    return with_parsed(messages, *_decoding_steps(tuple(fields)))
 
 
 def topic_rows(messages: DataFrame, source: Source) -> DataFrame:
     """The accepted records of the source's topic, with its declared columns added."""
-    accepted = decoded(messages.where(F.col("topic") == source.topic)).where(F.isnull("reason"))
-    return accepted.select(*messages.columns, *source.columns)
-
-
-def _is_declared(source: Source) -> Column:
-    names = "|".join(map(source.stored_name, source.columns))
-    return (F.col("topic") == source.topic) & F.col("field_name").rlike(rf"(?i)^({names})\z")
-
-
-def message_field_census(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The fields and JSON types that each topic really carries, to spot drift from the schema."""
-    accepted = decoded(read_archive(spark, archive_dir)).where(F.isnull("reason"))
-    fields = F.inline(json_member_types(F.col("payload").cast("string")))
-    return (
-        accepted.select("topic", "msg_time", fields)
-        .groupBy("topic", "field_name", "json_type")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("msg_time").alias("first_seen"),
-            F.max("msg_time").alias("last_seen"),
-        )
-        .withColumn("declared", F.greatest(*map(_is_declared, TOPIC_SOURCES)))
-    )
+    own = messages.where(F.col("topic") == source.topic)
+    return decoded(own, source.columns).where(F.isnull("reason")).drop("reason")
