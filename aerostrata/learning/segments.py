@@ -43,7 +43,9 @@ def customer_segments(
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
     bookings = warehouse.rows("gold_booking", "user_id", "booking_date", "flight_price_ils")
     customers = _customer_measures(bookings)
-    if customers.isEmpty():
+    point = F.struct(*_MEASURES)
+    if not customers.agg(F.min(point) < F.max(point)).first()[0]:
+        # K-means needs two different points.
         return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("measures", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
     scaling = StandardScaler(inputCol="measures", outputCol="features", withMean=True)

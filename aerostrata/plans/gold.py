@@ -11,7 +11,7 @@ columns, so a report neither needs nor lists the files of a feed that it does no
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.keys import plain_number
@@ -118,38 +118,35 @@ def with_booking_day_rate(bookings: DataFrame, rates: DataFrame) -> DataFrame:
     return lookup(dated, daily_rates(rates), ["currency_type", "change_date"])
 
 
-def booking_fact(
-    read: Read, columns: Sequence[str] = BOOKING_COLUMNS, observation: Observation | None = None
-) -> DataFrame:
+def booking_fact(read: Read, columns: Sequence[str] = BOOKING_COLUMNS) -> DataFrame:
     """Each booking with its price in ILS, payment count, first check-in and lead times.
 
     The currency is taken afresh from the payments, which may be delivered after the booking. A
-    price without a rate counts as ILS; `observation` receives the number of foreign prices to
-    which that happened as `prices_without_rate`.
+    price without a rate counts as ILS; the extra column `price_without_rate` is true where that
+    happened to a foreign price.
     """
     wanted = set(columns)
     # Bookings, payments and check-ins are all grouped by booking_id, so joining them moves no rows.
     facts = current_bookings(read)
-    if wanted & {"original_currency_type", "flight_price_ils", "num_of_payments"}:
+    needs_rate = wanted & {"flight_price_ils", "price_without_rate"}
+    if needs_rate or wanted & {"original_currency_type", "num_of_payments"}:
         facts = facts.join(payment_summary(read("silver_payments")), "booking_id", "left")
     if wanted & {"check_in_date", "checkin_to_departure_minutes", "from_booking_to_check_in_hours"}:
         visits = numbered_check_ins(read("silver_check_in")).groupBy("booking_id")
         first_visits = visits.agg(F.min("check_in_date").alias("check_in_date"))
         facts = facts.join(first_visits, "booking_id", "left")
-    if "flight_price_ils" in wanted:
+    if needs_rate:
         facts = with_booking_day_rate(facts, read("silver_coin_change"))
     if wanted & {"checkin_to_departure_minutes", "destination"}:
         flights = read("gold_flights", "flight_id", "departure_date", "destination_airport")
         facts = lookup(facts, flights, ["flight_id"])
 
     currency, price, rate = F.col("currency_type"), F.col("price"), F.col("coin_value")
-    if observation is not None:
-        unconverted = F.when((currency != HOME_CURRENCY) & rate.isNull(), price)
-        facts = facts.observe(observation, F.count(unconverted).alias("prices_without_rate"))
     booked, checked_in = F.col("booking_date"), F.col("check_in_date")
     derived = {
         "original_currency_type": currency,
         "flight_price_ils": converted(price, F.coalesce(rate, F.lit(1))),
+        "price_without_rate": (currency != HOME_CURRENCY) & price.isNotNull() & rate.isNull(),
         "num_of_payments": F.zeroifnull("num_of_payments"),
         "checkin_to_departure_minutes": elapsed(checked_in, F.col("departure_date"), MINUTE),
         "from_booking_to_check_in_hours": elapsed(booked, checked_in, HOUR),

@@ -43,17 +43,18 @@ class SilverModel:
 class DerivedModel:
     """A table computed from other tables: merged on `key`, or replaced in full without one.
 
-    `compute` takes a `gold.Read` for the parents and, optionally, the columns wanted. With a
-    `watermark`, a refresh only takes the first parent's rows that are newer, in that column, than
-    the stored table. An `observed` model reports figures about each refresh.
+    `compute` takes a `gold.Read` for the parents and the columns wanted. With a `watermark`, a
+    refresh only takes the first parent's rows that are newer, in that column, than the stored
+    table. `flags` are boolean columns that are not stored; a refresh reports how often each is set.
     """
 
     name: str
     parents: tuple[str, ...]
-    compute: Callable[..., DataFrame]
+    compute: Callable[[gold.Read, Sequence[str]], DataFrame]
+    columns: tuple[str, ...] = ("*",)
     key: str | None = None
     watermark: str | None = None
-    observed: bool = False
+    flags: tuple[str, ...] = ()
 
     @property
     def write_mode(self) -> str:
@@ -66,7 +67,7 @@ def _snapshot(
 ) -> DerivedModel:
     """A table that is replaced by a function of its whole parents; by default, a copy of one."""
 
-    def compute(read: gold.Read, columns: Sequence[str] = ("*",)) -> DataFrame:
+    def compute(read: gold.Read, columns: Sequence[str]) -> DataFrame:
         return combine(*map(read, parents)).select(*columns)
 
     return DerivedModel(name, parents, compute)
@@ -127,6 +128,7 @@ STAGES: tuple[tuple[Model, ...], ...] = (
             "gold_flights",
             ("silver_flight_schedule", "silver_flights", "silver_flight_booking", "gold_updates"),
             gold.flight_table,
+            gold.FLIGHT_COLUMNS,
             key="flight_id",
         ),
     ),
@@ -141,9 +143,10 @@ STAGES: tuple[tuple[Model, ...], ...] = (
                 "gold_flights",
             ),
             gold.booking_fact,
+            gold.BOOKING_COLUMNS,
             key="booking_id",
             watermark="booking_date",
-            observed=True,
+            flags=("price_without_rate",),
         ),
     ),
 )

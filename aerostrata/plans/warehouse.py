@@ -91,7 +91,7 @@ class Warehouse:
         """What the model would hold if it were built afresh from its present inputs."""
         model = MODELS[name]
         if isinstance(model, DerivedModel):
-            return model.compute(self.rows, columns) if columns else model.compute(self.rows)
+            return model.compute(self.rows, columns or model.columns)
         accepted = self.screening(name).accepted
         if columns and not model.reshapes and set(columns) <= set(model.rules().cleaned):
             return accepted.select(*columns)
@@ -190,19 +190,21 @@ class Warehouse:
                 return newer_than(rows, table.read(), model.watermark, self._lookback)
             return rows
 
-        observer = {"observation": Observation()} if model.observed else {}
-        rows, notes = self._stamped(model.compute(read, **observer), table)
-        notes["inputs"] = inputs
-        if model.key is None:
-            table.replace(rows, notes)
+        rows, notes = self._stamped(model.compute(read, model.columns + model.flags), table)
+        if model.key and scope is not None:
+            rows = rows.where(scope)
+        if model.watermark:
+            # Later merges mostly replace recent rows, and rewrite only the files they are in.
+            rows = in_even_files(rows, together=F.col(model.watermark).cast("date"))
+        flagged = Observation()
+        if model.flags:
+            counts = (F.count_if(flag).alias(flag) for flag in model.flags)
+            rows = rows.observe(flagged, *counts).drop(*model.flags)
+        if model.key:
+            table.merge(rows, [model.key], {**notes, "inputs": inputs})
         else:
-            if scope is not None:
-                rows = rows.where(scope)
-            if model.watermark:
-                # Later merges mostly replace recent rows, and rewrite only the files they are in.
-                rows = in_even_files(rows, together=F.col(model.watermark).cast("date"))
-            table.merge(rows, [model.key], notes)
-        return observer["observation"].get if observer else {}
+            table.replace(rows, {**notes, "inputs": inputs})
+        return flagged.get if model.flags else {}
 
     def _stamped(self, rows: DataFrame, table: Table) -> tuple[DataFrame, dict[str, Any]]:
         """The rows as this run stores them, and the note that counts the table's runs."""

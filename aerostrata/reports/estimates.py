@@ -20,7 +20,7 @@ _DOMINANT_SHARE = 0.0095
 _QUANTILE_ACCURACY = 2000
 _MERGE_GROUPS = 256
 
-_DOMINANT_KEYS = {
+WATCHED_KEYS = {
     "silver_payments": "booking_id",
     "silver_flight_booking": "user_id",
     "silver_updates": "flight_id",
@@ -132,8 +132,10 @@ def dominant_keys(rows: DataFrame, key: str, share: float = _DOMINANT_SHARE) ->
     merged = F.call_function("approx_top_k_combine", "sketch", F.lit(_TRACKED_KEYS))
     # No more than 1 / share keys can hold that share; the rest is room for null and for error.
     candidates = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share)))
+    # Spark cannot combine zero sketches; under a constant group, a task without any has no work.
     return (
-        partial.agg(F.sum("rows").alias("total_rows"), candidates.alias("candidates"))
+        partial.groupBy(F.lit(key))
+        .agg(F.sum("rows").alias("total_rows"), candidates.alias("candidates"))
         .select("total_rows", F.inline("candidates").alias("key", "rows_estimate"))
         .where(all_present("key") & (F.col("rows_estimate") >= F.col("total_rows") * share))
         .select(F.col("key").cast("string").alias("key_text"), "total_rows", "rows_estimate")
@@ -147,5 +149,5 @@ def approx_dominant_keys(
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
     return stacked(
         dominant_keys(warehouse.rows(model), key).select(F.lit(model).alias("model"), "*")
-        for model, key in _DOMINANT_KEYS.items()
+        for model, key in WATCHED_KEYS.items()
     )

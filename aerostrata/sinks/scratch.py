@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Up to this many rows, a shuffle takes longer to schedule than the work that it would share out.
-_ROWS_FOR_ONE_TASK = 20_000
+ROWS_FOR_ONE_TASK = 20_000
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -43,4 +43,4 @@ def saved_pass(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     tally = Observation()
     stored = materialized(rows.observe(tally, F.count("*").alias("rows")), purpose)
     size = tally.get["rows"]
-    return stored.coalesce(1) if size <= _ROWS_FOR_ONE_TASK else stored, size
+    return stored.coalesce(1) if size <= ROWS_FOR_ONE_TASK else stored, size

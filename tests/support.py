@@ -39,7 +39,8 @@ def _arrow_table(schema: str, rows: Iterable[Record | Sequence]) -> pa.Table:
 
 def frame(schema: str, rows: Iterable[Record | Sequence]) -> DataFrame:
     """A DataFrame of tuples or dicts; `schema` is DDL or the name of a raw table."""
-    return SparkSession.active().createDataFrame(_arrow_table(SCHEMAS.get(schema, schema), rows))
+    schema = SCHEMAS.get(schema, schema)
+    return SparkSession.active().createDataFrame(_arrow_table(schema, rows), schema)
 
 
 def deliver(bronze: Path | str, **feeds: Iterable[Record]) -> str:
