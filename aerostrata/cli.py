@@ -119,7 +119,9 @@ def _run_stream(job: StreamJob, args: Arguments) -> None:
     job.serve(shutdown)
 
 
-def _messages(spark: SparkSession, args: Arguments, job: str, flush: int | None = None) -> DataFrame:
+def _messages(
+    spark: SparkSession, args: Arguments, job: str, flush: int | None = None
+) -> DataFrame:
     return replay_archive(spark, args.archive) if args.archive else read_broker(spark, job, flush)
 
 
@@ -152,8 +154,8 @@ def build(spark: SparkSession, args: Arguments) -> None:
     """Bring the silver and gold tables up to date."""
     bronze, lookback = Bronze(spark, args.bronze), timedelta(days=args.lookback_days)
     warehouse = Warehouse(bronze, args.warehouse, lookback=lookback, lineage=args.lineage)
-    for outcome in warehouse.build(args.select, afresh=args.afresh):
-        print(f"{outcome.model:26}{outcome.status:12}{outcome.rows:14,} rows{outcome.seconds:9.1f} s")
+    for line in warehouse.build(args.select, afresh=args.afresh):
+        print(f"{line.model:26}{line.status:12}{line.rows:14,} rows{line.seconds:9.1f} s")
 
 
 def live(spark: SparkSession, args: Arguments) -> None:
@@ -210,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     option("name", choices=TOPIC_REPORTS)
     option = command(build, warehouse)
     option("--select", nargs="+", choices=MODELS, default=STANDARD_BUILD, metavar="TABLE")
-    option("--lookback-days", type=float, default=0, help="redo bookings this far behind the newest")
+    option("--lookback-days", type=float, default=0, help="also redo bookings this recent")
     option("--afresh", action="store_true", help="rebuild from all input")
     option("--lineage", action="store_true", help="store each row's batch and load run")
     option = command(live, warehouse, stream)

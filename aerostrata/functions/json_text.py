@@ -15,6 +15,7 @@ from aerostrata.functions.numbers import decimal_number
 
 _END_MARKER = "end-5f0c9e71"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TYPE_BY_INITIAL = "map('s', 'string', '{', 'object', '[', 'array', 't', 'boolean', 'f', 'boolean')"
 
 
 def _parsed_before(text: Column, marker: str, element_type: str) -> Column:
@@ -64,7 +65,8 @@ def json_number(text: Column, name: str) -> Column:
 def json_amount(text: Column, scalar: Column, name: str) -> Column:
     """A decimal(10,2) from the `json_scalar` of a JSON number or a plain decimal string."""
     in_cents = scalar.rlike(r"^-?\d+(\.\d\d?)?\z")
-    rounded = F.coalesce(json_number(text, name).try_cast("decimal(10,2)"), decimal_number(scalar, 2))
+    as_number = json_number(text, name).try_cast("decimal(10,2)")
+    rounded = F.coalesce(as_number, decimal_number(scalar, 2))
     return F.when(in_cents, scalar.try_cast("decimal(10,2)")).when(scalar.isNotNull(), rounded)
 
 
@@ -72,22 +74,20 @@ def json_member_types(text: Column) -> Column:
     """An array of (field_name, json_type) for the top-level fields of a well-formed object.
 
     Every string first gets a leading 's', so that the first character of a value's text tells
-    its type even where a string looks like a number or an array.
+    its type even where a string looks like a number or an array. A repeated name counts once.
     """
-    tagged = F.regexp_replace(text, r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"', '"s$1"')
-    members = F.from_json(tagged, "map<string, string>")
-
-    def described(entry: Column) -> Column:
-        initial = entry.value.substr(1, 1)
-        json_type = (
-            F.when(initial.isNull(), "null")
-            .when(initial == "s", "string")
-            .when(initial == "{", "object")
-            .when(initial == "[", "array")
-            .when(initial.isin("t", "f"), "boolean")
-            .otherwise("number")
+
+    def described(members: Column, name: Column) -> Column:
+        initial = members[name].substr(1, 1)
+        json_type = F.when(initial.isNull(), "null").otherwise(
+            F.coalesce(F.try_element_at(F.expr(_TYPE_BY_INITIAL), initial), F.lit("number"))
         )
-        field_name = F.substr(entry.key, F.lit(2))
-        return F.struct(field_name.alias("field_name"), json_type.alias("json_type"))
+        return F.struct(F.substr(name, F.lit(2)).alias("field_name"), json_type.alias("json_type"))
 
-    return F.array_distinct(F.transform(F.map_entries(members), described))
+    def all_described(members: Column) -> Column:
+        names = F.array_distinct(F.map_keys(members))
+        return F.transform(names, lambda name: described(members, name))
+
+    tagged = F.regexp_replace(text, r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"', '"s$1"')
+    # As the argument of a lambda, the text is parsed once however often the result is used.
+    return F.transform(F.array(F.from_json(tagged, "map<string, string>")), all_described)[0]

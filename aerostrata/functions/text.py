@@ -14,7 +14,8 @@ def trimmed(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for empty or all-white-space text, null for null."""
-    return trimmed(text) == ""
+    # White space sorts before "!", so most values need no trimming to tell.
+    return (text < "!") & (trimmed(text) == "")
 
 
 def label(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Predict no-shows, fares, delays and demand. Cases before the cutoff train; the rest are scored."""
+"""Predict no-shows, fares, delays and demand. Cases before a cutoff train; the rest are scored."""
 
 from datetime import date, timedelta
 
@@ -174,9 +174,8 @@ def flight_demand_forecast(
         "interest_without_size": F.when(seats.isNull(), F.log1p(early)),
     }
     run = ModelRun(warehouse, "flight_demand")
-    scored = run.regress(
-        _flight_demand(warehouse), F.log1p(final - early), features, is_before("departure_date", cutoff)
-    )
+    trains = is_before("departure_date", cutoff)
+    scored = run.regress(_flight_demand(warehouse), F.log1p(final - early), features, trains)
     pick_up = F.greatest(F.expm1("estimate"), F.lit(0.0))
     forecasts = scored.select("flight_id", early, final, (early + pick_up).alias("forecast"))
     figures = forecasts.agg(

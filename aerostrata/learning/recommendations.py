@@ -18,7 +18,6 @@ from aerostrata.operators.lookups import lookup
 from aerostrata.operators.screening import all_present
 from aerostrata.plans.warehouse import Warehouse
 from aerostrata.sinks.scratch import materialized
-from aerostrata.sinks.table import Table
 
 PLACES = 5
 # The anchor under which the model lists all destinations by popularity; no airport has this name.
@@ -54,7 +53,7 @@ def rank_neighbours(histories: DataFrame) -> DataFrame:
 
 
 def recommend(histories: DataFrame, model: DataFrame) -> DataFrame:
-    """Each customer's new destinations with their `place`, and their `popular_place` for comparison.
+    """Each customer's new destinations with their `place` and, for comparison, `popular_place`.
 
     Among the first `visited + PLACES` entries of a list at least `PLACES` are new to the
     customer, so looking no further loses nothing.
@@ -76,9 +75,10 @@ def recommend(histories: DataFrame, model: DataFrame) -> DataFrame:
         .join(histories, ["user_id", "destination"], "left_anti")
     )
     customer, by_popularity = Window.partitionBy("user_id"), F.asc_nulls_last("popularity")
+    best_first = customer.orderBy(F.asc_nulls_last("nearness"), by_popularity)
     return offers.select(
         "user_id",
-        F.row_number().over(customer.orderBy(F.asc_nulls_last("nearness"), by_popularity)).alias("place"),
+        F.row_number().over(best_first).alias("place"),
         "destination",
         F.row_number().over(customer.orderBy(by_popularity)).alias("popular_place"),
     ).where(F.least("place", "popular_place") <= PLACES)
@@ -101,8 +101,8 @@ def destination_recommendations(
     trains = is_before("booking_date", cutoff)
     histories = travel_histories(trips.where(trains))
     run = ModelRun(warehouse, "destination_recommendations")
-    model = Table(spark, run.folder.child("model")).replace(rank_neighbours(histories))
-    offers = Table(spark, run.folder.child("offers")).replace(recommend(histories, model))
+    model = run.stored(rank_neighbours(histories), "model")
+    offers = run.stored(recommend(histories, model), "offers")
 
     booked_later = trips.where(~trains).select("user_id", "destination").distinct()
     figures = offers.join(booked_later, booked_later.columns).agg(

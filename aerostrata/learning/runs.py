@@ -45,6 +45,11 @@ class ModelRun:
         model.save(self.folder.child("model"))
         return PipelineModel.load(self.folder.child("model"))
 
+    def stored(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write rows to a Parquet folder of this run, and return a scan of them."""
+        rows.write.parquet(self.folder.child(name))
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.folder.child(name))
+
     def report(self, figures: Mapping[str, Any]) -> None:
         """Log the run's quality figures and store them beside the model."""
         log.info("%s: %s", self._name, figures)
@@ -69,7 +74,8 @@ class ModelRun:
         learner = LinearRegression(
             maxIter=_MAX_ITERATIONS, regParam=0.00005, standardization=False, solver="l-bfgs"
         )
-        return self._score(cases, label, features, trains, learner, F.col("prediction"), untrained=0.0)
+        prediction = F.col("prediction")
+        return self._score(cases, label, features, trains, learner, prediction, untrained=0.0)
 
     def _score(
         self,
@@ -92,7 +98,8 @@ class ModelRun:
             inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
         )
         model = self.saved(Pipeline(stages=[hasher, learner]).fit(training))
-        return model.transform(later).select(*later.columns, estimate.alias("estimate"))
+        scores = model.transform(later).select(*cases.columns, "label", estimate.alias("estimate"))
+        return self.stored(scores, "scores")
 
 
 def area_under_curve(scored: DataFrame, label: Column, score: Column) -> dict[str, Any]:

@@ -43,13 +43,12 @@ def customer_segments(
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
     bookings = warehouse.rows("gold_booking", "user_id", "booking_date", "flight_price_ils")
     customers = _customer_measures(bookings)
-    point = F.struct(*_MEASURES)
-    if not customers.agg(F.min(point) < F.max(point)).first()[0]:
-        # K-means needs two different points.
+    if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("measures", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
     scaling = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
-    clustering = KMeans(k=SEGMENTS, seed=1, tol=0.005, predictionCol="segment")
+    # The default solver fails when there are fewer different points than segments.
+    clustering = KMeans(k=SEGMENTS, seed=1, tol=0.005, solver="row", predictionCol="segment")
     fitted = Pipeline(stages=[scaling, clustering]).fit(points)
     summary = fitted.stages[-1].summary
     run = ModelRun(warehouse, "customer_segments")

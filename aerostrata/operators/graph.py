@@ -28,8 +28,8 @@ def fewest_hops(edges: DataFrame) -> DataFrame:
     best = F.min(F.struct("hops", "first_stop")).alias("best")
     for hops in count(1):
         ends = reached.where(F.col("hops") == hops).withColumnRenamed("destination", "via")
-        extended = lookup(ends, onward, ["via"], "inner").selectExpr(*pair, "hops + 1", "first_stop")
-        chains = reached.union(extended.where(different)).groupBy(*pair).agg(best)
+        extended = lookup(ends, onward, ["via"], "inner").withColumn("hops", F.col("hops") + 1)
+        chains = reached.unionByName(extended.where(different).drop("via")).groupBy(*pair).agg(best)
         reached, size = saved_pass(chains.select(*pair, "best.*"), "hops")
         if size == known:
             break
@@ -62,7 +62,8 @@ def page_rank(
     outer = shares.where(~stays_inside).withColumnRenamed("origin", "node")
     state = nodes.selectExpr("node", "0d AS score", "1d AS pending")
     while True:
-        settled, _ = saved_pass(_settled(state.withColumn("block", block_of("node")), inner), "ranks")
+        in_blocks = state.withColumn("block", block_of("node"))
+        settled, _ = saved_pass(_settled(in_blocks, inner), "ranks")
         leaving = lookup(outer, settled, ["node"], "inner")
         parts = settled.selectExpr("node", "score", "0d AS pending").union(
             leaving.selectExpr("destination", "0d", "share * passing")
@@ -82,7 +83,7 @@ def _damped_shares(edges: DataFrame, damping: float) -> DataFrame:
 
 
 def _settled(state: DataFrame, shares: DataFrame) -> DataFrame:
-    """Per node, the value `passing` through it until none is left in its block, and its new score."""
+    """Per node, its new score and the value `passing` through it until its block has none left."""
 
     def solve(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
         position = pd.Index(nodes["node"]).get_indexer

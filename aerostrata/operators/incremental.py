@@ -23,7 +23,7 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
 
 
 def join_on_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """The rows whose keys are ('left_semi') or are not ('left_anti') in `others`, nulls included."""
+    """The rows whose keys are ('left_semi') or are not ('left_anti') in `others`; nulls match."""
     wanted = others.select(*(F.col(key).alias(f"_{key}") for key in keys))
     same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys))
     return rows.join(wanted, same, how)

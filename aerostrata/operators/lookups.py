@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A million booking numbers or flight keys take under 100 MB on every executor.
+MOST_BROADCAST_KEYS = 1_000_000
 
-def lookup(facts: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+
+def lookup(
+    facts: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join `values` to `facts` on keys of equal types, however skewed the facts are.
 
     Spark broadcasts the values if their size allows it. Otherwise adaptive execution cuts the
@@ -14,9 +19,21 @@ def lookup(facts: DataFrame, values: DataFrame, keys: Sequence[str], how: str =
     come straight from a shuffle. Values that were just grouped by the key do not: they are
     already in place. Joining on the key's hash as well gives them that shuffle.
     """
-    route = F.xxhash64(*keys)
-    routed_values = values.withColumn("_route", route)
-    return facts.withColumn("_route", route).join(routed_values, [*keys, "_route"], how).drop("_route")
+    facts, values = (side.withColumn("_route", F.xxhash64(*keys)) for side in (facts, values))
+    return facts.join(values, [*keys, "_route"], how).drop("_route")
+
+
+def narrowed(history: DataFrame, increment: DataFrame, size: int, key: str) -> DataFrame:
+    """Spare a small increment, counted at `size` rows, the shuffle of all `history` in a join.
+
+    The history's rows with other keys are dropped as they are scanned. For a large increment
+    the history stays whole, and the join that follows does all the matching.
+    """
+    if size > MOST_BROADCAST_KEYS:
+        return history
+    wanted = F.broadcast(increment.select(F.col(key).alias("_wanted")))
+    own_key = F.col(key).try_cast(increment.schema[key].dataType)
+    return history.join(wanted, own_key == F.col("_wanted"), "left_semi")
 
 
 def backfill(

@@ -33,21 +33,18 @@ def _over_earlier_rows(
     order = F.desc(time) if reverse else F.asc(time)
     hour = Window.partitionBy(*keys, "_hour")
     in_hour = hour.orderBy(order)
+    closes, within = F.col("_closes"), F.col("_within")
     # The rows that close an hour share one group per key; the others stay with their hour.
-    across_hours = Window.partitionBy(*keys, F.when(~F.col("_closes"), F.col("_hour"))).orderBy(order)
-    hour_total = combine(F.col("_within"), value)
+    across_hours = Window.partitionBy(*keys, F.when(~closes, F.col("_hour"))).orderBy(order)
+    earlier_hours = aggregate(combine(within, value)).over(_earlier_rows(across_hours))
     return (
         rows.withColumn("_hour", ticks(F.col(time), HOUR))
-        .withColumns(
-            {
-                "_within": aggregate(value).over(_earlier_rows(in_hour)),
-                "_closes": F.lead(time).over(in_hour).isNull(),
-            }
-        )
-        .withColumn(
-            "_before", F.when(F.col("_closes"), aggregate(hour_total).over(_earlier_rows(across_hours)))
-        )
-        .withColumn(name, combine(F.first("_before", ignorenulls=True).over(hour), F.col("_within")))
+        # First, every row learns of its predecessors within its hour.
+        .withColumn("_within", aggregate(value).over(_earlier_rows(in_hour)))
+        .withColumn("_closes", F.lead(time).over(in_hour).isNull())
+        # Then the last row of each hour learns of the earlier hours, and tells its own.
+        .withColumn("_before", F.when(closes, earlier_hours))
+        .withColumn(name, combine(F.first("_before", ignorenulls=True).over(hour), within))
         .drop("_hour", "_within", "_closes", "_before")
     )
 

@@ -39,13 +39,25 @@ class SilverModel:
         return rows.distinct() if self.distinct else rows
 
 
+@dataclass(frozen=True)
+class Watermark:
+    """Limits a refresh to the rows of `parent` whose `time` is after all stored ones.
+
+    `columns` are those that the model reads from that parent.
+    """
+
+    parent: str
+    time: str
+    columns: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class DerivedModel:
     """A table computed from other tables: merged on `key`, or replaced in full without one.
 
-    `compute` takes a `gold.Read` for the parents and the columns wanted. With a `watermark`, a
-    refresh only takes the first parent's rows that are newer, in that column, than the stored
-    table. `flags` are boolean columns that are not stored; a refresh reports how often each is set.
+    `compute` takes a `gold.Read` for the parents and the columns wanted. A parent's row that
+    has the key may only contribute to the row of that key. `flags` are boolean columns that are
+    not stored; a refresh reports how often each is set.
     """
 
     name: str
@@ -53,7 +65,7 @@ class DerivedModel:
     compute: Callable[[gold.Read, Sequence[str]], DataFrame]
     columns: tuple[str, ...] = ("*",)
     key: str | None = None
-    watermark: str | None = None
+    watermark: Watermark | None = None
     flags: tuple[str, ...] = ()
 
     @property
@@ -145,7 +157,9 @@ STAGES: tuple[tuple[Model, ...], ...] = (
             gold.booking_fact,
             gold.BOOKING_COLUMNS,
             key="booking_id",
-            watermark="booking_date",
+            watermark=Watermark(
+                "silver_flight_booking", "booking_date", ("booking_id", *gold.BOOKING_VERSION)
+            ),
             flags=("price_without_rate",),
         ),
     ),

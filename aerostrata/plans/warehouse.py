@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.operators.incremental import join_on_keys, newer_than
+from aerostrata.operators.lookups import narrowed
 from aerostrata.operators.screening import Screening
+from aerostrata.plans.gold import Read
 from aerostrata.plans.models import MODELS, STAGES, STANDARD_BUILD, DerivedModel, SilverModel
 from aerostrata.session import run_together
 from aerostrata.sinks.files import Folder
-from aerostrata.sinks.scratch import scratch_folder
+from aerostrata.sinks.scratch import counted, materialized, scratch_folder
 from aerostrata.sinks.table import Table, in_even_files
 from aerostrata.sources.bronze import Bronze
 from aerostrata.sources.declared import BATCH
@@ -82,10 +84,13 @@ class Warehouse:
 
     def rows(self, name: str, *columns: str) -> DataFrame:
         """A model's rows, stored if there are any, else computed; all columns if none is named."""
-        stored = self._location and self.table(name)
-        if not (stored and stored.exists):
-            return self.recomputed(name, *columns)
-        return stored.read().select(*columns) if columns else stored.read().drop(BATCH, LOAD_RUN)
+        stored = self._stored(name, columns)
+        return self.recomputed(name, *columns) if stored is None else stored
+
+    def reusable_rows(self, name: str, *columns: str) -> DataFrame:
+        """Like `rows`, for a job that reads them again and again: they are computed only once."""
+        stored = self._stored(name, columns)
+        return materialized(self.recomputed(name, *columns), name) if stored is None else stored
 
     def recomputed(self, name: str, *columns: str) -> DataFrame:
         """What the model would hold if it were built afresh from its present inputs."""
@@ -136,6 +141,11 @@ class Warehouse:
             reports.write_text(report_name, json.dumps(list(map(asdict, outcomes)), indent=2))
         return outcomes
 
+    def _stored(self, name: str, columns: Sequence[str]) -> DataFrame | None:
+        if self._location is None or not (table := self.table(name)).exists:
+            return None
+        return table.read().select(*columns) if columns else table.read().drop(BATCH, LOAD_RUN)
+
     def _refresh(self, outcome: Outcome, scope: Column | None, afresh: bool) -> None:
         model, started = MODELS[outcome.model], time.monotonic()
         try:
@@ -183,19 +193,13 @@ class Warehouse:
         }
         if all(versions.values()) and table.notes.get("inputs") == inputs:
             return {}
-
-        def read(name: str, *columns: str) -> DataFrame:
-            rows = self.rows(name, *columns)
-            if model.watermark and table.exists and name == model.parents[0]:
-                return newer_than(rows, table.read(), model.watermark, self._lookback)
-            return rows
-
+        read = self._increment(model, table) if model.watermark and table.exists else self.rows
         rows, notes = self._stamped(model.compute(read, model.columns + model.flags), table)
         if model.key and scope is not None:
             rows = rows.where(scope)
         if model.watermark:
             # Later merges mostly replace recent rows, and rewrite only the files they are in.
-            rows = in_even_files(rows, together=F.col(model.watermark).cast("date"))
+            rows = in_even_files(rows, together=F.col(model.watermark.time).cast("date"))
         flagged = Observation()
         if model.flags:
             counts = (F.count_if(flag).alias(flag) for flag in model.flags)
@@ -206,6 +210,20 @@ class Warehouse:
             table.replace(rows, {**notes, "inputs": inputs})
         return flagged.get if model.flags else {}
 
+    def _increment(self, model: DerivedModel, table: Table) -> Read:
+        """Gives the rows past the watermark, and of the other parents the rows that they need."""
+        mark = model.watermark
+        candidates = self.rows(mark.parent, *mark.columns)
+        new, size = counted(newer_than(candidates, table.read(), mark.time, self._lookback), "new")
+
+        def read(name: str, *columns: str) -> DataFrame:
+            if name == mark.parent:
+                return new.select(*columns)
+            rows = self.rows(name, *columns)
+            return narrowed(rows, new, size, model.key) if model.key in rows.columns else rows
+
+        return read
+
     def _stamped(self, rows: DataFrame, table: Table) -> tuple[DataFrame, dict[str, Any]]:
         """The rows as this run stores them, and the note that counts the table's runs."""
         run = table.notes.get(LOAD_RUN, 0) + 1

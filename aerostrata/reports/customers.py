@@ -91,6 +91,7 @@ def top_customers_by_destination(
         F.isnotnull("user_id"), F.desc("revenue_ils"), "user_id"
     )
     leaders = sums.withColumn("rank", F.row_number().over(ranking))
+    share = ratio(F.col("revenue_ils"), F.first("revenue_ils").over(ranking))
     return (
         leaders.where(F.col("rank") <= TOP_PLACES + 1)
         .select(
@@ -99,7 +100,7 @@ def top_customers_by_destination(
             "user_id",
             "bookings",
             "revenue_ils",
-            ratio(F.col("revenue_ils"), F.first("revenue_ils").over(ranking)).alias("revenue_share"),
+            share.alias("revenue_share"),
         )
         .where("place > 0")
     )

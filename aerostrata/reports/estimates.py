@@ -33,32 +33,46 @@ def _merge_group() -> Column:
     return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
+def _measured(text: Column) -> Column:
+    # The sketch would skip empty strings; their hash counts like any other.
+    measures = F.struct(
+        is_blank(text).alias("blank"), F.length(text).alias("size"), F.xxhash64(text).alias("hash")
+    )
+    return F.when(text.isNotNull(), measures)
+
+
+def _partial_profile(measured: Column) -> Column:
+    return F.struct(
+        F.count("*").alias("rows"),
+        F.count_if(measured.isNull()).alias("nulls"),
+        F.count_if(measured["blank"]).alias("blanks"),
+        F.max(measured["size"]).alias("longest"),
+        F.hll_sketch_agg(measured["hash"], _REGISTER_BITS).alias("sketch"),
+    )
+
+
+def _merged_profile(name: str) -> Column:
+    partial = F.col(name)
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.zeroifnull(F.sum(partial.rows)).alias("row_count"),
+        F.zeroifnull(F.sum(partial.nulls)).alias("null_count"),
+        F.zeroifnull(F.sum(partial.blanks)).alias("blank_count"),
+        F.max(partial.longest).alias("max_length"),
+        F.hll_sketch_estimate(F.hll_union_agg(partial.sketch)).alias("distinct_estimate"),
+    )
+
+
 def text_profile(rows: DataFrame) -> DataFrame:
     """Per text column, exact counts and an estimate of its distinct values, from one pass."""
-    partials, profiles = [], []
-    for name in rows.columns:
-        value = F.col(name)
-        # The sketch would skip empty strings; their hash counts like any other.
-        fingerprint = F.when(value.isNotNull(), F.xxhash64(value))
-        partial = F.struct(
-            F.count_if(value.isNull()).alias("nulls"),
-            F.count_if(is_blank(value)).alias("blanks"),
-            F.max(F.length(value)).alias("longest"),
-            F.hll_sketch_agg(fingerprint, _REGISTER_BITS).alias("sketch"),
-        )
-        partials.append(partial.alias(name))
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.zeroifnull(F.sum("_rows")).alias("row_count"),
-                F.zeroifnull(F.sum(value.nulls)).alias("null_count"),
-                F.zeroifnull(F.sum(value.blanks)).alias("blank_count"),
-                F.max(value.longest).alias("max_length"),
-                F.hll_sketch_estimate(F.hll_union_agg(value.sketch)).alias("distinct_estimate"),
-            )
-        )
-    merged = rows.groupBy(_merge_group()).agg(F.count("*").alias("_rows"), *partials)
-    return merged.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    names = rows.columns
+    return (
+        rows.select(_merge_group(), *(_measured(F.col(name)).alias(name) for name in names))
+        .groupBy("merge_group")
+        .agg(*(_partial_profile(F.col(name)).alias(name) for name in names))
+        .agg(F.array(*map(_merged_profile, names)).alias("profiles"))
+        .select(F.inline("profiles"))
+    )
 
 
 def bronze_column_profile(
@@ -103,7 +117,7 @@ def approx_customers_by_destination(
 def approx_check_in_lead_quantiles(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Per airport, the minutes before departure at which late, typical and early guests check in."""
+    """Per airport, how many minutes before departure late, typical and early guests check in."""
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
     trips = bookings_with_flights(
         warehouse, ["check_in_date"], ["departure_airport", "departure_date"], "inner"

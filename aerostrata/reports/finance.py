@@ -13,9 +13,13 @@ from aerostrata.operators.screening import all_present
 from aerostrata.plans.gold import OPERATING_FIGURES, current_bookings, daily_rates
 from aerostrata.plans.warehouse import Warehouse
 from aerostrata.reports.facts import bookings_with_flights
+from aerostrata.sinks.scratch import materialized
 
 DOUBLE_CHARGE_WINDOW = timedelta(minutes=10)
 _TOTAL_TYPE = "decimal(28,2)"
+# What two charges must share to be twins, and what identifies each.
+_ALIKE = ("currency", "amount", "booking_id")
+_CHARGE = ("payment_id", "payment_date", *_ALIKE)
 
 
 def payment_reconciliation(
@@ -33,7 +37,7 @@ def payment_reconciliation(
             F.min("amount").alias("least"),
         )
     )
-    # A booking's currency is the smallest among its payments, so `min_by` finds what was paid in it.
+    # A booking's currency is the smallest of its payments', so `min_by` finds what was paid in it.
     received = per_currency.groupBy("booking_id").agg(
         F.min("currency").alias("currency_type"),
         F.min_by("total", "currency").alias("own_total"),
@@ -63,6 +67,14 @@ def payment_reconciliation(
     )
 
 
+def _suspect_charges(payments: DataFrame) -> DataFrame:
+    """The distinct charges whose amount was also charged under another id, however far apart."""
+    charges = payments.select(*_CHARGE).where(all_present(*_CHARGE)).where("amount > 0")
+    several_ids = F.min("payment_id") != F.max("payment_id")
+    contested = charges.groupBy(*_ALIKE).agg(several_ids.alias("contested")).where("contested")
+    return materialized(lookup(charges, contested, _ALIKE, "left_semi").distinct(), "suspects")
+
+
 def repeated_charges(payments: DataFrame, within: timedelta = DOUBLE_CHARGE_WINDOW) -> DataFrame:
     """The charges that follow an equal one under another payment id, and when that was made.
 
@@ -70,24 +82,21 @@ def repeated_charges(payments: DataFrame, within: timedelta = DOUBLE_CHARGE_WIND
     looks at its predecessors in a short slice of time, so a busy booking spreads over many tasks.
     Of simultaneous charges, the one with the smallest id counts as the first.
     """
-    alike = ["booking_id", "currency", "amount"]
-    columns = ["payment_id", "payment_date", "currency", "amount", "booking_id"]
-    time = F.col("payment_date")
-    charges = payments.select(*columns).where(all_present(*columns) & (F.col("amount") > 0)).distinct()
-    instants = charges.groupBy(*alike, time).agg(
-        F.min("payment_id").alias("first_id"), F.max("payment_id").alias("last_id")
+    charges, time = _suspect_charges(payments), F.col("payment_date")
+    instants = charges.groupBy(*_ALIKE, time).agg(
+        F.min("payment_id").alias("first_id"), F.count("*").alias("ids")
     )
     simultaneous = (
-        lookup(charges, instants.where("first_id != last_id"), [*alike, "payment_date"], "inner")
+        lookup(charges, instants.where("ids > 1"), [*_ALIKE, "payment_date"], "inner")
         .where("payment_id != first_id")
-        .select(*columns, time.alias("previous_date"))
+        .select(*_CHARGE, time.alias("previous_date"))
     )
 
     # An instant near the end of its slice is also shown to the next slice.
     own_slice, next_slice = ticks(time, 6 * within), ticks(time + F.lit(within), 6 * within)
     sliced = instants.withColumn("slice", F.explode(F.sequence(own_slice, next_slice)))
-    in_time = Window.partitionBy(*alike, "slice").orderBy(time)
-    sole_id = F.when(F.col("first_id") == F.col("last_id"), F.col("first_id"))
+    in_time = Window.partitionBy(*_ALIKE, "slice").orderBy(time)
+    sole_id = F.when(F.col("ids") == 1, F.col("first_id"))
     same_as_before = F.lag(sole_id).over(in_time).eqNullSafe(F.col("first_id"))
     # Along a run of one payment id, the latest other id stays the one just before the run.
     successive = (
@@ -95,7 +104,7 @@ def repeated_charges(payments: DataFrame, within: timedelta = DOUBLE_CHARGE_WIND
         .withColumn("previous_date", F.max("before_run").over(in_time))
         .where((F.col("slice") == own_slice) & (F.col("previous_date") >= time - F.lit(within)))
         .withColumnRenamed("first_id", "payment_id")
-        .select(*columns, "previous_date")
+        .select(*_CHARGE, "previous_date")
     )
     return successive.unionByName(simultaneous)
 
@@ -104,7 +113,8 @@ def duplicate_charges(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Customers charged the same amount on the same booking twice within ten minutes."""
-    return repeated_charges(Warehouse.open(spark, bronze_dir, warehouse_dir).rows("silver_payments"))
+    warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
+    return repeated_charges(warehouse.reusable_rows("silver_payments", *_CHARGE))
 
 
 def with_last_known_rate(payments: DataFrame, rates: DataFrame) -> DataFrame:
@@ -127,14 +137,15 @@ def with_last_known_rate(payments: DataFrame, rates: DataFrame) -> DataFrame:
     dated = lookup(payments, ends, ["currency"]).withColumn(
         "day", F.when(paid_on > F.col("last_day"), F.col("last_day")).otherwise(paid_on)
     )
-    return lookup(dated, calendar, ["currency", "day"]).select(*payments.columns, "rate_day", "rate")
+    rated = lookup(dated, calendar, ["currency", "day"])
+    return rated.select(*payments.columns, "rate_day", "rate")
 
 
 def with_amount_ils(payments: DataFrame, rates: DataFrame) -> DataFrame:
     """Like `with_last_known_rate`, with a rate of 1 for ILS itself and the `amount_ils`."""
     rate = F.when(F.col("currency") == HOME_CURRENCY, 1).otherwise(F.col("rate")).cast(RATE_TYPE)
-    amount_ils = converted(F.col("amount"), rate)
-    return with_last_known_rate(payments, rates).withColumns({"rate": rate, "amount_ils": amount_ils})
+    rated = with_last_known_rate(payments, rates)
+    return rated.withColumns({"rate": rate, "amount_ils": converted(F.col("amount"), rate)})
 
 
 def payments_in_ils(
@@ -221,7 +232,8 @@ def revenue_subtotals(
     )
     # Unlike an empty grouping set, a plain aggregate has its row even without any booking.
     grand_total = cells.agg(F.lit(0).alias("depth"), *totals)
-    return subtotals.unionByName(grand_total, allowMissingColumns=True).select("depth", *cells.columns)
+    all_depths = subtotals.unionByName(grand_total, allowMissingColumns=True)
+    return all_depths.select("depth", *cells.columns)
 
 
 def route_profit(

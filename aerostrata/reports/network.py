@@ -56,18 +56,20 @@ def _connection_events(legs: DataFrame, shortest: timedelta, longest: timedelta)
             spans.alias("spans"),
         )
 
-    flights = F.col("count")
+    flights, own_span = F.col("count"), F.array(ticks(departs, longest))
     events = F.array(
         event(_OPENS, "origin", "destination", opens, flights, served),
         event(_CLOSES, "origin", "destination", closes, -flights, served),
-        event(_ASKS, "destination", "origin", departs, flights * 0, F.array(ticks(departs, longest))),
+        event(_ASKS, "destination", "origin", departs, flights * 0, own_span),
     )
     slots = legs.groupBy("origin", "destination", departs).count()
     return slots.select(F.inline(events)).withColumn("span", F.explode("spans")).drop("spans")
 
 
 def onward_connections(
-    legs: DataFrame, shortest: timedelta = SHORTEST_CONNECTION, longest: timedelta = LONGEST_CONNECTION
+    legs: DataFrame,
+    shortest: timedelta = SHORTEST_CONNECTION,
+    longest: timedelta = LONGEST_CONNECTION,
 ) -> DataFrame:
     """Per leg, the flights and places it connects to, other than the place it came from.
 
@@ -87,9 +89,10 @@ def onward_connections(
     # is the first one after it whose destination is a different one.
     elsewhere = F.when(upcoming.other != F.col("other"), upcoming.time)
     after_returns = F.last(F.when(closing, elsewhere), ignorenulls=True).over(ahead)
+    next_to_close = F.last(F.when(closing, F.struct("time", "other")), ignorenulls=True).over(ahead)
     swept = (
         _connection_events(legs, shortest, longest)
-        .withColumn("upcoming", F.last(F.when(closing, F.struct("time", "other")), True).over(ahead))
+        .withColumn("upcoming", next_to_close)
         .withColumn("first_closing", F.coalesce(elsewhere, after_returns))
         .withColumn("on_route", F.sum("change").over(route_sweep))
         .withColumns(
@@ -164,7 +167,7 @@ def legs_to_airport(
 def flight_legs_to_hub(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """For each flight, the fewest legs that get its passengers to the airport with most arrivals."""
+    """For each flight, the fewest legs from it to the airport with the most arrivals."""
     legs, _ = saved_pass(flight_legs(Warehouse.open(spark, bronze_dir, warehouse_dir)), "legs")
     arrivals = legs.groupBy("destination").count()
     hub = arrivals.agg(F.min_by("destination", F.struct(-F.col("count"), "destination"))).first()[0]

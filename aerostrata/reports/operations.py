@@ -85,7 +85,7 @@ def status_periods(updates: DataFrame) -> DataFrame:
     numbered = with_running_count(compared, flight, time, opens, "own_version")
     # The announcement that opens a period also tells the period before it where it ends.
     version = F.col("own_version").cast("int")
-    touched = F.when(opens & (version > 1), F.array(version, version - 1)).otherwise(F.array(version))
+    touched = F.sequence(version - (opens & (version > 1)).cast("int"), version)
     inside = F.col("version") == version
     return (
         numbered.withColumn("version", F.explode(touched))
@@ -114,7 +114,8 @@ def status_at_check_in(
 ) -> DataFrame:
     """For each check-in, the status and expected departure that were in force at that moment."""
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
-    check_ins, updates = warehouse.rows("silver_check_in").distinct(), warehouse.rows("silver_updates")
+    check_ins = warehouse.reusable_rows("silver_check_in").distinct()
+    updates = warehouse.rows("silver_updates")
     informed = join_latest(check_ins, updates, ["flight_id"], "check_in_date", ANNOUNCEMENT)
     time_left = elapsed(F.col("check_in_date"), F.col("new_departure_date"), MINUTE)
     return informed.select(
@@ -132,7 +133,8 @@ def cancelled_flight_rebooking(
     """Bookings on cancelled flights, whether they were refunded, and the route's next flight."""
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
     route = ["departure_airport", "destination_airport"]
-    flights = warehouse.rows("gold_flights", "flight_id", *route, "departure_date", "status")
+    columns = ("flight_id", *route, "departure_date", "status")
+    flights = warehouse.reusable_rows("gold_flights", *columns)
     offer = ["next_departure_date", "next_flight_id"]
     operating = (
         flights.where(~is_cancelled() & is_known(F.col(route[0])) & is_known(F.col(route[1])))
@@ -161,7 +163,8 @@ def booking_funnel(
         ["airline_name", "departure_date", "status"],
         "left",
     )
-    paid, checked_in, due = F.col("num_of_payments") > 0, F.isnotnull("check_in_date"), ~is_cancelled()
+    paid, checked_in = F.col("num_of_payments") > 0, F.isnotnull("check_in_date")
+    due = ~is_cancelled()
     return (
         trips.groupBy("airline_name", month_start(F.col("departure_date")).alias("departure_month"))
         .agg(

@@ -229,7 +229,9 @@ def batch_lateness(
 def booking_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The bookings that the incrementally `kept` fact lacks or holds with outdated values."""
     before, after = F.col("before"), F.col("after")
-    differing = [F.when(~before[name].eqNullSafe(after[name]), name) for name in sorted(rebuilt.columns)]
+    differing = [
+        F.when(~before[name].eqNullSafe(after[name]), name) for name in sorted(rebuilt.columns)
+    ]
     gap = F.zeroifnull(after.flight_price_ils) - F.zeroifnull(before.flight_price_ils)
     return (
         side_by_side(kept, rebuilt, ["booking_id"])
@@ -246,4 +248,5 @@ def booking_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
 def gold_booking_drift(spark: SparkSession, bronze_dir: str, warehouse_dir: str) -> DataFrame:
     """What the watermark has left missing or stale in a warehouse's stored booking fact."""
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
-    return booking_drift(warehouse.table("gold_booking").read(), warehouse.recomputed("gold_booking"))
+    kept = warehouse.table("gold_booking").read()
+    return booking_drift(kept, warehouse.recomputed("gold_booking"))

@@ -1,6 +1,5 @@
 """Scratch space in the folder that the cluster shares under `spark.checkpoint.dir`."""
 
-import re
 import tempfile
 from uuid import uuid4
 
@@ -16,7 +15,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="aerostrata-"))
     return context.getCheckpointDir()
@@ -38,9 +37,14 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def saved_pass(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """Materialize one pass of a loop, and count its rows while they are written."""
+def counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Materialize the rows, and count them while they are written."""
     tally = Observation()
     stored = materialized(rows.observe(tally, F.count("*").alias("rows")), purpose)
-    size = tally.get["rows"]
+    return stored, tally.get["rows"]
+
+
+def saved_pass(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Like `counted`, for one of the many passes of a loop."""
+    stored, size = counted(rows, purpose)
     return stored.coalesce(1) if size <= ROWS_FOR_ONE_TASK else stored, size

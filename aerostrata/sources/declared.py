@@ -139,8 +139,6 @@ FLIGHTS = Source(
     options={**_CSV_FILES, "header": "true"},
 )
 
-SOURCES = {
-    source.name: source
-    for source in (PAYMENTS, COIN_CHANGE, CHECK_IN, UPDATES, FLIGHT_BOOKING, FLIGHT_SCHEDULE, FLIGHTS)
-}
+FILE_SOURCES = (PAYMENTS, COIN_CHANGE, FLIGHT_BOOKING, FLIGHT_SCHEDULE, FLIGHTS)
 TOPIC_SOURCES = (CHECK_IN, UPDATES)
+SOURCES = {source.name: source for source in FILE_SOURCES + TOPIC_SOURCES}

@@ -79,7 +79,7 @@ class Files:
             return rows
         layout = self.parent.parquet_layout(self.name)
         tasks = min(self.spark.sparkContext.defaultParallelism, layout.rows // _ROWS_PER_TASK)
-        if tasks <= 2 * layout.row_groups:
+        if tasks <= layout.row_groups + 2:
             return rows
         share = F.expr(f"int(_metadata.row_index * {tasks} div {layout.rows})")
         return rows.repartitionById(tasks, share)

@@ -33,7 +33,7 @@ class Broker:
         )
 
     def source_options(self, job: str, flush_records: int | None = None) -> dict[str, str]:
-        """Options for reading both topics from their earliest offsets, over TLS unless set otherwise.
+        """Options for reading both topics from their earliest offsets, by default over TLS.
 
         Each job joins a consumer group of its own, `<group.id>-<job>`. With `flush_records`, a
         micro-batch waits for that many records per topic, but no longer than a minute.

@@ -6,12 +6,12 @@ table, so calling a function again with the same `warehouse_dir` handles only wh
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.plans import silver
 from aerostrata.plans.warehouse import Warehouse
-from aerostrata.sinks.scratch import materialized
 from aerostrata.sources.declared import PAYMENTS, UPDATES
 from aerostrata.streaming import live
 from aerostrata.streaming.messages import replay_archive
@@ -21,13 +21,13 @@ Messages = Callable[[], DataFrame]
 
 
 def _hourly_check_ins(warehouse: Warehouse, messages: Messages, location: str) -> StreamJob:
-    airports = warehouse.rows("gold_flights", "flight_id", "departure_airport")
-    return live.check_ins_per_hour(messages(), materialized(airports, "airports"), location)
+    airports = warehouse.reusable_rows("gold_flights", "flight_id", "departure_airport")
+    return live.check_ins_per_hour(messages(), airports, location)
 
 
 def _progress(warehouse: Warehouse, messages: Messages, location: str) -> StreamJob:
-    parties = warehouse.rows("gold_booking", "flight_id", "booking_id", "passenger_count")
-    return live.check_in_progress(messages(), materialized(parties, "parties"), location)
+    parties = warehouse.reusable_rows("gold_booking", "flight_id", "booking_id", "passenger_count")
+    return live.check_in_progress(messages(), parties, location)
 
 
 def _updates(warehouse: Warehouse, _: Messages, location: str) -> StreamJob:
@@ -56,8 +56,8 @@ LIVE_TABLES: dict[str, Callable[[Warehouse, Messages, str], StreamJob]] = {
 
 def _caught_up(name: str, spark: SparkSession, bronze_dir: str, location: str | None) -> DataFrame:
     warehouse = Warehouse.open(spark, bronze_dir, location)
-    job = LIVE_TABLES[name](warehouse, lambda: replay_archive(spark, bronze_dir), warehouse.path(name))
-    job.catch_up()
+    messages = partial(replay_archive, spark, bronze_dir)
+    LIVE_TABLES[name](warehouse, messages, warehouse.path(name)).catch_up()
     return warehouse.table(name).read()
 
 

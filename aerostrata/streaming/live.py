@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.times import SECOND, elapsed, hour_start
-from aerostrata.operators.lookups import lookup
+from aerostrata.operators.lookups import lookup, narrowed
 from aerostrata.operators.screening import Rules, all_present
 from aerostrata.plans import gold, silver
 from aerostrata.session import held, run_together
@@ -57,14 +57,22 @@ def _totals_job(
     location: str,
     keys: Sequence[str],
     combiners: Combiners,
-    contributions: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    contributions: Callable[..., DataFrame] = lambda rows: rows,
+    by_flight: DataFrame | None = None,
 ) -> StreamJob:
-    """Keep totals per key over what the rows of each micro-batch contribute."""
+    """Keep totals per key over what the rows of each micro-batch contribute.
 
-    def update(table: Table, rows: DataFrame, notes: Notes) -> None:
-        table.merge(contributions(rows), keys, notes, totals_per(keys, combiners))
+    If there is a static table `by_flight`, `contributions` also gets the part that the rows need.
+    """
 
-    return _job(stream, location, update)
+    def update(table: Table, rows: DataFrame, notes: Notes, *static: DataFrame) -> None:
+        table.merge(contributions(rows, *static), keys, notes, totals_per(keys, combiners))
+
+    def update_with_flights(table: Table, rows: DataFrame, notes: Notes) -> None:
+        with held(rows):
+            update(table, rows, notes, narrowed(by_flight, rows, rows.count(), "flight_id"))
+
+    return _job(stream, location, update if by_flight is None else update_with_flights)
 
 
 def cleaning(raw: DataFrame, rules: Rules, location: str, carry: Sequence[str] = ()) -> StreamJob:
@@ -109,9 +117,9 @@ def topic_lag(messages: DataFrame, location: str) -> StreamJob:
 
 def check_ins_per_hour(messages: DataFrame, flights: DataFrame, location: str) -> StreamJob:
     """Distinct check-ins per departure airport and hour; a late one corrects its own hour."""
-    airports = flights.select("flight_id", "departure_airport")
 
-    def contributions(rows: DataFrame) -> DataFrame:
+    def contributions(rows: DataFrame, their_flights: DataFrame) -> DataFrame:
+        airports = their_flights.select("flight_id", "departure_airport")
         return lookup(rows.where("is_new"), airports, ["flight_id"]).select(
             "departure_airport",
             hour_start(F.col("check_in_date")).alias("hour_start"),
@@ -121,16 +129,16 @@ def check_ins_per_hour(messages: DataFrame, flights: DataFrame, location: str) -
     check_ins = _check_ins(messages)
     seen = sightings(check_ins, check_ins.columns)
     keys = ["departure_airport", "hour_start"]
-    return _totals_job(seen, location, keys, {"check_ins": F.sum}, contributions)
+    return _totals_job(seen, location, keys, {"check_ins": F.sum}, contributions, flights)
 
 
 def check_in_progress(messages: DataFrame, bookings: DataFrame, location: str) -> StreamJob:
     """Per flight, how many of its bookings and passengers have checked in so far."""
     booking = ["flight_id", "booking_id"]
-    parties = bookings.select(*booking, F.zeroifnull("passenger_count").alias("party"))
-    sizes = bookings.groupBy("flight_id").count()
 
-    def contributions(rows: DataFrame) -> DataFrame:
+    def contributions(rows: DataFrame, on_their_flights: DataFrame) -> DataFrame:
+        parties = on_their_flights.select(*booking, F.zeroifnull("passenger_count").alias("party"))
+        sizes = on_their_flights.groupBy("flight_id").count()
         arriving = F.when(F.col("is_new"), F.col("party"))
         per_flight = (
             rows.join(parties, booking, "left")
@@ -152,7 +160,7 @@ def check_in_progress(messages: DataFrame, bookings: DataFrame, location: str) -
         "checked_in_passengers": F.sum,
         "last_check_in": F.max,
     }
-    return _totals_job(seen, location, ["flight_id"], combiners, contributions)
+    return _totals_job(seen, location, ["flight_id"], combiners, contributions, bookings)
 
 
 def payment_totals(raw_payments: DataFrame, location: str) -> StreamJob:

@@ -176,7 +176,7 @@ def _rates(send: _Sender) -> list[Record]:
 def _messages(send: _Sender, events: list[Record]) -> list[Record]:
     records = []
     for offset, event in enumerate(send.with_repeats(events)):
-        shouted = {name.upper() if name == "departure_date" else name: v for name, v in event.items()}
+        shouted = {name.upper() if "date" in name else name: value for name, value in event.items()}
         extended = event | {"id": 10001, "bags": [1], "meta": {"id": "x"}, "vip": True, "n": "5"}
         record = message(
             3 * offset,

@@ -20,6 +20,7 @@ from aerostrata.sources.landing import LINE_SCHEMA
 from aerostrata.streaming.messages import MESSAGE_SCHEMA
 
 Record = dict[str, Any]
+Expression = Callable[[Column], Column]
 
 SCHEMAS = {
     **{name: source.schema().simpleString() for name, source in SOURCES.items()},
@@ -154,14 +155,14 @@ def lines(feed: str, *texts: str, file_id: int = 1, batch: str | None = None) ->
     ]
 
 
-def applied(function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> dict:
+def applied(function: Expression, values: Iterable, kind: str = "string") -> dict:
     """What a column function gives for each of the values."""
     values = list(values)
     results = frame(f"value {kind}", zip(values)).select(function(F.col("value"))).collect()
     return {value: result for value, (result,) in zip(values, results)}
 
 
-def assert_gives(function: Callable[[Column], Column], cases: Mapping, kind: str = "string") -> None:
+def assert_gives(function: Expression, cases: Mapping, kind: str = "string") -> None:
     results = applied(function, cases, kind)
     wrong = {value: result for value, result in results.items() if result != cases[value]}
     assert not wrong, f"unexpected results: {wrong}"

@@ -22,7 +22,7 @@ def test_a_working_day(spark, tmp_path, capsys):
     main(["ingest", "--archive", inbox, "--bronze", bronze, "--once"])
     assert output_of("build", *folders).count(" built ") == 12
     assert "up_to_date" in output_of("build", "--select", "silver_check_in", *folders)
-    assert "HUB" in output_of("sql", "SELECT DISTINCT departure_airport FROM gold_flights", *folders)
+    assert "HUB" in output_of("sql", "SELECT mode(departure_airport) FROM gold_flights", *folders)
     assert "missing_offsets" in output_of("topics", "partitions", "--bronze", inbox)
 
     main(["live", "live_flight_status", "--archive", inbox, "--once", *folders])

@@ -24,7 +24,8 @@ def roughly(distinct: int):
 
 
 def test_column_profile(spark, folders):
-    profile = {row[:2]: row[2:] for row in estimates.bronze_column_profile(spark, *folders).collect()}
+    lines = estimates.bronze_column_profile(spark, *folders).collect()
+    profile = {line[:2]: line[2:] for line in lines}
     for source in SOURCES.values():
         names, rows = run_sql(f"FROM {source.name}", folders[0])
         for name, values in zip(names, zip(*rows)):
@@ -55,7 +56,8 @@ def test_check_in_lead_quantiles(spark, folders):
     minutes = defaultdict(list)
     for _, lead, airport in leads.join(airports, "flight_id").collect():
         minutes[airport].append(lead)
-    for airport, size, *found in estimates.approx_check_in_lead_quantiles(spark, *folders).collect():
+    estimated = estimates.approx_check_in_lead_quantiles(spark, *folders).collect()
+    for airport, size, *found in estimated:
         values = sorted(minutes.pop(airport))
         assert size == len(values) and found == sorted(found)
         for quantile, value in zip((0.05, 0.5, 0.95), found):

@@ -16,7 +16,7 @@ def refused(*values):
 
 
 def test_trimming_strips_ascii_white_space_only():
-    assert_gives(text.trimmed, {" \t\r\n\f\va b\n": "a b", " a": " a", None: None})
+    assert_gives(text.trimmed, {" \t\r\n\f\va b\n": "a b", "\u00a0a": "\u00a0a", None: None})
     assert_gives(text.is_blank, {"": True, " \t": True, " a": False, None: None})
 
 
@@ -78,8 +78,8 @@ def test_time_text():
         "2025-03-09 02:30": at("2025-03-09 02:30"),
     }
     junk = refused(
-        *("", "2025", "2025-02-29", "25-03-04", "2025-03-04T", "2025-03-04  9:05", "2025-03-04 9:5"),
-        *("2025-03-04 24:00", "2025-03-04 23:59:60", "2025-03-04T09:05Z"),
+        *("", "2025", "2025-02-29", "25-03-04", "2025-03-04T", "2025-03-04  9:05"),
+        *("2025-03-04 9:5", "2025-03-04 24:00", "2025-03-04 23:59:60", "2025-03-04T09:05Z"),
         "2025-03-04 09:05:00.1234567",
     )
     assert_gives(times.timestamp_text, readable | junk)
@@ -119,7 +119,7 @@ def test_json_must_be_exactly_one_strict_value():
     good = ("{}", ' {"a": [1, {"b": null}]}\n', "[]", "null", '"text"', "-1.5e3", "true")
     bad = (
         *("", " ", "{", "{} x", "{}{}", "{},{}", "{}]", "1,2", "{'a': 1}", '{"a": 1,}', "{a: 1}"),
-        *('{"a": NaN}', '{"a": 01}', '{"a": "\t"}', '{"a": "\\x"}', "﻿{}", None),
+        *('{"a": NaN}', '{"a": 01}', '{"a": "\t"}', '{"a": "\\x"}', "\ufeff{}", None),
     )
     assert_gives(json_text.is_json, dict.fromkeys(good, True) | dict.fromkeys(bad, False))
     objects = {"{}": {}, '{"a": "\\u00e9\\n", "b": null}': {"a": "é\n", "b": None}}
@@ -152,14 +152,15 @@ def test_names_can_be_looked_up_in_any_ascii_case():
 
 
 def test_member_types_are_not_fooled_by_strings():
-    document = r'{"a": "5", "b\"": 5, "c": "[\\", "d": [], "e": {"x": 1}, "f": null, "": false}'
+    document = r'{"a":"5", "b\"": 5, "c": "[\\", "d": [], "e": {"x":1}, "f": null, "": false, "a": 1}'
     [found] = applied(json_text.json_member_types, [document]).values()
     kinds = ["string", "number", "string", "array", "object", "null", "boolean"]
-    assert dict(found) == dict(zip(["a", 'b"', "c", "d", "e", "f", ""], kinds))
+    assert found == list(zip(["a", 'b"', "c", "d", "e", "f", ""], kinds))
 
 
 def test_long_texts_are_read_to_their_end():
     document = '{"note": "' + r"x\"é" * 50_000 + '", "a": 7}'
-    assert_gives(lambda text: json_text.json_members(text)["a"], {document: "7", document + "x": None})
+    cases = {document: "7", document + "x": None}
+    assert_gives(lambda sent: json_text.json_members(sent)["a"], cases)
     [found] = applied(json_text.json_member_types, [document]).values()
     assert dict(found) == {"note": "string", "a": "number"}

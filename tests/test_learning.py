@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -44,7 +43,7 @@ CASES = {
     predictions.flight_demand_forecast: """
         SELECT
             f.flight_id,
-            ifnull(sum(passenger_count) FILTER (booking_date <= departure_date - INTERVAL 14 DAY), 0)
+            ifnull(sum(passenger_count) FILTER (booking_date <= departure_date - to_days(14)), 0)
                 AS early_passengers,
             ifnull(sum(passenger_count), 0) AS final_passengers
         FROM gold_flights f
@@ -56,7 +55,8 @@ CASES = {
             max(max(booking_date::DATE)) OVER () - max(booking_date::DATE) AS recency_days,
             count(*) AS bookings,
             ifnull(sum(flight_price_ils) FILTER (flight_price_ils > 0), 0) AS spend_ils
-        FROM gold_booking WHERE user_id IS NOT NULL AND booking_date IS NOT NULL GROUP BY user_id""",
+        FROM gold_booking WHERE user_id IS NOT NULL AND booking_date IS NOT NULL
+        GROUP BY user_id""",
 }
 
 
@@ -90,7 +90,10 @@ def test_a_single_past_case_is_enough_to_run(spark, model, tmp_path):
 
 @pytest.mark.parametrize(
     ("model", "name", "least"),
-    [(predictions.no_show_model, "no_show", 0.64), (predictions.flight_delay_model, "flight_delay", 0.63)],
+    [
+        (predictions.no_show_model, "no_show", 0.64),
+        (predictions.flight_delay_model, "flight_delay", 0.63),
+    ],
 )
 def test_classifiers_rank_later_cases(spark, large_bronze, large_warehouse, model, name, least):
     scored = model(spark, large_bronze, large_warehouse).toDF("id", "hit", "chance").toPandas()
@@ -129,7 +132,7 @@ def test_forecasts_beat_the_early_bookings(spark, large_bronze, large_warehouse)
 
 def test_segments_explain_most_of_the_variance(spark, large_bronze, large_warehouse):
     customers = segments.customer_segments(spark, large_bronze, large_warehouse).toPandas()
-    logs: pd.DataFrame = np.log1p(customers[["recency_days", "bookings", "spend_ils"]].astype(float))
+    logs = np.log1p(customers[["recency_days", "bookings", "spend_ils"]].astype(float))
     points = (logs - logs.mean()) / logs.std()
     within = points - points.groupby(customers.segment).transform("mean")
     assert set(customers.segment) == set(range(5))
@@ -144,7 +147,8 @@ def recommendation_hits(spark, bronze: str, warehouse: str) -> tuple[int, int]:
     """Check that every customer gets new places; count the model's hits and popularity's."""
     trips = plain_sql.expand("""
         SELECT user_id, destination, booking_date FROM gold_booking
-        WHERE user_id IS NOT NULL AND booking_date IS NOT NULL AND destination NOT IN ('', 'UNKNOWN')
+        WHERE user_id IS NOT NULL AND booking_date IS NOT NULL
+            AND destination NOT IN ('', 'UNKNOWN')
     """)
     visited, later = defaultdict(set), defaultdict(set)
     for user, destination, booked in run_sql(trips, bronze)[1]:

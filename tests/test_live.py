@@ -31,7 +31,8 @@ def crash(*_, **__):
 def test_instalments_and_crashes_do_not_change_the_result(spark, job, tmp_path, monkeypatch):
     feeds = awkward_feeds()
     lots = [{name: feeds[name][start::3] for name in STREAMED} for start in range(3)]
-    bronze, warehouse = write_bronze(tmp_path / "bronze", **feeds | lots[0]), str(tmp_path / "tables")
+    bronze = write_bronze(tmp_path / "bronze", **feeds | lots[0])
+    warehouse = str(tmp_path / "tables")
 
     def run_until_crash(step: str) -> None:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

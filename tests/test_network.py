@@ -52,7 +52,8 @@ def power_iteration(weights: Counter, damping: float = 0.85) -> dict[str, float]
 def test_fewest_hops_follow_direction_and_prefer_the_smallest_first_stop(any_layout):
     edges = frame("origin string, destination string", ["AC", "AB", "AB", "BD", "CD", "DA", "EE"])
     expected = "AB1B AC1C AD2B BD1D BA2D BC3D CD1D CA2D CB3D DA1A DB2A DC2A".split()
-    assert sorted("".join(map(str, row)) for row in fewest_hops(edges).collect()) == sorted(expected)
+    found = ["".join(map(str, row)) for row in fewest_hops(edges).collect()]
+    assert sorted(found) == sorted(expected)
 
 
 def test_page_rank_across_blocks_reaches_its_tolerance():

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerostrata.operators import dedup, incremental, timeline
-from aerostrata.operators.lookups import backfill, lookup
+from aerostrata.operators.lookups import MOST_BROADCAST_KEYS, backfill, lookup, narrowed
 from tests.support import at, bag, frame
 
 VERSIONS = [("a", 1, "x"), ("a", 2, None), ("a", None, "z"), ("b", 1, "y"), ("b", 1, "y")]
@@ -45,6 +45,13 @@ def test_lookup_equals_a_plain_join(versions, how):
     assert bag(lookup(versions, values, ["key"], how)) == bag(versions.join(values, "key", how))
 
 
+def test_history_is_narrowed_only_for_an_increment_small_enough_to_broadcast():
+    history = frame("id string", [(" 007",), ("7",), ("8",), ("junk",), (None,)])
+    increment = frame("id bigint", [(7,), (7,), (None,)])
+    assert bag(narrowed(history, increment, 3, "id")) == bag([(" 007",), ("7",)])
+    assert narrowed(history, increment, MOST_BROADCAST_KEYS + 1, "id") is history
+
+
 def test_backfill_replaces_only_the_placeholder():
     rows = frame("id int, place string", [(1, "?"), (2, "?"), (3, "known"), (1, "A")])
     offers = frame("id int, place string", [(1, "A"), (1, "A"), (1, ""), (2, None), (3, "other")])
@@ -63,7 +70,8 @@ def test_the_watermark_is_strict_and_an_empty_table_has_none():
     rows = frame("time timestamp_ntz", days)
 
     def newer(stored, lookback=timedelta(0)):
-        return bag(incremental.newer_than(rows, frame("time timestamp_ntz", stored), "time", lookback))
+        table = frame("time timestamp_ntz", stored)
+        return bag(incremental.newer_than(rows, table, "time", lookback))
 
     assert newer(days[:2]) == bag(days[2:3])
     assert newer(days[:2], timedelta(days=4)) == bag(days[1:3])

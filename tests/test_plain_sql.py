@@ -38,7 +38,8 @@ LIVE_JOBS = [
 
 @pytest.mark.parametrize("job", WAREHOUSE_JOBS + INTAKE_JOBS)
 def test_job_straight_from_awkward_feeds(spark, job, awkward_bronze):
-    assert_matches_sql(job(spark, awkward_bronze), plain_sql.statement(job.__name__), awkward_bronze)
+    result = job(spark, awkward_bronze)
+    assert_matches_sql(result, plain_sql.statement(job.__name__), awkward_bronze)
 
 
 @pytest.mark.parametrize("job", WAREHOUSE_JOBS + LIVE_JOBS)

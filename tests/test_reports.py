@@ -32,8 +32,8 @@ def empty_warehouse(spark, empty_bronze, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("job", [*REPORTS.values(), *LIVE_JOBS, *INTAKE_JOBS])
 def test_empty_feeds_are_no_error(spark, job, empty_bronze, empty_warehouse):
-    rows = job(spark, empty_bronze) if job in INTAKE_JOBS else job(spark, empty_bronze, empty_warehouse)
-    assert len(rows.collect()) == ROWS_WITHOUT_INPUT.get(job.__name__, 0)
+    folders = [empty_bronze] if job in INTAKE_JOBS else [empty_bronze, empty_warehouse]
+    assert len(job(spark, *folders).collect()) == ROWS_WITHOUT_INPUT.get(job.__name__, 0)
 
 
 def test_the_chart_copy_of_the_revenue_ranking_has_no_nulls(spark, small_bronze, small_warehouse):

@@ -36,9 +36,9 @@ def test_a_lookup_splits_the_partition_of_a_hot_key(skewed, settings, capsys):
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         }
     )
-    counts = skewed.groupBy("key").count()
-    assert "skew=true" not in final_plan(skewed.join(counts, "key", "left").agg(F.sum("count")), capsys)
-    assert "skew=true" in final_plan(lookup(skewed, counts, ["key"]).agg(F.sum("count")), capsys)
+    counts, total = skewed.groupBy("key").count(), F.sum("count")
+    assert "skew=true" not in final_plan(skewed.join(counts, "key", "left").agg(total), capsys)
+    assert "skew=true" in final_plan(lookup(skewed, counts, ["key"]).agg(total), capsys)
 
 
 def test_deduplication_cuts_each_key_before_the_shuffle(skewed, capsys):
@@ -51,7 +51,8 @@ def test_the_booking_fact_reads_each_feed_once_and_only_what_it_needs(spark, sma
     scans = re.findall(r"FileScan parquet \[(.*?)\].*/(raw_\w+)\.parquet", capsys.readouterr().out)
     columns = {feed: read for read, feed in scans}
     assert len(scans) == len(columns) == 5
-    assert "row_date" not in columns["raw_flight_booking"] and "batch" not in columns["raw_payments"]
+    assert "row_date" not in columns["raw_flight_booking"]
+    assert "batch" not in columns["raw_payments"]
 
 
 def test_a_report_opens_only_the_feeds_that_it_uses(spark, small_bronze):

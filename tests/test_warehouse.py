@@ -38,7 +38,7 @@ def bronze(tmp_path) -> str:
         raw_payments=[payment(currency="USD"), payment(currency="USD")],
         raw_flight_booking=[booking(price="10.55"), booking(booking_date="2025-02-01")],
         raw_coin_change=[rate(usd=0.5), rate(usd=0.274)],
-        raw_flight_schedule=[planned_flight(), planned_flight(departuretime="6:00", destination="X")],
+        raw_flight_schedule=[planned_flight(), planned_flight(departuretime="6:00", airline="A")],
         raw_flights=[flight_report(), flight_report(fuel_consumption=None, crew_members="9")],
         raw_check_in=[check_in("0010001"), check_in(check_in_time="11:00 AM")],
         raw_updates=[update("delayed", "09:00"), update("Boarding", "08:00")],
@@ -82,7 +82,8 @@ def test_batches_are_appended_and_quarantined_once(bronze, warehouse):
 
     assert load() == (2, 0)
     faulty = payment(amount="12,50", payment_date="soon", batch="a-late")
-    deliver(bronze, raw_payments=[payment(batch="a-late"), faulty, payment(payment_id=None, batch="c")])
+    unusable = payment(payment_id=None, batch="c")
+    deliver(bronze, raw_payments=[payment(batch="a-late"), faulty, unusable])
     assert [load(), load()] == [(1, 1), (0, 0)]
 
     table = warehouse().table("silver_payments")
@@ -179,7 +180,8 @@ def test_a_restart_builds_only_what_the_failed_run_left_unfinished(bronze, wareh
     assert {name for name in STANDARD_BUILD if warehouse().table(name).exists} == finished
     [report] = Path(warehouse().path("runs")).glob("*.json")
     reported = {line["model"]: line["status"] for line in json.loads(report.read_text())}
-    assert (reported["silver_flight_booking"], reported["gold_booking"]) == ("failed", "not_reached")
+    assert reported["silver_flight_booking"] == "failed"
+    assert reported["gold_booking"] == "not_reached"
 
     damaged.write_bytes(damaged.with_name("part-0.parquet").read_bytes())
     restarted = statuses(warehouse().build())
@@ -194,8 +196,10 @@ def test_unknown_models_are_refused(warehouse):
 
 def test_stored_tables_and_quarantines_agree_with_the_audit(spark, small_bronze, small_warehouse):
     stored = Warehouse.open(spark, small_bronze, small_warehouse)
-    audit = {row.source_name: row for row in quality.silver_row_audit(spark, small_bronze).collect()}
+    lines = quality.silver_row_audit(spark, small_bronze).collect()
+    audit = {line.source_name: line for line in lines}
     for model in SILVER_MODELS:
         table, expected = stored.table(model.name), audit[model.source.name]
         assert table.read().count() == expected.silver_rows
-        assert table.read_quarantine().where("size(faults) > 0").count() == expected.quarantined_rows
+        whole_rows = table.read_quarantine().where("size(faults) > 0")
+        assert whole_rows.count() == expected.quarantined_rows
