@@ -1,7 +1,9 @@
 """Group customers by how recently, how often and for how much they book."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from aerostrata.learning.runs import ModelRun
 from aerostrata.operators.screening import all_present
 from aerostrata.plans.warehouse import Warehouse
+from aerostrata.session import held, run_together
 from aerostrata.sinks.scratch import materialized
 
 SEGMENTS = 5
@@ -33,6 +36,16 @@ def _customer_measures(bookings: DataFrame) -> DataFrame:
     return customers.select("user_id", recency, "bookings", "spend_ils")
 
 
+def _best_clustering(points: DataFrame) -> KMeansModel:
+    """Try both ways of seeding: far-apart seeds alone tend to spend segments on a few agencies."""
+    # The default solver fails when there are fewer different points than segments.
+    learner = partial(KMeans, k=SEGMENTS, seed=1, tol=0.005, solver="row", predictionCol="segment")
+    with held(points.select("features")) as features:
+        fits = [partial(learner(initMode=mode).fit, features) for mode in ("k-means||", "random")]
+        models = run_together(points.sparkSession, fits)
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def customer_segments(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -46,11 +59,9 @@ def customer_segments(
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("measures", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
-    scaling = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
-    # The default solver fails when there are fewer different points than segments.
-    clustering = KMeans(k=SEGMENTS, seed=1, tol=0.005, solver="row", predictionCol="segment")
-    fitted = Pipeline(stages=[scaling, clustering]).fit(points)
-    summary = fitted.stages[-1].summary
-    run = ModelRun(warehouse, "customer_segments")
+    scaling = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(points)
+    clustering = _best_clustering(scaling.transform(points))
+    run, summary = ModelRun(warehouse, "customer_segments"), clustering.summary
     run.report({"sizes": summary.clusterSizes, "squared_distances": summary.trainingCost})
-    return run.saved(fitted).transform(points).select(*customers.columns, "segment")
+    segmented = run.saved(PipelineModel([scaling, clustering])).transform(points)
+    return run.stored(segmented.select(*customers.columns, "segment"), "scores")
