@@ -10,7 +10,7 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.learning import predictions, recommendations, segments
-from aerostrata.plans.models import MODELS, SILVER_MODELS, STANDARD_BUILD
+from aerostrata.plans.models import GOLD_TABLES, MODELS, SILVER_MODELS, STANDARD_BUILD
 from aerostrata.plans.warehouse import Warehouse
 from aerostrata.reports import (
     customers,
@@ -158,6 +158,11 @@ def build(spark: SparkSession, args: Arguments) -> None:
         print(f"{line.model:26}{line.status:12}{line.rows:14,} rows{line.seconds:9.1f} s")
 
 
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Offer the gold tables to other SQL clients, as plain Parquet tables in the catalog."""
+    Warehouse.open(spark, args.bronze, args.warehouse).publish(args.database, args.select)
+
+
 def live(spark: SparkSession, args: Arguments) -> None:
     """Keep one live table current."""
     warehouse, name = Warehouse.open(spark, args.bronze, args.warehouse), args.table
@@ -215,6 +220,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--lookback-days", type=float, default=0, help="also redo bookings this recent")
     option("--afresh", action="store_true", help="rebuild from all input")
     option("--lineage", action="store_true", help="store each row's batch and load run")
+    option = command(publish, warehouse)
+    option("--database", default="gold")
+    option("--select", nargs="+", default=GOLD_TABLES, metavar="TABLE")
     option = command(live, warehouse, stream)
     option("table", choices=LIVE_TABLES)
     option = command(report, warehouse, result)

@@ -167,5 +167,6 @@ STAGES: tuple[tuple[Model, ...], ...] = (
 
 MODELS = {model.name: model for stage in STAGES for model in stage}
 SILVER_MODELS = tuple(model for model in MODELS.values() if isinstance(model, SilverModel))
+GOLD_TABLES = tuple(name for name in MODELS if name.startswith("gold_"))
 # The back-filled schedule feeds no other table and is built only on request.
 STANDARD_BUILD = tuple(name for name in MODELS if name != "silver_schedule_backfill")

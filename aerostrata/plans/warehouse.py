@@ -16,8 +16,16 @@ from aerostrata.operators.incremental import join_on_keys, newer_than
 from aerostrata.operators.lookups import narrowed
 from aerostrata.operators.screening import Screening
 from aerostrata.plans.gold import Read
-from aerostrata.plans.models import MODELS, STAGES, STANDARD_BUILD, DerivedModel, SilverModel
+from aerostrata.plans.models import (
+    GOLD_TABLES,
+    MODELS,
+    STAGES,
+    STANDARD_BUILD,
+    DerivedModel,
+    SilverModel,
+)
 from aerostrata.session import run_together
+from aerostrata.sinks.database import Database
 from aerostrata.sinks.files import Folder
 from aerostrata.sinks.scratch import counted, materialized, scratch_folder
 from aerostrata.sinks.table import Table, in_even_files
@@ -27,6 +35,8 @@ from aerostrata.sources.declared import BATCH
 log = logging.getLogger(__name__)
 
 LOAD_RUN = "load_run"
+# The note of the last version that changed a table's rows, as opposed to only moving them.
+_BUILT_IN = "built_in"
 
 
 @dataclass
@@ -113,6 +123,12 @@ class Warehouse:
         for name in names:
             self.rows(name).createOrReplaceTempView(name)
 
+    def publish(self, database: str, names: Collection[str] = GOLD_TABLES) -> None:
+        """Make stored tables, as they are now, available to every client of the catalog."""
+        catalog = Database(self.spark, database, self.path("published"))
+        for name in names:
+            catalog.publish(name, self.table(name))
+
     def build(
         self,
         names: Collection[str] = STANDARD_BUILD,
@@ -185,7 +201,7 @@ class Warehouse:
         return rows.unionByName(screening.evidence, allowMissingColumns=True)
 
     def _recompute(self, model: DerivedModel, table: Table, scope: Column | None) -> dict[str, Any]:
-        versions = {parent: self.table(parent).version for parent in model.parents}
+        versions = {parent: self.table(parent).notes.get(_BUILT_IN) for parent in model.parents}
         inputs = {
             "parents": versions,
             "scope": model.key and str(scope),
@@ -225,6 +241,7 @@ class Warehouse:
         return read
 
     def _stamped(self, rows: DataFrame, table: Table) -> tuple[DataFrame, dict[str, Any]]:
-        """The rows as this run stores them, and the note that counts the table's runs."""
+        """The rows as this run stores them, and the notes that identify the run."""
         run = table.notes.get(LOAD_RUN, 0) + 1
-        return rows.withColumn(LOAD_RUN, F.lit(run)) if self._lineage else rows, {LOAD_RUN: run}
+        stamped = rows.withColumn(LOAD_RUN, F.lit(run)) if self._lineage else rows
+        return stamped, {LOAD_RUN: run, _BUILT_IN: table.version + 1}

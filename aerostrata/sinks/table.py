@@ -196,6 +196,13 @@ class Table:
             compacted_in=self.version + 1,
         )
 
+    def as_one_folder(self) -> str:
+        """A plain Parquet folder of exactly the table's rows, written first if there is none."""
+        paths = self._now.paths
+        if len(paths) != 1 or paths[0] != _write_folder(paths[0]):
+            self.replace(self.read())
+        return self._folder.child(self._now.paths[0])
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed runs, which may go once no reader needs them."""
         written = [f"data/{name}" for name in self._folder.entries("data")]

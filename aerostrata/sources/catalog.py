@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.operators.unions import stacked
+from aerostrata.sinks.database import Database
 from aerostrata.sources.declared import BATCH, SOURCES, Source
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class BronzeCatalog:
     """A database of external tables over the feed folders under `bronze_dir`.
 
@@ -21,24 +18,17 @@ class BronzeCatalog:
 
     def __init__(self, spark: SparkSession, database: str, bronze_dir: str):
         self._spark = spark
-        self._database = "`" + database.replace("`", "``") + "`"
+        self._database = Database(spark, database, bronze_dir)
         self._bronze_dir = bronze_dir
-        # The database gets an empty folder of its own, so that dropping it cannot touch a feed.
-        own_folder = _quoted(f"{bronze_dir}/_database")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {own_folder}")
 
     def register(self, source: Source) -> None:
         """Create the source's table with its declared schema; batches appear with `sync`."""
-        columns = ", ".join(
-            f"`{column.name}` {column.dataType.simpleString()}"
-            for column in source.schema(as_stored=True)
-        )
-        settings = {**source.options, "path": f"{self._bronze_dir}/{source.folder}"}
-        options = ", ".join(f"{name} {_quoted(value)}" for name, value in settings.items())
-        partitioning = f"PARTITIONED BY ({BATCH})" if source.batched else ""
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table(source)} ({columns}) "
-            f"USING {source.file_format} OPTIONS ({options}) {partitioning}"
+        self._database.declare(
+            source.name,
+            source.schema(as_stored=True),
+            source.file_format,
+            {**source.options, "path": f"{self._bronze_dir}/{source.folder}"},
+            BATCH if source.batched else None,
         )
 
     def register_all(self) -> None:
@@ -72,7 +62,7 @@ class BronzeCatalog:
         return stacked(_column_totals(source, self.read(source)) for source in SOURCES.values())
 
     def _table(self, source: Source) -> str:
-        return f"{self._database}.{source.name}"
+        return self._database.qualified(source.name)
 
 
 def _column_totals(source: Source, rows: DataFrame) -> DataFrame:

@@ -152,7 +152,7 @@ def test_names_can_be_looked_up_in_any_ascii_case():
 
 
 def test_member_types_are_not_fooled_by_strings():
-    document = r'{"a":"5", "b\"": 5, "c": "[\\", "d": [], "e": {"x":1}, "f": null, "": false, "a": 1}'
+    document = r'{"a":"5","b\"":5,"c":"[\\","d":[],"e":{"x":1},"f":null,"":false,"a":1}'
     [found] = applied(json_text.json_member_types, [document]).values()
     kinds = ["string", "number", "string", "array", "object", "null", "boolean"]
     assert found == list(zip(["a", 'b"', "c", "d", "e", "f", ""], kinds))

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -82,6 +83,17 @@ def test_refused_and_failed_writes_leave_the_table_as_it_was(spark, opened):
     assert (bag(opened().read()), opened().notes) == ({(1, 1): 1}, {"run": 1})
 
 
+def test_a_task_that_dies_midway_and_is_retried_doubles_nothing(spark, opened):
+    def dies_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost")
+
+    table = opened()
+    table.append(spark.range(100, numPartitions=2).mapInArrow(dies_at_first, "id bigint"))
+    assert (table.rows_written, bag(table.read())) == (100, bag(zip(range(100))))
+
+
 def test_of_two_concurrent_writers_the_second_fails(opened):
     first, second = opened(), opened()
     first.append(rows((1, 1)))

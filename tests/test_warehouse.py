@@ -189,6 +189,27 @@ def test_a_restart_builds_only_what_the_failed_run_left_unfinished(bronze, wareh
     assert [warehouse().rows(name).count() for name in ("gold_payments", "gold_booking")] == [2, 1]
 
 
+def test_published_tables_change_only_when_published_again(spark, bronze, warehouse):
+    def published() -> list[str]:
+        flights = spark.newSession().sql("SELECT flight_number FROM shared.gold_flights")
+        return sorted(number for (number,) in flights.collect())
+
+    warehouse().build(["gold_flights"])
+    warehouse().publish("shared", ["gold_flights"])
+    deliver(bronze, raw_flight_schedule=[planned_flight(flightnumber="QV2")])
+    warehouse().build(["gold_flights"])
+    assert published() == ["QV1"]
+    warehouse().publish("shared", ["gold_flights"])
+    assert published() == ["QV1", "QV2"]
+
+
+def test_compacting_a_table_does_not_rebuild_those_that_read_it(warehouse):
+    names = ["silver_updates", "gold_updates"]
+    warehouse().build(names)
+    warehouse().table("silver_updates").compact()
+    assert statuses(warehouse().build(names)) == dict.fromkeys(names, "up_to_date")
+
+
 def test_unknown_models_are_refused(warehouse):
     with pytest.raises(ValueError, match="no such models: gold_typo"):
         warehouse().build(["gold_booking", "gold_typo"])
