@@ -1,92 +1,129 @@
 """Running values and as-of joins along each key's timeline.
 
-A window over a key sorts all of the key's rows in one task. Here a timeline is cut into hours
-instead: each hour is scanned on its own, and only one row per hour meets the key's other hours.
-No task holds more than the distinct instants of one hour or the hours of one key.
+A window over a key sorts all of the key's rows in one task. Where a key has too many rows for
+that, time is cut into slices of equally many rows: each slice of a key is scanned on its own, and
+only one row per slice meets the key's other slices. The cuts follow the data, so a burst within
+one second is spread like any other.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aerostrata.functions.times import HOUR, MICROSECOND, ticks
+from aerostrata.functions.times import MICROSECOND, ticks
+from aerostrata.operators.incremental import join_on_keys
 from aerostrata.operators.lookups import lookup
+from aerostrata.operators.unions import stacked
+from aerostrata.sinks.scratch import counted
 
+ROWS_PER_SLICE = 50_000
+_MOST_SPANS = 2000
+_SLICE = "_slice"
 
-def _earlier_rows(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
 
-
-def _over_earlier_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    value: Column,
-    *,
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-    name: str,
-    reverse: bool = False,
-) -> DataFrame:
-    """Aggregate `value` over each row's predecessors; `combine` joins an older and a newer part."""
-    order = F.desc(time) if reverse else F.asc(time)
-    hour = Window.partitionBy(*keys, "_hour")
-    in_hour = hour.orderBy(order)
-    closes, within = F.col("_closes"), F.col("_within")
-    # The rows that close an hour share one group per key; the others stay with their hour.
-    across_hours = Window.partitionBy(*keys, F.when(~closes, F.col("_hour"))).orderBy(order)
-    earlier_hours = aggregate(combine(within, value)).over(_earlier_rows(across_hours))
-    return (
-        rows.withColumn("_hour", ticks(F.col(time), HOUR))
-        # First, every row learns of its predecessors within its hour.
-        .withColumn("_within", aggregate(value).over(_earlier_rows(in_hour)))
-        .withColumn("_closes", F.lead(time).over(in_hour).isNull())
-        # Then the last row of each hour learns of the earlier hours, and tells its own.
-        .withColumn("_before", F.when(closes, earlier_hours))
-        .withColumn(name, combine(F.first("_before", ignorenulls=True).over(hour), within))
-        .drop("_hour", "_within", "_closes", "_before")
-    )
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], time: str, value: Column, name: str, reverse: bool = False
-) -> DataFrame:
-    """Add the last non-null `value` before each row, or with `reverse` the first one after it.
-
-    The rows must be unique on the keys and a non-null time.
-    """
-    return _over_earlier_rows(
-        rows,
-        keys,
-        time,
-        value,
-        aggregate=lambda column: F.last(column, ignorenulls=True),
-        combine=lambda older, newer: F.coalesce(newer, older),
-        name=name,
-        reverse=reverse,
-    )
-
-
-def with_running_count(
-    rows: DataFrame, keys: Sequence[str], time: str, condition: Column, name: str
-) -> DataFrame:
-    """Add how many of the key's rows, up to and including this one, meet the condition.
-
-    With a condition that is always true this is the row number. The rows must be unique on the
-    keys and a non-null time.
-    """
-    counted = F.when(condition, 1).otherwise(0)
-    earlier = _over_earlier_rows(
-        rows,
-        keys,
-        time,
-        counted,
-        aggregate=F.sum,
-        combine=lambda older, newer: F.zeroifnull(older) + F.zeroifnull(newer),
-        name=name,
+def _sliced(rows: DataFrame, keys: Sequence[str], time: str, spans: int) -> DataFrame:
+    """Partition the rows by `_SLICE`: their key and the number of their span of time."""
+    spans = min(spans, _MOST_SPANS)
+    cutter = QuantileDiscretizer(
+        numBuckets=spans, relativeError=0.1 / spans, inputCol="_tick", outputCol="_span"
     )
-    return earlier.withColumn(name, F.col(name) + counted)
+    timed = rows.withColumn("_tick", ticks(F.col(time), MICROSECOND))
+    own_slice = F.struct(F.struct(*keys).alias("key"), F.col("_span").cast("int").alias("span"))
+    sliced = cutter.fit(timed).transform(timed).select(*rows.columns, own_slice.alias(_SLICE))
+    return sliced.repartition(max(spans, rows.sparkSession.sparkContext.defaultParallelism), _SLICE)
+
+
+def _preceding(group: Sequence[str], order: str, reverse: bool) -> WindowSpec:
+    in_order = Window.partitionBy(*group).orderBy(F.desc(order) if reverse else F.asc(order))
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+@dataclass(frozen=True)
+class Timelines:
+    """Rows that are unique on the keys and a non-null time, ready to be scanned in time order."""
+
+    _keys: Sequence[str]
+    _time: str
+    # The rows of the keys that fit into a task and, if there are others, their sliced rows.
+    _parts: Sequence[DataFrame]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], time: str) -> Self:
+        """Store and measure the rows, and slice the keys that have more than a task's worth."""
+        rows, size = counted(rows, "timelines")
+        if size > ROWS_PER_SLICE:
+            sizes = rows.groupBy(*keys).count()
+            long_keys, found = counted(sizes.where(F.col("count") > ROWS_PER_SLICE), "long-keys")
+            if found:
+                short = join_on_keys(rows, long_keys, keys, "left_anti")
+                long = join_on_keys(rows, long_keys, keys, "left_semi")
+                spans = size // ROWS_PER_SLICE + 1
+                return cls(keys, time, [short, _sliced(long, keys, time, spans)])
+        return cls(keys, time, [rows])
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
+        return stacked(part.drop(_SLICE) for part in self._parts)
+
+    def with_previous(self, name: str, value: Column, reverse: bool = False) -> Self:
+        """Add the last non-null `value` before each row, or with `reverse` the first after it."""
+        time_of_value = F.when(value.isNotNull(), F.col(self._time))
+        return self._scanned(
+            name,
+            value,
+            running=lambda column: F.last(column, ignorenulls=True),
+            per_slice=(F.min_by if reverse else F.max_by)(value, time_of_value),
+            result=F.coalesce,
+            reverse=reverse,
+        )
+
+    def with_running_count(self, name: str, condition: Column) -> Self:
+        """Add how many of the key's rows, up to and including this one, meet the condition.
+
+        With a condition that is always true this is the row number.
+        """
+        own = F.when(condition, 1)
+        return self._scanned(
+            name,
+            own,
+            running=F.sum,
+            per_slice=F.sum(own),
+            result=lambda *earlier: sum(map(F.zeroifnull, earlier), F.zeroifnull(own)),
+        )
+
+    def _scanned(
+        self,
+        name: str,
+        value: Column,
+        *,
+        running: Callable[[Column], Column],
+        per_slice: Column,
+        result: Callable[..., Column],
+        reverse: bool = False,
+    ) -> Self:
+        """Add a column made from the `running` aggregate of `value` over each row's predecessors.
+
+        `result` gets that aggregate for the row's own slice and, where there are slices, then
+        the one over the `per_slice` totals of the slices before it.
+        """
+
+        def scanned(part: DataFrame) -> DataFrame:
+            if _SLICE not in part.columns:
+                earlier = running(value).over(_preceding(self._keys, self._time, reverse))
+                return part.withColumn(name, result(earlier))
+            earlier_slices = _preceding([f"{_SLICE}.key"], f"{_SLICE}.span", reverse)
+            carried = running(F.col("_carried")).over(earlier_slices)
+            totals = part.groupBy(_SLICE).agg(per_slice.alias("_carried"))
+            in_slice = running(value).over(_preceding([_SLICE], self._time, reverse))
+            informed = part.join(totals.withColumn("_carried", carried), _SLICE)
+            return informed.withColumn(name, result(in_slice, F.col("_carried"))).drop("_carried")
+
+        return replace(self, _parts=[scanned(part) for part in self._parts])
 
 
 def _join_nearest(
@@ -111,8 +148,9 @@ def _join_nearest(
         .where(F.col("_instant").isNotNull())
     )
     answers = (
-        with_previous(instants, keys, "_instant", F.col("_event"), "_other", reverse)
-        .where("_asked")
+        Timelines.of(instants, keys, "_instant")
+        .with_previous("_other", F.col("_event"), reverse)
+        .rows.where("_asked")
         .select(*keys, "_instant", F.coalesce("_event", "_other").alias("_event"))
     )
     return lookup(asking, answers, [*keys, "_instant"]).select(*facts.columns, "_event.*")

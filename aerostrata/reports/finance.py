@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.numbers import HOME_CURRENCY, RATE_TYPE, converted, ratio
 from aerostrata.functions.text import label_or_unknown
-from aerostrata.functions.times import month_start, ticks
+from aerostrata.functions.times import month_start
 from aerostrata.operators.lookups import lookup
 from aerostrata.operators.screening import all_present
+from aerostrata.operators.timeline import Timelines
 from aerostrata.plans.gold import OPERATING_FIGURES, current_bookings, daily_rates
 from aerostrata.plans.warehouse import Warehouse
 from aerostrata.reports.facts import bookings_with_flights
@@ -78,31 +79,26 @@ def _suspect_charges(payments: DataFrame) -> DataFrame:
 def repeated_charges(payments: DataFrame, within: timedelta = DOUBLE_CHARGE_WINDOW) -> DataFrame:
     """The charges that follow an equal one under another payment id, and when that was made.
 
-    Charges are never paired up. They are reduced to one row per instant, and each instant only
-    looks at its predecessors in a short slice of time, so a busy booking spreads over many tasks.
-    Of simultaneous charges, the one with the smallest id counts as the first.
+    Charges are never paired up. They are reduced to one row per instant, which are scanned in
+    time order. Of simultaneous charges, the one with the smallest id counts as the first.
     """
     charges, time = _suspect_charges(payments), F.col("payment_date")
-    instants = charges.groupBy(*_ALIKE, time).agg(
-        F.min("payment_id").alias("first_id"), F.count("*").alias("ids")
-    )
+    ids = F.min("payment_id").alias("first_id"), F.count("*").alias("ids")
+    instants = Timelines.of(charges.groupBy(*_ALIKE, time).agg(*ids), _ALIKE, "payment_date")
     simultaneous = (
-        lookup(charges, instants.where("ids > 1"), [*_ALIKE, "payment_date"], "inner")
+        lookup(charges, instants.rows.where("ids > 1"), [*_ALIKE, "payment_date"], "inner")
         .where("payment_id != first_id")
         .select(*_CHARGE, time.alias("previous_date"))
     )
-
-    # An instant near the end of its slice is also shown to the next slice.
-    own_slice, next_slice = ticks(time, 6 * within), ticks(time + F.lit(within), 6 * within)
-    sliced = instants.withColumn("slice", F.explode(F.sequence(own_slice, next_slice)))
-    in_time = Window.partitionBy(*_ALIKE, "slice").orderBy(time)
-    sole_id = F.when(F.col("ids") == 1, F.col("first_id"))
-    same_as_before = F.lag(sole_id).over(in_time).eqNullSafe(F.col("first_id"))
+    sole_id = F.when(F.col("ids") == 1, F.col("first_id")).alias("sole_id")
+    before, previous = F.col("before"), F.col("previous_date")
     # Along a run of one payment id, the latest other id stays the one just before the run.
+    before_run = F.when(~before.sole_id.eqNullSafe(F.col("first_id")), before.payment_date)
     successive = (
-        sliced.withColumn("before_run", F.when(~same_as_before, F.lag(time).over(in_time)))
-        .withColumn("previous_date", F.max("before_run").over(in_time))
-        .where((F.col("slice") == own_slice) & (F.col("previous_date") >= time - F.lit(within)))
+        instants.with_previous("before", F.struct(time, sole_id))
+        .with_previous("previous_date", before_run)
+        .rows.withColumn("previous_date", F.coalesce(before_run, previous))
+        .where(previous >= time - F.lit(within))
         .withColumnRenamed("first_id", "payment_id")
         .select(*_CHARGE, "previous_date")
     )

@@ -8,7 +8,7 @@ from aerostrata.functions.text import is_known
 from aerostrata.functions.times import MINUTE, elapsed, month_start
 from aerostrata.operators.dedup import greatest_per_key
 from aerostrata.operators.lookups import lookup
-from aerostrata.operators.timeline import join_latest, join_next, with_previous, with_running_count
+from aerostrata.operators.timeline import Timelines, join_latest, join_next
 from aerostrata.plans.gold import ANNOUNCEMENT
 from aerostrata.plans.warehouse import Warehouse
 from aerostrata.reports.facts import (
@@ -81,8 +81,8 @@ def status_periods(updates: DataFrame) -> DataFrame:
     state = F.struct("status", "new_departure_date")
     opens = ~state.eqNullSafe(F.col("state_before"))
     instants = greatest_per_key(updates, [*flight, time], ANNOUNCEMENT[1:])
-    compared = with_previous(instants, flight, time, state, "state_before")
-    numbered = with_running_count(compared, flight, time, opens, "own_version")
+    compared = Timelines.of(instants, flight, time).with_previous("state_before", state)
+    numbered = compared.with_running_count("own_version", opens).rows
     # The announcement that opens a period also tells the period before it where it ends.
     version = F.col("own_version").cast("int")
     touched = F.sequence(version - (opens & (version > 1)).cast("int"), version)

@@ -26,6 +26,7 @@ FEEDS = {
     "booking": declared.FLIGHT_BOOKING,
     "flights": declared.FLIGHTS,
 }
+_MOST_CSV_FIELDS = 20_000
 
 
 def _own_columns(source: Source) -> list[str]:
@@ -47,6 +48,13 @@ def parse_json_lines(lines: DataFrame, source: Source) -> DataFrame:
     )
 
 
+def _without_surplus_fields(text: Column, fields: int) -> Column:
+    """Spark's parser ignores surplus fields, but fails on a line that has very many of them."""
+    declared_fields = rf'^(?:(?:"[^"]*+")*+[^,]*+,?){{{fields}}}'
+    is_short = F.octet_length(text) < _MOST_CSV_FIELDS
+    return F.when(is_short, text).otherwise(F.regexp_extract(text, declared_fields, 0))
+
+
 def parse_csv_lines(lines: DataFrame, source: Source) -> DataFrame:
     """Add the source's declared fields by position, leaving out blank lines and headers."""
     text = F.col("line_text")
@@ -54,7 +62,8 @@ def parse_csv_lines(lines: DataFrame, source: Source) -> DataFrame:
     content = lines.where(~is_blank(text))
     if source.options.get("header") == "true":
         content = content.where(F.col("line_no") != 1)
-    parsed = with_parsed(content, {"fields": F.from_csv(text, schema, CSV_DIALECT)})
+    line = _without_surplus_fields(text, len(_own_columns(source)))
+    parsed = with_parsed(content, {"fields": F.from_csv(line, schema, CSV_DIALECT)})
     rows = parsed.select(*lines.columns, "fields.*")
     for column, title in source.stray_header.items():
         rows = rows.where(~F.col(column).eqNullSafe(title))

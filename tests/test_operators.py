@@ -86,7 +86,7 @@ def test_merge_actions_take_null_to_equal_null():
 
 
 def scattered(seed: int, size: int) -> list[tuple]:
-    """Rows of (key, time, value) with a hot key, ties, nulls and times on the edges of hours."""
+    """Rows of (key, time, value) with a hot key, ties and nulls."""
     pick = Random(seed)
     return [
         (
@@ -98,21 +98,31 @@ def scattered(seed: int, size: int) -> list[tuple]:
     ]
 
 
-def test_running_values_equal_a_scan_of_each_key():
+@pytest.fixture(params=["whole", "sliced"])
+def any_length(request, monkeypatch):
+    """Run a test as it is, and again as if its timelines were too long for one task."""
+    if request.param == "sliced":
+        monkeypatch.setattr(timeline, "ROWS_PER_SLICE", 10)
+
+
+def test_running_values_equal_a_scan_of_each_key(any_length):
     rows = list({row[:2]: row for row in scattered(1, 200)}.values())
     instants = frame("key string, time timestamp_ntz, value int", rows)
-    previous = timeline.with_previous(instants, ["key"], "time", F.col("value"), "previous")
-    counted = timeline.with_running_count(previous, ["key"], "time", F.col("value") > 1, "large")
+    counted = (
+        timeline.Timelines.of(instants, ["key"], "time")
+        .with_previous("previous", F.col("value"))
+        .with_running_count("large", F.col("value") > 1)
+    )
 
     def scanned(key, time, value):
         earlier = [v for k, _, v in sorted(r for r in rows if r[1] < time) if k == key and v]
         large = sum(v > 1 for v in [*earlier, value or 0])
         return key, time, value, earlier[-1] if earlier else None, large
 
-    assert bag(counted) == bag(scanned(*row) for row in rows)
+    assert bag(counted.rows) == bag(scanned(*row) for row in rows)
 
 
-def test_as_of_joins_equal_a_search_of_all_events():
+def test_as_of_joins_equal_a_search_of_all_events(any_length):
     facts = [row[:2] for row in scattered(2, 150)] + [("hot", None), (None, at("2025-03-02"))]
     events = [(key, time, value or 0) for key, time, value in scattered(3, 150)]
     tables = (

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from aerostrata.cli import REPORTS
+from aerostrata.operators import timeline
 from aerostrata.plans.warehouse import Warehouse
 from aerostrata.reports import finance, insights, operations, quality, versions
 from tests.support import at, bag, frame
@@ -65,7 +66,9 @@ def test_only_small_reports_are_fetched_into_pandas(spark):
         insights.small_frame(spark.range(4), max_rows=3)
 
 
-def test_repeated_charges_equal_a_comparison_of_all_pairs():
+@pytest.mark.parametrize("rows_per_slice", [10, timeline.ROWS_PER_SLICE])
+def test_repeated_charges_equal_a_comparison_of_all_pairs(rows_per_slice, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_SLICE", rows_per_slice)
     pick, window = Random(1), timedelta(minutes=10)
     charges = [
         (
