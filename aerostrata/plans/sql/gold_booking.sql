@@ -1,12 +1,14 @@
 WITH enriched AS (
     SELECT
         *,
-        (SELECT min(check_in_date) FROM numbered_check_ins WHERE booking_id = b.booking_id) AS checked_in,
+        (SELECT min(check_in_date) FROM numbered_check_ins WHERE booking_id = b.booking_id)
+            AS checked_in,
         (SELECT count(*) FROM silver_payments WHERE booking_id = b.booking_id) AS payments,
         (
             SELECT ifnull(max(coin_value), 1)
             FROM silver_coin_change
-            WHERE currency_type = b.currency_type AND change_date = date_trunc('day', b.booking_date)
+            WHERE currency_type = b.currency_type
+                AND change_date = date_trunc('day', b.booking_date)
         ) AS rate
     FROM current_bookings b
 )

@@ -1,6 +1,7 @@
 WITH plans AS (
     SELECT DISTINCT ON (flight_id)
-        flight_id, flight_number, departure_date, departure_airport, destination_airport, airline_name
+        flight_id, flight_number, departure_date, departure_airport, destination_airport,
+            airline_name
     FROM silver_flight_schedule
     ORDER BY departure_date DESC, departure_airport, destination_airport, airline_name
 ), figures AS (

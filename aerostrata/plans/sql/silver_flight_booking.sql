@@ -8,6 +8,7 @@ SELECT
     CASE WHEN regexp_full_match(price, '[[:space:]]*[+-]?\d+(\.\d+)?[[:space:]]*')
         THEN try_cast(price AS DECIMAL(10, 2)) END AS price,
     booked_at AS booking_date,
-    (SELECT min(currency) FROM silver_payments p WHERE p.booking_id = booking_number) AS currency_type
+    (SELECT min(currency) FROM silver_payments p WHERE p.booking_id = booking_number)
+        AS currency_type
 FROM screened_bookings
 WHERE NOT (bad_booking OR bad_user OR bad_date)

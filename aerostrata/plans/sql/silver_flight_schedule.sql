@@ -10,5 +10,6 @@ SELECT DISTINCT
     upper(trim(ifnull(destination, 'UNKNOWN'), e' \t\r\n\f\x0b')) AS destination_airport,
     upper(trim(ifnull(airline, 'UNKNOWN'), e' \t\r\n\f\x0b')) AS airline_name,
     departure_day::DATE
-        + if(regexp_full_match(clock, '([01]?\d|2[0-3]):[0-5]\d'), clock, '0:00')::TIME AS departure_date
+        + if(regexp_full_match(clock, '([01]?\d|2[0-3]):[0-5]\d'), clock, '0:00')::TIME
+            AS departure_date
 FROM numbered

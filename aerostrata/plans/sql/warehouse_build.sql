@@ -7,9 +7,11 @@ WITH sizes (model, write_mode, row_count, distinct_rows) AS (
     UNION ALL
     SELECT 'silver_updates', 'append', count(*), count(DISTINCT t) FROM silver_updates t
     UNION ALL
-    SELECT 'silver_flight_schedule', 'append', count(*), count(DISTINCT t) FROM silver_flight_schedule t
+    SELECT 'silver_flight_schedule', 'append', count(*), count(DISTINCT t)
+    FROM silver_flight_schedule t
     UNION ALL
-    SELECT 'silver_flight_booking', 'append', count(*), count(DISTINCT t) FROM silver_flight_booking t
+    SELECT 'silver_flight_booking', 'append', count(*), count(DISTINCT t)
+    FROM silver_flight_booking t
     UNION ALL
     SELECT 'silver_flights', 'append', count(*), count(DISTINCT t) FROM silver_flights t
     UNION ALL

@@ -8,7 +8,8 @@ SELECT
     avg(delay) AS avg_delay_minutes,
     median(delay::DOUBLE) AS median_delay_minutes
 FROM (
-    SELECT *, if(status = 'CANCELLED', NULL, date_sub('minute', departure_date, new_departure_date)) AS delay
+    SELECT *, if(status = 'CANCELLED', NULL, date_sub('minute', departure_date, new_departure_date))
+        AS delay
     FROM gold_flights
 )
 GROUP BY ALL

@@ -7,7 +7,8 @@ WITH delivered AS (
     FROM screened_bookings
     WHERE NOT (bad_booking OR bad_user OR bad_date)
 ), marks AS (
-    SELECT *, (SELECT max(happened) FROM delivered WHERE model = b.model AND batch < b.batch) AS watermark
+    SELECT *, (SELECT max(happened) FROM delivered WHERE model = b.model AND batch < b.batch)
+        AS watermark
     FROM (SELECT DISTINCT model, batch FROM delivered) b
 )
 SELECT

@@ -19,7 +19,8 @@ SELECT
     booking_id,
     flight_id,
     passenger_count,
-    EXISTS (SELECT 1 FROM silver_payments WHERE booking_id = b.booking_id AND amount < 0) AS refunded,
+    EXISTS (SELECT 1 FROM silver_payments WHERE booking_id = b.booking_id AND amount < 0)
+        AS refunded,
     next_flight_id,
     next_departure_date
 FROM gold_booking b

@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT user_id, booking_date, date_trunc('month', min(booking_date) OVER (PARTITION BY user_id))::DATE AS cohort_month
+    SELECT user_id, booking_date,
+        date_trunc('month', min(booking_date) OVER (PARTITION BY user_id))::DATE AS cohort_month
     FROM gold_booking
     WHERE user_id IS NOT NULL AND booking_date IS NOT NULL
 ), sizes AS (

@@ -1,5 +1,6 @@
 WITH places AS (
-    SELECT user_id, count(*) AS destinations, first(destination ORDER BY trips DESC, destination) AS favourite
+    SELECT user_id, count(*) AS destinations,
+        first(destination ORDER BY trips DESC, destination) AS favourite
     FROM (
         SELECT user_id, destination, count(*) AS trips
         FROM gold_booking

@@ -7,5 +7,6 @@ FROM flight_legs a
 LEFT JOIN flight_legs b
     ON b.origin = a.destination
     AND b.destination <> a.origin
-    AND b.departure_date BETWEEN a.departure_date + INTERVAL 3 HOUR AND a.departure_date + INTERVAL 24 HOUR
+    AND b.departure_date BETWEEN a.departure_date + INTERVAL 3 HOUR
+        AND a.departure_date + INTERVAL 24 HOUR
 GROUP BY ALL

@@ -11,4 +11,5 @@ WITH aircraft AS (
     LEFT JOIN gold_booking USING (flight_id)
     GROUP BY ALL
 )
-SELECT *, passengers / declared_seats AS load_factor, passengers > declared_seats AS overbooked FROM loads
+SELECT *, passengers / declared_seats AS load_factor, passengers > declared_seats AS overbooked
+FROM loads

@@ -8,7 +8,8 @@ WITH instants AS (
     FROM instants
     WINDOW w AS (PARTITION BY flight_id ORDER BY update_time)
 ), numbered AS (
-    SELECT *, (sum(opens::INTEGER) OVER (PARTITION BY flight_id ORDER BY update_time))::INTEGER AS version
+    SELECT *, (sum(opens::INTEGER) OVER (PARTITION BY flight_id ORDER BY update_time))::INTEGER
+        AS version
     FROM compared
 )
 SELECT

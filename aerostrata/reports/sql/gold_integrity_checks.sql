@@ -28,6 +28,7 @@ FROM (UNPIVOT flight_verdicts ON COLUMNS(* EXCLUDE (key)) INTO NAME check_name V
 GROUP BY check_name
 UNION ALL
 SELECT
-    'gold_booking', check_name, count(*), count(*) FILTER (fails), (min(key) FILTER (fails))::VARCHAR
+    'gold_booking', check_name, count(*), count(*) FILTER (fails),
+        (min(key) FILTER (fails))::VARCHAR
 FROM (UNPIVOT booking_verdicts ON COLUMNS(* EXCLUDE (key)) INTO NAME check_name VALUE fails)
 GROUP BY check_name

@@ -7,7 +7,8 @@ WITH keys (model, key_text) AS (
     UNION ALL
     SELECT 'silver_coin_change', currency_type || ' ' || change_date::DATE FROM silver_coin_change
     UNION ALL
-    SELECT 'silver_check_in', booking_id::VARCHAR FROM numbered_check_ins GROUP BY booking_id, check_in_date
+    SELECT 'silver_check_in', booking_id::VARCHAR
+    FROM numbered_check_ins GROUP BY booking_id, check_in_date
 )
 SELECT model, key_text, count(*) AS row_count
 FROM keys

@@ -1,5 +1,6 @@
 SELECT
-    (3 - grouping(airline_name) - grouping(destination) - grouping(booking_month))::INTEGER AS depth,
+    (3 - grouping(airline_name) - grouping(destination) - grouping(booking_month))::INTEGER
+        AS depth,
     airline_name,
     destination,
     booking_month,

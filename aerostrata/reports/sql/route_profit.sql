@@ -1,7 +1,8 @@
 WITH flights AS (
     SELECT
         *,
-        (SELECT ifnull(sum(flight_price_ils), 0) FROM gold_booking WHERE flight_id = f.flight_id) AS revenue,
+        (SELECT ifnull(sum(flight_price_ils), 0) FROM gold_booking WHERE flight_id = f.flight_id)
+            AS revenue,
         fuel_consumption * fuel_price_per_liter::DECIMAL(20, 4) AS fuel_cost
     FROM gold_flights f
 )

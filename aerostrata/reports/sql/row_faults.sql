@@ -2,7 +2,8 @@
 WITH checks AS (
     SELECT
         'raw_payments' AS source_name,
-        [if(bad_date, ['payment_date', payment_date], NULL), if(bad_data, ['payment_data', payment_data], NULL)] AS found
+        [if(bad_date, ['payment_date', payment_date], NULL),
+            if(bad_data, ['payment_data', payment_data], NULL)] AS found
     FROM screened_payments
     UNION ALL
     SELECT 'raw_flight_booking', [
@@ -12,7 +13,8 @@ WITH checks AS (
     ]
     FROM screened_bookings
     UNION ALL
-    SELECT 'raw_flight_schedule', [if(departure_day IS NULL, ['departuredate', departuredate], NULL)]
+    SELECT 'raw_flight_schedule',
+        [if(departure_day IS NULL, ['departuredate', departuredate], NULL)]
     FROM screened_schedule
     UNION ALL
     SELECT 'raw_flights', [if(bad_day, [day_column, day_value], NULL)] FROM screened_flights
@@ -46,8 +48,8 @@ WITH checks AS (
         [['new_departure_date', new_departure_date], ['update_time', update_time]],
         lambda pair: (
             regexp_full_match(
-                pair[2],
-                '[[:space:]]*\d{4}-\d\d?-\d\d?([T ]([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?)?[[:space:]]*'
+                trim(pair[2], e' \t\r\n\f\x0b'),
+                '\d{4}-\d\d?-\d\d?([T ]([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?)?'
             ) AND year(try_cast(trim(pair[2], e' \t\r\n\f\x0b') AS TIMESTAMP)) > 0
         ) IS NOT TRUE
     )

@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT 'silver_check_in' AS model, flight_id, count(*) AS row_count FROM silver_check_in GROUP BY ALL
+    SELECT 'silver_check_in' AS model, flight_id, count(*) AS row_count
+    FROM silver_check_in GROUP BY ALL
     UNION ALL
     SELECT 'silver_updates', flight_id, count(*) FROM silver_updates GROUP BY ALL
 ), spellings AS (
@@ -25,7 +26,8 @@ SELECT
     code AS flight_number,
     day_text AS departure_text,
     row_count,
-    if(candidate IN (SELECT flight_id FROM silver_flight_schedule), candidate, NULL) AS repaired_flight_id
+    if(candidate IN (SELECT flight_id FROM silver_flight_schedule), candidate, NULL)
+        AS repaired_flight_id
 FROM counted
 JOIN repaired USING (flight_id)
 WHERE flight_id NOT IN (SELECT flight_id FROM silver_flight_schedule)

@@ -75,5 +75,14 @@ class Folder:
         finally:
             self._files.delete(self._path(name), True)
 
+    @contextmanager
+    def temporary(self, purpose: str) -> Iterator[str]:
+        """A new location to write to; what is written there is removed when the process ends."""
+        name = f"{purpose}-{uuid4().hex}"
+        try:
+            yield self.child(name)
+        finally:
+            self._files.deleteOnExit(self._path(name))
+
     def _path(self, name: str):
         return self._new_path(self.child(name))

@@ -6,6 +6,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.sinks.files import Folder
+
 # Up to this many rows, a shuffle takes longer to schedule than the work that it would share out.
 ROWS_FOR_ONE_TASK = 20_000
 
@@ -30,11 +32,12 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into shared scratch space and return a scan of them.
 
     This cuts the lineage in a way that outlives any executor, and gives the optimizer the true
-    size of the rows for the joins that follow.
+    size of the rows for the joins that follow. The files last as long as the application.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    with Folder(spark, _shared_folder(spark)).temporary(purpose) as location:
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
 
 
 def counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:

@@ -191,6 +191,7 @@ def cancellation_alerts(messages: DataFrame, location: str) -> StreamJob:
     spark, passenger, flight = messages.sparkSession, ["flight_id", "booking_id"], ["flight_id"]
 
     def keep_earliest(side: Table, rows: DataFrame, keys: list[str], time: str) -> DataFrame:
+        side.compact(COMPACT_AFTER_WRITES)
         known = rows.where(all_present(*keys, time))
         return side.merge(known, keys, combine=totals_per(keys, {time: F.min}))
 

@@ -14,6 +14,8 @@ from aerostrata.streaming.state import STATE_ON_DISK
 
 log = logging.getLogger(__name__)
 
+_POLL_SECONDS = 0.1
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -38,17 +40,24 @@ class MicroBatch:
         return table.notes.get("micro_batch", -1) >= self.number
 
 
+def _finish_micro_batch(query: StreamingQuery) -> None:
+    """Wait until the micro-batch under way has saved its progress, so that it is not repeated."""
+
+    def last_finished() -> str | None:
+        return (query.lastProgress or {}).get("timestamp")
+
+    before = last_finished()
+    while query.isActive and query.status["isTriggerActive"] and last_finished() == before:
+        query.awaitTermination(_POLL_SECONDS)
+
+
+@dataclass(frozen=True)
 class StreamJob:
     """A stream, where it saves its progress, and a handler that may safely see a batch twice."""
 
-    def __init__(
-        self, stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, MicroBatch], None]
-    ):
-        self.stream = stream
-        self.checkpoint = checkpoint
-        self.handle = handle
-        self._between_batches = Event()
-        self._between_batches.set()
+    stream: DataFrame
+    checkpoint: str
+    handle: Callable[[DataFrame, MicroBatch], None]
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the saved progress, then stop."""
@@ -65,9 +74,9 @@ class StreamJob:
         """
         query = self._start(processingTime=every)
         try:
-            while not shutdown.is_set() and not query.awaitTermination(0.2):
+            while not shutdown.is_set() and not query.awaitTermination(_POLL_SECONDS):
                 pass
-            self._between_batches.wait()
+            _finish_micro_batch(query)
         finally:
             query.stop()
         log.info("shutting down after a last pass from %s", self.checkpoint)
@@ -86,8 +95,4 @@ class StreamJob:
 
     def _process(self, rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self._between_batches.clear()
-        try:
-            self.handle(rows, MicroBatch(stream_id, number))
-        finally:
-            self._between_batches.set()
+        self.handle(rows, MicroBatch(stream_id, number))

@@ -1,5 +1,6 @@
 WITH texts AS (
-    SELECT *, list_transform([new_departure_date, update_time], lambda t: trim(t, e' \t\r\n\f\x0b')) AS times
+    SELECT *, list_transform([new_departure_date, update_time], lambda t: trim(t, e' \t\r\n\f\x0b'))
+        AS times
     FROM landed_messages
 )
 SELECT

@@ -1,5 +1,6 @@
 WITH texts AS (
-    SELECT *, trim(check_in_date, e' \t\r\n\f\x0b') || '|' || trim(check_in_time, e' \t\r\n\f\x0b') AS moment
+    SELECT *, trim(check_in_date, e' \t\r\n\f\x0b') || '|' || trim(check_in_time, e' \t\r\n\f\x0b')
+        AS moment
     FROM landed_messages
 )
 SELECT

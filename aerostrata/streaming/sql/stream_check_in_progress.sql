@@ -11,6 +11,7 @@ SELECT
     count(arrived) AS checked_in_bookings,
     ifnull(sum(passenger_count) FILTER (arrived), 0)::BIGINT AS checked_in_passengers,
     last_check_in
-FROM (SELECT flight_id, max(check_in_date) AS last_check_in FROM stream_silver_check_in GROUP BY ALL)
+FROM (SELECT flight_id, max(check_in_date) AS last_check_in
+    FROM stream_silver_check_in GROUP BY ALL)
 LEFT JOIN parties USING (flight_id)
 GROUP BY ALL

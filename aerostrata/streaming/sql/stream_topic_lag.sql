@@ -5,7 +5,8 @@ SELECT
     count(*) FILTER (seconds_behind > 3600) AS late_messages,
     max(seconds_behind) AS max_lag_seconds
 FROM (
-    SELECT topic, msg_time, date_sub('second', checked_in, msg_time) AS seconds_behind FROM message_check_ins
+    SELECT topic, msg_time, date_sub('second', checked_in, msg_time) AS seconds_behind
+    FROM message_check_ins
     UNION ALL
     SELECT topic, msg_time, date_sub('second', update_time, msg_time) FROM message_announcements
 )

@@ -1,5 +1,7 @@
 """Live tables end up the same however their input is cut, and wherever a run dies."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -23,10 +25,6 @@ from tests.test_plain_sql import LIVE_JOBS
 STREAMED = ("flight_messages", "raw_updates", "raw_payments")
 
 
-def crash(*_, **__):
-    raise OSError("the process dies here")
-
-
 @pytest.mark.parametrize("job", LIVE_JOBS)
 def test_instalments_and_crashes_do_not_change_the_result(spark, job, tmp_path, monkeypatch):
     feeds = awkward_feeds()
@@ -35,6 +33,13 @@ def test_instalments_and_crashes_do_not_change_the_result(spark, job, tmp_path,
     warehouse = str(tmp_path / "tables")
 
     def run_until_crash(step: str) -> None:
+        original = getattr(Table, step)
+
+        def crash(table: Table, *args, **options):
+            if Path(table.location).name in jobs.LIVE_TABLES:
+                raise OSError("the process dies here")
+            return original(table, *args, **options)
+
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(Table, step, crash)
             job(spark, bronze, warehouse)
