@@ -6,8 +6,13 @@ is exactly one value if the marker comes back in second place.
 
 `json_members` is the one parse that a row normally needs; make it a column of its own and hand
 that to the other functions. They look at the text again only where a value's type is in doubt.
+Where a sender nearly always writes the same flat object, `has_plain_layout` recognises those rows
+and `plain_value` cuts their values out, which costs much less than parsing them.
 """
 
+import re
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,9 +20,16 @@ from aerostrata.functions.numbers import decimal_number
 
 _END_MARKER = "end-5f0c9e71"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A JSON string without spaces, separators or escapes, or a JSON number without an exponent.
+_PLAIN_VALUE = r'(?:"[\w.-]*+"|-?(?:0|[1-9]\d*+)(?:\.\d++)?)'
 _TYPE_BY_INITIAL = "map('s', 'string', '{', 'object', '[', 'array', 't', 'boolean', 'f', 'boolean')"
 
 
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, where Spark computes the value once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _parsed_before(text: Column, marker: str, element_type: str) -> Column:
     both = F.concat(F.lit("["), text, F.lit(f",{marker}]"))
     return F.from_json(both, f"array<{element_type}>", _STRICT)
@@ -30,10 +42,25 @@ def is_json(text: Column) -> Column:
 
 def json_members(text: Column) -> Column:
     """A map from each top-level name to its value's text; null unless the text is one object."""
-    objects = _parsed_before(text, f'{{"{_END_MARKER}":""}}', "map<string, string>")
-    # Naming the parse twice in the condition makes Spark evaluate it once for all three uses.
-    complete = (F.size(objects) == 2) & F.get(objects, 1)[_END_MARKER].isNotNull()
-    return F.when(complete, F.get(objects, 0))
+
+    def if_complete(objects: Column) -> Column:
+        complete = (F.size(objects) == 2) & F.get(objects, 1)[_END_MARKER].isNotNull()
+        return F.when(complete, F.get(objects, 0))
+
+    parsed = _parsed_before(text, f'{{"{_END_MARKER}":""}}', "map<string, string>")
+    return _evaluated_once(parsed, if_complete)
+
+
+def has_plain_layout(text: Column, names: Sequence[str]) -> Column:
+    """True for a JSON object of exactly these names, in this order, with plain values only."""
+    pairs = ", ?".join(f'"{re.escape(name)}": ?{_PLAIN_VALUE}' for name in names)
+    return text.rlike(rf"^\{{{pairs}\}}\z")
+
+
+def plain_value(text: Column, position: int) -> Column:
+    """The text of the value at a position, counted from 0, where `has_plain_layout` holds."""
+    up_to_its_end = F.substring_index(text, ",", position + 1)
+    return F.btrim(F.substring_index(up_to_its_end, ":", -1), F.lit(' "}'))
 
 
 def member_ignoring_case(members: Column, name: str) -> Column:
@@ -89,5 +116,4 @@ def json_member_types(text: Column) -> Column:
         return F.transform(names, lambda name: described(members, name))
 
     tagged = F.regexp_replace(text, r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"', '"s$1"')
-    # As the argument of a lambda, the text is parsed once however often the result is used.
-    return F.transform(F.array(F.from_json(tagged, "map<string, string>")), all_described)[0]
+    return _evaluated_once(F.from_json(tagged, "map<string, string>"), all_described)

@@ -8,10 +8,17 @@ jobs and micro-batches.
 
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.functions.json_text import is_json, json_amount, json_members, json_scalar
+from aerostrata.functions.json_text import (
+    has_plain_layout,
+    is_json,
+    json_amount,
+    json_members,
+    json_scalar,
+    plain_value,
+)
 from aerostrata.functions.keys import embedded_number, flight_key, trailing_number
 from aerostrata.functions.numbers import decimal_number, inverted_rate, whole_number
 from aerostrata.functions.text import UNKNOWN, alphanumeric_code, is_blank, label, label_or_unknown
@@ -30,6 +37,8 @@ from aerostrata.sources import declared
 
 # The currencies that the exchange-rate feed quotes, and the raw column of each.
 RATE_COLUMNS = {"USD": "ils_to_usd", "EUR": "ils_to_eur"}
+# The fields of a payment's JSON, in the order in which they are usually sent.
+PAYMENT_FIELDS = ("currency", "transaction_type", "amount")
 
 
 @cache
@@ -81,19 +90,25 @@ def check_in_rules() -> Rules:
 @cache
 def payment_rules() -> Rules:
     """Payments get their booking number, a typed time and the fields of the embedded JSON."""
-    data, members = F.col("payment_data"), F.col("members")
+    data, plain, members = F.col("payment_data"), F.col("plain"), F.col("members")
+
+    def field(name: str) -> Column:
+        cut_out = plain_value(data, PAYMENT_FIELDS.index(name))
+        return F.when(plain, cut_out).otherwise(json_scalar(data, members, name))
+
     return Rules(
         declared.PAYMENTS.name,
         usable=all_present("payment_id", "payment_data"),
         parsed=[
-            {"members": json_members(data)},
-            {"amount_text": json_scalar(data, members, "amount")},
+            {"plain": has_plain_layout(data, PAYMENT_FIELDS)},
+            {"members": F.when(~plain, json_members(data))},
+            {"amount_text": field("amount")},
             {
                 "booking_id": trailing_number(F.col("payment_id")),
                 "paid_at": timestamp_text(F.col("payment_date")),
-                "well_formed": members.isNotNull() | is_json(data),
-                "currency": json_scalar(data, members, "currency"),
-                "transaction_type": json_scalar(data, members, "transaction_type"),
+                "well_formed": plain | members.isNotNull() | is_json(data),
+                "currency": field("currency"),
+                "transaction_type": field("transaction_type"),
                 "amount_text": F.col("amount_text"),
                 "amount": json_amount(data, F.col("amount_text"), "amount"),
             },

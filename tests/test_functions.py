@@ -1,9 +1,11 @@
 """Column expressions on the edges of what they accept. The broken text is made up for the tests."""
 
+import json
 from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
 from hashlib import md5
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -144,6 +146,24 @@ def test_json_amounts_are_rounded_from_their_exact_text():
     assert_gives(amount, cases | refused('{"a": "1.5e2"}', '{"a": 1e30}', '{"a": true}', "{}"))
 
 
+def test_whatever_has_the_plain_layout_is_read_as_a_json_parser_would():
+    usual, pick = '{"a": "x-1.y", "b":-10.50}', Random(1)
+    mutants = {usual}
+    for _ in range(3000):
+        start = pick.randrange(len(usual) + 1)
+        noise = "".join(pick.choices('{}[]":, \\\n-.0ae', k=pick.randrange(3)))
+        mutants.add(usual[:start] + noise + usual[start + pick.randrange(3) :])
+
+    def cut_out(document):
+        values = F.array(json_text.plain_value(document, 0), json_text.plain_value(document, 1))
+        return F.when(json_text.has_plain_layout(document, ["a", "b"]), values)
+
+    plain = {document: values for document, values in applied(cut_out, mutants).items() if values}
+    assert usual in plain and len(plain) < len(mutants)
+    for document, values in plain.items():
+        assert json.loads(document, parse_float=str, parse_int=str) == dict(zip("ab", values))
+
+
 def test_names_can_be_looked_up_in_any_ascii_case():
     def status(document):
         return json_text.member_ignoring_case(json_text.json_members(document), "status")
