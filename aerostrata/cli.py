@@ -3,7 +3,7 @@
 import argparse
 import logging
 import signal
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from threading import Event
 
@@ -152,8 +152,13 @@ def topics(spark: SparkSession, args: Arguments) -> None:
 
 def build(spark: SparkSession, args: Arguments) -> None:
     """Bring the silver and gold tables up to date."""
-    bronze, lookback = Bronze(spark, args.bronze), timedelta(days=args.lookback_days)
-    warehouse = Warehouse(bronze, args.warehouse, lookback=lookback, lineage=args.lineage)
+    warehouse = Warehouse(
+        Bronze(spark, args.bronze),
+        args.warehouse,
+        lookback=timedelta(days=args.lookback_days),
+        lineage=args.lineage,
+        repair_days=args.repair_days,
+    )
     for line in warehouse.build(args.select, afresh=args.afresh):
         print(f"{line.model:26}{line.status:12}{line.rows:14,} rows{line.seconds:9.1f} s")
 
@@ -190,6 +195,10 @@ def compact(spark: SparkSession, args: Arguments) -> None:
             print(folder)
 
 
+def _menu(jobs: Mapping[str, Callable]) -> str:
+    return "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     bronze, warehouse, result, stream = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     bronze.add_argument("--bronze", required=True, help="folder of the raw feeds")
@@ -201,8 +210,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aerostrata")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable, *shared: argparse.ArgumentParser) -> Callable:
-        own = commands.add_parser(run.__name__, help=run.__doc__, parents=[bronze, *shared])
+    def command(run: Callable, *shared: argparse.ArgumentParser, menu: str = "") -> Callable:
+        own = commands.add_parser(
+            run.__name__,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=menu,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+            parents=[bronze, *shared],
+        )
         own.set_defaults(run=run)
         return own.add_argument
 
@@ -213,20 +229,21 @@ def _parser() -> argparse.ArgumentParser:
     option("--database", default="bronze")
     option = command(ingest, stream)
     option("--flush-records", type=int, default=FLUSH_RECORDS, help="records per topic and file")
-    option = command(topics, result)
+    option = command(topics, result, menu=_menu(TOPIC_REPORTS))
     option("name", choices=TOPIC_REPORTS)
     option = command(build, warehouse)
     option("--select", nargs="+", choices=MODELS, default=STANDARD_BUILD, metavar="TABLE")
     option("--lookback-days", type=float, default=0, help="also redo bookings this recent")
     option("--afresh", action="store_true", help="rebuild from all input")
     option("--lineage", action="store_true", help="store each row's batch and load run")
+    option("--repair-days", action="store_true", help="respell the topics' departure days")
     option = command(publish, warehouse)
     option("--database", default="gold")
     option("--select", nargs="+", default=GOLD_TABLES, metavar="TABLE")
     option = command(live, warehouse, stream)
     option("table", choices=LIVE_TABLES)
-    option = command(report, warehouse, result)
-    option("name", choices=REPORTS, metavar="name", help="one of: %(choices)s")
+    option = command(report, warehouse, result, menu=_menu(REPORTS))
+    option("name", choices=REPORTS, metavar="name", help="one of those listed below")
     option = command(sql, warehouse, result)
     option("query")
     option = command(compact, warehouse)

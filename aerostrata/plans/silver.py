@@ -225,6 +225,12 @@ def flight_rules() -> Rules:
     )
 
 
+def with_repaired_departure_day(raw: DataFrame) -> DataFrame:
+    """Respell the departure day of raw check-ins or announcements so that their keys match."""
+    day = F.col("departure_date")
+    return raw.withColumn("departure_date", F.coalesce(repaired_day(day), day))
+
+
 def rates_by_currency(rates: DataFrame) -> DataFrame:
     """Turn cleaned days of rates into one row per day and quoted currency."""
     long = rates.unpivot("change_date", list(RATE_COLUMNS), "currency_type", "coin_value")

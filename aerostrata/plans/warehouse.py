@@ -24,6 +24,7 @@ from aerostrata.plans.models import (
     DerivedModel,
     SilverModel,
 )
+from aerostrata.plans.silver import with_repaired_departure_day
 from aerostrata.session import run_together
 from aerostrata.sinks.database import Database
 from aerostrata.sinks.files import Folder
@@ -61,7 +62,8 @@ class Warehouse:
 
     Without a `location`, tables go to a new folder in the shared scratch space. `lookback` is
     how far behind the watermark a refresh of the booking fact starts. With `lineage`, stored
-    rows also name their `batch`, if they have one, and the `load_run` that wrote them.
+    rows also name their `batch`, if they have one, and the `load_run` that wrote them. With
+    `repair_days`, the topics' departure days are respelled before flight keys are made of them.
     """
 
     def __init__(
@@ -71,12 +73,14 @@ class Warehouse:
         *,
         lookback: timedelta = timedelta(0),
         lineage: bool = False,
+        repair_days: bool = False,
     ):
         self.spark = bronze.spark
         self.bronze = bronze
         self._location = location
         self._lookback = lookback
         self._lineage = lineage
+        self._repair_days = repair_days
 
     @classmethod
     def open(cls, spark: SparkSession, bronze_dir: str, location: str | None = None) -> "Warehouse":
@@ -116,7 +120,7 @@ class Warehouse:
     def screening(self, name: str, carry: Sequence[str] = ()) -> Screening:
         """A silver model's verdicts on all rows of its source."""
         model = MODELS[name]
-        return model.rules().screen(self.bronze.read(model.source.name, to_parse=True), carry)
+        return self._screen(model, self.bronze.read(model.source.name, to_parse=True), carry)
 
     def register_views(self, names: Collection[str] = STANDARD_BUILD) -> None:
         """Make the tables, as they are now, available to `spark.sql` under their names."""
@@ -162,6 +166,11 @@ class Warehouse:
             return None
         return table.read().select(*columns) if columns else table.read().drop(BATCH, LOAD_RUN)
 
+    def _screen(self, model: SilverModel, raw: DataFrame, carry: Sequence[str]) -> Screening:
+        if self._repair_days and model.source.topic:
+            raw = with_repaired_departure_day(raw)
+        return model.rules().screen(raw, carry)
+
     def _refresh(self, outcome: Outcome, scope: Column | None, afresh: bool) -> None:
         model, started = MODELS[outcome.model], time.monotonic()
         try:
@@ -192,7 +201,7 @@ class Warehouse:
     def _screened_rows(self, model: SilverModel, raw: DataFrame, table: Table) -> DataFrame:
         """The rows to add to a silver table, together with those for its quarantine."""
         carry = [BATCH] if self._lineage and model.source.batched else []
-        screening = model.rules().screen(raw, carry)
+        screening = self._screen(model, raw, carry)
         if not model.reshapes:
             return model.finished(screening.marked, self.rows)
         rows = model.finished(screening.accepted, self.rows)

@@ -112,6 +112,13 @@ def test_the_schedule_stays_distinct_across_deliveries(bronze, warehouse):
     assert (outcome.rows, warehouse().rows("silver_flight_schedule").count()) == (1, 3)
 
 
+@pytest.mark.parametrize(("repair_days", "status"), [(False, "DELAYED"), (True, "CANCELLED")])
+def test_a_respelled_day_finds_its_flight_only_on_request(bronze, warehouse, repair_days, status):
+    deliver(bronze, raw_updates=[update("Cancelled", "11:00", departure_date="10-03-2025")])
+    warehouse(repair_days=repair_days).build(["silver_updates"])
+    assert bag(warehouse().rows("gold_flights", "status")) == {(status,): 1}
+
+
 def test_a_rolling_merge_keeps_the_flights_outside_its_window(bronze, warehouse):
     later = {"departure_date": "2025-04-10"}
     deliver(bronze, raw_flight_schedule=[planned_flight(departuredate="2025-04-10")])
