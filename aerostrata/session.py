@@ -31,6 +31,11 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     )
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of the settings that the user has not chosen."""

@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.session import is_local
 from aerostrata.sinks.files import Folder
 
 # Up to this many rows, a shuffle takes longer to schedule than the work that it would share out.
@@ -17,7 +18,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="aerostrata-"))
     return context.getCheckpointDir()

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerostrata.session import with_defaults
 from aerostrata.sinks.table import Notes, Table
-from aerostrata.streaming.state import STATE_ON_DISK
+from aerostrata.streaming.state import state_defaults
 
 log = logging.getLogger(__name__)
 
@@ -83,8 +83,9 @@ class StreamJob:
         self.catch_up()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
+        spark = self.stream.sparkSession
         # A query keeps the settings that it was started with.
-        with with_defaults(self.stream.sparkSession, STATE_ON_DISK):
+        with with_defaults(spark, state_defaults(spark)):
             return (
                 self.stream.writeStream.outputMode("update")
                 .option("checkpointLocation", self.checkpoint)

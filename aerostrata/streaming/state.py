@@ -7,12 +7,14 @@ that must not be counted twice. It keeps them on disk, and a micro-batch looks u
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.session import is_local
+
 Combiners = Mapping[str, Callable[[str], Column]]
 
-STATE_ON_DISK = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -22,6 +24,15 @@ STATE_ON_DISK = {
 }
 
 
+def state_defaults(spark: SparkSession) -> Mapping[str, str]:
+    """The settings that a stream starts with unless the user has chosen others."""
+    if not is_local(spark):
+        return _STATE_ON_DISK
+    # Every partition is a database of its own, so on one machine more than one per core is waste.
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}
+
+
 def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key that a micro-batch mentions, with `is_new` if no earlier one did.
 

@@ -17,6 +17,7 @@ from tests.support import (
     deliver,
     frame,
     message,
+    payment,
     update,
     write_bronze,
 )
@@ -74,6 +75,17 @@ def test_small_files_are_compacted_as_the_stream_goes_on(spark, tmp_path, monkey
     assert Table(spark, f"{tmp_path}/tables/live_updates").read_quarantine().count() == 3
 
 
+def test_state_goes_to_disk_without_changing_the_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    before = session.conf.getAll
+    bronze = deliver(tmp_path, raw_payments=[payment()])
+    jobs.stream_payment_totals(session, bronze, str(tmp_path / "tables"))
+    changelogs = list(tmp_path.glob("tables/live_payment_totals/checkpoint/state/0/*/1*.changelog"))
+    assert len(changelogs) == spark.sparkContext.defaultParallelism
+    assert session.conf.getAll == before
+
+
 def test_a_table_from_another_checkpoint_is_not_filled_twice(spark, tmp_path):
     Table(spark, f"{tmp_path}/tables/live_updates").append(frame("id int", [(1,)]))
     deliver(tmp_path, raw_updates=[update()])
