@@ -18,6 +18,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
+# Earlier than any time that can be read from a feed, because the year 0 is refused there.
+START_OF_TIME = "TIMESTAMP_NTZ '0000-01-01'"
 
 # The layouts of days and times that the feeds use.
 _YEAR_FIRST_DAY = r"(?!0000)\d{4}-\d\d?-\d\d?"
@@ -104,4 +106,4 @@ def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
 
 def ticks(time: Column, unit: timedelta) -> Column:
     """Number the consecutive spans of one unit and give the one that holds the timestamp."""
-    return elapsed(F.expr("TIMESTAMP_NTZ '0000-01-01'"), time, unit)
+    return elapsed(F.expr(START_OF_TIME), time, unit)

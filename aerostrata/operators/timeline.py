@@ -20,7 +20,8 @@ from aerostrata.operators.lookups import lookup
 from aerostrata.operators.unions import stacked
 from aerostrata.sinks.scratch import counted
 
-ROWS_PER_SLICE = 50_000
+# A task scans this many rows in about a second, which is less than slicing them would take.
+ROWS_PER_SLICE = 250_000
 _MOST_SPANS = 2000
 _SLICE = "_slice"
 

@@ -1,7 +1,8 @@
 """One entry point per warehouse table, and one for the whole warehouse.
 
 Each takes the bronze folder, brings its table up to date under `warehouse_dir` and returns the
-stored rows. Without a `warehouse_dir` it starts a new warehouse in the shared scratch space.
+stored rows. The tables that it reads are taken as they are stored, or computed if they are not.
+Without a `warehouse_dir` it starts a new warehouse in the shared scratch space.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,11 +1,12 @@
 """One row out of many: the latest, first or distinct versions of what the feeds repeat."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.functions.times import timestamp_text
+from aerostrata.functions.times import START_OF_TIME, timestamp_text
 from aerostrata.operators.dedup import distinct_on, first_complete_per_key, first_per_key
 from aerostrata.operators.screening import all_present
+from aerostrata.operators.timeline import Timelines
 from aerostrata.plans.gold import (
     ANNOUNCEMENT,
     BOOKING_VERSION,
@@ -107,12 +108,26 @@ def booking_amendments(
 def booking_check_in_pairs(
     spark: SparkSession, bronze_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Every booking with its distinct check-in times, numbered from 1, or with nulls if none."""
+    """Every booking with its distinct check-in times, numbered from 1, or with nulls if none.
+
+    A join would bring all check-ins of a placeholder number to one task. Instead each booking
+    opens its own timeline, and stands for itself there if no check-in follows.
+    """
     warehouse = Warehouse.open(spark, bronze_dir, warehouse_dir)
-    numbered = all_present("booking_id")
-    bookings = warehouse.rows("silver_flight_booking", "booking_id").where(numbered)
-    times = numbered_check_ins(warehouse.rows("silver_check_in")).drop("flight_id").where(numbered)
-    # Check-ins are timed to the minute, so the calendar bounds a booking's distinct times.
-    in_order = Window.partitionBy("booking_id").orderBy("check_in_date")
-    visits = times.distinct().withColumn("check_in_no", F.row_number().over(in_order))
-    return bookings.distinct().join(visits, "booking_id", "left")
+    time, start = F.col("check_in_date"), F.expr(START_OF_TIME)
+    openings = warehouse.rows("silver_flight_booking", "booking_id").select("*", start)
+    visits = numbered_check_ins(warehouse.rows("silver_check_in", "booking_id", "check_in_date"))
+    events = visits.union(openings).where(all_present("booking_id")).distinct()
+    is_visit = time > start
+    return (
+        Timelines.of(events, ["booking_id"], "check_in_date")
+        .with_running_count("number", is_visit)
+        .with_running_count("openings", ~is_visit)
+        .with_previous("next_visit", time, reverse=True)
+        .rows.where((F.col("openings") > 0) & (is_visit | F.isnull("next_visit")))
+        .select(
+            "booking_id",
+            F.when(is_visit, time).alias("check_in_date"),
+            F.when(is_visit, F.col("number")).cast("int").alias("check_in_no"),
+        )
+    )

@@ -4,6 +4,7 @@ import pytest
 
 from aerostrata import plain_sql
 from aerostrata.cli import REPORTS, TOPIC_REPORTS
+from aerostrata.operators import timeline
 from aerostrata.plans import jobs as tables
 from aerostrata.plans.models import MODELS
 from aerostrata.sources import landing
@@ -53,6 +54,13 @@ def test_intake_of_the_sample_feeds(spark, job, small_bronze):
     assert_matches_sql(job(spark, small_bronze), plain_sql.statement(job.__name__), small_bronze)
 
 
+@pytest.mark.parametrize("name", ["booking_check_in_pairs", "flight_status_history"])
+def test_report_with_timelines_too_long_for_one_task(spark, name, awkward_bronze, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_SLICE", 5)
+    result = REPORTS[name](spark, awkward_bronze)
+    assert_matches_sql(result, plain_sql.statement(name), awkward_bronze)
+
+
 def test_landed_messages(spark, awkward_bronze):
     landed = ingest.stream_ingest_topics(spark, awkward_bronze).drop("ingestion_timestamp")
     expected = plain_sql.expand("SELECT * EXCLUDE (msg_time) FROM landed_messages")

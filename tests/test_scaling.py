@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerostrata.operators.dedup import first_per_key
 from aerostrata.operators.incremental import newer_than
 from aerostrata.operators.lookups import lookup
-from aerostrata.operators.timeline import Timelines
+from aerostrata.operators.timeline import ROWS_PER_SLICE, Timelines
 from aerostrata.plans.warehouse import Warehouse
 from aerostrata.reports import customers, finance, insights, network, operations, quality
 from aerostrata.sources.bronze import Bronze
@@ -44,10 +44,11 @@ def test_a_lookup_splits_the_partition_of_a_hot_key(skewed, settings, capsys):
 
 def test_a_burst_of_one_key_is_numbered_by_several_tasks(spark):
     time = "TIMESTAMP_NTZ '2025-03-01' + INTERVAL 1 MICROSECOND * id AS time"
-    burst = spark.range(300_000).selectExpr("id", "'stuck' AS key", time)
+    rows = 6 * ROWS_PER_SLICE
+    burst = spark.range(rows).selectExpr("id", "'stuck' AS key", time)
     numbered = Timelines.of(burst, ["key"], "time").with_running_count("number", F.lit(True)).rows
     tasks = numbered.where("number = id + 1").groupBy(F.spark_partition_id()).count().collect()
-    assert sum(size for _, size in tasks) == 300_000 and len(tasks) > 2
+    assert sum(size for _, size in tasks) == rows and len(tasks) > 2
 
 
 def test_deduplication_cuts_each_key_before_the_shuffle(skewed, capsys):
