@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The currency into which all prices are converted.
 HOME_CURRENCY = "ILS"
 RATE_TYPE = "decimal(10,5)"
 MONEY_TYPE = "decimal(18,2)"

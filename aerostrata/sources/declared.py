@@ -5,7 +5,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+# The column, and the folder level, that names a delivery.
 BATCH = "batch"
+# The broker topics on which check-ins and status announcements arrive.
 CHECK_IN_TOPIC = "flight-checkin-topic"
 UPDATES_TOPIC = "flight-updates-topic"
 
@@ -25,8 +27,9 @@ _TOPIC_FILES = {"recursiveFileLookup": "true"}
 class Source:
     """One raw feed.
 
-    Every column is text unless `numeric` lists it. `stray_header` gives the value by which a
-    header line shows up as a row in a feed that should have none.
+    Every column is text unless `numeric` lists it. `spellings` are the sender's own names for
+    columns. `stray_header` gives the value by which a header line shows up as a row in a feed
+    that should have none.
     """
 
     name: str

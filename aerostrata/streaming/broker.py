@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aerostrata.streaming.messages import TOPICS
 
 SETTINGS_PREFIX = "spark.aerostrata.kafka."
+# How many records of a topic are written together, unless set otherwise.
 FLUSH_RECORDS = 2000
 # The most records that one micro-batch takes on while catching up.
 RECORDS_PER_TRIGGER = 100_000_000
