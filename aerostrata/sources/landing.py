@@ -57,14 +57,17 @@ def _without_surplus_fields(text: Column, fields: int) -> Column:
 
 def parse_csv_lines(lines: DataFrame, source: Source) -> DataFrame:
     """Add the source's declared fields by position, leaving out blank lines and headers."""
-    text = F.col("line_text")
-    schema = ", ".join(f"{name} string" for name in _own_columns(source))
+    text, names = F.col("line_text"), _own_columns(source)
+    schema = ", ".join(f"{name} string" for name in names)
     content = lines.where(~is_blank(text))
     if source.options.get("header") == "true":
         content = content.where(F.col("line_no") != 1)
-    line = _without_surplus_fields(text, len(_own_columns(source)))
-    parsed = with_parsed(content, {"fields": F.from_csv(line, schema, CSV_DIALECT)})
-    rows = parsed.select(*lines.columns, "fields.*")
+    line = _without_surplus_fields(text, len(names))
+    # The parser takes U+FFFF for a line's end, so a line feed, which no line holds, stands in.
+    end_mark, stand_in = F.lit("\uffff"), F.lit("\n")
+    fields = F.from_csv(F.replace(line, end_mark, stand_in), schema, CSV_DIALECT)
+    restored = {name: F.replace(f"fields.{name}", stand_in, end_mark) for name in names}
+    rows = with_parsed(content, {"fields": fields}).withColumns(restored).drop("fields")
     for column, title in source.stray_header.items():
         rows = rows.where(~F.col(column).eqNullSafe(title))
     return rows

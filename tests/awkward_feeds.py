@@ -200,7 +200,7 @@ def _landing_lines() -> list[Record]:
         *lines("payment", paid, file_id=3, batch=None),
         *lines("booking", booked, header, "", 'a,"",c', booked + ",x", file_id=4, batch="007"),
         *lines("booking", "#1, b ,NULL", ",,,", booked * 3000, file_id=5, batch="a/b=c d"),
-        *lines("flights", reported, reported, "\t", "2025-03-11,QV2", file_id=6),
+        *lines("flights", reported, reported, "\t", "a\uffffb,c", "2025-03-11,QV2", file_id=6),
         *lines("flights", "only,a,header", file_id=7),
         *lines("coin_change", quoted, '{"ils_to_usd": 1, "ILS_to_EUR": 0}', "{", "", file_id=8),
         *lines("Payment", paid, file_id=9, batch="2025-03-03"),
