@@ -81,8 +81,7 @@ class Normalizer:
         self._trim_spaces = trim_spaces
 
     def __call__(self, text: bytes) -> Aligned:
-        aligned = Aligned(text, np.arange(len(text) + 1, dtype=np.int32))
-        aligned = aligned.rewritten(self._mapped(text))
+        aligned = Aligned(text, _character_starts(text)).rewritten(self._mapped(text))
         if self._trim_spaces:
             aligned = _replaced(aligned, rb"\A +|(?<= ) +", b"")
         if SPACE_MARK in aligned.text:
@@ -106,6 +105,12 @@ class Normalizer:
                 yield start, done, replacement
 
 
+def _character_starts(text: bytes) -> np.ndarray:
+    """For each byte, and for the end, the offset at which its character starts."""
+    continues = np.frombuffer(text + b" ", np.uint8) >> 6 == 0b10
+    return np.maximum.accumulate(np.arange(len(text) + 1, dtype=np.int32) * ~continues)
+
+
 def _replaced(aligned: Aligned, pattern: bytes, replacement: bytes) -> Aligned:
     hits = re.finditer(pattern, aligned.text)
     return aligned.rewritten((*hit.span(), replacement) for hit in hits)
