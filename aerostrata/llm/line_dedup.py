@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from aerostrata.llm.tables import document_key, measured, stored
 from aerostrata.operators.lookups import lookup, narrowed
+from aerostrata.operators.unions import stacked
 
 # A ranked token is its rarity level followed by this many bits of its hash.
 _HASH_BITS = 56
 # Lines with more tokens than this get a second word of parity bits.
 _LONG_LINE = 64
+# The prefixes are the largest shuffle, so their tokens take turns on the disks.
+_JOIN_TURNS = 2
 
 
 def remove_repeated_lines(
@@ -73,7 +76,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 2**2
     followers = stored(_verified(_leader_pairs(sets, share), sets, docs, share), "followers")
     settled = followers.select("line", F.lit(True).alias("settled"))
     flagged = sets.join(settled, "line", "left").fillna({"settled": False})
-    others = _verified(_prefix_pairs(flagged, share), sets, docs, share)
+    pairs = (stored(_prefix_pairs(flagged, share, turn), "pairs") for turn in range(_JOIN_TURNS))
+    others = _verified(stacked(pairs), sets, docs, share)
     others = others.join(settled, "line", "left_anti")
     return copies.select("at", "source").union(followers.union(others).select("at", "source"))
 
@@ -174,21 +178,26 @@ def _leader_pairs(sets: DataFrame, share: Fraction) -> DataFrame:
     return paired.where(F.expr("line != other_line") & _may_match(share))
 
 
-def _prefix_pairs(sets: DataFrame, share: Fraction) -> DataFrame:
-    """Every pair that passes the prefix, positional and length filters, unless both are settled.
+def _prefix_pairs(sets: DataFrame, share: Fraction, turn: int) -> DataFrame:
+    """The turn's pairs that pass the prefix, positional and length filters.
 
-    Of two open lines the longer one probes, so the other is indexed by a shorter prefix. Settled
-    lines never probe; they are indexed by their whole prefix, to be found from either side.
+    Of two open lines the longer one probes, so the other is indexed by a shorter prefix. Lines
+    that are settled never probe; they are indexed by their whole prefix, to be found by any line.
     """
     size = F.col("size")
     short = F.slice("prefix", 1, size - _at_least(size, 2 * share / (1 + share)) + 1)
     indexed = F.when(F.col("settled"), F.col("prefix")).otherwise(short)
-    traits = ["line", "size", "parity", "long_parity"]
-    probes = sets.where("NOT settled").select(F.posexplode("prefix").alias("place", "key"), *traits)
-    index = sets.select(F.posexplode(indexed).alias("place", "key"), *traits, "settled")
+
+    def postings(lines: DataFrame, tokens: Column) -> DataFrame:
+        placed = lines.select("*", F.posexplode(tokens).alias("place", "key"))
+        in_turn = placed.where(F.pmod("key", F.lit(_JOIN_TURNS)) == turn)
+        return in_turn.select("line", "settled", "size", "place", "long_parity", "parity", "key")
+
+    probes, index = postings(sets.where("NOT settled"), F.col("prefix")), postings(sets, indexed)
     once = F.expr("other_settled OR other_size < size OR other_size = size AND other_line < line")
     has_room = F.expr("least(size - place, other_size - other_place)") >= _needed_overlap(share)
-    return probes.join(_as_other(index, "key"), "key").where(once & has_room & _may_match(share))
+    paired = probes.join(_as_other(index, "key"), "key").where(has_room & once & _may_match(share))
+    return paired.select("line", "other_line")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, share: Fraction) -> DataFrame:
