@@ -12,6 +12,8 @@ equal token sets are grouped, and every line is tried against the earliest holde
 """
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +66,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 2**2
         raise ValueError("threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
     docs = docs.select("doc_id", "text")
-    lines = stored(_described_lines(docs, share, counters), "lines")
+    lines = stored(_described_lines(docs, share, 1 << (counters - 1).bit_length()), "lines")
 
     earliest = F.min(F.struct("at", "size", "parity", "long_parity", "prefix")).alias("first")
     sets = lines.groupBy("token_set").agg(earliest, F.count("*").alias("copies"))
@@ -82,8 +84,12 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 2**2
     return copies.select("at", "source").union(followers.union(others).select("at", "source"))
 
 
-def _words(text: Column | str) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"\s"), "")
+def _fields(line: str) -> Column:
+    """A line's words, and empty strings between adjacent spaces; most lines need no pattern."""
+    text = F.col(line)
+    is_unusual = reduce(or_, map(text.contains, "\t\v\f\r"))
+    spaced = F.when(is_unusual, F.regexp_replace(text, r"\s", " ")).otherwise(text)
+    return F.split(F.lower(spaced), " ")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -101,8 +107,8 @@ def _at_least(size: Column, share: Fraction) -> Column:
 
 def _rarity_levels(docs: DataFrame, counters: int) -> Column:
     """An array that holds, for each counter, three times the binary logarithm of its count."""
-    words = docs.select(F.explode(_words("text")).alias("word"))
-    hits = words.select(F.pmod(F.xxhash64("word"), F.lit(counters)).alias("id"))
+    words = _lines(docs).select(F.explode(_fields("content")).alias("word"))
+    hits = words.select(F.xxhash64("word").bitwiseAND(counters - 1).alias("id"))
     counts = hits.union(docs.sparkSession.range(counters)).groupBy("id").count()
     packed = F.col("id") * 128 + F.least(F.floor(3 * F.log2("count")), F.lit(127))
     in_order = F.sort_array(F.collect_list(packed))
@@ -113,12 +119,13 @@ def _described_lines(docs: DataFrame, share: Fraction, counters: int) -> DataFra
     """What the filters need to know of each line that has words."""
 
     def ranked(hashed: Column) -> Column:
-        level = F.col("levels")[F.pmod(hashed, F.lit(counters)).cast("int")]
+        level = F.col("levels")[hashed.bitwiseAND(counters - 1)]
         high = F.shiftleft(F.coalesce(level.cast("long"), F.lit(0)), _HASH_BITS)
         return high.bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
 
-    hashes = F.transform(_words("content"), lambda word: F.xxhash64(word))
-    tokens = F.sort_array(F.transform(F.array_distinct(hashes), ranked))
+    hashes = F.transform(_fields("content"), lambda word: F.xxhash64(word))
+    distinct = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    tokens = F.sort_array(F.transform(distinct, ranked))
     size = F.array_size("tokens")
     prefix = F.slice("tokens", 1, size - _at_least(size, share) + 1)
     # Each token flips one of 64 bits; in the second word, only every other token does.
@@ -161,11 +168,10 @@ def _may_match(share: Fraction) -> Column:
 def _leader_pairs(sets: DataFrame, share: Fraction) -> DataFrame:
     """Pair each line with the earliest lines whose prefixes end like its own.
 
-    Near copies differ in their rarest tokens and agree in the following ones. The key with the
-    size finds the group even where an unrelated line holds those tokens first.
+    Near copies differ in their rarest tokens and agree in the following ones. With the size in
+    the key, an unrelated line that holds such a token first seldom takes the lead.
     """
-    last, before = (F.try_element_at("prefix", F.lit(-back)) for back in (1, 2))
-    keys = F.array_compact(F.array(last, before, F.hash(last, "size")))
+    keys = F.transform(F.slice(F.reverse("prefix"), 1, 2), lambda token: F.hash(token, "size"))
     traits = ["at", "line", "size", "parity", "long_parity"]
     holders = sets.select(F.explode(keys).alias("key"), *traits)
     leaders = (
@@ -208,14 +214,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, share: Fractio
     places = stored(places, "places")
     texts = docs.withColumn("digest", document_key()["digest"])
     texts = narrowed(texts, places, 2 * size, "digest")
-    contents = _lines(texts).join(places, "at").groupBy("line")
-    contents = contents.agg(F.first("at").alias("at"), F.first("content").alias("content"))
-    worded = stored(contents, "contents")
+    contents = _lines(texts).join(places, "at").dropDuplicates(["line"])
+    words = F.array_except(_fields("content"), F.array(F.lit(""))).alias("words")
+    worded = stored(contents.select("line", "at", words), "words")
+    worded = worded.withColumn("size", F.array_size("words"))
     both = pairs.join(worded, "line").join(_as_other(worded), "other_line")
-    both = both.withColumns({"words": _words("content"), "other_words": _words("other_content")})
     shared = F.array_size(F.array_intersect("words", "other_words"))
-    in_all = F.array_size(F.array_union("words", "other_words"))
-    matches = both.where(shared >= _at_least(in_all, share)).selectExpr(
+    matches = both.where(shared >= _needed_overlap(share)).selectExpr(
         "if(at > other_at, line, other_line) AS line",
         "greatest(at, other_at) AS at",
         "least(at, other_at) AS source",
