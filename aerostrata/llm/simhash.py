@@ -7,7 +7,6 @@ over the bits in which its members can still differ, so no pair is lost there ei
 """
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count, repeat
 
 import numpy as np
@@ -20,6 +19,7 @@ from aerostrata.llm.arrays import text_slices
 from aerostrata.llm.components import unite, with_component_ids
 from aerostrata.llm.tables import document_key, measured, stored
 from aerostrata.operators.lookups import lookup
+from aerostrata.operators.unions import stacked
 
 _SEED = 42
 _SLICE_BYTES = 2**22
@@ -111,29 +111,29 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(votes > len(hashes) // 2).tobytes()
 
 
+def _finer_masks(radius: int, mask: int) -> list[int]:
+    """`covering_masks` for Spark's signed integers."""
+    return np.array(covering_masks(radius, mask % 2**64), np.uint64).view(np.int64).tolist()
+
+
 def _links(nodes: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
     """Links that connect all fingerprints within the radius of each other."""
-    members, masks, found = nodes.withColumn("mask", F.lit(0).cast("long")), [0], []
+    tables = F.lit(_finer_masks(radius, 0)).cast("array<long>")
+    entries, found = nodes.withColumn("mask", F.explode(tables)), []
+    bucket, crowded = ["mask", "bits"], F.col("count") > bucket_rows
     while True:
+        entries = entries.withColumn("bits", F.expr("node & mask"))
+        sizes = entries.groupBy(bucket).count().where("count > 1")
+        shared = lookup(entries, sizes, bucket, "inner")
         # Masks depend on the radius and the depth alone, and each level halves the free bits.
-        finer = [
-            (mask, np.uint64(child).astype(np.int64).item())
-            for mask in masks
-            for child in covering_masks(radius, mask % 2**64)
-        ]
-        tables = F.broadcast(nodes.sparkSession.createDataFrame(finer, "mask long, finer long"))
-        entries = members.join(tables, "mask")
-        entries = entries.selectExpr("finer AS mask", "node & finer AS bits", "node")
-        sizes = entries.groupBy("mask", "bits").count().where("count > 1")
-        crowded = F.col("count") > bucket_rows
-        shared, any_crowded = measured(
-            lookup(entries, sizes, ["mask", "bits"], "inner"), "buckets", F.count_if(crowded)
-        )
+        shared, masks = measured(shared, "buckets", F.collect_set(F.when(crowded, F.col("mask"))))
         found.append(_spanning_links(shared.where(~crowded), radius))
-        if not any_crowded:
-            return reduce(DataFrame.union, found)
-        members = shared.where(crowded).select("mask", "node").distinct()
-        masks = [row.mask for row in members.select("mask").distinct().collect()]
+        if not masks:
+            return stacked(found)
+        finer = [{"mask": old, "finer": new} for old in masks for new in _finer_masks(radius, old)]
+        finer = F.broadcast(nodes.sparkSession.createDataFrame(pa.Table.from_pylist(finer)))
+        entries = shared.where(crowded).join(finer, "mask")
+        entries = entries.selectExpr("node", "finer AS mask").distinct()
 
 
 def _spanning_links(entries: DataFrame, radius: int) -> DataFrame:
