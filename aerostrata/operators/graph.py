@@ -4,93 +4,67 @@ Each pass is written to shared scratch space, so plans stay short and a lost exe
 most the pass it was working on.
 """
 
-from itertools import count
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aerostrata.operators.lookups import lookup
-from aerostrata.sinks.scratch import saved_pass
+from aerostrata.sinks.scratch import counted, materialized
+
+# A few steps of the power iteration share one plan and one write.
+_STEPS_PER_PASS = 6
 
 
 def fewest_hops(edges: DataFrame) -> DataFrame:
     """For every connected pair of different nodes, the `hops` and `first_stop` of the best chain.
 
     Of equally short chains, the one with the smallest first stop counts. The search is
-    breadth-first, and only the pairs found last are extended.
+    breadth-first: a pass extends the pairs found last, and writes only those that are new.
     """
     pair, different = ["origin", "destination"], "origin != destination"
-    links, known = saved_pass(edges.where(different).select(*pair).distinct(), "links")
-    reached = links.withColumns({"hops": F.lit(1), "first_stop": F.col("destination")})
+    links, found = counted(edges.where(different).select(*pair).distinct(), "links")
+    reached = frontier = links.withColumns({"hops": F.lit(1), "first_stop": F.col("destination")})
     onward = links.toDF("via", "destination")
-    best = F.min(F.struct("hops", "first_stop")).alias("best")
-    for hops in count(1):
-        ends = reached.where(F.col("hops") == hops).withColumnRenamed("destination", "via")
-        extended = lookup(ends, onward, ["via"], "inner").withColumn("hops", F.col("hops") + 1)
-        chains = reached.unionByName(extended.where(different).drop("via")).groupBy(*pair).agg(best)
-        reached, size = saved_pass(chains.select(*pair, "best.*"), "hops")
-        if size == known:
-            break
-        known = size
+    best = (F.min("hops") + 1).alias("hops"), F.min("first_stop").alias("first_stop")
+    while found:
+        ends = frontier.withColumnRenamed("destination", "via")
+        chains = lookup(ends, onward, ["via"], "inner").where(different).groupBy(*pair).agg(*best)
+        frontier, found = counted(chains.join(reached, pair, "left_anti"), "hops")
+        reached = reached.unionByName(frontier)
     return reached
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, block_nodes: int = 2000
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The `rank` of every `node` under the positive `weight` of distinct edges; ranks add up to 1.
 
     A node without outgoing edges passes its rank to all nodes alike. That only rescales the
-    result, so the ranks are the normalised solution of `score = 1 + damped inflow`.
-
-    It is found by block Jacobi iteration. Nodes are hashed into blocks of about `block_nodes`,
-    which bounds every task whatever the degrees. A pass follows the `pending` value to its end
-    inside each block, then a join carries over what leaves the blocks. The loop stops when the
-    ranks' total error is provably within `tolerance`.
+    result, so the ranks are the normalised solution of `score = base + damped inflow` for any
+    base. Each pass takes the base that keeps the scores' total, which converges fastest, and the
+    loop stops when the ranks' total error is provably within `tolerance`.
     """
-    ends = edges.select(F.explode(F.array("origin", "destination")).alias("node"))
-    nodes, size = saved_pass(ends.distinct(), "nodes")
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(size // block_nodes + 1))
-
-    shares, _ = saved_pass(_damped_shares(edges, damping), "shares")
-    stays_inside = block_of("origin") == block_of("destination")
-    inner = shares.where(stays_inside).withColumn("block", block_of("origin"))
-    outer = shares.where(~stays_inside).withColumnRenamed("origin", "node")
-    state = nodes.selectExpr("node", "0d AS score", "1d AS pending")
+    ends = edges.selectExpr("stack(2, origin, double(weight), destination, 0d) AS (node, outflow)")
+    nodes, size = counted(ends.groupBy("node").agg(F.sum("outflow").alias("outflow")), "nodes")
+    if not size:
+        return nodes.toDF("node", "rank")
+    share = (F.col("weight") * damping / F.col("outflow")).alias("share")
+    shares = lookup(edges.withColumnRenamed("origin", "node"), nodes, ["node"], "inner")
+    shares = materialized(shares.select("node", "destination", share), "shares")
+
+    def step(scores: DataFrame, start: DataFrame) -> DataFrame:
+        inflow = lookup(shares, scores, ["node"], "inner")
+        inflow = inflow.selectExpr("destination AS node", "share * score AS score")
+        summed = start.unionByName(inflow, allowMissingColumns=True).groupBy("node")
+        return summed.agg(*(F.sum(name).alias(name) for name in ("score", "before", "outflow")))
+
+    scores, base = nodes.withColumn("score", F.lit(1.0)), 1 - damping
+    shrinking = damping**_STEPS_PER_PASS
     while True:
-        in_blocks = state.withColumn("block", block_of("node"))
-        settled, _ = saved_pass(_settled(in_blocks, inner), "ranks")
-        leaving = lookup(outer, settled, ["node"], "inner")
-        parts = settled.selectExpr("node", "score", "0d AS pending").union(
-            leaving.selectExpr("destination", "0d", "share * passing")
-        )
-        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("score", "pending")]
-        total = parts.agg(*sums).first()
-        if 2 * total.pending <= tolerance * (1 - damping) * total.score:
-            return settled.select("node", (F.col("score") / total.score).alias("rank"))
-        state = parts.groupBy("node").agg(*sums)
-
-
-def _damped_shares(edges: DataFrame, damping: float) -> DataFrame:
-    """Each edge's `share` of the value that passes through its origin."""
-    outflow = edges.groupBy("origin").agg(F.sum("weight").alias("outflow"))
-    share = F.col("weight") * damping / F.col("outflow")
-    return lookup(edges, outflow, ["origin"]).select("origin", "destination", share.alias("share"))
-
-
-def _settled(state: DataFrame, shares: DataFrame) -> DataFrame:
-    """Per node, its new score and the value `passing` through it until its block has none left."""
-
-    def solve(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        position = pd.Index(nodes["node"]).get_indexer
-        system = np.eye(len(nodes))
-        system[position(links["destination"]), position(links["origin"])] -= links["share"].values
-        passing = np.linalg.solve(system, nodes["pending"])
-        return nodes[["node"]].assign(score=nodes["score"] + passing, passing=passing)
-
-    blocks = state.groupBy("block").cogroup(shares.groupBy("block"))
-    return blocks.applyInPandas(solve, "node string, score double, passing double")
+        start = scores.withColumns({"before": F.col("score"), "score": F.lit(base)})
+        for _ in range(_STEPS_PER_PASS):
+            scores = step(scores, start)
+        sums = Observation()
+        terms = ("sum(score)", "sum(if(outflow > 0, score, 0))", "sum(abs(score - before))")
+        scores = materialized(scores.observe(sums, *map(F.expr, terms)), "ranks")
+        total, passed_on, change = sums.get.values()
+        if 2 * change * shrinking <= tolerance * (1 - shrinking) * total:
+            return scores.select("node", (F.col("score") / total).alias("rank"))
+        base = (total - damping * passed_on) / size

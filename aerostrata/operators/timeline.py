@@ -22,13 +22,11 @@ from aerostrata.sinks.scratch import counted
 
 # A task scans this many rows in about a second, which is less than slicing them would take.
 ROWS_PER_SLICE = 250_000
-_MOST_SPANS = 2000
 _SLICE = "_slice"
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], time: str, spans: int) -> DataFrame:
     """Partition the rows by `_SLICE`: their key and the number of their span of time."""
-    spans = min(spans, _MOST_SPANS)
     cutter = QuantileDiscretizer(
         numBuckets=spans, relativeError=0.1 / spans, inputCol="_tick", outputCol="_span"
     )

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from aerostrata.session import is_local
 from aerostrata.sinks.files import Folder
 
-# Up to this many rows, a shuffle takes longer to schedule than the work that it would share out.
-ROWS_FOR_ONE_TASK = 20_000
-
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -46,9 +43,3 @@ def counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     tally = Observation()
     stored = materialized(rows.observe(tally, F.count("*").alias("rows")), purpose)
     return stored, tally.get["rows"]
-
-
-def saved_pass(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """Like `counted`, for one of the many passes of a loop."""
-    stored, size = counted(rows, purpose)
-    return stored.coalesce(1) if size <= ROWS_FOR_ONE_TASK else stored, size

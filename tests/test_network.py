@@ -1,5 +1,6 @@
 """Graph searches and connection reports, against brute force."""
 
+import re
 from collections import Counter
 from datetime import timedelta
 from itertools import count
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 
 from aerostrata import plain_sql
+from aerostrata.operators import graph
 from aerostrata.operators.graph import fewest_hops, page_rank
 from aerostrata.reports import network
 from aerostrata.sinks import scratch
@@ -18,13 +20,6 @@ LEG_SCHEMA = "flight_id string, origin string, destination string, departure_dat
 EDGE_SCHEMA = "origin string, destination string, weight bigint"
 
 
-@pytest.fixture(params=["one task", "many tasks"])
-def any_layout(request, monkeypatch):
-    """Run a test as it is, and again as if its passes were too large for one task."""
-    if request.param == "many tasks":
-        monkeypatch.setattr(scratch, "ROWS_FOR_ONE_TASK", 0)
-
-
 def random_legs(seed: int, size: int, hours: int) -> list[tuple]:
     pick = Random(seed)
     routes = (pick.sample("HHHABCDE", 2) for _ in range(size))
@@ -49,20 +44,27 @@ def power_iteration(weights: Counter, damping: float = 0.85) -> dict[str, float]
     return dict(zip(nodes, ranks))
 
 
-def test_fewest_hops_follow_direction_and_prefer_the_smallest_first_stop(any_layout):
+def test_fewest_hops_follow_direction_and_prefer_the_smallest_first_stop():
     edges = frame("origin string, destination string", ["AC", "AB", "AB", "BD", "CD", "DA", "EE"])
     expected = "AB1B AC1C AD2B BD1D BA2D BC3D CD1D CA2D CB3D DA1A DB2A DC2A".split()
     found = ["".join(map(str, row)) for row in fewest_hops(edges).collect()]
     assert sorted(found) == sorted(expected)
 
 
-def test_page_rank_across_blocks_reaches_its_tolerance():
+def test_page_rank_reaches_its_tolerance_by_joins_alone(monkeypatch, capsys):
+    def explained(rows, purpose):
+        rows.explain()
+        return scratch.materialized(rows, purpose)
+
+    monkeypatch.setattr(graph, "materialized", explained)
     weights = Counter([leg[1:3] for leg in random_legs(1, 40, 30)] + [("A", "dead end")])
     edges = frame(EDGE_SCHEMA, [(*edge, weight) for edge, weight in weights.items()])
-    ranks = dict(page_rank(edges, damping=0.3, tolerance=1e-3, block_nodes=4).collect())
+    ranks = dict(page_rank(edges, damping=0.3, tolerance=1e-3).collect())
     exact = power_iteration(weights, damping=0.3)
     assert ranks.keys() == exact.keys()
     assert sum(abs(ranks[node] - exact[node]) for node in exact) <= 1e-3
+    plans = capsys.readouterr().out
+    assert "Join" in plans and not re.search("Python|Pandas|Arrow|Coalesce|SinglePartition", plans)
 
 
 def test_airport_importance_is_the_fixed_point(spark, awkward_bronze):
@@ -87,7 +89,7 @@ def test_onward_connections_equal_a_comparison_of_all_pairs():
     assert bag(network.onward_connections(frame(LEG_SCHEMA, legs))) == bag(map(compared, legs))
 
 
-def test_timed_journeys_equal_a_search_over_all_pairs(any_layout):
+def test_timed_journeys_equal_a_search_over_all_pairs():
     legs = random_legs(3, 90, 900)
     fewest = {leg: 1 for leg in legs if leg[2] == "E"}
     for length in count(2):
