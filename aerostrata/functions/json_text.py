@@ -12,13 +12,16 @@ and `plain_value` cuts their values out, which costs much less than parsing them
 
 import re
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aerostrata.functions.numbers import decimal_number
 
-_END_MARKER = "end-5f0c9e71"
+# Drawn anew by each process, so that no sender can forge it.
+_END_MARKER = uuid4().hex
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A JSON string without spaces, separators or escapes, or a JSON number without an exponent.
 _PLAIN_VALUE = r'(?:"[\w.-]*+"|-?(?:0|[1-9]\d*+)(?:\.\d++)?)'
@@ -74,11 +77,18 @@ def _typed_field(text: Column, name: str) -> Column:
 
 
 def json_scalar(text: Column, members: Column, name: str) -> Column:
-    """The text of a string, number or boolean field; null for one that is missing or nested."""
+    """The text of a string, number or boolean field; null for one that is missing or nested.
+
+    The parser respells numbers, so what looks like one is read again with all numbers in quotes.
+    """
     value = members[name]
     looks_nested = value.startswith("{") | value.startswith("[")
-    return F.when(~looks_nested, value).when(
-        F.schema_of_variant(_typed_field(text, name)) == "STRING", value
+    up_to_a_number = rf'\G((?:[^"\d-]++|{_STRING})*+)([-+.\deE]++)'
+    as_sent = F.from_json(F.regexp_replace(text, up_to_a_number, '$1"$2"'), "map<string, string>")
+    return (
+        F.when(value.rlike(r'^"?-?(\d|Infinity)'), as_sent[name])
+        .when(~looks_nested | value.isNull(), value)
+        .when(F.schema_of_variant(_typed_field(text, name)) == "STRING", value)
     )
 
 

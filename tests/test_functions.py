@@ -1,6 +1,7 @@
 """Column expressions on the edges of what they accept. The broken text is made up for the tests."""
 
 import json
+import runpy
 from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
@@ -184,3 +185,28 @@ def test_long_texts_are_read_to_their_end():
     assert_gives(lambda sent: json_text.json_members(sent)["a"], cases)
     [found] = applied(json_text.json_member_types, [document]).values()
     assert dict(found) == {"note": "string", "a": "number"}
+
+
+def test_a_number_keeps_its_text_wherever_it_stands():
+    def field(document):
+        return json_text.json_scalar(document, json_text.json_members(document), "a")
+
+    numbers = ("1.50", "12345678.5", "-0", "1E+2", "1e999")
+    layouts = ('{"a": %s}', '{"b": [-2.0, true, "3 \\" 4"], "a":%s , "c": null}')
+    cases = {layout % number: number for layout in layouts for number in numbers}
+    assert_gives(field, cases | {'{"a": "7 up"}': "7 up"})
+
+
+def test_the_end_marker_is_another_one_in_every_process():
+    marker = runpy.run_path(json_text.__file__)["_END_MARKER"]
+    forged = [f'{{"amount":5}},{{"{marker}":""}}] junk', f'5,"{marker}"] junk']
+    assert_gives(json_text.json_members, refused(*forged))
+    assert_gives(json_text.is_json, dict.fromkeys(forged, False))
+
+
+def test_json_beyond_the_parsers_limits_counts_as_malformed():
+    def with_unused(levels: int, digits: int) -> str:
+        return '{"a": 1, "b": ' + "[" * levels + "9" * digits + "]" * levels + "}"
+
+    cases = {with_unused(900, 900): True, with_unused(1001, 1): False, with_unused(1, 1100): False}
+    assert_gives(json_text.is_json, cases)
