@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 
 # Hashing needs no pass to list the categories, and gives unseen ones a neutral weight.
 _HASHED_FEATURES = 2**14
-_MAX_ITERATIONS = 20
+# A fit goes on until its loss improves by less than this share, however long that takes.
+_UNTIL_CONVERGED = {"tol": 1e-6, "maxIter": 2**31 - 1}
 _SCORE_DECIMALS = 4
 
 
@@ -37,6 +38,7 @@ class ModelRun:
 
     def __init__(self, warehouse: Warehouse, name: str):
         self._name = name
+        self._fit: dict[str, int] = {}
         run = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
         self.folder = Folder(warehouse.spark, warehouse.path(f"models/{name}/{run}"))
 
@@ -52,6 +54,7 @@ class ModelRun:
 
     def report(self, figures: Mapping[str, Any]) -> None:
         """Log the run's quality figures and store them beside the model."""
+        figures = {**figures, **self._fit}
         log.info("%s: %s", self._name, figures)
         self.folder.write_text("report.json", json.dumps(figures, indent=2))
 
@@ -60,7 +63,7 @@ class ModelRun:
     ) -> DataFrame:
         """Learn a boolean from the cases that `trains` selects; give the others a `probability`."""
         learner = LogisticRegression(
-            maxIter=_MAX_ITERATIONS, regParam=0.003, standardization=False, family="binomial"
+            regParam=0.003, standardization=False, family="binomial", **_UNTIL_CONVERGED
         )
         probability = vector_to_array(F.col("probability"))[1]
         scored = self._score(cases, label, features, trains, learner, probability, untrained=0.5)
@@ -72,7 +75,7 @@ class ModelRun:
     ) -> DataFrame:
         """Learn a number from the cases that `trains` selects; give the others an `estimate`."""
         learner = LinearRegression(
-            maxIter=_MAX_ITERATIONS, regParam=0.00005, standardization=False, solver="l-bfgs"
+            regParam=0.00005, standardization=False, solver="l-bfgs", **_UNTIL_CONVERGED
         )
         prediction = F.col("prediction")
         return self._score(cases, label, features, trains, learner, prediction, untrained=0.0)
@@ -97,7 +100,9 @@ class ModelRun:
         hasher = FeatureHasher(
             inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
         )
-        model = self.saved(Pipeline(stages=[hasher, learner]).fit(training))
+        fitted = Pipeline(stages=[hasher, learner]).fit(training)
+        self._fit = {"iterations": fitted.stages[-1].summary.totalIterations}
+        model = self.saved(fitted)
         scores = model.transform(later).select(*cases.columns, "label", estimate.alias("estimate"))
         return self.stored(scores, "scores")
 

@@ -17,6 +17,7 @@ from tests.support import (
     bag,
     booking,
     check_in,
+    deliver,
     payment,
     planned_flight,
     run_sql,
@@ -24,6 +25,8 @@ from tests.support import (
     write_bronze,
 )
 
+LATE_DAY = "2025-06-01"
+LATER = {"d_d": LATE_DAY, "booking_date": "2025-05-01"}
 _OPERATES = "status IS DISTINCT FROM 'CANCELLED'"
 _FARES = """
     SELECT booking_id, flight_price_ils::DOUBLE / passenger_count AS fare_ils FROM gold_booking
@@ -100,7 +103,8 @@ def test_classifiers_rank_later_cases(spark, large_bronze, large_warehouse, mode
     hits, misses = scored.hit.sum(), (~scored.hit).sum()
     area = (scored.chance.rank()[scored.hit].sum() - hits * (hits + 1) / 2) / (hits * misses)
     assert area >= least and scored.chance.between(0, 1).all()
-    assert last_run(large_warehouse, name)[1]["roc_auc"] == pytest.approx(area, abs=0.001)
+    _, report = last_run(large_warehouse, name)
+    assert report["roc_auc"] == pytest.approx(area, abs=0.001) and report["iterations"] > 0
 
 
 def test_check_ins_of_scored_bookings_change_no_probability(spark, awkward_bronze, tmp_path):
@@ -113,6 +117,40 @@ def test_check_ins_of_scored_bookings_change_no_probability(spark, awkward_bronz
     assert chances[0] == pytest.approx(chances[1])
 
 
+@pytest.mark.parametrize(
+    ("model", "feed", "answer"),
+    [
+        (predictions.fare_model, "raw_flight_booking", booking(10009, **LATER, price="999")),
+        (
+            predictions.flight_delay_model,
+            "raw_updates",
+            update("Delayed", "09:00", departure_date=LATE_DAY, new_departure_date="2025-06-02"),
+        ),
+        (
+            predictions.flight_demand_forecast,
+            "raw_flight_booking",
+            booking(10010, d_d=LATE_DAY, booking_date="2025-05-30"),
+        ),
+    ],
+)
+def test_the_answer_to_a_scored_case_changes_no_score(spark, tmp_path, model, feed, answer):
+    past = {"flight_number": "QV2", "new_departure_date": "2025-03-11"}
+    bronze = write_bronze(
+        tmp_path,
+        raw_flight_booking=[booking(), booking(10002, price="70"), booking(10009, **LATER)],
+        raw_payments=[payment(number) for number in (10001, 10002, 10009)],
+        raw_flight_schedule=[
+            planned_flight(),
+            planned_flight(flightnumber="QV2", airline="Other"),
+            planned_flight(departuredate=LATE_DAY),
+        ],
+        raw_updates=[update(), update(**past), update(departure_date=LATE_DAY)],
+    )
+    [before] = model(spark, bronze).collect()
+    [after] = model(spark, deliver(bronze, **{feed: [answer]})).collect()
+    assert after[-2] != before[-2] and after[-1] == pytest.approx(before[-1])
+
+
 def test_fares_beat_the_median_fare(spark, large_bronze, large_warehouse):
     fares = predictions.fare_model(spark, large_bronze, large_warehouse).toPandas()
     training = f"SELECT median(fare_ils) FROM ({_FARES} AND booking_date < '2025-04-15')"
