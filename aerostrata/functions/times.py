@@ -67,6 +67,12 @@ def repaired_day(text: Column) -> Column:
     )
 
 
+def with_dashed_day(text: Column) -> Column:
+    """Respell a leading 'dd/MM/yyyy' or 'yyyy/MM/dd' as 'yyyy-MM-dd', and keep the rest."""
+    year_first = F.regexp_replace(text, r"^\s*(\d\d)/(\d\d)/(\d{4})", "$3-$2-$1")
+    return F.regexp_replace(year_first, r"^\s*(\d{4})/(\d\d)/(\d\d)", "$1-$2-$3")
+
+
 def time_of_day(text: Column, *, twelve_hour: bool = False) -> Column:
     """The interval since midnight for 'H:mm' and, if allowed, 'h:mm AM' or 'h:mm PM'."""
     clock = trimmed(text)

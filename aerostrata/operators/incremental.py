@@ -1,12 +1,16 @@
 """The row logic of incremental loads: watermarks, key checks and comparisons of versions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Per column, an SQL aggregate that gives the same result when applied in stages, as `sum(x)` does.
+Combiners = Mapping[str, str]
 
 
 class RepeatedKeyError(ValueError):
@@ -29,6 +33,42 @@ def join_on_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: s
     return rows.join(wanted, same, how)
 
 
+def combined(rows: DataFrame, keys: Sequence[str], combiners: Combiners) -> DataFrame:
+    """Reduce rows to one per key, keeping the type of every combined column."""
+    totals = (F.expr(sql).cast(rows.schema[n].dataType).alias(n) for n, sql in combiners.items())
+    return rows.groupBy(*keys).agg(*totals)
+
+
+def overlay_sql(
+    layers: Sequence[str], schema: StructType, keys: Sequence[str], combiners: Combiners
+) -> str:
+    """A query for one row per key of some relations, oldest first, that are each unique on it.
+
+    A column without a combiner takes its newest value. The oldest layer is the largest, and only
+    those of its rows that a later one touches are regrouped.
+    """
+    oldest, *later = (f"SELECT *, {age} AS _age FROM {layer}" for age, layer in enumerate(layers))
+    if not later:
+        return f"SELECT * FROM {layers[0]}"
+    same_key = " AND ".join(f"oldest.`{key}` <=> later.`{key}`" for key in keys)
+
+    def value(name: str) -> str:
+        total = combiners.get(name, f"max_by(`{name}`, _age)")
+        typed = f"CAST({total} AS {schema[name].dataType.simpleString()}) AS `{name}`"
+        return f"`{name}`" if name in keys else typed
+
+    return f"""
+        WITH oldest AS ({oldest}), later AS ({" UNION ALL ".join(later)})
+        SELECT * EXCEPT (_age) FROM oldest ANTI JOIN later ON {same_key}
+        UNION ALL
+        SELECT {", ".join(map(value, schema.names))}
+        FROM (
+            SELECT * FROM oldest SEMI JOIN later ON {same_key} WHERE {bool(combiners)}
+            UNION ALL SELECT * FROM later
+        )
+        GROUP BY ALL"""
+
+
 def newer_than(
     rows: DataFrame, stored: DataFrame, time: str, lookback: timedelta = timedelta(0)
 ) -> DataFrame:

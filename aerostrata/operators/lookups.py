@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A million booking numbers or flight keys take under 100 MB on every executor.
 MOST_BROADCAST_KEYS = 1_000_000
+# The most keys that are spelled out in a filter.
+MOST_LISTED_KEYS = 2_000
 
 
 def lookup(
@@ -36,6 +38,15 @@ def narrowed(history: DataFrame, increment: DataFrame, size: int, key: str) -> D
     return history.join(wanted, own_key == F.col("_wanted"), "left_semi")
 
 
+def pruned(history: DataFrame, increment: DataFrame, key: str) -> DataFrame:
+    """Like `narrowed`, but a few keys reach the scan, which skips what cannot hold them."""
+    keys = increment.select(key).distinct()
+    listed = [value for (value,) in keys.take(MOST_LISTED_KEYS + 1)]
+    if len(listed) > MOST_LISTED_KEYS:
+        return narrowed(history, keys, keys.count(), key)
+    return history.where(F.col(key).isin(listed))
+
+
 def backfill(
     rows: DataFrame, candidates: DataFrame, key: str, column: str, placeholder: str
 ) -> DataFrame:

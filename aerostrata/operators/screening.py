@@ -33,12 +33,18 @@ def unreadable(raw: str, parsed: str) -> Column:
 def with_parsed(rows: DataFrame, *steps: Columns) -> DataFrame:
     """Add the last step's columns, computing each once per row; a step may use earlier ones.
 
+    The first step may also respell given columns for the later ones; the result has them as given.
+
     The optimizer pushes a filter below a projection by copying the projected expression into
     it, which would parse the same text again for every condition. It cannot push a filter below
     the generator that produces the column, so the results pass through a one-row generator.
     """
-    parsed = reduce(lambda frame, step: frame.withColumns(dict(step)), steps, rows)
-    return parsed.select(*rows.columns, F.inline(F.array(F.struct(*steps[-1]))))
+    shadowed = {name: f"_given_{name}" for name in rows.columns if name in steps[0]}
+    saved = {copy: F.col(name) for name, copy in shadowed.items()}
+    first = rows.withColumns({**steps[0], **saved})
+    parsed = reduce(lambda frame, step: frame.withColumns(dict(step)), steps[1:], first)
+    given = (F.col(shadowed[n]).alias(n) if n in shadowed else n for n in rows.columns)
+    return parsed.select(*given, F.inline(F.array(F.struct(*steps[-1]))))
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,7 @@ from aerostrata.functions.numbers import HOME_CURRENCY, converted
 from aerostrata.functions.times import HOUR, MINUTE, elapsed, midnight, ticks
 from aerostrata.operators.dedup import greatest_per_key
 from aerostrata.operators.lookups import lookup
+from aerostrata.operators.unions import stacked
 from aerostrata.plans.silver import payment_summary, with_booked_seats
 
 CANCELLED = "CANCELLED"
@@ -118,6 +119,22 @@ def with_booking_day_rate(bookings: DataFrame, rates: DataFrame) -> DataFrame:
     return lookup(dated, daily_rates(rates), ["currency_type", "change_date"])
 
 
+def touched_bookings(added: Read, fact: DataFrame) -> DataFrame:
+    """The `booking_id` of every booking whose row in `fact` the `added` silver rows bear on."""
+    rates = added("silver_coin_change", "currency_type", "change_date").distinct()
+    flights = added("silver_flight_schedule", "flight_id").distinct()
+    day, currency = midnight(F.col("booking_date")), F.col("original_currency_type")
+    dated = fact.withColumns({"change_date": day, "currency_type": currency})
+    mentions = [
+        added("silver_flight_booking"),
+        added("silver_payments"),
+        numbered_check_ins(added("silver_check_in")),
+        lookup(dated, rates, rates.columns, "left_semi"),
+        lookup(fact, flights, flights.columns, "left_semi"),
+    ]
+    return stacked(rows.select("booking_id") for rows in mentions).dropna().distinct()
+
+
 def booking_fact(read: Read, columns: Sequence[str] = BOOKING_COLUMNS) -> DataFrame:
     """Each booking with its price in ILS, payment count, first check-in and lead times.
 

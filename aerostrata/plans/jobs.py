@@ -111,7 +111,9 @@ def gold_booking(
 
 
 def _table_size(name: str, rows: DataFrame) -> DataFrame:
-    copies = rows.groupBy(*rows.columns).count()
+    # A merge has already proved its rows unique.
+    is_unique = MODELS[name].write_mode == "merge"
+    copies = rows.selectExpr("1L AS count") if is_unique else rows.groupBy(*rows.columns).count()
     return copies.agg(
         F.lit(name).alias("model"),
         F.lit(name.split("_")[0]).alias("layer"),

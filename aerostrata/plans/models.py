@@ -19,8 +19,9 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 class SilverModel:
     """A table that grows by the cleaned rows of its source's new deliveries.
 
-    `finish` takes the cleaned rows, then the named columns of each parent. A `distinct` table
-    holds no row twice. Unless a model `reshapes`, finishing only adds columns to each row.
+    `finish` takes the cleaned rows, then the named columns of each parent, the first of which it
+    joins on. A `distinct` table holds no row twice. Unless a model `reshapes`, finishing only adds
+    columns to each row.
     """
 
     name: str
@@ -51,13 +52,24 @@ class Watermark:
     columns: tuple[str, ...]
 
 
+@dataclass(frozen=True)
+class Changes:
+    """Limits a refresh to the keys that are `touched` by the rows added to some silver `tables`.
+
+    `touched` takes a `gold.Read` for those rows, and the model's stored rows.
+    """
+
+    tables: tuple[str, ...]
+    touched: Callable[[gold.Read, DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class DerivedModel:
     """A table computed from other tables: merged on `key`, or replaced in full without one.
 
-    `compute` takes a `gold.Read` for the parents and the columns wanted. A parent's row that
-    has the key may only contribute to the row of that key. `flags` are boolean columns that are
-    not stored; a refresh reports how often each is set.
+    `compute` takes a `gold.Read` for the parents and the columns wanted. The first parent decides
+    which keys there are, and a parent's row that has the key may only contribute to the row of that
+    key. `flags` are boolean columns that are not stored; a refresh reports how often each is set.
     """
 
     name: str
@@ -66,6 +78,7 @@ class DerivedModel:
     columns: tuple[str, ...] = ("*",)
     key: str | None = None
     watermark: Watermark | None = None
+    changes: Changes | None = None
     flags: tuple[str, ...] = ()
 
     @property
@@ -86,6 +99,12 @@ def _snapshot(
 
 
 Model = SilverModel | DerivedModel
+_BOOKING_INPUTS = (
+    "silver_flight_booking",
+    "silver_payments",
+    "silver_check_in",
+    "silver_coin_change",
+)
 
 # A table reads only tables of earlier stages, so those of one stage can be built side by side.
 STAGES: tuple[tuple[Model, ...], ...] = (
@@ -147,19 +166,14 @@ STAGES: tuple[tuple[Model, ...], ...] = (
     (
         DerivedModel(
             "gold_booking",
-            (
-                "silver_flight_booking",
-                "silver_payments",
-                "silver_check_in",
-                "silver_coin_change",
-                "gold_flights",
-            ),
+            (*_BOOKING_INPUTS, "gold_flights"),
             gold.booking_fact,
             gold.BOOKING_COLUMNS,
             key="booking_id",
             watermark=Watermark(
                 "silver_flight_booking", "booking_date", ("booking_id", *gold.BOOKING_VERSION)
             ),
+            changes=Changes((*_BOOKING_INPUTS, "silver_flight_schedule"), gold.touched_bookings),
             flags=("price_without_rate",),
         ),
     ),

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.operators.incremental import join_on_keys, newer_than
-from aerostrata.operators.lookups import narrowed
-from aerostrata.operators.screening import Screening
+from aerostrata.operators.lookups import lookup, narrowed
+from aerostrata.operators.screening import Rules, Screening
 from aerostrata.plans.gold import Read
 from aerostrata.plans.models import (
     GOLD_TABLES,
@@ -29,15 +29,20 @@ from aerostrata.session import run_together
 from aerostrata.sinks.database import Database
 from aerostrata.sinks.files import Folder
 from aerostrata.sinks.scratch import counted, materialized, scratch_folder
-from aerostrata.sinks.table import Table, in_even_files
+from aerostrata.sinks.table import Table
 from aerostrata.sources.bronze import Bronze
 from aerostrata.sources.declared import BATCH
+from aerostrata.sources.files import FILES_PER_STEP
 
 log = logging.getLogger(__name__)
 
 LOAD_RUN = "load_run"
 # The note of the last version that changed a table's rows, as opposed to only moving them.
 _BUILT_IN = "built_in"
+# The note of the silver versions up to which a table is known to miss nothing.
+_REFLECTS = "reflects"
+# What a silver table keeps beside its rows.
+LOADED_FILES, REJECTED_LINES = "loaded_files", "rejected_lines"
 
 
 @dataclass
@@ -61,9 +66,11 @@ class Warehouse:
     table or report can be had straight from bronze, and gets cheaper as more is stored.
 
     Without a `location`, tables go to a new folder in the shared scratch space. `lookback` is
-    how far behind the watermark a refresh of the booking fact starts. With `lineage`, stored
-    rows also name their `batch`, if they have one, and the `load_run` that wrote them. With
+    how far behind the watermark a refresh of the booking fact starts; with `changed_keys` it
+    redoes exactly the bookings that new silver rows touch instead. With `lineage`, stored rows
+    also name their `batch`, if they have one, and the `load_run` that wrote them. With
     `repair_days`, the topics' departure days are respelled before flight keys are made of them.
+    `bronze_expires` says that loaded files are removed on purpose and never come back.
     """
 
     def __init__(
@@ -72,15 +79,19 @@ class Warehouse:
         location: str | None = None,
         *,
         lookback: timedelta = timedelta(0),
+        changed_keys: bool = False,
         lineage: bool = False,
         repair_days: bool = False,
+        bronze_expires: bool = False,
     ):
         self.spark = bronze.spark
         self.bronze = bronze
         self._location = location
         self._lookback = lookback
+        self._changed_keys = changed_keys
         self._lineage = lineage
         self._repair_days = repair_days
+        self._bronze_expires = bronze_expires
 
     @classmethod
     def open(cls, spark: SparkSession, bronze_dir: str, location: str | None = None) -> "Warehouse":
@@ -120,7 +131,7 @@ class Warehouse:
     def screening(self, name: str, carry: Sequence[str] = ()) -> Screening:
         """A silver model's verdicts on all rows of its source."""
         model = MODELS[name]
-        return self._screen(model, self.bronze.read(model.source.name, to_parse=True), carry)
+        return self.screen(model, self.bronze.read(model.source.name, to_parse=True), carry)
 
     def register_views(self, names: Collection[str] = STANDARD_BUILD) -> None:
         """Make the tables, as they are now, available to `spark.sql` under their names."""
@@ -161,16 +172,46 @@ class Warehouse:
             reports.write_text(report_name, json.dumps(list(map(asdict, outcomes)), indent=2))
         return outcomes
 
+    def screen(
+        self, model: SilverModel, raw: DataFrame, carry: Sequence[str], rules: Rules | None = None
+    ) -> Screening:
+        """Judge raw rows as a build of this warehouse does, by the model's own or other rules."""
+        if self._repair_days and model.source.topic:
+            raw = with_repaired_departure_day(raw)
+        return (rules or model.rules()).screen(raw, carry)
+
+    def screened_rows(
+        self, model: SilverModel, raw: DataFrame, table: Table, rules: Rules | None = None
+    ) -> DataFrame:
+        """The rows to add to a silver table, together with those for its quarantine."""
+        carry = [BATCH] if self._has_lineage(table) and model.source.batched else []
+        screening = self.screen(model, raw, carry, rules)
+        if model.reshapes:
+            rows = model.finished(screening.accepted, self.rows)
+            if model.distinct and table.exists:
+                rows = join_on_keys(rows, table.read(), rows.columns, "left_anti")
+            return rows.unionByName(screening.evidence, allowMissingColumns=True)
+        if not (model.parents and table.exists):
+            return model.finished(screening.marked, self.rows)
+        new, size = counted(screening.marked, "new")
+        return model.finished(
+            new, lambda name, key, *rest: narrowed(self.rows(name, key, *rest), new, size, key)
+        )
+
+    def stamped(self, rows: DataFrame, table: Table) -> tuple[DataFrame, dict[str, Any]]:
+        """The rows as the table's next write stores them, and the notes that identify it."""
+        run = table.notes.get(LOAD_RUN, 0) + 1
+        stamped = rows.withColumn(LOAD_RUN, F.lit(run)) if self._has_lineage(table) else rows
+        return stamped, {LOAD_RUN: run, _BUILT_IN: table.version + 1}
+
+    def _has_lineage(self, table: Table) -> bool:
+        return self._lineage or (table.exists and LOAD_RUN in table.columns)
+
     def _stored(self, name: str, columns: Sequence[str]) -> DataFrame | None:
         if self._location is None or not (table := self.table(name)).exists:
             return None
         return table.read().select(*columns) if columns else table.read().drop(BATCH, LOAD_RUN)
 
-    def _screen(self, model: SilverModel, raw: DataFrame, carry: Sequence[str]) -> Screening:
-        if self._repair_days and model.source.topic:
-            raw = with_repaired_departure_day(raw)
-        return model.rules().screen(raw, carry)
-
     def _refresh(self, outcome: Outcome, scope: Column | None, afresh: bool) -> None:
         model, started = MODELS[outcome.model], time.monotonic()
         try:
@@ -190,51 +231,79 @@ class Warehouse:
             log.info("%s", outcome)
 
     def _append_deliveries(self, model: SilverModel, table: Table) -> dict[str, Any]:
-        self.bronze.check_schema(model.source.name)
-        loaded = table.notes.get("deliveries", [])
-        deliveries, raw = self.bronze.new_deliveries(model.source.name, loaded)
-        if deliveries or not table.exists:
-            rows, notes = self._stamped(self._screened_rows(model, raw, table), table)
-            table.append_screened(rows, {**notes, "deliveries": loaded + deliveries})
-        return {"new_deliveries": len(deliveries), "quarantined": table.rows_quarantined}
-
-    def _screened_rows(self, model: SilverModel, raw: DataFrame, table: Table) -> DataFrame:
-        """The rows to add to a silver table, together with those for its quarantine."""
-        carry = [BATCH] if self._lineage and model.source.batched else []
-        screening = self._screen(model, raw, carry)
-        if not model.reshapes:
-            return model.finished(screening.marked, self.rows)
-        rows = model.finished(screening.accepted, self.rows)
-        if model.distinct and table.exists:
-            rows = join_on_keys(rows, table.read(), rows.columns, "left_anti")
-        return rows.unionByName(screening.evidence, allowMissingColumns=True)
+        name, files, rejected = model.source.name, 0, 0
+        while True:
+            loaded = table.read_beside(LOADED_FILES)
+            delivery = self.bronze.next_delivery(name, loaded, self._bronze_expires)
+            if delivery.names or not table.exists:
+                beside = {LOADED_FILES: delivery.listing}
+                if delivery.rejected is not None:
+                    beside[REJECTED_LINES], lines = counted(delivery.rejected, "rejected")
+                    rejected += lines
+                with self.bronze.explaining_mismatches(name):
+                    rows = self.screened_rows(model, delivery.rows, table)
+                    table.append_screened(*self.stamped(rows, table), beside=beside)
+            files += len(delivery.names)
+            if len(delivery.names) < FILES_PER_STEP:
+                set_aside = {"quarantined": table.rows_quarantined, REJECTED_LINES: rejected}
+                return {"new_deliveries": files, **set_aside}
+
+    def _built_in(self, names: Collection[str]) -> dict[str, int | None]:
+        return {name: self.table(name).notes.get(_BUILT_IN) for name in names}
 
     def _recompute(self, model: DerivedModel, table: Table, scope: Column | None) -> dict[str, Any]:
-        versions = {parent: self.table(parent).notes.get(_BUILT_IN) for parent in model.parents}
+        by_changes = bool(self._changed_keys and model.changes)
+        by_watermark = bool(model.watermark and not by_changes)
+        versions = self._built_in(model.changes.tables if by_changes else model.parents)
         inputs = {
             "parents": versions,
             "scope": model.key and str(scope),
-            "lookback": model.watermark and str(self._lookback),
+            "lookback": by_watermark and str(self._lookback),
         }
         if all(versions.values()) and table.notes.get("inputs") == inputs:
             return {}
-        read = self._increment(model, table) if model.watermark and table.exists else self.rows
-        rows, notes = self._stamped(model.compute(read, model.columns + model.flags), table)
+        if by_changes:
+            read = self._changed(model, table)
+        else:
+            read = self._increment(model, table) if by_watermark and table.exists else self.rows
+        rows, notes = self.stamped(model.compute(read, model.columns + model.flags), table)
+        notes["inputs"] = inputs
         if model.key and scope is not None:
             rows = rows.where(scope)
-        if model.watermark:
-            # Later merges mostly replace recent rows, and rewrite only the files they are in.
-            rows = in_even_files(rows, together=F.col(model.watermark.time).cast("date"))
+        elif by_changes and all(versions.values()):
+            notes[_REFLECTS] = versions
         flagged = Observation()
         if model.flags:
             counts = (F.count_if(flag).alias(flag) for flag in model.flags)
             rows = rows.observe(flagged, *counts).drop(*model.flags)
         if model.key:
-            table.merge(rows, [model.key], {**notes, "inputs": inputs})
+            table.merge(rows, [model.key], notes)
         else:
-            table.replace(rows, {**notes, "inputs": inputs})
+            table.replace(rows, notes)
         return flagged.get if model.flags else {}
 
+    def _changed(self, model: DerivedModel, table: Table) -> Read:
+        """Gives the parents' rows for the touched keys, or for all if the table may miss others."""
+        since, keys, size = table.notes.get(_REFLECTS), None, 0
+
+        def added(name: str, *columns: str) -> DataFrame:
+            return self.table(name).appended_since(since[name]).select(*columns or "*")
+
+        def read(name: str, *columns: str) -> DataFrame:
+            if name not in model.changes.tables:
+                # Its stored rows may lag behind the silver versions that this refresh records.
+                return self.recomputed(name, *columns)
+            rows = self.rows(name, *columns)
+            if keys is None or model.key not in rows.columns:
+                return rows
+            rows = narrowed(rows, keys, size, model.key)
+            decides = name == model.parents[0]
+            return lookup(rows, keys, [model.key], "left_semi") if decides else rows
+
+        if since:
+            keys, size = counted(model.changes.touched(added, table.read()), "touched")
+        return read
+
     def _increment(self, model: DerivedModel, table: Table) -> Read:
         """Gives the rows past the watermark, and of the other parents the rows that they need."""
         mark = model.watermark
@@ -248,9 +317,3 @@ class Warehouse:
             return narrowed(rows, new, size, model.key) if model.key in rows.columns else rows
 
         return read
-
-    def _stamped(self, rows: DataFrame, table: Table) -> tuple[DataFrame, dict[str, Any]]:
-        """The rows as this run stores them, and the notes that identify the run."""
-        run = table.notes.get(LOAD_RUN, 0) + 1
-        stamped = rows.withColumn(LOAD_RUN, F.lit(run)) if self._lineage else rows
-        return stamped, {LOAD_RUN: run, _BUILT_IN: table.version + 1}

@@ -14,7 +14,6 @@ from aerostrata.operators.unions import stacked
 from aerostrata.plans.gold import numbered_check_ins, with_booking_day_rate
 from aerostrata.plans.models import SILVER_MODELS, SilverModel
 from aerostrata.plans.warehouse import Warehouse
-from aerostrata.sinks.table import in_even_files
 from aerostrata.sources.declared import BATCH
 
 
@@ -35,7 +34,7 @@ def silver_quarantine(
         )
         for model in SILVER_MODELS
     )
-    stored = warehouse.table("silver_quarantine").replace(in_even_files(rows))
+    stored = warehouse.table("silver_quarantine").replace(rows.hint("rebalance"))
     faults = stored.select("source_name", F.inline("faults"))
     return faults.groupBy(*faults.columns).agg(F.count("*").alias("row_count"))
 

@@ -48,7 +48,14 @@ class Database:
         )
 
     def publish(self, name: str, table: Table) -> None:
-        """Point a plain Parquet table at the table's present rows, in one step for its readers."""
+        """Point a name at the table's present rows, in one step for its readers.
+
+        A snapshot becomes a plain Parquet table, and a merged table a view of its folders; neither
+        is copied.
+        """
+        if table.keys:
+            self._spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {table.as_query()}")
+            return
         folder = table.as_one_folder()
         self.declare(name, table.read().schema, "parquet", {"path": folder})
         self._spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {_quoted(folder)}")

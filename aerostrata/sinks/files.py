@@ -25,6 +25,11 @@ class Folder:
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(self.location).getFileSystem(self._settings)
 
+    @property
+    def qualified(self) -> str:
+        """The location as Spark reports it for files inside: absolute, and with its scheme."""
+        return self._files.makeQualified(self._new_path(self.location)).toString().rstrip("/")
+
     def child(self, name: str) -> str:
         """The full location of an entry."""
         return f"{self.location}/{name}"

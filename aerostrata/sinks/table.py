@@ -3,31 +3,30 @@
 Spark writes every change to a new folder under `data/`. It becomes visible when a small numbered
 file under `_versions/` names it. A run that dies before then leaves the previous version as it
 was, and no run overwrites or removes a file that a reader may be using.
+
+A merge writes only its own rows, and a read lays them over the older ones. A folder is folded
+together with the later ones once these hold as many rows as it does. So a table of n rows has at
+most log n folders, and a row is written again about that often in its life.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerostrata.operators.incremental import join_on_keys, require_unique
+from aerostrata.operators.incremental import Combiners, combined, overlay_sql, require_unique
 from aerostrata.operators.screening import EVIDENCE
 from aerostrata.sinks.files import Folder
 
 Notes = Mapping[str, Any]
 
-
-def in_even_files(rows: DataFrame, together: Column | None = None) -> DataFrame:
-    """Spread rows over evenly sized files, keeping equal values of `together` in few of them."""
-    if together is None:
-        return rows.hint("rebalance")
-    return rows.withColumn("_together", together).hint("rebalance", "_together").drop("_together")
+_QUARANTINE = "quarantine"
 
 
 @dataclass(frozen=True)
@@ -36,8 +35,12 @@ class _Version:
 
     schema: dict | None = None
     paths: Sequence[str] = ()
-    quarantine_schema: dict | None = None
-    quarantine_paths: Sequence[str] = ()
+    # Of a merged table: its keys, how the rows of one key combine, and the rows under each path.
+    keys: Sequence[str] = ()
+    combiners: Combiners = field(default_factory=dict)
+    sizes: Sequence[int] = ()
+    # The schema and paths of each table that is kept beside the rows.
+    sides: Mapping[str, tuple[dict, Sequence[str]]] = field(default_factory=dict)
     compacted_in: int = 0
     notes: Notes = field(default_factory=dict)
 
@@ -62,18 +65,14 @@ def _write_folder(path: str) -> str:
     return "/".join(path.split("/")[:2])
 
 
-def _relative(file_location: str) -> str:
-    return "data/" + file_location.rpartition("/data/")[2]
-
-
 class Table:
     """A table as it was when opened, plus the changes made through this object.
 
     A write fails with `FileExistsError` if someone else changed the table in the meantime.
     Every write can store `notes` in the same step, such as which input it has consumed, which
     is how jobs know after a crash what is left to do. `rows_written` and `rows_quarantined`
-    describe the last write through this object. A table opened `afresh` looks as if it did not
-    exist, so that its next write supersedes everything before it.
+    count what was given to this object. A table opened `afresh` looks as if it did not exist,
+    so that its next write supersedes everything before it.
     """
 
     def __init__(self, spark: SparkSession, location: str, *, afresh: bool = False):
@@ -91,6 +90,16 @@ class Table:
         """Whether any write has completed."""
         return self._now.schema is not None
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the columns of a table that exists."""
+        return StructType.fromJson(self._now.schema).names
+
+    @property
+    def keys(self) -> Sequence[str]:
+        """The columns that the table is merged on, if it is."""
+        return self._now.keys
+
     @property
     def notes(self) -> Notes:
         """What earlier writes noted; a later note replaces an earlier one of the same name."""
@@ -100,136 +109,164 @@ class Table:
         """The table's rows."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written to {self.location}")
-        return self._scan(self._now.schema, self._now.paths)
+        return self._rows(self._now, self._now.paths)
+
+    def appended_since(self, version: int) -> DataFrame:
+        """The rows appended after a version; after a compaction, some older ones as well."""
+        return self._scan(self._now.schema, _written_after(version, self._now.paths))
+
+    def read_beside(self, name: str) -> DataFrame | None:
+        """All that appends have stored beside the rows under a name; None if they never did."""
+        return self._scan(*self._now.sides[name]) if name in self._now.sides else None
 
     def read_quarantine(self) -> DataFrame:
         """The raw rows that appends set aside, each with its reason."""
-        if self._now.quarantine_schema is None:
+        if _QUARANTINE not in self._now.sides:
             raise FileNotFoundError(f"{self.location} has no quarantine")
-        set_aside = self._scan(self._now.quarantine_schema, self._now.quarantine_paths)
-        return set_aside.select(f"{EVIDENCE}.*")
+        return self.read_beside(_QUARANTINE).select(f"{EVIDENCE}.*")
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        path, self.rows_written = self._write(rows)
-        self._publish(notes, schema=rows.schema.jsonValue(), paths=[path])
+        path, size = self._write(rows)
+        whole = {"paths": [path], "sizes": [size], "keys": ()}
+        self._publish(replace(self._now, schema=rows.schema.jsonValue(), **whole), notes)
+        self.rows_written += size
         return self.read()
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows."""
-        schema = self._checked_schema(rows)
-        path, self.rows_written = self._write(rows)
-        self._publish(notes, schema=schema, paths=[*self._now.paths, path])
+        following = self._accepting(rows)
+        path, size = self._write(rows)
+        self._publish(replace(following, paths=[*following.paths, path]), notes)
+        self.rows_written += size
 
-    def append_screened(self, rows: DataFrame, notes: Notes | None = None) -> None:
+    def append_screened(
+        self,
+        rows: DataFrame,
+        notes: Notes | None = None,
+        *,
+        beside: Mapping[str, DataFrame] | None = None,
+        from_quarantine: bool = False,
+    ) -> None:
         """Add rows, except that those with `EVIDENCE` against them go to the quarantine.
 
-        One partitioned write fills both, so the input is cleaned once and never cached.
+        One partitioned write fills both, so the input is cleaned once and never cached. The tables
+        `beside` grow in the same step. Rows that come `from_quarantine` replace all that it held.
         """
-        schema, path = self._checked_schema(rows.drop(EVIDENCE)), self._new_path()
+        following, path = self._accepting(rows.drop(EVIDENCE)), self._new_path()
         tally = Observation()
         counts = F.count_if(F.isnull(EVIDENCE)).alias("good"), F.count(EVIDENCE).alias("bad")
         sorted_out = rows.observe(tally, *counts).withColumn("quarantined", F.isnotnull(EVIDENCE))
         sorted_out.write.partitionBy("quarantined").parquet(self._folder.child(path))
-        self.rows_written, self.rows_quarantined = tally.get.values()
-        accepted = [f"{path}/quarantined=false"] if self.rows_written else []
-        set_aside = [f"{path}/quarantined=true"] if self.rows_quarantined else []
-        self._publish(
-            notes,
-            schema=schema,
-            paths=[*self._now.paths, *accepted],
-            quarantine_schema=StructType([rows.schema[EVIDENCE]]).jsonValue(),
-            quarantine_paths=[*self._now.quarantine_paths, *set_aside],
-        )
+        good, bad = tally.get.values()
+        accepted = [f"{path}/quarantined=false"] if good else []
+        added = {_QUARANTINE: (rows.select(EVIDENCE), [f"{path}/quarantined=true"] if bad else [])}
+        added |= {name: (side, [self._write(side)[0]]) for name, side in (beside or {}).items()}
+        sides = dict(following.sides)
+        if from_quarantine:
+            del sides[_QUARANTINE]
+        for name, (side, paths) in added.items():
+            _, earlier = sides.get(name, (None, []))
+            sides[name] = side.schema.jsonValue(), [*earlier, *paths]
+        self._publish(replace(following, paths=[*following.paths, *accepted], sides=sides), notes)
+        self.rows_written += good
+        self.rows_quarantined += bad
 
     def merge(
         self,
         rows: DataFrame,
         keys: Sequence[str],
         notes: Notes | None = None,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        combiners: Combiners | None = None,
     ) -> DataFrame:
-        """Upsert rows, and return what the table now holds for their keys.
+        """Upsert rows without reading the stored ones, and return them as they were written.
 
         By default the rows must be unique on the keys, and each replaces the stored row of its
-        key. With `combine`, which reduces any rows to one per key, stored and new rows are
-        reduced together. The source is computed once, and only the files that hold one of its
-        keys are written again.
+        key. With `combiners`, all rows of a key, stored or new, are reduced to one.
         """
-        rows = combine(rows) if combine else rows
-        schema = self._checked_schema(rows)
-        path, self.rows_written = self._write(rows)
-        source = self._scan(schema, [path])
-        if not combine:
+        rows = combined(rows, keys, combiners) if combiners else rows
+        following = replace(self._accepting(rows, keys), combiners=combiners or {})
+        # In key order, a reader that wants a few keys can skip most of each file.
+        path, size = self._write(rows.sortWithinPartitions(*keys))
+        source = self._scan(following.schema, [path])
+        if not combiners:
             require_unique(source, keys)
-        kept = list(self._now.paths)
-        if touched := self._files_holding(source, keys):
-            old = self._scan(schema, touched)
-            neighbours, _ = self._write(join_on_keys(old, source, keys, "left_anti"))
-            kept = [*self._paths_without(touched), neighbours]
-            if combine:
-                replaced = join_on_keys(old, source, keys, "left_semi")
-                path, _ = self._write(combine(replaced.unionByName(source)))
-                source = self._scan(schema, [path])
-        self._publish(notes, schema=schema, paths=[*kept, path])
+        if size or not self.exists:
+            grown = {"paths": [*following.paths, path], "sizes": [*following.sizes, size]}
+            following = self._folded(replace(following, **grown))
+        self._publish(following, notes)
+        self.rows_written += size
         return source
 
     def compact(self, after_writes: int = 1) -> None:
-        """Rewrite what was added since the last compaction into evenly sized files.
+        """Rewrite what was appended since the last compaction into evenly sized files.
 
-        Nothing happens until there have been `after_writes` writes since then.
+        Nothing happens until there have been `after_writes` writes since then, nor to a merged
+        table, which folds itself.
         """
-        if self.version - self._now.compacted_in < after_writes:
+        if self.keys or self.version - self._now.compacted_in < after_writes:
             return
 
         def evened(schema: dict, paths: Sequence[str]) -> list[str]:
             recent = _written_after(self._now.compacted_in, paths)
             if len(recent) < 2:
                 return list(paths)
-            path, _ = self._write(in_even_files(self._scan(schema, recent)))
+            path, _ = self._write(self._scan(schema, recent).hint("rebalance"))
             return [*sorted(set(paths) - set(recent)), path]
 
-        self._publish(
-            None,
-            paths=evened(self._now.schema, self._now.paths),
-            quarantine_paths=evened(self._now.quarantine_schema, self._now.quarantine_paths),
-            compacted_in=self.version + 1,
-        )
+        paths = evened(self._now.schema, self._now.paths)
+        sides = {name: (side[0], evened(*side)) for name, side in self._now.sides.items()}
+        self._publish(replace(self._now, paths=paths, sides=sides, compacted_in=self.version + 1))
 
     def as_one_folder(self) -> str:
-        """A plain Parquet folder of exactly the table's rows, written first if there is none."""
+        """A plain Parquet folder of a table without keys, written first if there is none."""
         paths = self._now.paths
         if len(paths) != 1 or paths[0] != _write_folder(paths[0]):
             self.replace(self.read())
         return self._folder.child(self._now.paths[0])
 
+    def as_query(self) -> str:
+        """Spark SQL for the present rows of a merged table, straight from its folders."""
+        folders = (self._folder.child(path).replace("`", "``") for path in self._now.paths)
+        return self._overlay(self._now, [f"parquet.`{folder}`" for folder in folders])
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed runs, which may go once no reader needs them."""
         written = [f"data/{name}" for name in self._folder.entries("data")]
-        in_use = set(map(_write_folder, [*self._now.paths, *self._now.quarantine_paths]))
+        beside = (path for _, paths in self._now.sides.values() for path in paths)
+        in_use = set(map(_write_folder, [*self._now.paths, *beside]))
         in_use.update(_written_after(self.version, written))
         return [self._folder.child(path) for path in written if path not in in_use]
 
-    def _files_holding(self, source: DataFrame, keys: Sequence[str]) -> set[str]:
-        if not (self._now.paths and self.rows_written):
-            return set()
-        placed = self.read().select(*keys, F.col("_metadata.file_path").alias("_file"))
-        files = join_on_keys(placed, source, keys, "left_semi").select("_file").distinct()
-        return {_relative(file) for (file,) in files.collect()}
-
-    def _paths_without(self, files: Collection[str]) -> list[str]:
-        """The table's paths less some files; only the folders that lose one are spelled out."""
-        losing = set(map(_write_folder, files))
-        opened = {path for path in self._now.paths if _write_folder(path) in losing}
-        their_files = set(map(_relative, self._scan(self._now.schema, opened).inputFiles()))
-        return sorted((set(self._now.paths) - opened) | (their_files - set(files)))
-
-    def _checked_schema(self, rows: DataFrame) -> dict:
+    def _folded(self, version: _Version) -> _Version:
+        paths, sizes = version.paths, version.sizes
+        for first in range(len(paths) - 1):
+            if sum(sizes[first + 1 :]) >= sizes[first]:
+                rows = self._rows(version, paths[first:]).hint("rebalance")
+                path, size = self._write(rows.sortWithinPartitions(*version.keys))
+                return replace(version, paths=[*paths[:first], path], sizes=[*sizes[:first], size])
+        return version
+
+    def _rows(self, version: _Version, paths: Sequence[str]) -> DataFrame:
+        if not version.keys or len(paths) == 1:
+            return self._scan(version.schema, paths)
+        layers = {f"layer{n}": self._scan(version.schema, [path]) for n, path in enumerate(paths)}
+        return self._spark.sql(self._overlay(version, [f"{{{name}}}" for name in layers]), **layers)
+
+    @staticmethod
+    def _overlay(version: _Version, layers: Sequence[str]) -> str:
+        schema = StructType.fromJson(version.schema)
+        return overlay_sql(layers, schema, version.keys, version.combiners)
+
+    def _accepting(self, rows: DataFrame, keys: Sequence[str] = ()) -> _Version:
+        """The present version with the schema and keys of a write, which must be its own."""
         if self.exists:
             stored = StructType.fromJson(self._now.schema).simpleString()
             if (given := rows.schema.simpleString()) != stored:
                 raise ValueError(f"{self.location} holds {stored}, not {given}")
-        return rows.schema.jsonValue()
+            if list(keys) != list(self.keys):
+                raise ValueError(f"{self.location} has the keys {self.keys}, not {keys}")
+        return replace(self._now, schema=rows.schema.jsonValue(), keys=list(keys))
 
     def _scan(self, schema: dict, paths: Iterable[str]) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(schema))
@@ -243,8 +280,8 @@ class Table:
         rows.observe(tally, F.count("*").alias("rows")).write.parquet(self._folder.child(path))
         return path, tally.get["rows"]
 
-    def _publish(self, notes: Notes | None, **changes: Any) -> None:
-        following = replace(self._now, **changes, notes={**self.notes, **(notes or {})})
+    def _publish(self, following: _Version, notes: Notes | None = None) -> None:
+        following = replace(following, notes={**self.notes, **(notes or {})})
         with self._folder.draft() as draft:
             self._folder.write_text(draft, json.dumps(asdict(following)))
             self._folder.publish(draft, _version_file(self.version + 1))

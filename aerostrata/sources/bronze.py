@@ -1,81 +1,144 @@
 """Read the raw feeds by name."""
 
-from collections.abc import Collection, Sequence
-
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.operators.unions import stacked
 from aerostrata.sinks.files import Folder
-from aerostrata.sources.declared import BATCH, SOURCES
-from aerostrata.sources.files import Files
+from aerostrata.sources.declared import BATCH, SOURCES, Source
+from aerostrata.sources.files import Files, unloaded_files
+from aerostrata.sources.intake import taken_rows
+from aerostrata.sources.lines import LOADED, REJECTED, parse_files
 
 
 class SchemaMismatchError(ValueError):
-    """A source's files lack a declared column or hold it with another type."""
+    """A source's file lacks a declared column or holds it with another type."""
+
+
+class AmbiguousSourceError(ValueError):
+    """Bronze holds a feed both as text files and as a table, which may be a copy of them."""
+
+
+class Delivery(NamedTuple):
+    """Files of one source: their `names` and `listing`, their rows and any rejected lines."""
+
+    names: list[str]
+    listing: DataFrame
+    rows: DataFrame
+    rejected: DataFrame | None
 
 
 class Bronze:
     """The raw feeds under one folder, always read with their declared schemas.
 
-    A source is either a loaded Parquet table `<name>.parquet` or, if there is none, the folder
-    of files as the sender delivers them. Both give the same columns.
+    A source is all that lies in its places: the Parquet table `<name>.parquet`, what the file
+    intake has loaded, and the folder of files as the sender delivers them. Text files are read
+    as strictly as the loaders read them.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._folder = Folder(spark, location)
+        self.location = self._folder.location
 
     def read(
-        self, name: str, parts: Sequence[str] | None = None, *, to_parse: bool = False
+        self, name: str, files: Sequence[str] | None = None, *, to_parse: bool = False
     ) -> DataFrame:
         """The source's rows; the other arguments are those of `Files.read`."""
-        return self._files(name).read(parts, to_parse=to_parse).toDF(*SOURCES[name].columns)
+        return stacked(
+            _declared(SOURCES[name], place, place.read(own, to_parse=to_parse))
+            for place, own in self._shares(name, files)
+        )
 
     def stream(self, name: str) -> DataFrame:
-        """The source's rows as a stream that picks up files as they land."""
-        return self._files(name).stream().toDF(*SOURCES[name].columns)
-
-    def new_deliveries(self, name: str, loaded: Collection[str]) -> tuple[list[str], DataFrame]:
-        """The names of the deliveries that are not among `loaded`, and their rows.
-
-        A delivery is a batch or, where the source has no batches, a file or folder directly
-        inside its folder. It must be complete when it appears and never change. Loaded deliveries
-        are not read again. Their names are relative, so the bronze folder may move.
+        """The source's rows as a stream that picks up files as they land in any of its places."""
+        self._present_places(name)
+        places = self._places(name)
+        return stacked(_declared(SOURCES[name], one, one.stream(checked=True)) for one in places)
+
+    def next_delivery(
+        self, name: str, loaded: DataFrame | None, may_vanish: bool = False
+    ) -> Delivery:
+        """Files that are not in the listings `loaded` before; none once all have been.
+
+        A file must be complete when it appears. One that has since changed its size is refused, as
+        is one that has gone, unless files `may_vanish`: its rows could be back under a new name.
+        Names are relative, so the bronze folder may move.
         """
-        if not SOURCES[name].batched:
-            parts = sorted(set(self._files(name).parts()) - set(loaded))
-            return parts, self.read(name, parts, to_parse=True)
-        # A batch folder with an empty name is read back as null.
-        batch = F.coalesce(BATCH, F.lit(""))
-        unloaded = self.read(name).where(~batch.isin(*loaded)).select(batch).distinct()
-        batches = sorted(name for (name,) in unloaded.collect())
-        return batches, self.read(name, to_parse=True).where(batch.isin(*batches))
-
-    def check_schema(self, name: str) -> None:
-        """Raise `SchemaMismatchError` if the source's last Parquet delivery contradicts its schema.
-
-        Without this, a renamed column would be read as nulls and its rows silently dropped.
-        JSON and CSV files have no schema of their own; their values are judged row by row.
-        """
-        files = self._files(name)
-        parts = files.parts()
-        stored = files.stored_schema(parts[-1]) if parts else None
-        if stored is None:
-            return
-        found = {column.name.lower(): column.dataType.simpleString() for column in stored}
-        for column in files.schema:
-            # The batch may be the name of a folder instead of a column.
-            stored_type = found.get(column.name, "string" if column.name == BATCH else "missing")
-            if stored_type != (declared_type := column.dataType.simpleString()):
-                raise SchemaMismatchError(
-                    f"{name}: '{column.name}' is declared {declared_type} but is {stored_type}"
-                )
-
-    def _files(self, name: str) -> Files:
+        listing = stacked(place.listing() for place in self._present_places(name))
+        new = unloaded_files(listing, loaded, may_vanish)
+        names, rejected = new["file"].to_pylist(), None
+        for place, own in self._shares(name, names):
+            if place.schema is None:
+                judged = parse_files(place.read(own), SOURCES[name])
+                rejected = judged.where(F.col("verdict") == REJECTED).select("file", "line_text")
+        listing = self.spark.createDataFrame(new).coalesce(1)
+        return Delivery(names, listing, self.read(name, names, to_parse=True), rejected)
+
+    @contextmanager
+    def explaining_mismatches(self, name: str) -> Iterator[None]:
+        """Turn a task's failure to read a file by the declared schema into a plain complaint."""
+        try:
+            yield
+        except (PySparkException, Py4JJavaError) as error:
+            culprit = re.search(r"while reading file (\S+)\. ", str(error))
+            if culprit and (complaint := self._mismatch(name, culprit[1])):
+                raise SchemaMismatchError(complaint) from error
+            raise
+
+    def _mismatch(self, name: str, uri: str) -> str | None:
+        file = unquote(urlsplit(uri).path).removeprefix(f"{urlsplit(self._folder.qualified).path}/")
+        [(place, own)] = self._shares(name, [file])
+        if not own or place.schema is None:
+            return None
+        found = {c.name.lower(): c.dataType.simpleString() for c in place.stored_schema(file)}
+        if f"/{BATCH}=" in file:
+            found[BATCH] = "string"
+        for column in place.schema:
+            declared, stored = column.dataType.simpleString(), found.get(column.name, "missing")
+            if stored != declared:
+                return f"{file}: '{column.name}' is declared {declared} but is {stored}"
+        return None
+
+    def _places(self, name: str) -> list[Files]:
         source = SOURCES[name]
-        if self._folder.has(f"{name}.parquet"):
-            return Files(self.spark, self._folder, f"{name}.parquet", source.schema())
-        schema = source.schema(as_stored=True)
-        return Files(
-            self.spark, self._folder, source.folder, schema, source.file_format, source.options
-        )
+        partition = BATCH if source.batched else None
+        table = Files(self.spark, self._folder, f"{name}.parquet", source.schema(), partition)
+        if source.file_format == "parquet":
+            as_sent = source.schema(as_stored=True)
+            return [table, Files(self.spark, self._folder, source.folder, as_sent)]
+        texts = Files(self.spark, self._folder, source.folder)
+        return [table, taken_rows(self.spark, self._folder, source), texts]
+
+    def _present_places(self, name: str) -> list[Files]:
+        places = [place for place in self._places(name) if place.exists]
+        if not places:
+            raise FileNotFoundError(f"{self.location} has no files of {name}")
+        if len(places) > 1 and places[-1].schema is None:
+            raise AmbiguousSourceError(
+                f"{self.location} has both {places[0].name} and {places[-1].name};"
+                " keep the text files outside and take in those that the table lacks"
+            )
+        return places
+
+    def _shares(self, name: str, files: Sequence[str] | None) -> list[tuple[Files, list | None]]:
+        """The places that hold any of the files, or else the first one, each with its own."""
+        places = self._present_places(name)
+        if files is None:
+            return [(place, None) for place in places]
+        owned = ([file for file in files if f"{file}/".startswith(f"{p.name}/")] for p in places)
+        return [(place, own) for place, own in zip(places, owned) if own] or [(places[0], [])]
+
+
+def _declared(source: Source, place: Files, rows: DataFrame) -> DataFrame:
+    if place.schema is not None:
+        return rows.toDF(*source.columns)
+    return parse_files(rows, source).where(F.col("verdict") == LOADED).select(*source.columns)

@@ -11,14 +11,16 @@ BATCH = "batch"
 CHECK_IN_TOPIC = "flight-checkin-topic"
 UPDATES_TOPIC = "flight-updates-topic"
 
-# Fields are quoted as in RFC 4180, and their white space is data.
-CSV_DIALECT = {
+# How the catalog reads CSV: fields are quoted as in RFC 4180, and their white space is data.
+_CSV_FILES = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+    "lineSep": "\n",
+    # For writers: unquoted, a leading U+FEFF would pass for a byte order mark.
+    "quoteAll": "true",
 }
-# In files, a quoted field may also hold line breaks.
-_CSV_FILES = {**CSV_DIALECT, "multiLine": "true", "lineSep": "\n"}
 # Topic ingestion adds one sub-folder per flush.
 _TOPIC_FILES = {"recursiveFileLookup": "true"}
 
@@ -47,6 +49,11 @@ class Source:
         """Whether the feed comes in one folder per delivery batch."""
         return BATCH in self.columns
 
+    @property
+    def has_header(self) -> bool:
+        """Whether the first line of each of the feed's files names the columns."""
+        return self.options.get("header") == "true"
+
     def stored_name(self, column: str) -> str:
         """The column's name in the feed's own files; topics write spaces for underscores."""
         return column.replace("_", " ") if self.topic else self.spellings.get(column, column)
@@ -144,4 +151,11 @@ FLIGHTS = Source(
 
 FILE_SOURCES = (PAYMENTS, COIN_CHANGE, FLIGHT_BOOKING, FLIGHT_SCHEDULE, FLIGHTS)
 TOPIC_SOURCES = (CHECK_IN, UPDATES)
+# The feeds that come as text files, by the names that their senders use.
+TEXT_FEEDS = {
+    "payment": PAYMENTS,
+    "coin_change": COIN_CHANGE,
+    "booking": FLIGHT_BOOKING,
+    "flights": FLIGHTS,
+}
 SOURCES = {source.name: source for source in FILE_SOURCES + TOPIC_SOURCES}

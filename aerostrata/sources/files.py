@@ -1,20 +1,31 @@
-"""Read a file or folder with a declared schema, once or as a stream."""
+"""Read a file or folder with a declared schema, once or as a stream, and tell what is new in it."""
 
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from aerostrata.sinks.files import Folder
 
 # The most input that one micro-batch of a file stream takes on.
 BYTES_PER_TRIGGER = 256 * 2**30
+# The most files whose names are fetched and loaded in one step; a backlog takes several steps.
+FILES_PER_STEP = 100_000
+LACKS_A_COLUMN = "A declared column is missing while reading file"
 # The fewest rows that are worth a parsing task of their own.
 _ROWS_PER_TASK = 8_000
+# What a column of each type reads as in a Parquet file that lacks it. No sender can know these.
+_ABSENT = {"string": f"'{uuid4().hex}'", "double": f"0.{uuid4().int}E-300D"}
+
+
+class ChangedDeliveryError(ValueError):
+    """A file that was loaded is no longer as it was, so its rows could be lost or doubled."""
 
 
 def _literal(name: str) -> str:
@@ -22,52 +33,106 @@ def _literal(name: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
 
 
+def percent_decoded(text: Column) -> Column:
+    """Undo the escapes of a URI or a partition folder, in which a plus sign is itself."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def unloaded_files(listing: DataFrame, loaded: DataFrame | None, may_vanish: bool) -> pa.Table:
+    """Up to `FILES_PER_STEP` rows of a listing whose `file` is not among those `loaded`."""
+    if loaded is not None:
+        both = listing.join(loaded.selectExpr("file", "size AS loaded_size"), "file", "full")
+        changed = F.coalesce(F.expr("size != loaded_size"), F.isnull("size") & (not may_vanish))
+        if offender := both.where(changed).agg(F.min("file")).first()[0]:
+            raise ChangedDeliveryError(f"{offender} has changed or gone since it was loaded")
+        listing = both.where("loaded_size IS NULL").drop("loaded_size")
+    return listing.orderBy("file").limit(FILES_PER_STEP).toArrow()
+
+
 @dataclass(frozen=True)
 class Files:
-    """The file or folder `name` inside `parent`, and how to read it."""
+    """The file or folder `name` inside `parent`, or what matches the pattern `inside` there.
+
+    Without a `schema` they are text files, and each row is a line: its `file`, the `block` of the
+    file that it was read with, and `line_text`. A `partition` column may be in the folder names.
+    """
 
     spark: SparkSession
     parent: Folder
     name: str
-    schema: StructType | str
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    schema: StructType | str | None = None
+    partition: str | None = None
+    inside: str = ""
+
+    @cached_property
+    def exists(self) -> bool:
+        """Whether the file or folder is there."""
+        return self.parent.has(self.name)
 
     @cached_property
     def _is_single_file(self) -> bool:
         return self.parent.is_file(self.name)
 
-    def parts(self) -> list[str]:
-        """The single file, or the files and folders directly inside, by their path in `parent`."""
-        if self._is_single_file:
-            return [self.name]
-        if not self.parent.has(self.name):
-            raise FileNotFoundError(f"{self.parent.child(self.name)} does not exist")
-        return [f"{self.name}/{entry}" for entry in self.parent.entries(self.name)]
-
-    def read(self, parts: Sequence[str] | None = None, *, to_parse: bool = False) -> DataFrame:
-        """All rows, or those of the given `parts`; `to_parse` announces costly work on each row."""
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        rows = reader.options(**self.options).load(self._locations(parts))
-        return self._spread(rows) if to_parse else rows
+    def listing(self) -> DataFrame:
+        """Each `file` by its path in `parent`, with its `size` and when it was `modified`."""
+        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True)
+        return reader.load(self._locations(None)).select(
+            self._relative(F.col("path")),
+            F.col("length").alias("size"),
+            F.unix_millis("modificationTime").alias("modified"),
+        )
 
-    def stored_schema(self, part: str) -> StructType | None:
-        """The schema that a Parquet file of the part states itself; None for text or no file."""
-        if self.file_format != "parquet" or not self.read([part]).inputFiles():
-            return None
-        return self.spark.read.parquet(*self._locations([part]), recursiveFileLookup=True).schema
+    def read(self, files: Sequence[str] | None = None, *, to_parse: bool = False) -> DataFrame:
+        """All rows, or those of the given `files`, each of which must hold every column.
 
-    def stream(self) -> DataFrame:
-        """Follow the folder from its oldest file on; a single file is a finite stream."""
-        # File streams take folders and patterns, so a single file is named by a pattern.
-        name = f"{{{self.name}}}" if self._is_single_file else self.name
-        reader = self.spark.readStream.format(self.file_format).schema(self.schema)
-        reader.options(maxBytesPerTrigger=BYTES_PER_TRIGGER, maxFileAge="36500d", **self.options)
-        return self._spread(reader.load(self.parent.child(name)))
+        `to_parse` announces costly work on each row.
+        """
+        rows = self._load(self.spark.read, self._locations(files), checked=bool(files))
+        return self._spread(rows) if to_parse else rows
 
-    def _locations(self, parts: Sequence[str] | None) -> list[str]:
-        names = [self.name] if parts is None else parts
-        return [self.parent.child(_literal(name)) for name in names]
+    def stream(self, *, checked: bool = False) -> DataFrame:
+        """Follow the files from the oldest on, also if there are none yet."""
+        limits = {"maxBytesPerTrigger": BYTES_PER_TRIGGER, "maxFileAge": "36500d"}
+        # Only a pattern can name a single file, or a folder that is still to come.
+        pattern = self.parent.child(f"{{{self.name}}}{self.inside}")
+        return self._spread(self._load(self.spark.readStream.options(**limits), pattern, checked))
+
+    def stored_schema(self, file: str) -> StructType:
+        """The schema that a Parquet file states itself."""
+        return self.spark.read.parquet(*self._locations([file])).schema
+
+    def _load(self, reader, locations: str | list[str], checked: bool) -> DataFrame:
+        if self.schema is None:
+            return reader.text(locations, recursiveFileLookup=True).select(
+                self._relative(percent_decoded(F.col("_metadata.file_path"))),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.col("value").alias("line_text"),
+            )
+        if self.partition and self.exists and not self._is_single_file:
+            reader.options(basePath=self.parent.child(self.name))
+        else:
+            reader.options(recursiveFileLookup=True)
+        if not checked:
+            return reader.load(locations, "parquet", self.schema)
+        # Spark would read a missing column as nulls. With a default value it shows in the same
+        # pass over the rows, on the executors; a column of the wrong type fails by itself.
+        absent = {column.name: _ABSENT[column.dataType.typeName()] for column in self.schema}
+        marked = [
+            StructField(column.name, column.dataType, True, {"EXISTS_DEFAULT": absent[column.name]})
+            for column in self.schema
+        ]
+        lacking = " OR ".join(f"`{name}` = {value}" for name, value in absent.items())
+        failure = f"raise_error('{LACKS_A_COLUMN} ' || _metadata.file_path || '. ')"
+        rows = reader.load(locations, "parquet", StructType(marked))
+        rows = rows.where(f"if({lacking}, {failure}, true)")
+        return rows.select([F.col(name).alias(name, metadata={"checked": True}) for name in absent])
+
+    def _relative(self, location: Column) -> Column:
+        return F.substr(location, F.lit(len(self.parent.qualified) + 2)).alias("file")
+
+    def _locations(self, files: Sequence[str] | None) -> list[str]:
+        names = [_literal(self.name) + self.inside] if files is None else map(_literal, files)
+        return list(map(self.parent.child, names))
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Share out the rows of a lone Parquet file that has too few row groups for the cores.
@@ -75,7 +140,7 @@ class Files:
         A row group is read by a single task, and parsing a row costs far more than moving it.
         Folders and files of many row groups split by themselves and are not shuffled.
         """
-        if self.file_format != "parquet" or not self._is_single_file:
+        if self.schema is None or not self._is_single_file:
             return rows
         layout = self.parent.parquet_layout(self.name)
         tasks = min(self.spark.sparkContext.defaultParallelism, layout.rows // _ROWS_PER_TASK)

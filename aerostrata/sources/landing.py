@@ -4,73 +4,19 @@ The table `landing_lines` holds one row per line of a delivered file. Every stor
 file and line it came from, so loading the same lines again adds nothing.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.functions.json_text import json_members, json_number
-from aerostrata.functions.text import is_blank
 from aerostrata.operators.lookups import lookup
-from aerostrata.operators.screening import with_parsed
 from aerostrata.session import held
 from aerostrata.sinks.files import Folder
 from aerostrata.sinks.scratch import scratch_folder
-from aerostrata.sources import declared
-from aerostrata.sources.declared import BATCH, CSV_DIALECT, Source
+from aerostrata.sources.declared import BATCH, TEXT_FEEDS
 from aerostrata.sources.files import Files
+from aerostrata.sources.lines import LOADED, REJECTED, own_columns, parse_lines
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, feed string, batch string, line_text string"
 POSITION = ["file_id", "line_no"]
-FEEDS = {
-    "payment": declared.PAYMENTS,
-    "coin_change": declared.COIN_CHANGE,
-    "booking": declared.FLIGHT_BOOKING,
-    "flights": declared.FLIGHTS,
-}
-_MOST_CSV_FIELDS = 20_000
-
-
-def _own_columns(source: Source) -> list[str]:
-    return [column for column in source.columns if column != BATCH]
-
-
-def parse_json_lines(lines: DataFrame, source: Source) -> DataFrame:
-    """Add the source's declared fields, and `rejected` for lines that are not one JSON object."""
-    text, members = F.col("line_text"), F.col("members")
-
-    def value(column: str) -> Column:
-        name = source.stored_name(column)
-        return json_number(text, name).cast("double") if column in source.numeric else members[name]
-
-    return with_parsed(
-        lines.where(~is_blank(text)),
-        {"members": json_members(text)},
-        {"rejected": members.isNull(), **{name: value(name) for name in _own_columns(source)}},
-    )
-
-
-def _without_surplus_fields(text: Column, fields: int) -> Column:
-    """Spark's parser ignores surplus fields, but fails on a line that has very many of them."""
-    declared_fields = rf'^(?:(?:"[^"]*+")*+[^,]*+,?){{{fields}}}'
-    is_short = F.octet_length(text) < _MOST_CSV_FIELDS
-    return F.when(is_short, text).otherwise(F.regexp_extract(text, declared_fields, 0))
-
-
-def parse_csv_lines(lines: DataFrame, source: Source) -> DataFrame:
-    """Add the source's declared fields by position, leaving out blank lines and headers."""
-    text, names = F.col("line_text"), _own_columns(source)
-    schema = ", ".join(f"{name} string" for name in names)
-    content = lines.where(~is_blank(text))
-    if source.options.get("header") == "true":
-        content = content.where(F.col("line_no") != 1)
-    line = _without_surplus_fields(text, len(names))
-    # The parser takes U+FFFF for a line's end, so a line feed, which no line holds, stands in.
-    end_mark, stand_in = F.lit("\uffff"), F.lit("\n")
-    fields = F.from_csv(F.replace(line, end_mark, stand_in), schema, CSV_DIALECT)
-    restored = {name: F.replace(f"fields.{name}", stand_in, end_mark) for name in names}
-    rows = with_parsed(content, {"fields": fields}).withColumns(restored).drop("fields")
-    for column, title in source.stray_header.items():
-        rows = rows.where(~F.col(column).eqNullSafe(title))
-    return rows
 
 
 def append_missing_lines(rows: DataFrame, folder: Folder, name: str) -> DataFrame:
@@ -90,26 +36,24 @@ def load_feed(lines: DataFrame, feed: str, bronze_dir: str) -> DataFrame:
 
     Lines of a JSON feed that are not one well-formed object go to `rejected/<source>`.
     """
-    source = FEEDS[feed]
+    source, verdict = TEXT_FEEDS[feed], F.col("verdict")
     folder = Folder(lines.sparkSession, bronze_dir)
-    own_lines = lines.where(F.col("feed") == feed)
-    columns = _own_columns(source)
+    parsed = parse_lines(lines.where(F.col("feed") == feed), source, F.col("line_no") == 1)
     # A folder name cannot tell an empty batch from none, so the files hold the batch as well.
     batch = [BATCH, F.col(BATCH).alias("delivered_batch")] if source.batched else []
 
     def store(rows: DataFrame) -> DataFrame:
-        table = rows.select(*columns, *POSITION, *batch)
+        table = rows.where(verdict == LOADED).select(*own_columns(source), *POSITION, *batch)
         return append_missing_lines(table, folder, f"{source.name}.parquet")
 
     if source.file_format == "csv":
-        stored = store(parse_csv_lines(own_lines, source))
+        stored = store(parsed)
     else:
-        parsed = parse_json_lines(own_lines, source)
-        text_if_rejected = F.when(parsed.rejected, parsed.line_text)
+        text_if_rejected = F.when(verdict == REJECTED, parsed.line_text)
         with held(parsed.withColumn("line_text", text_if_rejected)) as kept:
-            rejected = kept.where("rejected").select(*POSITION, "line_text")
+            rejected = kept.where(verdict == REJECTED).select(*POSITION, "line_text")
             append_missing_lines(rejected, folder, f"rejected/{source.name}")
-            stored = store(kept.where("NOT rejected"))
+            stored = store(kept)
     return stored.drop(BATCH).withColumnRenamed("delivered_batch", BATCH).select(*source.columns)
 
 

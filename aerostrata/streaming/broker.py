@@ -3,12 +3,14 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.streaming.messages import TOPICS
 
 SETTINGS_PREFIX = "spark.aerostrata.kafka."
+CONNECTOR = "org.apache.spark:spark-sql-kafka-0-10_2.13"
 # How many records of a topic are written together, unless set otherwise.
 FLUSH_RECORDS = 2000
 # The most records that one micro-batch takes on while catching up.
@@ -72,4 +74,9 @@ def from_connector(records: DataFrame) -> DataFrame:
 def read_broker(spark: SparkSession, job: str, flush_records: int | None = None) -> DataFrame:
     """Both topics as one stream. A broker error or lost offsets fail the query that reads it."""
     options = Broker.from_session(spark).source_options(job, flush_records)
-    return from_connector(spark.readStream.format("kafka").options(**options).load())
+    try:
+        return from_connector(spark.readStream.load(format="kafka", **options))
+    except AnalysisException as error:
+        if "Failed to find data source" in str(error):
+            raise RuntimeError(f"to read a broker, add the package {CONNECTOR}") from error
+        raise

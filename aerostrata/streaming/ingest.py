@@ -8,6 +8,7 @@ folders already held, with no log that other engines would have to understand.
 
 import logging
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from aerostrata.sinks.files import Folder
 from aerostrata.sinks.scratch import scratch_folder
 from aerostrata.sources.declared import TOPIC_SOURCES
-from aerostrata.streaming.broker import FLUSH_RECORDS
+from aerostrata.streaming.broker import FLUSH_RECORDS, Broker, read_broker
 from aerostrata.streaming.messages import (
     FIELD_NAMES,
     MESSAGE_SCHEMA,
@@ -104,17 +105,48 @@ def read_rejected(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return _read_flushes(spark, bronze_dir, f"{MESSAGE_SCHEMA}, reason string", _REJECTED)
 
 
-def _ingest_archive(spark: SparkSession, archive_dir: str, bronze_dir: str | None) -> str:
+def _ingest_archive(
+    spark: SparkSession, archive_dir: str, bronze_dir: str | None, flush: int = FLUSH_RECORDS
+) -> str:
     location = bronze_dir or scratch_folder(spark, "bronze")
-    ingestion(replay_archive(spark, archive_dir), location).catch_up()
+    ingestion(replay_archive(spark, archive_dir), location, flush).catch_up()
     return location
 
 
 def stream_ingest_topics(
-    spark: SparkSession, archive_dir: str, bronze_dir: str | None = None
+    spark: SparkSession,
+    archive_dir: str,
+    bronze_dir: str | None = None,
+    flush_records: int = FLUSH_RECORDS,
 ) -> DataFrame:
     """Ingest the archived broker records and return all that have landed."""
-    return read_landed(spark, _ingest_archive(spark, archive_dir, bronze_dir))
+    return read_landed(spark, _ingest_archive(spark, archive_dir, bronze_dir, flush_records))
+
+
+def broker_live_ingest(
+    spark: SparkSession,
+    archive_dir: str,
+    bronze_dir: str | None = None,
+    shutdown: Event | None = None,
+    flush_records: int = FLUSH_RECORDS,
+) -> DataFrame:
+    """Ingest from the broker that the session's settings name, and count what has landed.
+
+    With a `shutdown` event this is a standing service until the event is set; without one it stops
+    once it has caught up. A session without any broker setting replays the archive instead.
+    """
+    if Broker.from_session(spark).properties:
+        messages = read_broker(spark, "ingestion", flush_records)
+    else:
+        log.warning("no broker is configured; replaying the archive in %s", archive_dir)
+        messages = replay_archive(spark, archive_dir)
+    location = bronze_dir or scratch_folder(spark, "bronze")
+    job = ingestion(messages, location, flush_records)
+    if shutdown is None:
+        job.catch_up()
+    else:
+        job.serve(shutdown)
+    return landed_positions(spark, location)
 
 
 def stream_rejected_messages(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.plans import silver
 from aerostrata.plans.warehouse import Warehouse
+from aerostrata.sinks.scratch import materialized
 from aerostrata.sources.declared import PAYMENTS, UPDATES
 from aerostrata.streaming import live
 from aerostrata.streaming.messages import replay_archive
@@ -20,13 +21,19 @@ from aerostrata.streaming.runner import StreamJob
 Messages = Callable[[], DataFrame]
 
 
+def _by_flight(warehouse: Warehouse, name: str, *columns: str) -> DataFrame:
+    """A copy in the order of the flights, so that a micro-batch reads little beside its own."""
+    rows = warehouse.rows(name, "flight_id", *columns).hint("rebalance", "flight_id")
+    return materialized(rows.sortWithinPartitions("flight_id"), name)
+
+
 def _hourly_check_ins(warehouse: Warehouse, messages: Messages, location: str) -> StreamJob:
-    airports = warehouse.reusable_rows("gold_flights", "flight_id", "departure_airport")
+    airports = _by_flight(warehouse, "gold_flights", "departure_airport")
     return live.check_ins_per_hour(messages(), airports, location)
 
 
 def _progress(warehouse: Warehouse, messages: Messages, location: str) -> StreamJob:
-    parties = warehouse.reusable_rows("gold_booking", "flight_id", "booking_id", "passenger_count")
+    parties = _by_flight(warehouse, "gold_booking", "booking_id", "passenger_count")
     return live.check_in_progress(messages(), parties, location)
 
 

@@ -11,20 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.times import SECOND, elapsed, hour_start
-from aerostrata.operators.lookups import lookup, narrowed
+from aerostrata.operators.incremental import Combiners
+from aerostrata.operators.lookups import lookup, pruned
 from aerostrata.operators.screening import Rules, all_present
 from aerostrata.plans import gold, silver
 from aerostrata.session import held, run_together
-from aerostrata.sinks.table import Notes, Table
+from aerostrata.sinks.table import Table
 from aerostrata.sources.declared import CHECK_IN, UPDATES
 from aerostrata.streaming.messages import topic_rows
 from aerostrata.streaming.runner import MicroBatch, StreamJob
-from aerostrata.streaming.state import Combiners, sightings, totals_per
+from aerostrata.streaming.state import day_shelf, first_sightings
 
 # A message counts as late when it is sent more than this long after its event.
 LATE_AFTER_SECONDS = 3600
 # After this many micro-batches, their small files are written again as large ones.
 COMPACT_AFTER_WRITES = 100
+# The bookings that have checked in are remembered in shelves of this many consecutive numbers.
+BOOKINGS_PER_SHELF = 10_000_000
 
 
 def _check_ins(messages: DataFrame, *carry: str) -> DataFrame:
@@ -36,48 +39,49 @@ def _announcements(messages: DataFrame, *carry: str) -> DataFrame:
 
 
 def _job(
-    stream: DataFrame, location: str, update: Callable[[Table, DataFrame, Notes], object]
+    stream: DataFrame, location: str, update: Callable[[Table, DataFrame, MicroBatch], object]
 ) -> StreamJob:
-    """Let every micro-batch `update` the table exactly once, with a write that stores the notes."""
+    """Let every micro-batch `update` the table exactly once, with a write that stores its notes."""
 
     def handle(rows: DataFrame, batch: MicroBatch) -> None:
         table = Table(stream.sparkSession, location)
-        if batch.is_in(table):
-            # The state store saves a micro-batch only once all of it has been read.
-            rows.write.save(format="noop", mode="append")
-        else:
-            update(table, rows, batch.notes)
+        if not batch.is_in(table):
+            update(table, rows, batch)
         table.compact(COMPACT_AFTER_WRITES)
 
     return StreamJob(stream, f"{location}/checkpoint", handle)
 
 
+def _each_by(**functions: str) -> Combiners:
+    return {column: f"{function}({column})" for column, function in functions.items()}
+
+
 def _totals_job(
     stream: DataFrame,
     location: str,
     keys: Sequence[str],
     combiners: Combiners,
-    contributions: Callable[..., DataFrame] = lambda rows: rows,
-    by_flight: DataFrame | None = None,
+    contributions: Callable[[DataFrame, MicroBatch], DataFrame] | None = None,
 ) -> StreamJob:
-    """Keep totals per key over what the rows of each micro-batch contribute.
+    """Keep totals per key over the rows of each micro-batch, or over what they contribute."""
 
-    If there is a static table `by_flight`, `contributions` also gets the part that the rows need.
-    """
+    def update(table: Table, rows: DataFrame, batch: MicroBatch) -> None:
+        table.merge(rows, keys, batch.notes, combiners)
 
-    def update(table: Table, rows: DataFrame, notes: Notes, *static: DataFrame) -> None:
-        table.merge(contributions(rows, *static), keys, notes, totals_per(keys, combiners))
-
-    def update_with_flights(table: Table, rows: DataFrame, notes: Notes) -> None:
+    def contribute(table: Table, rows: DataFrame, batch: MicroBatch) -> None:
         with held(rows):
-            update(table, rows, notes, narrowed(by_flight, rows, rows.count(), "flight_id"))
+            update(table, contributions(rows, batch), batch)
 
-    return _job(stream, location, update if by_flight is None else update_with_flights)
+    return _job(stream, location, contribute if contributions else update)
 
 
 def cleaning(raw: DataFrame, rules: Rules, location: str, carry: Sequence[str] = ()) -> StreamJob:
     """Append a stream of raw rows to a silver table, cleaned by the same rules as in batch."""
-    return _job(rules.screen(raw, carry).marked, location, Table.append_screened)
+
+    def update(table: Table, rows: DataFrame, batch: MicroBatch) -> None:
+        table.append_screened(rows, batch.notes)
+
+    return _job(rules.screen(raw, carry).marked, location, update)
 
 
 def check_in_cleaning(messages: DataFrame, location: str) -> StreamJob:
@@ -88,11 +92,9 @@ def check_in_cleaning(messages: DataFrame, location: str) -> StreamJob:
 
 def flight_status(messages: DataFrame, location: str) -> StreamJob:
     """Each flight's newest status; an older announcement that arrives late changes nothing."""
-
-    def update(table: Table, rows: DataFrame, notes: Notes) -> None:
-        table.merge(rows, ["flight_id"], notes, gold.newest_announcements)
-
-    return _job(_announcements(messages), location, update)
+    newest = f"max(struct({', '.join(gold.ANNOUNCEMENT)}))"
+    combiners = {name: f"{newest}.{name}" for name in gold.ANNOUNCEMENT}
+    return _totals_job(_announcements(messages), location, ["flight_id"], combiners)
 
 
 def topic_lag(messages: DataFrame, location: str) -> StreamJob:
@@ -111,63 +113,54 @@ def topic_lag(messages: DataFrame, location: str) -> StreamJob:
     check_ins = lags(_check_ins(messages, "topic", "msg_time"), "check_in_date")
     announcements = lags(_announcements(messages, "topic", "msg_time"), "update_time")
     both = check_ins.unionByName(announcements)
-    combiners = {"messages": F.sum, "late_messages": F.sum, "max_lag_seconds": F.max}
+    combiners = _each_by(messages="sum", late_messages="sum", max_lag_seconds="max")
     return _totals_job(both, location, ["topic", "hour_start"], combiners)
 
 
 def check_ins_per_hour(messages: DataFrame, flights: DataFrame, location: str) -> StreamJob:
     """Distinct check-ins per departure airport and hour; a late one corrects its own hour."""
 
-    def contributions(rows: DataFrame, their_flights: DataFrame) -> DataFrame:
-        airports = their_flights.select("flight_id", "departure_airport")
-        return lookup(rows.where("is_new"), airports, ["flight_id"]).select(
+    def contributions(rows: DataFrame, batch: MicroBatch) -> DataFrame:
+        new = first_sightings(rows, day_shelf("check_in_date"), f"{location}/seen", batch)
+        airports = pruned(flights, rows, "flight_id").select("flight_id", "departure_airport")
+        return lookup(new, airports, ["flight_id"]).select(
             "departure_airport",
             hour_start(F.col("check_in_date")).alias("hour_start"),
             F.lit(1).cast("bigint").alias("check_ins"),
         )
 
-    check_ins = _check_ins(messages)
-    seen = sightings(check_ins, check_ins.columns)
-    keys = ["departure_airport", "hour_start"]
-    return _totals_job(seen, location, keys, {"check_ins": F.sum}, contributions, flights)
+    keys, combiners = ["departure_airport", "hour_start"], _each_by(check_ins="sum")
+    return _totals_job(_check_ins(messages), location, keys, combiners, contributions)
 
 
 def check_in_progress(messages: DataFrame, bookings: DataFrame, location: str) -> StreamJob:
     """Per flight, how many of its bookings and passengers have checked in so far."""
-    booking = ["flight_id", "booking_id"]
-
-    def contributions(rows: DataFrame, on_their_flights: DataFrame) -> DataFrame:
-        parties = on_their_flights.select(*booking, F.zeroifnull("passenger_count").alias("party"))
-        sizes = on_their_flights.groupBy("flight_id").count()
-        arriving = F.when(F.col("is_new"), F.col("party"))
-        per_flight = (
-            rows.join(parties, booking, "left")
-            .groupBy("flight_id")
-            .agg(
-                F.count(arriving).alias("checked_in_bookings"),
-                F.zeroifnull(F.sum(arriving)).alias("checked_in_passengers"),
-                F.max("last_check_in").alias("last_check_in"),
-            )
+    booking, shelf = ["flight_id", "booking_id"], F.expr(f"booking_id div {BOOKINGS_PER_SHELF}")
+
+    def contributions(rows: DataFrame, batch: MicroBatch) -> DataFrame:
+        parties = pruned(bookings, rows, "flight_id")
+        matched = lookup(rows.select(booking), parties, booking, "left_semi")
+        arriving = first_sightings(matched, shelf, f"{location}/seen", batch).join(parties, booking)
+        arrivals = arriving.groupBy("flight_id").agg(
+            F.count("*").alias("checked_in_bookings"),
+            F.sum("passenger_count").alias("checked_in_passengers"),
         )
-        sized = per_flight.join(sizes, "flight_id", "left")
-        return sized.withColumn("bookings", F.zeroifnull("count"))
+        sizes = parties.groupBy("flight_id").agg(F.count("*").alias("bookings"))
+        latest = rows.groupBy("flight_id").agg(F.max("check_in_date").alias("last_check_in"))
+        return latest.join(sizes, "flight_id", "left").join(arrivals, "flight_id", "left").fillna(0)
 
     check_ins = gold.numbered_check_ins(_check_ins(messages))
-    seen = sightings(check_ins, booking, F.max("check_in_date").alias("last_check_in"))
-    combiners = {
-        "bookings": F.max,
-        "checked_in_bookings": F.sum,
-        "checked_in_passengers": F.sum,
-        "last_check_in": F.max,
-    }
-    return _totals_job(seen, location, ["flight_id"], combiners, contributions, bookings)
+    combiners = _each_by(
+        bookings="max", checked_in_bookings="sum", checked_in_passengers="sum", last_check_in="max"
+    )
+    return _totals_job(check_ins, location, ["flight_id"], combiners, contributions)
 
 
 def payment_totals(raw_payments: DataFrame, location: str) -> StreamJob:
     """Each booking's payment count and total per currency; a resent payment counts once."""
 
-    def contributions(rows: DataFrame) -> DataFrame:
-        return rows.where("is_new").select(
+    def contributions(rows: DataFrame, batch: MicroBatch) -> DataFrame:
+        return first_sightings(rows, day_shelf("payment_date"), f"{location}/seen", batch).select(
             "booking_id",
             "currency",
             F.lit(1).cast("bigint").alias("payments"),
@@ -176,9 +169,8 @@ def payment_totals(raw_payments: DataFrame, location: str) -> StreamJob:
         )
 
     payments = silver.payment_rules().screen(raw_payments).accepted.where(all_present("booking_id"))
-    seen = sightings(payments, payments.columns)
-    combiners = {"payments": F.sum, "total_amount": F.sum, "last_payment": F.max}
-    return _totals_job(seen, location, ["booking_id", "currency"], combiners, contributions)
+    combiners = _each_by(payments="sum", total_amount="sum", last_payment="max")
+    return _totals_job(payments, location, ["booking_id", "currency"], combiners, contributions)
 
 
 def cancellation_alerts(messages: DataFrame, location: str) -> StreamJob:
@@ -186,16 +178,15 @@ def cancellation_alerts(messages: DataFrame, location: str) -> StreamJob:
 
     A stream-to-stream join would pair every check-in of a flight with every one of its
     cancellations. Here each side is reduced to its earliest time in a table of its own, and a
-    micro-batch joins only what it changed on one side to the other side.
+    micro-batch joins only what it brought on one side to its flights' rows on the other side.
     """
     spark, passenger, flight = messages.sparkSession, ["flight_id", "booking_id"], ["flight_id"]
 
     def keep_earliest(side: Table, rows: DataFrame, keys: list[str], time: str) -> DataFrame:
-        side.compact(COMPACT_AFTER_WRITES)
         known = rows.where(all_present(*keys, time))
-        return side.merge(known, keys, combine=totals_per(keys, {time: F.min}))
+        return side.merge(known, keys, combiners={time: f"min({time})"})
 
-    def update(alerts: Table, rows: DataFrame, notes: Notes) -> None:
+    def update(alerts: Table, rows: DataFrame, batch: MicroBatch) -> None:
         passengers = Table(spark, f"{location}/passengers")
         cancellations = Table(spark, f"{location}/cancellations")
         sides = [
@@ -204,13 +195,13 @@ def cancellation_alerts(messages: DataFrame, location: str) -> StreamJob:
         ]
         with held(rows):
             arrived, cancelled = run_together(spark, sides)
-        if alerts.exists:
-            # A flight that is cancelled once more need not have all its alerts written again.
-            told = alerts.read().select(*cancelled.columns).distinct()
-            cancelled = cancelled.join(told, cancelled.columns, "left_anti")
-        by_passenger = lookup(arrived, cancellations.read(), flight, "inner")
-        by_flight = lookup(passengers.read(), cancelled, flight, "inner")
-        alerts.merge(by_passenger.unionByName(by_flight).distinct(), passenger, notes)
+        # A flight that is cancelled once more need not have all its alerts written again.
+        earliest = cancellations.read()
+        news = pruned(earliest, cancelled, "flight_id").join(cancelled, cancelled.columns)
+        by_passenger = lookup(arrived, pruned(earliest, arrived, "flight_id"), flight, "inner")
+        by_flight = lookup(pruned(passengers.read(), news, "flight_id"), news, flight, "inner")
+        combiners = _each_by(check_in_date="min", cancelled_at="min")
+        alerts.merge(by_passenger.unionByName(by_flight), passenger, batch.notes, combiners)
 
     announced = _announcements(messages).where(F.col("status") == gold.CANCELLED)
     events = _check_ins(messages).unionByName(

@@ -8,9 +8,7 @@ from threading import Event
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aerostrata.session import with_defaults
 from aerostrata.sinks.table import Notes, Table
-from aerostrata.streaming.state import state_defaults
 
 log = logging.getLogger(__name__)
 
@@ -83,16 +81,8 @@ class StreamJob:
         self.catch_up()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        spark = self.stream.sparkSession
-        # A query keeps the settings that it was started with.
-        with with_defaults(spark, state_defaults(spark)):
-            return (
-                self.stream.writeStream.outputMode("update")
-                .option("checkpointLocation", self.checkpoint)
-                .trigger(**trigger)
-                .foreachBatch(self._process)
-                .start()
-            )
+        writer = self.stream.writeStream.option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**trigger).foreachBatch(self._process).start()
 
     def _process(self, rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -6,6 +6,8 @@ WITH texts AS (
 SELECT
     topic,
     msg_time,
+    msg_partition,
+    msg_offset,
     md5(
         upper(regexp_replace(flight_number, '[^[:alnum:]]', '', 'g'))
             || '_' || trim(departure_date, e' \t\r\n\f\x0b')

@@ -1,61 +1,41 @@
-"""What live tables remember between micro-batches.
+"""What live tables remember between micro-batches, so that nothing is counted twice.
 
-Messages come days late and retries come at any distance, and all of them must count. So there is
-no watermark: totals live in the result table itself, and Spark's state store only holds the keys
-that must not be counted twice. It keeps them on disk, and a micro-batch looks up just its own.
+Messages come days late and retries come at any distance, and all of them must count once. A
+watermark would forget too soon, and Spark's state store would have to hold the whole feed. So the
+rows seen are kept as Parquet, in shelves such as the day of the event, and a micro-batch opens
+only the shelves that its own rows belong to.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.session import is_local
-
-Combiners = Mapping[str, Callable[[str], Column]]
-
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the stored keys for a metric would cost a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from aerostrata.operators.incremental import join_on_keys
+from aerostrata.operators.lookups import narrowed
+from aerostrata.sinks.files import Folder
+from aerostrata.streaming.runner import MicroBatch
 
 
-def state_defaults(spark: SparkSession) -> Mapping[str, str]:
-    """The settings that a stream starts with unless the user has chosen others."""
-    if not is_local(spark):
-        return _STATE_ON_DISK
-    # Every partition is a database of its own, so on one machine more than one per core is waste.
-    cores = str(spark.sparkContext.defaultParallelism)
-    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}
+def day_shelf(time: str) -> Column:
+    """A shelf for each day of a timestamp column, and one for null."""
+    return F.zeroifnull(F.unix_date(F.col(time).cast("date")))
 
 
-def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key that a micro-batch mentions, with `is_new` if no earlier one did.
+def first_sightings(rows: DataFrame, shelf: Column, location: str, batch: MicroBatch) -> DataFrame:
+    """The distinct rows that no earlier micro-batch had; they are remembered under `location`.
 
-    `dropDuplicates` would send every copy of a row to one task. An aggregate merges the copies
-    before the shuffle. The current time is fixed per micro-batch, also when Spark repeats it, so
-    a key is new exactly when its first and last sighting coincide.
+    `shelf` is an integer that follows from a row's values. The rows are read several times, so
+    they should be held. A repeated micro-batch ignores what it stored itself, and so finds the
+    same rows again.
     """
-    is_new = (F.min("_seen") == F.max("_seen")).alias("is_new")
-    return stream.withColumn("_seen", F.current_timestamp()).groupBy(*keys).agg(is_new, *aggregates)
-
-
-def totals_per(keys: Sequence[str], combiners: Combiners) -> Callable[[DataFrame], DataFrame]:
-    """A function that reduces rows to one per key, keeping the type of every column.
-
-    Each combiner must give the same result when applied in stages, as sum, min and max do.
-    """
-
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(
-            *(
-                combine(name).cast(rows.schema[name].dataType).alias(name)
-                for name, combine in combiners.items()
-            )
-        )
-
-    return totals
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, location)
+    sizes = dict(rows.groupBy(shelf).count().collect())
+    shelves = filter(folder.has, (f"shelf={number}" for number in sizes))
+    own = rows.distinct().withColumn("digest", F.xxhash64(*rows.columns))
+    stamp = {"micro_batch": F.lit(batch.number).cast("long")}
+    seen = spark.read.schema(own.withColumns(stamp).schema).parquet(*map(folder.child, shelves))
+    earlier = seen.where(F.col("micro_batch") < batch.number)
+    alike = narrowed(earlier, own, sum(sizes.values()), "digest")
+    new = join_on_keys(own, alike, rows.columns, "left_anti")
+    shelved = new.withColumns({**stamp, "shelf": shelf}).hint("rebalance", "shelf")
+    shelved.write.parquet(location, mode="append", partitionBy="shelf")
+    return new.drop("digest")

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from random import Random
 from typing import Any
 
-from tests.support import Record, lines, message
+from tests.support import BATCHED_COPIES, Record, lines, message
 
 _START = datetime(2025, 3, 1)
 _AIRPORTS = ("HUB", "HUB", "AAA", "BBB", "CCC", "DDD", "ÉÉÉ")
@@ -224,4 +224,11 @@ def awkward_feeds(seed: int = 1) -> dict[str, list[Record]]:
         **{name: send.with_repeats(rows) for name, rows in feeds.items()},
         "flight_messages": _messages(send, feeds["raw_check_in"] + feeds["raw_updates"]),
         "landing_lines": _landing_lines(),
+        **{
+            name.replace("raw", "batched"): [
+                row | {"batch": send.batch(_START + timedelta(days=send.randrange(40)))}
+                for row in send.with_repeats(feeds[name])
+            ]
+            for name in BATCHED_COPIES
+        },
     }

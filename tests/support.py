@@ -22,8 +22,14 @@ from aerostrata.streaming.messages import MESSAGE_SCHEMA
 Record = dict[str, Any]
 Expression = Callable[[Column], Column]
 
+# The feeds that also come with a delivery batch, as `batched_<name>`.
+BATCHED_COPIES = ("raw_check_in", "raw_coin_change", "raw_flight_schedule")
 SCHEMAS = {
     **{name: source.schema().simpleString() for name, source in SOURCES.items()},
+    **{
+        name.replace("raw", "batched"): SOURCES[name].schema().add("batch", "string").simpleString()
+        for name in BATCHED_COPIES
+    },
     "flight_messages": MESSAGE_SCHEMA,
     "landing_lines": LINE_SCHEMA,
 }
@@ -54,6 +60,11 @@ def deliver(bronze: Path | str, **feeds: Iterable[Record]) -> str:
     return str(bronze)
 
 
+def put(path: Path, content: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(content)
+
+
 def write_bronze(bronze: Path, **feeds: Iterable[Record]) -> str:
     """A bronze folder with all raw tables; those not given are empty."""
     return deliver(bronze, **{name: feeds.get(name, []) for name in SCHEMAS})

@@ -1,12 +1,14 @@
 """Topic ingestion lands every record exactly once, whatever stops it."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from threading import Event, Thread
 from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamReader
 
 from aerostrata.plans.warehouse import Warehouse
 from aerostrata.sinks.files import Folder
@@ -141,3 +143,33 @@ def test_connector_records_get_the_columns_of_the_archive(spark, archive):
     converted = from_connector(records)
     assert converted.dtypes == replay_archive(spark, archive()).dtypes
     assert converted.first() == ("t", 3, 7, at("2025-03-09 02:30"), "QV1", b"{}")
+
+
+def test_a_configured_broker_is_read_with_its_options_or_not_at_all(spark, archive, monkeypatch):
+    session, requests, load = spark.newSession(), [], DataStreamReader.load
+    # The address is made up for the test.
+    session.conf.set("spark.aerostrata.kafka.bootstrap.servers", "broker.invalid:9093")
+
+    def without_connector(reader, **options):
+        requests.append(options)
+        return load(reader, format="kafka")
+
+    monkeypatch.setattr(DataStreamReader, "load", without_connector)
+    with pytest.raises(RuntimeError, match="add the package org.apache.spark:spark-sql-kafka"):
+        ingest.broker_live_ingest(session, archive(), flush_records=5)
+    options = Broker.from_session(session).source_options("ingestion", 5)
+    assert requests == [{"format": "kafka", **options}]
+
+
+def test_a_failing_source_ends_the_service_which_then_resumes(spark, archive, bronze):
+    location = archive(message(0, check_in()))
+    ingest.broker_live_ingest(spark, location, str(bronze))
+    # A made-up outage: the source's next file cannot be read at first.
+    file = Path(archive(message(1, check_in())), "flight_messages.parquet/part-1.parquet")
+    content = file.read_bytes()
+    file.write_bytes(bytes(len(content)))
+    with pytest.raises(StreamingQueryException):
+        ingest.broker_live_ingest(spark, location, str(bronze), shutdown=Event())
+    file.write_bytes(content)
+    positions = ingest.broker_live_ingest(spark, location, str(bronze))
+    assert positions.collect() == [(CHECK_IN_TOPIC, 0, 2, 2, 0, 1)]

@@ -1,5 +1,6 @@
 """Live tables end up the same however their input is cut, and wherever a run dies."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 from aerostrata import plain_sql
 from aerostrata.sinks.table import Table
 from aerostrata.streaming import jobs, live
+from aerostrata.streaming.runner import MicroBatch
+from aerostrata.streaming.state import day_shelf, first_sightings
 from tests.awkward_feeds import awkward_feeds
 from tests.support import (
     assert_matches_sql,
@@ -75,15 +78,28 @@ def test_small_files_are_compacted_as_the_stream_goes_on(spark, tmp_path, monkey
     assert Table(spark, f"{tmp_path}/tables/live_updates").read_quarantine().count() == 3
 
 
-def test_state_goes_to_disk_without_changing_the_session(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.unset("spark.sql.shuffle.partitions")
-    before = session.conf.getAll
-    bronze = deliver(tmp_path, raw_payments=[payment()])
-    jobs.stream_payment_totals(session, bronze, str(tmp_path / "tables"))
-    changelogs = list(tmp_path.glob("tables/live_payment_totals/checkpoint/state/0/*/1*.changelog"))
-    assert len(changelogs) == spark.sparkContext.defaultParallelism
-    assert session.conf.getAll == before
+def test_a_retry_counts_once_months_later_and_opens_only_its_own_day(tmp_path):
+    def new_in(number: int, *days: str | None):
+        rows = frame("time timestamp_ntz", [(day and at(day),) for day in days])
+        return first_sightings(rows, day_shelf("time"), str(tmp_path), MicroBatch("test", number))
+
+    assert new_in(0, "2025-01-01", "2025-01-01", "2025-01-02", None).count() == 3
+    for _ in ("a run that dies", "its repeat"):
+        assert new_in(1, "2025-09-01", None).collect() == [(at("2025-09-01"),)]
+    retried = new_in(2, "2025-01-01")
+    assert retried.isEmpty() and len(retried.inputFiles()) == 1
+
+
+def test_twenty_new_payments_rewrite_none_of_the_stored_totals(spark, large_bronze, tmp_path):
+    bronze, tables = deliver(tmp_path, raw_payments=[]), str(tmp_path / "tables")
+    shutil.copy(f"{large_bronze}/raw_payments.parquet", tmp_path / "raw_payments.parquet")
+    before = jobs.stream_payment_totals(spark, bronze, tables)
+    newest = before.agg({"booking_id": "max"}).first()[0]
+    deliver(bronze, raw_payments=[payment(newest - back) for back in range(20)])
+    after = jobs.stream_payment_totals(spark, bronze, tables)
+    assert spark.read.parquet(*set(after.inputFiles()) - set(before.inputFiles())).count() == 20
+    counts = [totals.agg({"payments": "sum"}).first()[0] for totals in (before, after)]
+    assert counts[1] == counts[0] + 20
 
 
 def test_a_table_from_another_checkpoint_is_not_filled_twice(spark, tmp_path):

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from aerostrata.operators.dedup import first_per_key
 from aerostrata.operators.incremental import newer_than
-from aerostrata.operators.lookups import lookup
+from aerostrata.operators.lookups import lookup, pruned
 from aerostrata.operators.timeline import ROWS_PER_SLICE, Timelines
+from aerostrata.plans.models import MODELS
 from aerostrata.plans.warehouse import Warehouse
 from aerostrata.reports import customers, finance, insights, network, operations, quality
+from aerostrata.sinks.table import Table
 from aerostrata.sources.bronze import Bronze
-from tests.support import final_plan, frame, payment
+from tests.support import booking, final_plan, frame, payment
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -77,11 +79,32 @@ def test_the_watermark_reaches_the_parquet_scan(spark, small_bronze, small_wareh
     assert re.search(r"PushedFilters: \[.*GreaterThan\(booking_date", plan)
 
 
-def test_loaded_batch_folders_are_pruned(spark, tmp_path, capsys):
+def test_loaded_files_are_not_opened_again(spark, tmp_path):
     payments = frame("raw_payments", [payment(batch=name) for name in ("b1", "b2", "b3")])
     payments.write.partitionBy("batch").json(str(tmp_path / "payment"))
-    _, rows = Bronze(spark, str(tmp_path)).new_deliveries("raw_payments", ["b1"])
-    assert re.search(r"PartitionFilters: \[.*IN \(b2,b3\)", final_plan(rows, capsys))
+    bronze = Bronze(spark, str(tmp_path))
+    loaded = bronze.next_delivery("raw_payments", None).listing.where("file LIKE '%batch=b1%'")
+    opened = bronze.next_delivery("raw_payments", loaded).rows.inputFiles()
+    assert sorted(re.findall(r"batch=(b\d)", " ".join(opened))) == ["b2", "b3"]
+
+
+def test_an_append_shuffles_only_the_payments_of_its_own_bookings(
+    spark, small_bronze, small_warehouse, settings, capsys
+):
+    settings(NO_BROADCASTS)
+    warehouse, name = Warehouse.open(spark, small_bronze, small_warehouse), "silver_flight_booking"
+    raw = frame("raw_flight_booking", [booking(10000)])
+    plan = final_plan(warehouse.screened_rows(MODELS[name], raw, warehouse.table(name)), capsys)
+    assert re.search(r"(?s)partial_min\(currency.*Broadcast.*LeftSemi.*silver_payments", plan)
+
+
+def test_a_few_keys_reach_the_scans_of_a_merged_table(spark, tmp_path, capsys):
+    table = Table(spark, str(tmp_path))
+    for size in (100, 3):
+        table.merge(spark.range(size).selectExpr("id", f"{size} AS value"), ["id"])
+    wanted = pruned(table.read(), spark.range(2, 4), "id")
+    assert sorted(wanted.collect()) == [(2, 3), (3, 100)]
+    assert re.search(r"data/1-.*PushedFilters: \[In\(id, \[2,3\]", final_plan(wanted, capsys))
 
 
 @pytest.mark.parametrize(

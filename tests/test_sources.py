@@ -1,27 +1,22 @@
 """Bronze: delivered files, their registration, and the loading of delivered lines."""
 
 import json
-from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from aerostrata.plans.warehouse import Warehouse
 from aerostrata.sources import declared, landing
 from aerostrata.sources.bronze import Bronze, SchemaMismatchError
 from aerostrata.sources.catalog import BronzeCatalog
-from tests.support import bag, deliver, frame, lines, payment, rate, update, write_bronze
+from tests.support import bag, deliver, frame, lines, payment, put, rate, update, write_bronze
 
 # Made-up values that text formats tend to damage.
 FRAGILE = [" padded\t", 'say "hi", ok', "two\nlines", "cr\r\nlf", "end\r", "back\\", "#x", "שלום😀"]
 
 
-def put(path: Path, content: str) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(content)
-
-
 @pytest.fixture
 def catalog(spark, tmp_path):
     return BronzeCatalog(spark, f"bronze_{uuid4().hex}", str(tmp_path))
@@ -72,19 +67,15 @@ def test_a_sync_adds_new_batches_and_never_drops_one(catalog, tmp_path):
     assert dict(catalog.batch_sizes(payments).collect()) == {"a": 2, "b/c": 1}
 
 
-def test_only_new_batches_and_files_are_delivered(spark, tmp_path):
-    batches = [payment(batch="b1"), payment(batch="b2"), payment(batch="")]
-    bronze = Bronze(spark, deliver(tmp_path, raw_payments=batches, raw_updates=[update("first")]))
-    new_batches, rows = bronze.new_deliveries("raw_payments", ["b1"])
-    assert (new_batches, bag(rows, "batch")) == (["", "b2"], {("",): 1, ("b2",): 1})
-
-    loaded, _ = bronze.new_deliveries("raw_updates", [])
+def test_only_new_files_are_delivered(spark, tmp_path):
+    bronze = Bronze(spark, deliver(tmp_path, raw_updates=[update("first")]))
+    loaded = bronze.next_delivery("raw_updates", None).listing
     later = pa.Table.from_pylist([update("second")])
     pq.write_table(later, tmp_path / "raw_updates.parquet/late [1] {a}.parquet")
-    new_files, rows = bronze.new_deliveries("raw_updates", loaded)
-    assert bag(rows, "status") == {("second",): 1}
-    nothing, rows = bronze.new_deliveries("raw_updates", loaded + new_files)
-    assert nothing == [] and rows.isEmpty()
+    delivery = bronze.next_delivery("raw_updates", loaded)
+    assert bag(delivery.rows, "status") == {("second",): 1}
+    nothing = bronze.next_delivery("raw_updates", loaded.union(delivery.listing))
+    assert nothing.names == [] and nothing.rows.isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -97,12 +88,12 @@ def test_only_new_batches_and_files_are_delivered(spark, tmp_path):
 def test_files_that_contradict_the_schema_are_noticed(spark, tmp_path, stored, complaint):
     pq.write_table(pa.Table.from_pylist([stored]), tmp_path / "raw_coin_change.parquet")
     with pytest.raises(SchemaMismatchError, match=complaint):
-        Bronze(spark, str(tmp_path)).check_schema("raw_coin_change")
+        Warehouse.open(spark, str(tmp_path)).build(["silver_coin_change"])
 
 
 def test_a_missing_source_is_an_error_and_not_an_empty_feed(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        Bronze(spark, str(tmp_path)).new_deliveries("raw_updates", [])
+        Bronze(spark, str(tmp_path)).next_delivery("raw_updates", None)
 
 
 def test_a_lone_file_is_shared_out_for_parsing_without_losing_rows(spark, large_bronze):
@@ -125,3 +116,11 @@ def test_every_delivered_line_is_loaded_or_rejected_exactly_once(spark, tmp_path
     assert len(list(bronze.glob("raw_payments.parquet/batch=b[12]"))) == 2
     rejected = spark.read.parquet(str(bronze / "rejected/raw_payments"))
     assert bag(rejected) == bag([(1, 4, good[:20]), (2, 2, "[]")])
+
+
+def test_csv_lines_keep_every_character_however_long_or_wide_they_are(spark, tmp_path):
+    long = 'a"",' * 20_000
+    texts = ["\ufeffa,\uffffb", f'"{long}",b' + ",surplus" * 30_000]
+    landed = deliver(tmp_path, landing_lines=lines("booking", *texts))
+    found = bag(landing.bronze_bookings_load(spark, landed), "row_date", "booking_id")
+    assert found == bag([("\ufeffa", "\uffffb"), ('a",' * 20_000, "b")])

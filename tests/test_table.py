@@ -51,23 +51,25 @@ def test_merge_replaces_whole_rows_inserts_and_never_deletes(opened):
     assert bag(opened().read()) == bag([(1, 1), (2, None), (3, 3), (None, 9)])
 
 
-def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, opened):
+def test_small_merges_leave_the_stored_files_alone_and_are_folded_together(spark, opened):
     opened().merge(spark.range(40, numPartitions=4).selectExpr("int(id) id", "id value"), ["id"])
-    before = set(opened().read().inputFiles())
-    for changed in (5, 15):
-        opened().merge(rows((changed, -1)), ["id"])
-    assert len(before & set(opened().read().inputFiles())) == 2
-    assert bag(opened().read()) == bag((n, -1 if n in (5, 15) else n) for n in range(40))
+    before, changed = set(opened().read().inputFiles()), (5, 15, 25, 35)
+    for key in changed:
+        opened().merge(rows((key, -1)), ["id"])
+    after = set(opened().read().inputFiles())
+    assert before < after and len(after - before) == 1
+    assert bag(opened().read()) == bag((n, -1 if n in changed else n) for n in range(40))
+    assert bag(spark.sql(opened().as_query())) == bag(opened().read())
 
 
 def test_merge_can_combine_new_rows_with_stored_ones(opened):
-    def summed(part):
-        return part.groupBy("id").agg(F.sum("value").alias("value"))
-
-    opened().merge(rows((1, 1), (1, 2), (2, 5)), ["id"], combine=summed)
-    changed = opened().merge(rows((1, 10), (3, 7)), ["id"], combine=summed)
-    assert bag(changed) == bag([(1, 13), (3, 7)])
-    assert bag(opened().read()) == bag([(1, 13), (2, 5), (3, 7)])
+    summed = {"value": "sum(value)"}
+    opened().merge(rows((1, 1), (1, 2), (2, 5), (None, 1)), ["id"], combiners=summed)
+    opened().merge(rows((1, 10), (3, 7)), ["id"], combiners=summed)
+    assert bag(opened().read()) == bag([(1, 13), (2, 5), (3, 7), (None, 1)])
+    opened().merge(rows((None, 1)), ["id"], combiners=summed)
+    assert bag(opened().read()) == bag([(1, 13), (2, 5), (3, 7), (None, 2)])
+    assert len(opened().read().inputFiles()) == 1
 
 
 def test_refused_and_failed_writes_leave_the_table_as_it_was(spark, opened):
@@ -77,9 +79,11 @@ def test_refused_and_failed_writes_leave_the_table_as_it_was(spark, opened):
         opened().merge(rows((7, 1), (7, 2)), ["id"], {"run": 2})
     with pytest.raises(ValueError, match="holds struct<id:int,value:bigint>"):
         opened().append(rows((2, 2)).drop("value"))
+    with pytest.raises(ValueError, match="has the keys"):
+        opened().append(rows((1, 2)))
     for write in (Table.replace, Table.append, lambda table, new: table.merge(new, ["id"])):
         with pytest.raises(PySparkException):
-            write(opened(), failing)
+            write(opened(afresh=write is Table.append), failing)
     assert (bag(opened().read()), opened().notes) == ({(1, 1): 1}, {"run": 1})
 
 

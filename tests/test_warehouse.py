@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from aerostrata.plans.models import SILVER_MODELS, STAGES, STANDARD_BUILD
+from aerostrata.plans.models import MODELS, SILVER_MODELS, STAGES, STANDARD_BUILD
 from aerostrata.plans.warehouse import Warehouse
 from aerostrata.reports import quality
 from aerostrata.sources.bronze import Bronze
@@ -165,6 +165,24 @@ def test_the_watermark_decides_which_bookings_are_refreshed(
     assert drifted() == {}
 
 
+def test_changed_keys_redo_exactly_the_touched_bookings(spark, bronze, warehouse, tmp_path):
+    def runs_after(changed_keys: bool = True, **feeds) -> list[int]:
+        deliver(bronze, **feeds)
+        stored = warehouse(changed_keys=changed_keys, lineage=True)
+        stored.build([*MODELS["gold_booking"].changes.tables, "gold_booking"])
+        facts = stored.rows("gold_booking", "booking_id", "load_run")
+        return [run for _, run in sorted(facts.collect())]
+
+    others = [booking(10002), booking(10003, f_n="QV2"), booking(10004)]
+    assert runs_after(raw_flight_booking=others, raw_check_in=[check_in("10005")]) == [1] * 4
+    schedule = [planned_flight(), planned_flight(flightnumber="QV2")]
+    assert runs_after(raw_coin_change=[rate(usd=0.1)], raw_flight_schedule=schedule) == [2, 1, 2, 1]
+    late = {"raw_flight_booking": [booking(10005)], "raw_payments": [payment(10002)]}
+    assert runs_after(changed_keys=False, **late) == [2, 1, 2, 1]
+    assert runs_after() == [2, 4, 2, 1, 4]
+    assert quality.gold_booking_drift(spark, bronze, f"{tmp_path}/warehouse").isEmpty()
+
+
 def test_foreign_prices_without_a_rate_are_counted(bronze, warehouse):
     deliver(
         bronze,
