@@ -10,6 +10,8 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.learning import predictions, recommendations, segments
+from aerostrata.plans import repairs
+from aerostrata.plans.cycle import run_cycle
 from aerostrata.plans.models import GOLD_TABLES, MODELS, SILVER_MODELS, STANDARD_BUILD
 from aerostrata.plans.warehouse import Warehouse
 from aerostrata.reports import (
@@ -27,6 +29,8 @@ from aerostrata.session import start_session
 from aerostrata.sources import landing
 from aerostrata.sources.bronze import Bronze
 from aerostrata.sources.catalog import BronzeCatalog
+from aerostrata.sources.declared import TEXT_FEEDS
+from aerostrata.sources.intake import take_in
 from aerostrata.streaming import monitoring
 from aerostrata.streaming.broker import FLUSH_RECORDS, read_broker
 from aerostrata.streaming.ingest import ingestion
@@ -100,6 +104,8 @@ TOPIC_REPORTS = {
     "fields": monitoring.message_field_census,
     "partitions": monitoring.topic_partition_health,
 }
+# Everything that `repair` can run; each takes the same arguments as a report.
+REPAIRS = {"quarantine": repairs.quarantine_replay, "topics": repairs.topic_loss_recovery}
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
@@ -125,6 +131,11 @@ def _messages(
     return replay_archive(spark, args.archive) if args.archive else read_broker(spark, job, flush)
 
 
+def intake(spark: SparkSession, args: Arguments) -> None:
+    """Load new JSON and CSV files from the delivery folders, and account for their lines."""
+    _deliver(take_in(spark, args.deliveries, args.bronze), args)
+
+
 def load(spark: SparkSession, args: Arguments) -> None:
     """Load the lines of delivered JSON and CSV files into bronze tables."""
     lines = landing.read_lines(spark, args.landing)
@@ -156,15 +167,30 @@ def build(spark: SparkSession, args: Arguments) -> None:
         Bronze(spark, args.bronze),
         args.warehouse,
         lookback=timedelta(days=args.lookback_days),
+        changed_keys=args.changed_keys,
         lineage=args.lineage,
         repair_days=args.repair_days,
+        bronze_expires=args.bronze_expires,
     )
     for line in warehouse.build(args.select, afresh=args.afresh):
         print(f"{line.model:26}{line.status:12}{line.rows:14,} rows{line.seconds:9.1f} s")
 
 
+def cycle(spark: SparkSession, args: Arguments) -> None:
+    """Carry new files and broker records through to gold, and print the headline figures."""
+    messages = _messages(spark, args, "ingestion")
+    headlines = run_cycle(spark, args.deliveries, messages, args.bronze, args.warehouse)
+    for name, figures in headlines.items():
+        print(f"{name}\n{figures.to_string(index=False)}\n")
+
+
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Bring quarantined rows or lost events into silver."""
+    _deliver(REPAIRS[args.name](spark, args.bronze, args.warehouse), args)
+
+
 def publish(spark: SparkSession, args: Arguments) -> None:
-    """Offer the gold tables to other SQL clients, as plain Parquet tables in the catalog."""
+    """Offer the gold tables to the other SQL clients of the catalog."""
     Warehouse.open(spark, args.bronze, args.warehouse).publish(args.database, args.select)
 
 
@@ -222,9 +248,11 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         return own.add_argument
 
+    option = command(intake, result)
+    option("--deliveries", required=True, help="folder that holds the feeds' folders")
     option = command(load)
     option("--landing", required=True, help="folder that holds landing_lines.parquet")
-    option("--feed", nargs="+", choices=landing.FEEDS, default=list(landing.FEEDS))
+    option("--feed", nargs="+", choices=TEXT_FEEDS, default=list(TEXT_FEEDS))
     option = command(register, result)
     option("--database", default="bronze")
     option = command(ingest, stream)
@@ -234,9 +262,16 @@ def _parser() -> argparse.ArgumentParser:
     option = command(build, warehouse)
     option("--select", nargs="+", choices=MODELS, default=STANDARD_BUILD, metavar="TABLE")
     option("--lookback-days", type=float, default=0, help="also redo bookings this recent")
+    option("--changed-keys", action="store_true", help="redo the bookings that new rows touch")
+    option("--bronze-expires", action="store_true", help="accept that loaded files are gone")
     option("--afresh", action="store_true", help="rebuild from all input")
     option("--lineage", action="store_true", help="store each row's batch and load run")
     option("--repair-days", action="store_true", help="respell the topics' departure days")
+    option = command(cycle, warehouse)
+    option("--deliveries", required=True, help="folder that holds the feeds' folders")
+    option("--archive", help="replay archived records from here, not from the broker")
+    option = command(repair, warehouse, result, menu=_menu(REPAIRS))
+    option("name", choices=REPAIRS)
     option = command(publish, warehouse)
     option("--database", default="gold")
     option("--select", nargs="+", default=GOLD_TABLES, metavar="TABLE")

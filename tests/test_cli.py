@@ -4,7 +4,7 @@ import pytest
 
 from aerostrata.cli import main
 from tests.awkward_feeds import awkward_feeds
-from tests.support import deliver
+from tests.support import booking, deliver, put, write_bronze
 
 
 def test_a_working_day(spark, tmp_path, capsys):
@@ -39,3 +39,11 @@ def test_an_unknown_report_is_refused_before_any_work(capsys):
     with pytest.raises(SystemExit):
         main(["report", "no_such_report", "--bronze", "b", "--warehouse", "w"])
     assert "revenue_by_destination" in capsys.readouterr().err
+
+
+def test_a_cycle_carries_a_late_booking_from_its_file_to_the_figures(tmp_path, capsys):
+    bronze = write_bronze(tmp_path / "bronze", raw_flight_booking=[booking()])
+    put(tmp_path / "inbox/booking/batch=a/1.csv", "d,BK-10002,U1,BBB,QV1,2025-03-10,1,51,2024-1-1")
+    places = ["--bronze", bronze, "--warehouse", str(tmp_path / "warehouse")]
+    main(["cycle", "--deliveries", str(tmp_path / "inbox"), "--archive", bronze, *places])
+    assert "75.50" in capsys.readouterr().out

@@ -6,6 +6,7 @@ from aerostrata import plain_sql
 from aerostrata.cli import REPORTS, TOPIC_REPORTS
 from aerostrata.operators import timeline
 from aerostrata.plans import jobs as tables
+from aerostrata.plans import repairs
 from aerostrata.plans.models import MODELS
 from aerostrata.sources import landing
 from aerostrata.streaming import ingest
@@ -23,6 +24,7 @@ INTAKE_JOBS = [
     landing.bronze_bookings_load,
     landing.bronze_flights_load,
     ingest.stream_rejected_messages,
+    repairs.topic_loss_recovery,
     *TOPIC_REPORTS.values(),
 ]
 LIVE_JOBS = [
