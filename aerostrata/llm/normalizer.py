@@ -81,7 +81,8 @@ class Normalizer:
         self._trim_spaces = trim_spaces
 
     def __call__(self, text: bytes) -> Aligned:
-        aligned = Aligned(text, _character_starts(text)).rewritten(self._mapped(text))
+        edits = list(self._mapped(text))
+        aligned = Aligned(text, _character_starts(text)).rewritten(edits)
         if self._trim_spaces:
             aligned = _replaced(aligned, rb"\A +|(?<= ) +", b"")
         if SPACE_MARK in aligned.text:
@@ -90,7 +91,8 @@ class Normalizer:
             trimmed = aligned.text.rstrip(b" ")
             aligned = Aligned(trimmed, aligned.origins[: len(trimmed) + 1])
         if self._dummy_prefix and (aligned.text if self._trim_spaces else text):
-            aligned = aligned.rewritten([(0, 0, b" ")])
+            origin = np.int32(_after_leading_spaces(text, edits) if self._trim_spaces else 0)
+            aligned = Aligned(b" " + aligned.text, np.append(origin, aligned.origins))
         return aligned
 
     def _mapped(self, text: bytes) -> Iterator[tuple[int, int, bytes]]:
@@ -111,6 +113,14 @@ def _character_starts(text: bytes) -> np.ndarray:
     return np.maximum.accumulate(np.arange(len(text) + 1, dtype=np.int32) * ~continues)
 
 
+def _after_leading_spaces(text: bytes, edits: list[tuple[int, int, bytes]]) -> int:
+    """The offset of the first character that does not normalise to one space."""
+    rules, at = {start: (stop, replacement) for start, stop, replacement in edits}, 0
+    while (rule := rules.get(at, (at + 1, text[at : at + 1])))[1] == b" ":
+        at = rule[0]
+    return at
+
+
 def _replaced(aligned: Aligned, pattern: bytes, replacement: bytes) -> Aligned:
     hits = re.finditer(pattern, aligned.text)
     return aligned.rewritten((*hit.span(), replacement) for hit in hits)
