@@ -23,6 +23,7 @@ from aerostrata.llm.tables import stored, whole_text
 UNDETERMINED = "und"
 # This bounds the prototypes that are collected and broadcast.
 MOST_LANGUAGES = 8192
+_LETTERS_TO_JUDGE = 16
 _SLICE_BYTES = 2**20
 _TEXTS_AT_ONCE = 2048
 _TRIGRAMS_AT_ONCE = 512
@@ -100,12 +101,15 @@ def keep_known_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     """The rows, with all their columns, whose text resembles a learned language.
 
     A text is rejected if it has no letter, or if its score is within three standard deviations of
-    what unrelated profiles reach by chance. If no language was learned, only the former counts.
+    what unrelated profiles reach by chance. A word or two can score that low in their own language,
+    so only the former counts for them, and for all texts if no language was learned.
     """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     if not prototypes.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    by_chance = 3 / math.sqrt(prototypes.vectors.shape[1])
-    return docs.where(predicted_language(docs.sparkSession, prototypes)["score"] > by_chance)
+        return lettered
+    is_short = ~F.col("text").rlike(rf"^(?:\P{{L}}*+\p{{L}}){{{_LETTERS_TO_JUDGE}}}")
+    score = predicted_language(docs.sparkSession, prototypes)["score"]
+    return lettered.where(is_short | (score > 3 / math.sqrt(prototypes.vectors.shape[1])))
 
 
 class _Tally(NamedTuple):

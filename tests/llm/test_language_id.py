@@ -29,11 +29,11 @@ def test_held_out_texts_are_recognised_without_their_labels(spark, tmp_path):
 def test_the_order_of_letters_counts_and_ties_go_to_the_first_language(spark):
     labelled = [(1, "abc", "up"), (2, "cba", "down"), (3, "abc", "also")]
     learned = learn_prototypes(documents(labelled))
-    docs = documents([(1, "(ABC!)"), (2, "cba"), (3, "你好世界")])
+    docs = documents([(1, "(ABC!)"), (2, "cba"), (3, "你好世界" * 4), (4, "x"), (5, None)])
     found = docs.select(predicted_language(spark, learned).alias("it")).select("it.*").collect()
     assert found[:2] == [("also", 1), ("down", 1)]
     kept = keep_known_languages(docs, learned)
-    assert kept.columns == docs.columns and bag(kept, "doc_id") == bag([(1,), (2,)])
+    assert kept.columns == docs.columns and bag(kept, "doc_id") == bag([(1,), (2,), (4,)])
 
 
 def test_without_anything_to_learn_from(spark):

@@ -15,7 +15,7 @@ def test_each_stages_decisions_reach_the_next(spark):
     clean = {n: prose(pick, 60, lang) for n, lang in enumerate(["aa", "bb"] * 4)}
     rows = [(n, text, ["aa", "bb"][n % 2]) for n, text in clean.items()]
     rows += [
-        (20, "你好世界 你好", None),
+        (20, "你好世界 " * 9, None),
         (21, clean[0], "aa"),
         (22, f"{clean[2]} kamo\nzeze tayo", "aa"),
         # Too few distinct words for their lines to match, and too many repeats to differ in a bit.
