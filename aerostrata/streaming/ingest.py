@@ -1,9 +1,10 @@
 """Land the two topics in bronze: one Parquet folder each, and one for rejected records.
 
 A micro-batch is written in one pass to hidden folders that are then renamed to
-`flush-<stream>-<number>`. So readers see whole flushes only, no file is ever overwritten, and a
-repeated micro-batch finds its folders in place. The result is plain Parquet beside whatever the
-folders already held, with no log that other engines would have to understand.
+`<day>/flush-<stream>-<number>`, by the day of its last record. So readers see whole flushes only,
+no file is ever overwritten, and a repeated micro-batch finds its folders in place. The result is
+plain Parquet beside whatever the folders already held, with no log that other engines would have
+to understand.
 """
 
 import logging
@@ -13,6 +14,7 @@ from threading import Event
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.functions.times import iso_day
 from aerostrata.sinks.files import Folder
 from aerostrata.sinks.scratch import scratch_folder
 from aerostrata.sources.declared import TOPIC_SOURCES
@@ -50,12 +52,14 @@ def _bronze_rows(messages: DataFrame) -> DataFrame:
 
 def land(bronze: Folder, flush_records: int, messages: DataFrame, batch: MicroBatch) -> None:
     """Write one micro-batch of broker records to the folders that do not have it yet."""
-    flush, skipped = f"flush-{batch.stream_id}-{batch.number:08d}", Observation()
+    skipped, sent = Observation(), Observation()
     tallies = (F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS)
-    writer = _bronze_rows(messages).observe(skipped, *tallies).write.partitionBy("route")
+    last_day = F.coalesce(iso_day(F.max("msg_time")), F.lit("undated")).alias("day")
+    rows = _bronze_rows(messages).observe(skipped, *tallies).observe(sent, last_day)
+    writer = rows.write.options(maxRecordsPerFile=flush_records, compression="snappy")
     with bronze.draft() as draft:
-        writer.options(maxRecordsPerFile=flush_records, compression="snappy")
-        writer.parquet(bronze.child(draft))
+        writer.parquet(bronze.child(draft), partitionBy="route")
+        flush = f"{sent.get['day']}/flush-{batch.stream_id}-{batch.number:08d}"
         for route, folder in _FOLDERS.items():
             if bronze.has(f"{draft}/route={route}") and not bronze.has(f"{folder}/{flush}"):
                 bronze.publish(f"{draft}/route={route}", f"{folder}/{flush}")

@@ -58,7 +58,7 @@ def test_files_are_snappy_and_no_larger_than_the_flush_size(spark, archive, bron
     location = archive(*(message(offset, check_in()) for offset in range(7)), message(7, update()))
     ingest.ingestion(replay_archive(spark, location), str(bronze), flush_records=3).catch_up()
     for topic, sizes in {CHECK_IN_TOPIC: [1, 3, 3], UPDATES_TOPIC: [1]}.items():
-        footers = [pq.read_metadata(file) for file in bronze.glob(f"{topic}/*/*.parquet")]
+        footers = list(map(pq.read_metadata, bronze.glob(f"{topic}/2025-03-10/*/*.parquet")))
         assert sorted(footer.num_rows for footer in footers) == sizes
         assert footers[0].row_group(0).column(0).compression == "SNAPPY"
 
