@@ -27,7 +27,8 @@ from aerostrata.llm.tables import measured, stored
 from aerostrata.llm.vectors import matrix, unit_rows, usable_vector
 from aerostrata.operators.lookups import lookup
 
-_SAMPLE_PER_CENTRE = 16
+# Sampled vectors for each centre that is fitted.
+_FEWEST_PER_CENTRE, _AMPLE_PER_CENTRE = 16, 256
 _ROWS_PER_PRODUCT = 1024
 _ATTEMPTS = 3
 
@@ -93,8 +94,12 @@ def _audited_links(
     nodes: DataFrame, size: int, least_cosine: float, settings: GraphSettings
 ) -> tuple[DataFrame, float]:
     for _ in range(_ATTEMPTS):
-        members = _shard_members(nodes, size, settings)
-        members = members.join(_united_graph(members, settings), "node")
+        clustered = _with_clusters(nodes, size, settings)
+        shards = F.ceil(F.count("*") / settings.shard_rows).alias("shards")
+        memberships = clustered.select("length", F.explode("clusters").alias("cluster"))
+        sizes = stored(memberships.groupBy("length", "cluster").agg(shards), "cluster-sizes")
+        graph = _united_graph(_members(clustered, sizes), settings)
+        members = _members(clustered.join(graph, "node"), sizes)
         found = stored(_searched(members, least_cosine, settings.beam), "found")
         recall = _recall(nodes, found, least_cosine, settings.audit_rows)
         if recall >= settings.least_recall:
@@ -125,13 +130,13 @@ def _gathered(sample: pa.Table) -> dict[int, np.ndarray]:
     return {length: np.vstack(points) for length, points in parts.items()}
 
 
-def _shard_members(nodes: DataFrame, size: int, settings: GraphSettings) -> DataFrame:
-    """One row per node and `cluster`, with all its `clusters` and its `shard` of `shards` there."""
+def _with_clusters(nodes: DataFrame, size: int, settings: GraphSettings) -> DataFrame:
+    """Add to each node the `clusters` of its nearest centres, which are fitted on a sample."""
     overlap = settings.overlap
     # Clusters vary in size, and most should still fit one shard.
     wanted = math.ceil(1.5 * overlap * size / settings.shard_rows)
-    sample = _sample(nodes, min(settings.sample_rows, 16 * _SAMPLE_PER_CENTRE * wanted))
-    per_vector = min(wanted / max(sample.num_rows, 1), 1 / _SAMPLE_PER_CENTRE)
+    sample = _sample(nodes, min(settings.sample_rows, _AMPLE_PER_CENTRE * wanted))
+    per_vector = min(wanted / max(sample.num_rows, 1), 1 / _FEWEST_PER_CENTRE)
     centres = nodes.sparkSession.sparkContext.broadcast(
         {
             length: cluster_centres(points, math.ceil(per_vector * len(points)))
@@ -150,11 +155,13 @@ def _shard_members(nodes: DataFrame, size: int, settings: GraphSettings) -> Data
 
     nodes = nodes.drop("first_id")
     schema = nodes.withColumn("clusters", F.lit(None).cast("array<long>")).schema
-    assigned = stored(nodes.mapInArrow(assign, schema), "clusters")
-    members = assigned.withColumn("cluster", F.explode("clusters"))
-    shards = F.ceil(F.count("*") / settings.shard_rows).alias("shards")
-    cluster = ["length", "cluster"]
-    members = lookup(members, members.groupBy(cluster).agg(shards), cluster, "inner")
+    return stored(nodes.mapInArrow(assign, schema), "clusters")
+
+
+def _members(nodes: DataFrame, sizes: DataFrame) -> DataFrame:
+    """One row per node and `cluster`, with its `shard` among the cluster's `shards`."""
+    members = nodes.withColumn("cluster", F.explode("clusters"))
+    members = lookup(members, sizes, ["length", "cluster"], "inner")
     return members.withColumn("shard", F.pmod("draw", "shards"))
 
 
