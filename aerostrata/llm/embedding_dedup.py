@@ -137,6 +137,7 @@ def _with_clusters(nodes: DataFrame, size: int, settings: GraphSettings) -> Data
     wanted = math.ceil(1.5 * overlap * size / settings.shard_rows)
     sample = _sample(nodes, min(settings.sample_rows, _AMPLE_PER_CENTRE * wanted))
     per_vector = min(wanted / max(sample.num_rows, 1), 1 / _FEWEST_PER_CENTRE)
+    directions = math.ceil(wanted * _FEWEST_PER_CENTRE / settings.sample_rows)
     centres = nodes.sparkSession.sparkContext.broadcast(
         {
             length: cluster_centres(points, math.ceil(per_vector * len(points)))
@@ -149,7 +150,7 @@ def _with_clusters(nodes: DataFrame, size: int, settings: GraphSettings) -> Data
             for part, points in _by_length(batch):
                 # A length too rare for the sample is a single cluster.
                 own = centres.value.get(points.shape[1], points[:1])
-                nearest = (-points @ own.T).argsort(axis=1)[:, :overlap]
+                nearest = _nearest_clusters(points, own, directions, overlap)
                 bounds = np.arange(len(points) + 1) * nearest.shape[1]
                 yield part.append_column("clusters", list_column(nearest.ravel(), bounds))
 
@@ -158,6 +159,22 @@ def _with_clusters(nodes: DataFrame, size: int, settings: GraphSettings) -> Data
     return stored(nodes.mapInArrow(assign, schema), "clusters")
 
 
+def _nearest_clusters(
+    points: np.ndarray, centres: np.ndarray, directions: int, overlap: int
+) -> np.ndarray:
+    """Each point's best clusters. A cluster is a centre and one of some directions away from it.
+
+    The directions are random, so the number of clusters can grow beyond what a sample can fit.
+    """
+    along = points @ centres.T
+    nearest = (-along).argsort(axis=1)[:, :overlap]
+    along = np.take_along_axis(along, nearest, axis=1)[:, :, None]
+    axes = unit_rows(np.random.default_rng(0).normal(size=(directions, points.shape[1])))
+    across = (points[:, None] - along * centres[nearest]) @ (axes - axes.mean(axis=0)).T
+    best = (-along - across).reshape(len(points), -1).argsort(axis=1)[:, :overlap]
+    return np.take_along_axis(nearest, best // directions, axis=1) * directions + best % directions
+
+
 def _members(nodes: DataFrame, sizes: DataFrame) -> DataFrame:
     """One row per node and `cluster`, with its `shard` among the cluster's `shards`."""
     members = nodes.withColumn("cluster", F.explode("clusters"))

@@ -50,16 +50,16 @@ def test_a_crowd_larger_than_a_shard_is_counted_once_and_in_full():
 
 
 def test_the_audit_widens_a_search_that_misses_too_much():
-    points = planted(250, 0)
+    points = np.unique(planted(250, 0), axis=0)
     rows, true = vectors(enumerate(points.tolist())), true_links(points).sum()
-    narrow = GraphSettings(overlap=1, shard_rows=40, least_recall=0)
+    narrow = GraphSettings(overlap=1, shard_rows=40, sample_rows=64, least_recall=0)
     results = [
         near_duplicate_vectors(rows, settings=settings).collect()
         for settings in (narrow, replace(narrow, least_recall=0.98))
     ]
     shares = [sum(row.n_links for row in found) / true for found in results]
     assert shares[0] < 0.98 <= shares[1] <= 1
-    assert [found[0].audited_recall for found in results] == pytest.approx(shares, abs=0.02)
+    assert [found[0].audited_recall for found in results] == pytest.approx(shares)
 
 
 def test_odd_rows_have_their_stated_results(spark, tmp_path):

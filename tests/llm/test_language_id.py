@@ -16,7 +16,8 @@ def test_held_out_texts_are_recognised_without_their_labels(spark, tmp_path):
         text = prose(pick, pick.randint(2, 40) if doc_id else 200_000, lang)
         rows.append((doc_id, text.title(), "wrong" if held_out else lang))
         expected.append((doc_id, held_out, lang))
-    folder = corpus_folder(tmp_path, "documents", documents([*rows, (300, "12 ½ _😀"), *ODD_ROWS]))
+    rows += [(300, "12 ½ _😀"), *ODD_ROWS]
+    folder = corpus_folder(tmp_path, "documents", documents(rows))
     found = queries.language_id(spark, folder).collect()
     assert bag(row[:3] for row in found if row.doc_id in range(200)) == bag(expected)
     odd = [(row.doc_id, row.lang_pred) for row in found if row.doc_id not in range(200)]
