@@ -22,7 +22,7 @@ from aerostrata.llm.tables import measured
 from aerostrata.llm.vectors import matrix, unit_rows, usable_vector
 
 _LEAF_ROWS = 64
-_QUERIES_PER_BLOCK = 1024
+_FEWEST_QUERIES = 256
 # Rounding must not end a search before all copies of the k-th best row are seen.
 _ROUNDING = 1e-9
 
@@ -49,7 +49,9 @@ def nearest_neighbours(
     if k < 1 or projections < 1 or not 0 < confidence <= 1:
         raise ValueError("k and projections must be at least 1, and confidence in (0, 1]")
     rows, shards = _hashed_into_parts(candidates, "shard", shard_rows)
-    asked, blocks = _hashed_into_parts(queries, "block", _QUERIES_PER_BLOCK)
+    # Rows are shuffled once per block, so blocks are small only while there are few tasks.
+    block_rows = min(_FEWEST_QUERIES * shards, shard_rows)
+    asked, blocks = _hashed_into_parts(queries, "block", block_rows)
     stop_ratio = chi_square_quantile(confidence, projections)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
