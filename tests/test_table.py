@@ -6,7 +6,6 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from aerostrata.operators.incremental import RepeatedKeyError
 from aerostrata.sinks.scratch import materialized, scratch_folder
