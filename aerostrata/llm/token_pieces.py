@@ -1,8 +1,10 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from aerostrata.llm.arrays import (
     binary_column,
@@ -43,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = None
         for batch in text_slices(batches, _SLICE_BYTES):
-            cache = cache or WordCache(partial(_word_ids, _tokenizer(shared.value)))
+            cache = cache or WordCache(_encoder(shared.value, by_word))
             data, bounds = flat_bytes(batch["text"])
             ids, bounds = cache.encode(data, bounds, _word_ends(data) if by_word else bounds)
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
@@ -54,22 +57,32 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     )
 
 
-def _tokenizer(definition: str) -> Tokenizer:
+def _encoder(definition: str, by_word: bool) -> Callable[[list[str]], pa.Array]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
+    if not by_word:
+        return partial(_text_ids, tokenizer)
+    # A byte-level vocabulary spells each byte with one character.
+    widths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    by_id = np.bincount(list(widths), list(widths.values())).astype(np.int64)
+    return partial(_word_ids, tokenizer, by_id)
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    """Whether the tokenizer always starts afresh at a space that follows a visible character."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    """Whether tokens spell out all bytes, and start afresh at a space after a visible character."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in token["content"] or token["rstrip"] for token in added)
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and all(
+            re.fullmatch("[!-~]+", added["content"]) and not (added["lstrip"] or added["rstrip"])
+            for added in definition["added_tokens"]
+        )
     )
 
 
@@ -80,10 +93,22 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return spaces[(data[spaces - 1] > 0x20) & ~may_be_wide]
 
 
-def _word_ids(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-    return list_column(np.array(encoding.ids, np.uint32), bounds_of(lengths))
+def _text_ids(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
+    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    return pa.array(ids, pa.list_(pa.uint32()))
+
+
+def _word_ids(tokenizer: Tokenizer, widths: np.ndarray, words: list[str]) -> pa.Array:
+    """Words that cannot affect each other are encoded as one text, which halves the cost."""
+    runs = []
+    for previous, word in pairwise([" ", *words]):
+        if previous[-1].isspace() or word[0] != " ":
+            runs.append([])
+        runs[-1].append(word)
+    texts = ["".join(run) for run in runs]
+    ids = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False).ids
+    ids, word_bounds = np.array(ids, np.uint32), bounds_of([len(word.encode()) for word in words])
+    return list_column(ids, np.searchsorted(bounds_of(widths[ids]), word_bounds))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
