@@ -7,8 +7,8 @@ line stays itself. Lines are ordered by `doc_id` (null first), then by their pla
 The join is PPJoin (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"): with
 tokens ordered by rarity, similar lines must share one of their first few, at places and with
 lengths that leave room for the overlap they need. One earlier match is enough to remove a line,
-so two cheaper steps first take groups of copies out of the join, which would pair them all up:
-equal token sets are grouped, and every line is tried against the earliest holder of its tokens.
+so a group of copies is never paired up: equal lines are aggregated, and the filters run as a semi
+join that stops at a line's first partner. Only the lines that have one are read again in full.
 """
 
 from fractions import Fraction
@@ -19,15 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.llm.tables import document_key, measured, stored
+from aerostrata.operators.dedup import first_per_key
 from aerostrata.operators.lookups import lookup, narrowed
-from aerostrata.operators.unions import stacked
 
 # A ranked token is its rarity level followed by this many bits of its hash.
 _HASH_BITS = 56
 # Lines with more tokens than this get a second word of parity bits.
 _LONG_LINE = 64
-# The prefixes are the largest shuffle, so their tokens take turns on the disks.
-_JOIN_TURNS = 2
+_TRAITS = ("size", "long_parity", "parity")
+# A pair of lines weighs about as much in a shuffle as this many tokens.
+_TOKENS_PER_PAIR = 4
 
 
 def remove_repeated_lines(
@@ -42,7 +43,7 @@ def remove_repeated_lines(
     removed = (
         repeated_lines(docs, threshold, counters)
         .groupBy(F.col("at.document").alias("document"))
-        .agg(F.collect_list("at.line_no").alias("removed"))
+        .agg(F.collect_set("at.line_no").alias("removed"))
     )
     rows = docs.select(document_key(), F.struct("*").alias("row"))
     marked = lookup(rows, removed, ["document"]).withColumn("lines", F.split("row.text", "\n"))
@@ -57,41 +58,37 @@ def remove_repeated_lines(
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 2**20) -> DataFrame:
-    """Where each line to remove is (`at`), and one earlier line that it matches (`source`).
+    """Where each line to remove is `at`: a struct of `document.doc_id` and `line_no`, from 0.
 
-    Both are structs of `document.doc_id` and `line_no`, from 0. The words of all texts are counted
-    in `counters` hashed counters of a byte each; their number affects speed, never which lines go.
+    A line may be listed more than once. The words of all texts are counted in `counters` hashed
+    counters of a byte each; their number affects speed, never which lines go.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
     docs = docs.select("doc_id", "text")
-    lines = stored(_described_lines(docs, share, 1 << (counters - 1).bit_length()), "lines")
+    lines = _described_lines(docs, share, 1 << (counters - 1).bit_length())
+    lines = stored(lines.withColumn("line", F.monotonically_increasing_id()), "lines")
 
-    earliest = F.min(F.struct("at", "size", "parity", "long_parity", "prefix")).alias("first")
-    sets = lines.groupBy("token_set").agg(earliest, F.count("*").alias("copies"))
-    sets = sets.select(F.monotonically_increasing_id().alias("line"), "*", "first.*").drop("first")
-    sets = stored(sets, "token-sets")
-    originals = sets.where("copies > 1").selectExpr("token_set", "at AS source")
-    copies = lookup(lines, originals, ["token_set"], "inner").where("at != source")
+    copies = stored(_equal_to_earlier_documents(lines), "copies")
+    suspects = _suspects(lines.join(copies, "line", "left_anti"), share)
+    suspects = stored(_with_tokens(suspects, lines, docs), "suspects")
+    return copies.select("at").union(stored(_verified(suspects, share), "matches"))
 
-    followers = stored(_verified(_leader_pairs(sets, share), sets, docs, share), "followers")
-    settled = followers.select("line", F.lit(True).alias("settled"))
-    flagged = sets.join(settled, "line", "left").fillna({"settled": False})
-    pairs = (stored(_prefix_pairs(flagged, share, turn), "pairs") for turn in range(_JOIN_TURNS))
-    others = _verified(stacked(pairs), sets, docs, share)
-    others = others.join(settled, "line", "left_anti")
-    return copies.select("at", "source").union(followers.union(others).select("at", "source"))
 
-
-def _fields(line: str) -> Column:
+def _fields(text: Column) -> Column:
     """A line's words, and empty strings between adjacent spaces; most lines need no pattern."""
-    text = F.col(line)
     is_unusual = reduce(or_, map(text.contains, "\t\v\f\r"))
     spaced = F.when(is_unusual, F.regexp_replace(text, r"\s", " ")).otherwise(text)
     return F.split(F.lower(spaced), " ")
 
 
+def _tokens() -> Column:
+    """The 64-bit hashes of the distinct words of `content`."""
+    hashes = F.transform(_fields(F.col("content")), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     numbered = docs.select(document_key(), "text").select(
         "document", F.posexplode(F.split("text", "\n")).alias("line_no", "content")
@@ -107,7 +104,8 @@ def _at_least(size: Column, share: Fraction) -> Column:
 
 def _rarity_levels(docs: DataFrame, counters: int) -> Column:
     """An array that holds, for each counter, three times the binary logarithm of its count."""
-    words = _lines(docs).select(F.explode(_fields("content")).alias("word"))
+    unbroken = docs.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("text"))
+    words = unbroken.select(F.explode(_fields(F.col("text"))).alias("word"))
     hits = words.select(F.xxhash64("word").bitwiseAND(counters - 1).alias("id"))
     counts = hits.union(docs.sparkSession.range(counters)).groupBy("id").count()
     packed = F.col("id") * 128 + F.least(F.floor(3 * F.log2("count")), F.lit(127))
@@ -123,9 +121,7 @@ def _described_lines(docs: DataFrame, share: Fraction, counters: int) -> DataFra
         high = F.shiftleft(F.coalesce(level.cast("long"), F.lit(0)), _HASH_BITS)
         return high.bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
 
-    hashes = F.transform(_fields("content"), lambda word: F.xxhash64(word))
-    distinct = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
-    tokens = F.sort_array(F.transform(distinct, ranked))
+    tokens = F.sort_array(F.transform(_tokens(), ranked))
     size = F.array_size("tokens")
     prefix = F.slice("tokens", 1, size - _at_least(size, share) + 1)
     # Each token flips one of 64 bits; in the second word, only every other token does.
@@ -147,82 +143,82 @@ def _described_lines(docs: DataFrame, share: Fraction, counters: int) -> DataFra
     )
 
 
-def _as_other(rows: DataFrame, key: str | None = None) -> DataFrame:
-    return rows.toDF(*(name if name == key else f"other_{name}" for name in rows.columns))
+def _equal_to_earlier_documents(lines: DataFrame) -> DataFrame:
+    """The `line` and `at` of the lines whose very tokens a line under a smaller id has."""
+    doc_id = F.col("at.document.doc_id")
+    sets = lines.groupBy("token_set").agg(F.min(doc_id).alias("first"), F.max(doc_id).alias("last"))
+    repeated = lookup(lines, sets.where("first < last"), ["token_set"], "inner")
+    return repeated.where(doc_id > F.col("first")).select("line", "at")
 
 
-def _needed_overlap(share: Fraction) -> Column:
-    return _at_least(F.col("size") + F.col("other_size"), share / (1 + share))
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
 
-def _may_match(share: Fraction) -> Column:
-    """The length filter, and a bound from parities: each differing bit takes an unshared token."""
-    overlap = _needed_overlap(share)
-    in_half = F.zeroifnull(F.expr("long_parity ^ other_long_parity"))
-    in_rest = F.expr("parity ^ other_parity").bitwiseXOR(in_half)
-    unshared = F.bit_count(in_half) + F.bit_count(in_rest)
-    fits_length = F.least("size", "other_size") >= overlap
-    return fits_length & (unshared <= F.col("size") + F.col("other_size") - 2 * overlap)
+def _suffices(overlap: Column, share: Fraction) -> Column:
+    """Whether so many shared tokens make two lines match."""
+    sizes = F.col("size").cast("long") + F.col("other_size")
+    return overlap.cast("long") * (share.numerator + share.denominator) >= sizes * share.numerator
 
 
-def _leader_pairs(sets: DataFrame, share: Fraction) -> DataFrame:
-    """Pair each line with the earliest lines whose prefixes end like its own.
+def _passes_filters(share: Fraction) -> Column:
+    """Whether two prefix entries could be the first shared token of lines that match.
 
-    Near copies differ in their rarest tokens and agree in the following ones. With the size in
-    the key, an unrelated line that holds such a token first seldom takes the lead.
+    What is left of the lines from there bounds their overlap, by position and by length. So do
+    their parities, in which each differing bit takes a token that only one of them has.
     """
-    keys = F.transform(F.slice(F.reverse("prefix"), 1, 2), lambda token: F.hash(token, "size"))
-    traits = ["at", "line", "size", "parity", "long_parity"]
-    holders = sets.select(F.explode(keys).alias("key"), *traits)
-    leaders = (
-        holders.groupBy("key")
-        .agg(F.min(F.struct(*traits)).alias("first"), F.count("*").alias("holders"))
-        .where("holders > 1")
-        .select("key", "first.*")
+    in_half = F.zeroifnull(F.expr("long_parity ^ other_long_parity"))
+    in_rest = F.expr("parity ^ other_parity").bitwiseXOR(in_half)
+    shared_at_most = F.expr("size + other_size") - F.bit_count(in_half) - F.bit_count(in_rest)
+    return (
+        F.expr("key = other_key")
+        & _suffices(F.expr("least(size - place, other_size - other_place)"), share)
+        & _suffices(F.shiftright(shared_at_most, 1), share)
     )
-    paired = lookup(holders, _as_other(leaders, "key"), ["key"], "inner")
-    return paired.where(F.expr("line != other_line") & _may_match(share))
 
 
-def _prefix_pairs(sets: DataFrame, share: Fraction, turn: int) -> DataFrame:
-    """The turn's pairs that pass the prefix, positional and length filters.
+def _suspects(lines: DataFrame, share: Fraction) -> DataFrame:
+    """Each `line` that passes the filters with some other, and the `places` where it does."""
+    entries = lines.select("line", *_TRAITS, F.posexplode("prefix").alias("place", "key"))
+    partnered = _passes_filters(share) & F.expr("line != other_line")
+    found = entries.join(_as_other(entries), partnered, "left_semi")
+    return found.groupBy("line").agg(F.collect_list("place").alias("places"))
+
+
+def _with_tokens(suspects: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the lines' descriptions and all their `tokens`; those of repeated rows come once."""
+    suspects, size = measured(suspects, "places", F.count("*"))
+    described = narrowed(lines, suspects, size, "line").join(suspects, "line")
+    described = first_per_key(described, ["at"], [F.col("line")])
+    described = stored(described.withColumn("digest", F.col("at.document.digest")), "described")
+    texts = narrowed(docs.withColumn("digest", document_key()["digest"]), described, size, "digest")
+    contents = first_per_key(_lines(texts), ["at"], [F.col("at")]).join(described, "at")
+    return contents.select("line", "at", *_TRAITS, "prefix", "places", _tokens().alias("tokens"))
+
+
+def _verified(suspects: DataFrame, share: Fraction) -> DataFrame:
+    """Where the suspects that really match an earlier one are `at`.
 
-    Of two open lines the longer one probes, so the other is indexed by a shorter prefix. Lines
-    that are settled never probe; they are indexed by their whole prefix, to be found by any line.
+    The few lines of a key are paired, and each pair is verified once. The lines of a crowded key
+    bring their tokens instead, and each stops at its first match.
     """
-    size = F.col("size")
-    short = F.slice("prefix", 1, size - _at_least(size, 2 * share / (1 + share)) + 1)
-    indexed = F.when(F.col("settled"), F.col("prefix")).otherwise(short)
-
-    def postings(lines: DataFrame, tokens: Column) -> DataFrame:
-        placed = lines.select("*", F.posexplode(tokens).alias("place", "key"))
-        in_turn = placed.where(F.pmod("key", F.lit(_JOIN_TURNS)) == turn)
-        return in_turn.select("line", "settled", "size", "place", "long_parity", "parity", "key")
-
-    probes, index = postings(sets.where("NOT settled"), F.col("prefix")), postings(sets, indexed)
-    once = F.expr("other_settled OR other_size < size OR other_size = size AND other_line < line")
-    has_room = F.expr("least(size - place, other_size - other_place)") >= _needed_overlap(share)
-    paired = probes.join(_as_other(index, "key"), "key").where(has_room & once & _may_match(share))
-    return paired.select("line", "other_line")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, share: Fraction) -> DataFrame:
-    """Compare the words of candidate pairs; give each later `line` that matches its `source`."""
-    pairs, size = measured(pairs.select("line", "other_line").distinct(), "pairs", F.count("*"))
-    involved = pairs.select(F.explode(F.array("line", "other_line")).alias("line")).distinct()
-    places = sets.join(involved, "line", "left_semi").select("line", "at", "at.document.digest")
-    places = stored(places, "places")
-    texts = docs.withColumn("digest", document_key()["digest"])
-    texts = narrowed(texts, places, 2 * size, "digest")
-    contents = _lines(texts).join(places, "at").dropDuplicates(["line"])
-    words = F.array_except(_fields("content"), F.array(F.lit(""))).alias("words")
-    worded = stored(contents.select("line", "at", words), "words")
-    worded = worded.withColumn("size", F.array_size("words"))
-    both = pairs.join(worded, "line").join(_as_other(worded), "other_line")
-    shared = F.array_size(F.array_intersect("words", "other_words"))
-    matches = both.where(shared >= _needed_overlap(share)).selectExpr(
-        "if(at > other_at, line, other_line) AS line",
-        "greatest(at, other_at) AS at",
-        "least(at, other_at) AS source",
+    entries = suspects.select("*", F.explode("places").alias("place")).withColumns(
+        {"key": F.expr("prefix[place]"), "previous": F.expr("get(prefix, place - 1)")}
     )
-    return matches.groupBy("line", "at").agg(F.min("source").alias("source"))
+    # If all lines of a key have the same token before it, they have already met there.
+    has_met = F.expr("count(previous) = count(*) AND min(previous) = max(previous)").alias("met")
+    is_crowded = (F.count("*") * _TOKENS_PER_PAIR > F.max("size")).alias("crowded")
+    keys = entries.groupBy("key").agg(has_met, is_crowded).where("NOT met").drop("met")
+    entries = entries.select("line", "at", *_TRAITS, "place", "key")
+    entries = stored(lookup(entries, keys, ["key"], "inner"), "entries")
+
+    tokens = suspects.select("line", "tokens")
+    is_candidate = _passes_filters(share) & F.expr("other_at < at")
+    is_match = _suffices(F.array_size(F.array_intersect("tokens", "other_tokens")), share)
+    few = entries.where("NOT crowded")
+    pairs = few.join(_as_other(few), is_candidate)
+    pairs = pairs.select("at", "line", "size", "other_line", "other_size").distinct()
+    in_pairs = pairs.join(tokens, "line").join(_as_other(tokens), "other_line").where(is_match)
+    crowds = entries.where("crowded").join(tokens, "line").drop("line")
+    in_crowds = crowds.join(_as_other(crowds), is_candidate & is_match, "left_semi")
+    return in_pairs.select("at").union(in_crowds.select("at")).distinct()

@@ -5,8 +5,9 @@ from random import Random
 
 import pytest
 
-from aerostrata.llm import line_dedup, tables
+from aerostrata.llm import tables
 from aerostrata.llm.line_dedup import remove_repeated_lines
+from aerostrata.sinks.scratch import materialized
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import bag
 
@@ -48,23 +49,27 @@ def test_exactly_the_lines_with_an_earlier_match_go(threshold, counters):
     assert found == bag(brute_force(rows, Fraction(threshold)))
 
 
-def test_a_large_group_of_near_copies_is_not_paired_up_and_no_python_runs(monkeypatch, capsys):
-    template, pair_counts = prose(Random(1), 30), []
+def test_a_large_group_of_near_copies_is_not_paired_up_and_no_python_runs(
+    monkeypatch, settings, capsys
+):
+    template, written = prose(Random(1), 30), {}
 
-    def counting(rows, *arguments):
+    def explained(rows, purpose):
         rows.explain()
-        table, size = tables.measured(rows, *arguments)
-        pair_counts.append(size)
-        return table, size
+        written[purpose] = materialized(rows, purpose)
+        return written[purpose]
 
-    monkeypatch.setattr(line_dedup, "measured", counting)
+    monkeypatch.setattr(tables, "materialized", explained)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = documents((number, f"{template} page{number}") for number in range(600))
     cleaned = remove_repeated_lines(docs, counters=4096)
     assert bag(cleaned.where("n_removed = 0"), "row.doc_id") == {(0,): 1}
-    assert sum(pair_counts) < 4 * 600
+    assert written["entries"].where("NOT crowded").count() < 60
     cleaned.explain()
     plans = capsys.readouterr().out
     assert not any(word in plans for word in ("Python", "Pandas", "Arrow", "Cartesian", "Loop"))
+    # As a column, the word counters would be copied into every row.
+    assert "AS levels" not in plans
 
 
 def test_of_two_texts_under_one_id_exactly_one_keeps_a_shared_line():
