@@ -31,8 +31,8 @@ def test_a_working_day(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "report")).where("timed > 0").count() > 0
 
     output_of("build", "--select", "silver_updates", "--afresh", *folders)
-    [superseded] = output_of("compact", *folders).split()
-    assert "/silver_updates/data/1-" in superseded
+    rows_and_file_list = output_of("compact", *folders).split()
+    assert ["/silver_updates/data/1-" in folder for folder in rows_and_file_list] == [True, True]
 
 
 def test_an_unknown_report_is_refused_before_any_work(capsys):
