@@ -145,7 +145,7 @@ def load(spark: SparkSession, args: Arguments) -> None:
 
 def register(spark: SparkSession, args: Arguments) -> None:
     """Register the feed folders and their new batches in a database, and give control totals."""
-    catalog = BronzeCatalog(spark, args.database, args.bronze)
+    catalog = BronzeCatalog(spark, args.database, args.bronze, args.quoted_line_breaks)
     catalog.register_all()
     _deliver(catalog.control_totals(), args)
 
@@ -255,6 +255,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--feed", nargs="+", choices=TEXT_FEEDS, default=list(TEXT_FEEDS))
     option = command(register, result)
     option("--database", default="bronze")
+    option("--quoted-line-breaks", action="store_true", help="CSV fields may span lines")
     option = command(ingest, stream)
     option("--flush-records", type=int, default=FLUSH_RECORDS, help="records per topic and file")
     option = command(topics, result, menu=_menu(TOPIC_REPORTS))

@@ -14,20 +14,25 @@ class BronzeCatalog:
     """A database of external tables over the feed folders under `bronze_dir`.
 
     The tables own no files and every step may be repeated: registering never changes a folder.
+    With `quoted_line_breaks`, a CSV field may span lines; each file is then read by a single task.
     """
 
-    def __init__(self, spark: SparkSession, database: str, bronze_dir: str):
+    def __init__(
+        self, spark: SparkSession, database: str, bronze_dir: str, quoted_line_breaks: bool = False
+    ):
         self._spark = spark
+        self._csv_options = {"multiLine": "true", "lineSep": "\n"} if quoted_line_breaks else {}
         self._database = Database(spark, database, bronze_dir)
         self._bronze_dir = bronze_dir
 
     def register(self, source: Source) -> None:
         """Create the source's table with its declared schema; batches appear with `sync`."""
+        options = {**source.options, **(self._csv_options if source.file_format == "csv" else {})}
         self._database.declare(
             source.name,
             source.schema(as_stored=True),
             source.file_format,
-            {**source.options, "path": f"{self._bronze_dir}/{source.folder}"},
+            {**options, "path": f"{self._bronze_dir}/{source.folder}"},
             BATCH if source.batched else None,
         )
 

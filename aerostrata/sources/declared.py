@@ -16,8 +16,6 @@ _CSV_FILES = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
-    "lineSep": "\n",
     # For writers: unquoted, a leading U+FEFF would pass for a byte order mark.
     "quoteAll": "true",
 }

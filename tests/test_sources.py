@@ -14,12 +14,15 @@ from aerostrata.sources.catalog import BronzeCatalog
 from tests.support import bag, deliver, frame, lines, payment, put, rate, update, write_bronze
 
 # Made-up values that text formats tend to damage.
-FRAGILE = [" padded\t", 'say "hi", ok', "two\nlines", "cr\r\nlf", "end\r", "back\\", "#x", "שלום😀"]
+FRAGILE = [
+    *("\ufeffmarked", " padded\t", 'say "hi", ok', "two\nlines", "cr\r\nlf", "end\r"),
+    *("back\\", "#x", "שלום😀"),
+]
 
 
 @pytest.fixture
 def catalog(spark, tmp_path):
-    return BronzeCatalog(spark, f"bronze_{uuid4().hex}", str(tmp_path))
+    return BronzeCatalog(spark, f"bronze_{uuid4().hex}", str(tmp_path), quoted_line_breaks=True)
 
 
 def test_delivered_text_files_are_read_by_their_declared_schemas(spark, tmp_path):
