@@ -26,7 +26,7 @@ from aerostrata.operators.lookups import lookup, narrowed
 _HASH_BITS = 56
 # Lines with more tokens than this get a second word of parity bits.
 _LONG_LINE = 64
-_TRAITS = ("size", "long_parity", "parity")
+_TRAITS = ("size", "parity", "long_parity")
 # A pair of lines weighs about as much in a shuffle as this many tokens.
 _TOKENS_PER_PAIR = 4
 
@@ -151,13 +151,14 @@ def _equal_to_earlier_documents(lines: DataFrame) -> DataFrame:
     return repeated.where(doc_id > F.col("first")).select("line", "at")
 
 
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(f"other_{name}" for name in rows.columns))
+def _self_join(rows: DataFrame, condition: Column, how: str) -> DataFrame:
+    """Join the rows as `own` to themselves as `other`; both sides read the same shuffle."""
+    return rows.alias("own").join(rows.alias("other"), condition, how)
 
 
 def _suffices(overlap: Column, share: Fraction) -> Column:
     """Whether so many shared tokens make two lines match."""
-    sizes = F.col("size").cast("long") + F.col("other_size")
+    sizes = F.col("own.size").cast("long") + F.col("other.size")
     return overlap.cast("long") * (share.numerator + share.denominator) >= sizes * share.numerator
 
 
@@ -167,21 +168,21 @@ def _passes_filters(share: Fraction) -> Column:
     What is left of the lines from there bounds their overlap, by position and by length. So do
     their parities, in which each differing bit takes a token that only one of them has.
     """
-    in_half = F.zeroifnull(F.expr("long_parity ^ other_long_parity"))
-    in_rest = F.expr("parity ^ other_parity").bitwiseXOR(in_half)
-    shared_at_most = F.expr("size + other_size") - F.bit_count(in_half) - F.bit_count(in_rest)
+    in_half = F.zeroifnull(F.expr("own.long_parity ^ other.long_parity"))
+    in_rest = F.expr("own.parity ^ other.parity").bitwiseXOR(in_half)
+    unshared = F.bit_count(in_half) + F.bit_count(in_rest)
     return (
-        F.expr("key = other_key")
-        & _suffices(F.expr("least(size - place, other_size - other_place)"), share)
-        & _suffices(F.shiftright(shared_at_most, 1), share)
+        F.expr("own.key = other.key")
+        & _suffices(F.expr("least(own.size - own.place, other.size - other.place)"), share)
+        & _suffices(F.shiftright(F.expr("own.size + other.size") - unshared, 1), share)
     )
 
 
 def _suspects(lines: DataFrame, share: Fraction) -> DataFrame:
     """Each `line` that passes the filters with some other, and the `places` where it does."""
     entries = lines.select("line", *_TRAITS, F.posexplode("prefix").alias("place", "key"))
-    partnered = _passes_filters(share) & F.expr("line != other_line")
-    found = entries.join(_as_other(entries), partnered, "left_semi")
+    partnered = _passes_filters(share) & F.expr("own.line != other.line")
+    found = _self_join(entries, partnered, "left_semi")
     return found.groupBy("line").agg(F.collect_list("place").alias("places"))
 
 
@@ -212,13 +213,15 @@ def _verified(suspects: DataFrame, share: Fraction) -> DataFrame:
     entries = entries.select("line", "at", *_TRAITS, "place", "key")
     entries = stored(lookup(entries, keys, ["key"], "inner"), "entries")
 
-    tokens = suspects.select("line", "tokens")
-    is_candidate = _passes_filters(share) & F.expr("other_at < at")
-    is_match = _suffices(F.array_size(F.array_intersect("tokens", "other_tokens")), share)
-    few = entries.where("NOT crowded")
-    pairs = few.join(_as_other(few), is_candidate)
-    pairs = pairs.select("at", "line", "size", "other_line", "other_size").distinct()
-    in_pairs = pairs.join(tokens, "line").join(_as_other(tokens), "other_line").where(is_match)
-    crowds = entries.where("crowded").join(tokens, "line").drop("line")
-    in_crowds = crowds.join(_as_other(crowds), is_candidate & is_match, "left_semi")
-    return in_pairs.select("at").union(in_crowds.select("at")).distinct()
+    is_candidate = _passes_filters(share) & F.expr("other.at < own.at")
+    is_match = _suffices(F.array_size(F.array_intersect("own.tokens", "other.tokens")), share)
+    pairs = _self_join(entries.where("NOT crowded"), is_candidate, "inner")
+    in_pairs = (
+        pairs.selectExpr("own.line AS later", "other.line AS earlier")
+        .distinct()
+        .join(suspects.alias("own"), F.expr("later = own.line"))
+        .join(suspects.alias("other"), F.expr("earlier = other.line") & is_match)
+    )
+    crowds = entries.where("crowded").join(suspects.select("line", "tokens"), "line")
+    in_crowds = _self_join(crowds, is_candidate & is_match, "left_semi")
+    return in_pairs.select("own.at").union(in_crowds.select("at")).distinct()
