@@ -162,28 +162,33 @@ def _suffices(overlap: Column, share: Fraction) -> Column:
     return overlap.cast("long") * (share.numerator + share.denominator) >= sizes * share.numerator
 
 
+def _reach(share: Fraction) -> Column:
+    """The most tokens that a partner may have if the first shared one is at this `place`."""
+    in_both = f"bigint(size - place) * {share.numerator + share.denominator} div {share.numerator}"
+    return F.expr(f"{in_both} - size AS reach")
+
+
 def _passes_filters(share: Fraction) -> Column:
     """Whether two prefix entries could be the first shared token of lines that match.
 
-    What is left of the lines from there bounds their overlap, by position and by length. So do
-    their parities, in which each differing bit takes a token that only one of them has.
+    Their reach is the positional filter, and implies the length filter. The parities bound the
+    overlap too, because each differing bit takes a token that only one of the lines has.
     """
     in_half = F.zeroifnull(F.expr("own.long_parity ^ other.long_parity"))
     in_rest = F.expr("own.parity ^ other.parity").bitwiseXOR(in_half)
     unshared = F.bit_count(in_half) + F.bit_count(in_rest)
-    return (
-        F.expr("own.key = other.key")
-        & _suffices(F.expr("least(own.size - own.place, other.size - other.place)"), share)
-        & _suffices(F.shiftright(F.expr("own.size + other.size") - unshared, 1), share)
-    )
+    in_reach = F.expr("own.key = other.key AND other.size <= own.reach AND own.size <= other.reach")
+    return in_reach & _suffices(F.shiftright(F.expr("own.size + other.size") - unshared, 1), share)
 
 
 def _suspects(lines: DataFrame, share: Fraction) -> DataFrame:
     """Each `line` that passes the filters with some other, and the `places` where it does."""
     entries = lines.select("line", *_TRAITS, F.posexplode("prefix").alias("place", "key"))
     partnered = _passes_filters(share) & F.expr("own.line != other.line")
+    entries = entries.select("line", _reach(share), *_TRAITS, "key")
+    place = F.col("size") - _at_least(F.expr("size + reach"), share / (1 + share))
     found = _self_join(entries, partnered, "left_semi")
-    return found.groupBy("line").agg(F.collect_list("place").alias("places"))
+    return found.groupBy("line").agg(F.collect_list(place).alias("places"))
 
 
 def _with_tokens(suspects: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -210,7 +215,7 @@ def _verified(suspects: DataFrame, share: Fraction) -> DataFrame:
     has_met = F.expr("count(previous) = count(*) AND min(previous) = max(previous)").alias("met")
     is_crowded = (F.count("*") * _TOKENS_PER_PAIR > F.max("size")).alias("crowded")
     keys = entries.groupBy("key").agg(has_met, is_crowded).where("NOT met").drop("met")
-    entries = entries.select("line", "at", *_TRAITS, "place", "key")
+    entries = entries.select("line", "at", *_TRAITS, _reach(share), "key")
     entries = stored(lookup(entries, keys, ["key"], "inner"), "entries")
 
     is_candidate = _passes_filters(share) & F.expr("other.at < own.at")
