@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from aerostrata.llm.tables import document_key, measured, stored
 from aerostrata.operators.dedup import first_per_key
 from aerostrata.operators.lookups import lookup, narrowed
+from aerostrata.session import with_defaults
 
 # A ranked token is its rarity level followed by this many bits of its hash.
 _HASH_BITS = 56
@@ -29,6 +30,11 @@ _LONG_LINE = 64
 _TRAITS = ("size", "parity", "long_parity")
 # A pair of lines weighs about as much in a shuffle as this many tokens.
 _TOKENS_PER_PAIR = 4
+_WHILE_DESCRIBING = {
+    # A task's counters fit the aggregate's quick map, and hashes never fit a dictionary.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    "parquet.enable.dictionary": "false",
+}
 
 
 def remove_repeated_lines(
@@ -68,7 +74,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 2**2
     share = Fraction(threshold).limit_denominator(10**6)
     docs = docs.select("doc_id", "text")
     lines = _described_lines(docs, share, 1 << (counters - 1).bit_length())
-    lines = stored(lines.withColumn("line", F.monotonically_increasing_id()), "lines")
+    with with_defaults(docs.sparkSession, _WHILE_DESCRIBING):
+        lines = stored(lines.withColumn("line", F.monotonically_increasing_id()), "lines")
 
     copies = stored(_equal_to_earlier_documents(lines), "copies")
     suspects = _suspects(lines.join(copies, "line", "left_anti"), share)
@@ -198,7 +205,7 @@ def _with_tokens(suspects: DataFrame, lines: DataFrame, docs: DataFrame) -> Data
     described = first_per_key(described, ["at"], [F.col("line")])
     described = stored(described.withColumn("digest", F.col("at.document.digest")), "described")
     texts = narrowed(docs.withColumn("digest", document_key()["digest"]), described, size, "digest")
-    contents = first_per_key(_lines(texts), ["at"], [F.col("at")]).join(described, "at")
+    contents = first_per_key(_lines(texts).join(described, "at"), ["line"], [F.col("line")])
     return contents.select("line", "at", *_TRAITS, "prefix", "places", _tokens().alias("tokens"))
 
 
