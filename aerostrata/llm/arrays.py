@@ -31,6 +31,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
         firsts = np.flatnonzero(np.diff(run, prepend=-1))
         for start, stop in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(start, stop - start)
+    # The worker lives on after its task, and Arrow would keep what it has used.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,12 +9,14 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.llm.prefix_sums import prefix_sums
 
-_PLACES = "size long, first long, stop long, per_bin long, first_bin long, first_offset long"
+_PLACES = ["size", "first", "stop", "per_bin", "first_bin", "first_offset"]
 
 
 def pack(
@@ -33,7 +35,8 @@ def pack(
     if capacity + 1 in histogram:
         raise ValueError(f"{histogram[capacity + 1]} pieces are longer than {capacity}")
     # The size of the plan depends on the capacity alone; see `plan_bins`.
-    places = pieces.sparkSession.createDataFrame(list(_places(histogram, capacity)), _PLACES)
+    runs = np.array(list(_places(histogram, capacity)), np.int64).reshape(-1, len(_PLACES))
+    places = pieces.sparkSession.createDataFrame(pa.table(list(runs.T), _PLACES))
     its_run = F.expr("piece.size = run.size AND position >= first AND position < stop")
     placed = ordered.sums.alias("piece").join(F.broadcast(places.alias("run")), its_run, "left")
     return ordered.attach(

@@ -9,8 +9,12 @@ from aerostrata.session import with_defaults
 from aerostrata.sinks.files import Folder
 from aerostrata.sinks.scratch import materialized
 
-# Once a table is written, nothing reads the shuffles behind it again.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Once a table is written, nothing reads the shuffles behind it again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows are whole texts, so a batch of the usual number of them would be large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,7 +28,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to the shared scratch space and return a scan of them."""
-    with with_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+    with with_defaults(rows.sparkSession, _WHILE_STORING):
         return materialized(rows, purpose)
 
 
