@@ -263,7 +263,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(build, warehouse)
     option("--select", nargs="+", choices=MODELS, default=STANDARD_BUILD, metavar="TABLE")
     option("--lookback-days", type=float, default=0, help="also redo bookings this recent")
-    option("--changed-keys", action="store_true", help="redo the bookings that new rows touch")
+    option("--changed-keys", action="store_true", help="redo the gold rows that new rows touch")
     option("--bronze-expires", action="store_true", help="accept that loaded files are gone")
     option("--afresh", action="store_true", help="rebuild from all input")
     option("--lineage", action="store_true", help="store each row's batch and load run")

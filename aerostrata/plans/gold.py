@@ -30,6 +30,12 @@ BOOKING_VERSION = ("booking_date", "price", "passenger_count", "user_id", "fligh
 OPERATING_FIGURES = ("fuel_consumption", "fuel_price_per_liter", "crew_members")
 SCHEDULE_LABELS = ("departure_airport", "destination_airport", "airline_name")
 
+FLIGHT_INPUTS = (
+    "silver_flight_schedule",
+    "silver_flights",
+    "silver_flight_booking",
+    "silver_updates",
+)
 FLIGHT_COLUMNS = (
     "flight_id",
     "flight_number",
@@ -95,6 +101,11 @@ def flight_table(read: Read, columns: Sequence[str] = FLIGHT_COLUMNS) -> DataFra
     return flights.select(*columns)
 
 
+def touched_flights(added: Read, flights: DataFrame) -> DataFrame:
+    """The `flight_id` of every flight, stored in `flights` or not, that `added` rows mention."""
+    return stacked(added(name, "flight_id") for name in FLIGHT_INPUTS).dropna().distinct()
+
+
 def current_bookings(read: Read) -> DataFrame:
     """The latest version of every booking that has a number."""
     versions = read("silver_flight_booking", "booking_id", *BOOKING_VERSION)

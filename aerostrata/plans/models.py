@@ -161,6 +161,7 @@ STAGES: tuple[tuple[Model, ...], ...] = (
             gold.flight_table,
             gold.FLIGHT_COLUMNS,
             key="flight_id",
+            changes=Changes(gold.FLIGHT_INPUTS, gold.touched_flights),
         ),
     ),
     (

@@ -66,10 +66,10 @@ class Warehouse:
     table or report can be had straight from bronze, and gets cheaper as more is stored.
 
     Without a `location`, tables go to a new folder in the shared scratch space. `lookback` is
-    how far behind the watermark a refresh of the booking fact starts; with `changed_keys` it
-    redoes exactly the bookings that new silver rows touch instead. With `lineage`, stored rows
-    also name their `batch`, if they have one, and the `load_run` that wrote them. With
-    `repair_days`, the topics' departure days are respelled before flight keys are made of them.
+    how far behind the watermark a refresh of the booking fact starts; with `changed_keys`, a
+    refresh redoes exactly the bookings and flights that new silver rows touch instead. With
+    `lineage`, stored rows also name their `batch`, if they have one, and the `load_run` that wrote
+    them. With `repair_days`, the topics' departure days are respelled before keys are made of them.
     `bronze_expires` says that loaded files are removed on purpose and never come back.
     """
 
@@ -290,10 +290,8 @@ class Warehouse:
             return self.table(name).appended_since(since[name]).select(*columns or "*")
 
         def read(name: str, *columns: str) -> DataFrame:
-            if name not in model.changes.tables:
-                # Its stored rows may lag behind the silver versions that this refresh records.
-                return self.recomputed(name, *columns)
-            rows = self.rows(name, *columns)
+            # A stored gold parent may lag behind the silver versions that this refresh records.
+            rows = (self.rows if name in model.changes.tables else self.recomputed)(name, *columns)
             if keys is None or model.key not in rows.columns:
                 return rows
             rows = narrowed(rows, keys, size, model.key)

@@ -183,6 +183,34 @@ def test_changed_keys_redo_exactly_the_touched_bookings(spark, bronze, warehouse
     assert quality.gold_booking_drift(spark, bronze, f"{tmp_path}/warehouse").isEmpty()
 
 
+def test_changed_keys_redo_exactly_the_touched_flights(spark, tmp_path):
+    plans = [planned_flight(flightnumber=f"QV{number}") for number in range(1, 6)]
+    folder = write_bronze(
+        tmp_path / "feeds",
+        raw_flight_schedule=plans[:4],
+        raw_flight_booking=[booking(10001, f_n="QV2"), booking(10002, f_n="QV5")],
+        raw_flights=[flight_report(flight_number="QV2"), flight_report(flight_number="QV5")],
+        raw_updates=[update("Delayed", "09:00", flight_number="QV4")],
+    )
+    stored = Warehouse(Bronze(spark, folder), changed_keys=True, lineage=True)
+    names = [*MODELS["gold_flights"].changes.tables, "gold_flights"]
+    stored.build([*names, "gold_updates"])
+    # One flight for each feed. QV1 is only sent again, and QV9 is not scheduled.
+    deliver(
+        folder,
+        raw_flight_booking=[booking(10003, f_n="QV2"), booking(10004, f_n="QV9")],
+        raw_flights=[flight_report(flight_number="QV3")],
+        raw_updates=[update("Boarding", "10:00", flight_number="QV4")],
+        raw_flight_schedule=[plans[0], plans[4]],
+    )
+    assert stored.build(names)[-1].rows == 4
+    redone = stored.table("gold_flights").read().where("load_run = 2")
+    assert bag(redone, "flight_number") == bag([("QV2",), ("QV3",), ("QV4",), ("QV5",)])
+    in_full = Warehouse.open(spark, folder).rows("gold_flights")
+    assert bag(stored.rows("gold_flights")) == bag(in_full)
+    assert statuses(stored.build(["gold_flights"])) == {"gold_flights": "up_to_date"}
+
+
 def test_foreign_prices_without_a_rate_are_counted(bronze, warehouse):
     deliver(
         bronze,
