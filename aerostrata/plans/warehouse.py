@@ -39,6 +39,8 @@ log = logging.getLogger(__name__)
 LOAD_RUN = "load_run"
 # The note of the last version that changed a table's rows, as opposed to only moving them.
 _BUILT_IN = "built_in"
+# The note of the version since which a table has not been built afresh.
+_BEGUN_IN = "begun_in"
 # The note of the silver versions up to which a table is known to miss nothing.
 _REFLECTS = "reflects"
 # What a silver table keeps beside its rows.
@@ -202,7 +204,8 @@ class Warehouse:
         """The rows as the table's next write stores them, and the notes that identify it."""
         run = table.notes.get(LOAD_RUN, 0) + 1
         stamped = rows.withColumn(LOAD_RUN, F.lit(run)) if self._has_lineage(table) else rows
-        return stamped, {LOAD_RUN: run, _BUILT_IN: table.version + 1}
+        begun_in = table.notes.get(_BEGUN_IN, table.version + 1)
+        return stamped, {LOAD_RUN: run, _BEGUN_IN: begun_in, _BUILT_IN: table.version + 1}
 
     def _has_lineage(self, table: Table) -> bool:
         return self._lineage or (table.exists and LOAD_RUN in table.columns)
@@ -298,7 +301,8 @@ class Warehouse:
             decides = name == model.parents[0]
             return lookup(rows, keys, [model.key], "left_semi") if decides else rows
 
-        if since:
+        # A table that was built afresh may have lost rows, which no added row would tell.
+        if since and all(self.table(name).notes.get(_BEGUN_IN, 0) <= since[name] for name in since):
             keys, size = counted(model.changes.touched(added, table.read()), "touched")
         return read
 

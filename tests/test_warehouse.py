@@ -211,6 +211,17 @@ def test_changed_keys_redo_exactly_the_touched_flights(spark, tmp_path):
     assert statuses(stored.build(["gold_flights"])) == {"gold_flights": "up_to_date"}
 
 
+def test_changed_keys_notice_the_rows_that_a_rebuilt_silver_table_has_lost(spark, tmp_path):
+    folder = write_bronze(tmp_path / "feeds", raw_flight_schedule=[planned_flight()])
+    deliver(folder, raw_updates=[update("Cancelled", "09:00")])
+    stored = Warehouse(Bronze(spark, folder), changed_keys=True)
+    stored.build([*MODELS["gold_flights"].changes.tables, "gold_flights"])
+    Path(folder, "raw_updates.parquet/part-1.parquet").unlink()
+    stored.build(["silver_updates"], afresh=True)
+    stored.build(["gold_flights"])
+    assert bag(stored.rows("gold_flights", "status")) == {(None,): 1}
+
+
 def test_foreign_prices_without_a_rate_are_counted(bronze, warehouse):
     deliver(
         bronze,
