@@ -2,7 +2,8 @@
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per
 text. Spark counts all of them exactly. The most frequent words travel with the model; the others
-stay in a table, count as one word `rare` in the features, and are told apart by a join.
+stay in a table and form the class `rare`. A join finds their leaves in a second tree below that
+class, so the features predict every word itself, and every word is a feature of its own.
 
 Training is iterative parameter mixing (McDonald et al.): in each round, replicas follow the
 gradient on their own part of the texts, and Spark averages their changes. See `maxent` for the
@@ -10,60 +11,89 @@ model itself.
 """
 
 import math
+import pickle
+import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.llm.arrays import binary_column, bounds_of, list_column, text_slices
-from aerostrata.llm.maxent import Slots, descend, log_probabilities
+from aerostrata.llm.maxent import (
+    HuffmanTree,
+    RankTree,
+    Tree,
+    contexts_of,
+    descend,
+    log_probabilities,
+)
 from aerostrata.llm.tables import stored, whole_text
 from aerostrata.operators.lookups import lookup
 
 # Word ids: all rare and unknown words, the end of a text, then the frequent words by their count.
 _RARE, _END, _FIRST_WORD = 0, 1, 2
+_RARE_LIST = "rare array<struct<word: string, near: int, far: int>>"
 _SLICE_BYTES = 2**22
+_WORDS_PER_BUCKET = 2**18
 _TOKENS_PER_REPLICA = 5_000_000
 _FEWEST_REPLICAS, _MOST_REPLICAS = 6, 4096
 _ROWS_PER_BLOCK = 512
+_ROWS_PER_BATCH = 128 * _ROWS_PER_BLOCK
+
+# Turns a task's batches into runs of tokens: their leaves in a tree, and their contexts.
+_Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 @dataclass(frozen=True)
 class ModelSize:
-    """What bounds the model that is broadcast: 16 MB of weights, and the frequent words."""
+    """The branches of a softmax, the rows of weights, and the words that are broadcast."""
 
     classes: int = 16
-    hash_bits: int = 18
+    hash_bits: int | None = None
     frequent_words: int = 2**18
     longest_word: int = 64
 
+    def rows(self, tokens: int) -> int:
+        """Without `hash_bits`, the power of two from 2,048 times the cube root of `tokens`."""
+        return 2 ** (self.hash_bits or math.ceil(11 + math.log2(tokens + 1) / 3))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The counts of the training tokens, ends included."""
+    """The counts of the training tokens, ends included; `rare` has `word`, `count` and `rank`."""
 
     frequent: pa.Array
     counts: np.ndarray
     rare: DataFrame
+    rare_tree: RankTree
     tokens: int
     distinct: int
     singletons: int
 
 
+@dataclass(frozen=True)
+class Predictor:
+    """A tree of classes, and the trained weights of its softmaxes."""
+
+    tree: Tree
+    weights: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """A vocabulary, the slots of its words and the trained weights."""
+    """A vocabulary, the choice of a frequent word or the class `rare`, and the choice within it."""
 
     vocabulary: Vocabulary
-    slots: Slots
-    weights: np.ndarray
+    frequent: Predictor
+    rare: Predictor
 
 
 def train(docs: DataFrame, rounds: int = 3, size: ModelSize = ModelSize()) -> LanguageModel:
@@ -74,28 +104,25 @@ def train(docs: DataFrame, rounds: int = 3, size: ModelSize = ModelSize()) -> La
     """
     if size.classes < 2 or size.classes % 2:
         raise ValueError("classes must be even")
-    context = docs.sparkSession.sparkContext
     vocabulary = _count_words(docs, size)
-    slots = Slots.deal(np.maximum(vocabulary.counts, 1), size.classes)
-    lexicon = context.broadcast((vocabulary.frequent, tuple(slots)))
-    weights = np.zeros((2**size.hash_bits, size.classes), np.float32)
-    visits = np.zeros(len(weights), np.int64)
-    replicas = math.ceil(vocabulary.tokens / max(rounds, 1) / _TOKENS_PER_REPLICA)
-    replicas = min(max(replicas, _FEWEST_REPLICAS), _MOST_REPLICAS)
+    lexicon = docs.sparkSession.sparkContext.broadcast(vocabulary.frequent)
     texts = docs.select(whole_text(), F.xxhash64("doc_id", "text").alias("draw"))
-    for turn in range(rounds):
-        dealt = texts.where(F.pmod(F.hash("draw"), F.lit(rounds)) == turn)
-        dealt = dealt.repartitionById(replicas, F.pmod("draw", F.lit(replicas)).cast("int"))
-        start = context.broadcast((weights, visits))
-        changes = _replica_changes(dealt.sortWithinPartitions("draw"), lexicon, start)
-        for block, packed in _added_up(changes, size.classes).collect():
-            sums = np.frombuffer(packed, np.float32).reshape(-1, size.classes + 1)[: len(weights)]
-            rows = slice(block * _ROWS_PER_BLOCK, (block + 1) * _ROWS_PER_BLOCK)
-            weights[rows] += sums[:, 1:] / np.maximum(sums[:, :1], 1)
-            visits[rows] += sums[:, 0].astype(np.int64) // replicas
-        start.destroy()
+
+    def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            yield _tokens(batch["text"], lexicon.value)[:2]
+
+    def read_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return map(_ranks_and_contexts, batches)
+
+    tree = HuffmanTree.grow(np.maximum(vocabulary.counts, 1), size.classes)
+    frequent = _fit(texts, read_texts, vocabulary.tokens, tree, rounds, size)
+    tree, tokens = vocabulary.rare_tree, int(vocabulary.counts[_RARE])
+    rare = Predictor(tree, np.zeros((1, size.classes), np.float16))
+    if tokens:
+        rare = _fit(_rare_tokens(texts, lexicon, vocabulary), read_rare, tokens, tree, rounds, size)
     lexicon.destroy()
-    return LanguageModel(vocabulary, slots, weights)
+    return LanguageModel(vocabulary, frequent, rare)
 
 
 def score(docs: DataFrame, model: LanguageModel, smoothing: float = 0.1) -> DataFrame:
@@ -108,42 +135,52 @@ def score(docs: DataFrame, model: LanguageModel, smoothing: float = 0.1) -> Data
     A null or empty text is the end token alone. Null and repeated ids pass through, and an empty
     table gives an empty result.
     """
-    vocabulary = model.vocabulary
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (vocabulary.frequent, vocabulary.counts, tuple(model.slots), model.weights)
+    vocabulary, context = model.vocabulary, docs.sparkSession.sparkContext
+    shared = context.broadcast(
+        (vocabulary.frequent, vocabulary.counts, tuple(model.frequent.tree), model.frequent.weights)
     )
+    below_rare = context.broadcast((tuple(model.rare.tree), model.rare.weights))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, counts, tree, weights = shared.value
+        weights = weights.astype(np.float32)
         for batch in text_slices(batches, _SLICE_BYTES):
-            frequent, counts, slots, weights = shared.value
-            words, ids, bounds = _tokens(batch["text"], frequent)
+            ids, contexts, bounds, rare = _tokens(batch["text"], frequent)
             is_rare = ids == _RARE
             per_token = {
                 "n_known": ~is_rare & (counts[ids] > 0),
                 "base_score": np.where(is_rare, 0, np.log10(counts[ids] + smoothing)),
-                "score": log_probabilities(weights, Slots(*slots), ids, bounds),
+                "score": log_probabilities(weights, HuffmanTree(*tree), ids, contexts),
             }
             sums = {name: np.add.reduceat(each, bounds[:-1]) for name, each in per_token.items()}
-            rare = list_column(words.filter(is_rare[ids != _END]), bounds_of(is_rare)[bounds])
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), **sums, "rare": rare}
             )
 
+    def run_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, weights = below_rare.value
+        weights = weights.astype(np.float32)
+        for batch in batches:
+            known, scores = batch["rank"].is_valid(), np.zeros(batch.num_rows)
+            tokens = _ranks_and_contexts(batch.filter(known))
+            scores[np.flatnonzero(known)] = log_probabilities(weights, RankTree(*tree), *tokens)
+            yield batch.select(["row_id", "count"]).append_column("score", pa.array(scores))
+
     partial = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
         run,
-        "doc_id long, n_tokens long, n_known long, base_score double, score double,"
-        " rare array<string>",
+        f"doc_id long, n_tokens long, n_known long, base_score double, score double, {_RARE_LIST}",
     )
     partial = stored(partial.withColumn("row_id", F.monotonically_increasing_id()), "scores")
 
-    unknown = vocabulary.singletons + 1
-    among_rare = F.coalesce("count", F.lit(unknown)) / int(vocabulary.counts[_RARE] + unknown)
-    rare_words = partial.select("row_id", F.explode("rare").alias("word"))
-    of_rare_words = lookup(rare_words, vocabulary.rare, ["word"]).select(
+    # Training never meets an unknown word, so its share is estimated and not learned.
+    seen, unknown = int(vocabulary.counts[_RARE]), vocabulary.singletons + 1
+    share = F.when(F.isnull("count"), unknown).otherwise(seen) / (seen + unknown)
+    rare_words = lookup(partial.select("row_id", F.inline("rare")), vocabulary.rare, ["word"])
+    of_rare_words = rare_words.mapInArrow(run_rare, "row_id long, count long, score double").select(
         "row_id",
         F.isnotnull("count").cast("long").alias("n_known"),
         F.log10(F.zeroifnull("count") + smoothing).alias("base_score"),
-        F.log10(among_rare).alias("score"),
+        (F.log10(share) + F.col("score")).alias("score"),
     )
     sums = (
         partial.drop("rare")
@@ -163,11 +200,51 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split.values.filter(filled), bounds_of(filled)[split.offsets.to_numpy()]
 
 
-def _tokens(texts: pa.Array, frequent: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words of all texts, and the ids and bounds of their tokens, which include the ends."""
+def _tokens(
+    texts: pa.Array, frequent: pa.Array
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """The ids, contexts and bounds of all tokens, ends included, and each text's rare tokens."""
     words, bounds = _words(texts)
     ids = pc.index_in(words, frequent).fill_null(_RARE - _FIRST_WORD).to_numpy() + _FIRST_WORD
-    return words, np.insert(ids, bounds[1:], _END), bounds + np.arange(len(bounds))
+    words = words.filter(ids == _RARE)
+    ids, bounds = np.insert(ids, bounds[1:], _END), bounds + np.arange(len(bounds))
+    keys, is_rare = ids.astype(np.int32), ids == _RARE
+    hashes = map(xxhash.xxh32_intdigest, words.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    keys[is_rare] = np.fromiter(hashes, np.uint32, len(words)).view(np.int32)
+    contexts = contexts_of(keys, bounds)
+    rare = pa.StructArray.from_arrays([words, *contexts[:, is_rare]], ["word", "near", "far"])
+    return ids, contexts, bounds, list_column(rare, bounds_of(is_rare)[bounds])
+
+
+def _ranks_and_contexts(rare: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return rare["rank"].to_numpy(), np.stack([rare["near"].to_numpy(), rare["far"].to_numpy()])
+
+
+def _rare_tokens(texts: DataFrame, lexicon: Broadcast, vocabulary: Vocabulary) -> DataFrame:
+    """Every use of a rare word: its `rank`, its context `near` and `far`, and a `draw`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            *_, rare = _tokens(batch["text"], lexicon.value)
+            yield pa.record_batch({"draw": batch["draw"], "rare": rare})
+
+    uses = texts.mapInArrow(run, f"draw long, {_RARE_LIST}").select("draw", F.posexplode("rare"))
+    uses = uses.select(F.hash("draw", "pos").alias("draw"), "col.*")
+    ranked = lookup(uses, vocabulary.rare, ["word"], "inner")
+    return stored(ranked.select("rank", "near", "far", "draw"), "rare-tokens")
+
+
+def _ranked(rare: DataFrame, buckets: int, classes: int) -> tuple[DataFrame, RankTree]:
+    """Give each word its `rank` in a tree; words of equal count are numbered in hashed buckets."""
+    run = ["count", "bucket"]
+    rare = rare.withColumn("bucket", F.pmod(F.hash("word"), F.lit(buckets)))
+    runs = rare.groupBy(*run).agg(F.count("*").alias("words")).orderBy(*run).toArrow()
+    counts, words = runs["count"].to_numpy(), runs["words"].to_numpy()
+    tree = RankTree(bounds_of(words), bounds_of(words * counts), classes)
+    firsts = runs.select(run).append_column("first", pa.array(tree.bounds[:-1]))
+    rare = rare.join(F.broadcast(rare.sparkSession.createDataFrame(firsts)), run)
+    rank = F.col("first") + F.row_number().over(Window.partitionBy(*run).orderBy("word")) - 1
+    return stored(rare.select("word", "count", rank.alias("rank")), "rare-words"), tree
 
 
 def _count_words(docs: DataFrame, size: ModelSize) -> Vocabulary:
@@ -198,39 +275,70 @@ def _count_words(docs: DataFrame, size: ModelSize) -> Vocabulary:
     frequent = counts.where(level > too_low).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
     own = frequent["count"].to_numpy()
+    rare = counts.where((level <= too_low) & (F.col("word") != ""))
+    rare, rare_tree = _ranked(rare, words // _WORDS_PER_BUCKET + 1, size.classes)
     return Vocabulary(
         frequent=frequent["word"].combine_chunks(),
         counts=np.append([tokens - ends - own.sum(), ends], own),
-        rare=counts.where(level <= too_low),
+        rare=rare,
+        rare_tree=rare_tree,
         tokens=tokens,
         distinct=words,
         singletons=singletons,
     )
 
 
+def _fit(
+    examples: DataFrame, read: _Reader, tokens: int, tree: Tree, rounds: int, size: ModelSize
+) -> Predictor:
+    """Train a tree's softmaxes on examples that hold so many `tokens`, dealt by their `draw`."""
+    context = examples.sparkSession.sparkContext
+    weights = np.zeros((size.rows(tokens), size.classes), np.float16)
+    visits = np.zeros(len(weights), np.int64)
+    replicas = math.ceil(tokens / max(rounds, 1) / _TOKENS_PER_REPLICA)
+    replicas = min(max(replicas, _FEWEST_REPLICAS), _MOST_REPLICAS)
+    for turn in range(rounds):
+        dealt = examples.where(F.pmod(F.hash("draw"), F.lit(rounds)) == turn)
+        dealt = dealt.repartitionById(replicas, F.pmod("draw", F.lit(replicas)).cast("int"))
+        # Executors keep a broadcast on disk long after its round, so it travels in a small form.
+        start = context.broadcast(zlib.compress(pickle.dumps((tuple(tree), weights, visits), 5), 1))
+        dealt = dealt.sortWithinPartitions("draw", *examples.drop("draw").columns)
+        changes = _replica_changes(dealt, read, type(tree), start)
+        for block, packed in stored(_added_up(changes, size.classes), "changes").toLocalIterator():
+            sums = np.frombuffer(packed, np.float32).reshape(-1, size.classes + 1)[: len(weights)]
+            rows = slice(block * _ROWS_PER_BLOCK, (block + 1) * _ROWS_PER_BLOCK)
+            weights[rows] += sums[:, 1:] / np.maximum(sums[:, :1], 1)
+            visits[rows] += sums[:, 0].astype(np.int64) // replicas
+        start.destroy()
+    return Predictor(tree, weights)
+
+
 def _change_type(classes: int) -> np.dtype:
     return np.dtype([("row", "<u2"), ("visits", "<f4"), ("change", "<f2", classes)])
 
 
-def _replica_changes(texts: DataFrame, lexicon: Broadcast, start: Broadcast) -> DataFrame:
+def _replica_changes(
+    examples: DataFrame, read: _Reader, kind: type[Tree], start: Broadcast
+) -> DataFrame:
     """Train one replica per partition; per `block` of rows, the `changes` of those it visited."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, slots = lexicon.value
-        old_weights, old_visits = start.value
-        weights, visits = old_weights.copy(), old_visits.copy()
-        for batch in text_slices(batches, _SLICE_BYTES):
-            descend(weights, visits, Slots(*slots), *_tokens(batch["text"], frequent)[1:])
-        rows = np.flatnonzero(visits != old_visits)
-        changes = np.empty(len(rows), _change_type(weights.shape[1]))
-        block, changes["row"] = np.divmod(rows, _ROWS_PER_BLOCK)
-        changes["visits"] = visits[rows] - old_visits[rows]
-        changes["change"] = weights[rows] - old_weights[rows]
-        blocks, lengths = np.unique(block, return_counts=True)
-        packed = binary_column(changes.view(np.uint8), bounds_of(lengths) * changes.itemsize)
-        yield pa.record_batch({"block": blocks, "changes": packed})
-
-    return texts.select("text").mapInArrow(run, "block long, changes binary")
+        tree, old_weights, old_visits = pickle.loads(zlib.decompress(start.value))
+        weights, visits = old_weights.astype(np.float32), old_visits.copy()
+        for ids, contexts in read(batches):
+            descend(weights, visits, kind(*tree), ids, contexts)
+        for first in range(0, len(weights), _ROWS_PER_BATCH):
+            part = slice(first, first + _ROWS_PER_BATCH)
+            rows = first + np.flatnonzero(visits[part] != old_visits[part])
+            changes = np.empty(len(rows), _change_type(weights.shape[1]))
+            block, changes["row"] = np.divmod(rows, _ROWS_PER_BLOCK)
+            changes["visits"] = visits[rows] - old_visits[rows]
+            changes["change"] = weights[rows] - old_weights[rows]
+            blocks, lengths = np.unique(block, return_counts=True)
+            packed = binary_column(changes.view(np.uint8), bounds_of(lengths) * changes.itemsize)
+            yield pa.record_batch({"block": blocks, "changes": packed})
+
+    return examples.drop("draw").mapInArrow(run, "block long, changes binary")
 
 
 def _added_up(changes: DataFrame, classes: int) -> DataFrame:

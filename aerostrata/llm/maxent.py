@@ -1,12 +1,14 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax.
 
-Words are dealt to `classes` times `classes` slots. A word's probability is that of its class,
-times that of its slot within the class, times its fixed share of the slot. Both softmaxes add to
-the logarithm of their unigram prior one row of weights per feature: the previous word, the
-previous two, and the word before the previous one alone. Features are hashed to rows.
+Every word is a leaf of its own in a tree of classes, which is as deep as the vocabulary needs. A
+word's probability is the product of one softmax for each class above it. Every softmax adds to
+the logarithm of its unigram prior one row of weights per feature: the previous word, the
+previous two, and the word before the previous one alone. Feature and class are hashed to a row.
 """
 
+import math
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -20,44 +22,102 @@ _PRIOR_VISITS = 16
 _LARGEST_LOGIT = 30
 
 
-class Slots(NamedTuple):
-    """The slot `of_word` each word id, its `share` of it, and the log priors of both softmaxes."""
+# One softmax for some tokens: their positions, their classes, the log priors, the branches taken.
+_Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
-    of_word: np.ndarray
-    share: np.ndarray
-    class_prior: np.ndarray
-    member_prior: np.ndarray
+
+class HuffmanTree(NamedTuple):
+    """Classes in which frequent words lie near the root, and so take few softmaxes.
+
+    `edges` holds, for each word and then each class, the cell of `priors` that leads to it, and -1
+    for the root. `depths` counts the classes above each.
+    """
+
+    edges: np.ndarray
+    depths: np.ndarray
+    priors: np.ndarray
 
     @classmethod
-    def deal(cls, counts: np.ndarray, classes: int) -> "Slots":
-        """Give the first words a slot each, and deal the others to the last quarter of them."""
-        ids, shared = np.arange(len(counts)), classes**2 // 4
-        own = classes**2 - shared
-        of_word = np.where(ids < own, ids, own + ids % shared)
-        mass = np.bincount(of_word, counts, classes**2)
-        by_class = np.maximum(mass, 1e-20).reshape(classes, classes).T
-        class_mass = by_class.sum(axis=1)
-        return cls(
-            of_word.astype(np.int32),
-            counts / mass[of_word],
-            np.log(class_mass / class_mass.sum()).astype(np.float32),
-            np.log(by_class / class_mass[:, None]).astype(np.float32, order="C"),
-        )
+    def grow(cls, counts: np.ndarray, classes: int) -> "HuffmanTree":
+        """Join the lightest words and classes, `classes` at a time, until one class is left."""
+        inner = math.ceil((len(counts) - 1) / (classes - 1))
+        edges = np.full(len(counts) + inner, -1)
+        priors = np.full((inner, classes), -np.inf, np.float32)
+        waiting = sorted(zip(counts.tolist(), range(len(counts))))
+        for node in range(inner):
+            width = classes if node else len(counts) - (inner - 1) * (classes - 1)
+            masses, members = np.array([heappop(waiting) for _ in range(width)]).T
+            edges[members] = node * classes + np.arange(width)
+            priors[node, :width] = np.log(masses / masses.sum())
+            heappush(waiting, (int(masses.sum()), len(counts) + node))
+        depths, edge = np.zeros(len(edges), np.int32), edges.copy()
+        while (below := edge >= 0).any():
+            depths += below
+            edge[below] = edges[len(counts) + edge[below] // classes]
+        return cls(edges, depths, priors)
+
+    def levels(self, ids: np.ndarray) -> Iterator[_Level]:
+        """The softmaxes above the words, depth by depth.
+
+        All tokens of a class come together, as a gradient step on only some branches is biased.
+        """
+        inner, classes = self.priors.shape
+        edge, depths = self.edges[ids], self.depths[ids]
+        for depth in range(depths.max(), 0, -1):
+            at = np.flatnonzero(depths >= depth)
+            node, branch = np.divmod(edge[at], classes)
+            yield at, node, self.priors.take(node, axis=0), branch
+            edge[at] = self.edges[-inner:][node]
+
+
+class RankTree(NamedTuple):
+    """Classes for more words than memory holds: the digits of a word's rank are its branches.
+
+    Words of equal count form a run of ranks. The runs' `bounds` and the `masses` before them give
+    every prior, and n tokens have at most the root of 2n different counts.
+    """
+
+    bounds: np.ndarray
+    masses: np.ndarray
+    classes: int
+
+    def levels(self, ids: np.ndarray) -> Iterator[_Level]:
+        """The softmaxes from each word up to the root."""
+        at, words, span = np.arange(len(ids)), int(self.bounds[-1]), 1
+        first_node = 0
+        while span < words:
+            node, branch = np.divmod(ids // span, self.classes)
+            nodes, own = np.unique(node, return_inverse=True)
+            ranks = (nodes[:, None] * self.classes + np.arange(self.classes + 1)) * span
+            masses = np.diff(np.interp(ranks, self.bounds, self.masses))
+            with np.errstate(divide="ignore"):
+                priors = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+            yield at, first_node + node, priors.take(own, axis=0), branch
+            span, first_node = span * self.classes, first_node + words
+
+
+Tree = HuffmanTree | RankTree
+
+
+def contexts_of(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Two rows: the key of the word before each token in its text, and of the one before that."""
+    previous = _shifted(keys, bounds)
+    return np.stack([previous, _shifted(previous, bounds)])
 
 
 def log_probabilities(
-    weights: np.ndarray, slots: Slots, ids: np.ndarray, bounds: np.ndarray
+    weights: np.ndarray, tree: Tree, ids: np.ndarray, contexts: np.ndarray
 ) -> np.ndarray:
-    """The base-10 logarithm of the probability of each token, given those before it in its text."""
-    result = np.log10(slots.share[ids])
-    for tokens, rows, prior, outcome in _decisions(weights, slots, ids, bounds):
+    """The base-10 logarithm of the probability of each token, given its context."""
+    result = np.zeros(len(ids))
+    for tokens, rows, prior, outcome in _decisions(weights, tree, ids, contexts):
         chances = _softmax(weights, rows, prior)
         result[tokens] += np.log10(chances[np.arange(len(outcome)), outcome], dtype=np.float64)
     return result
 
 
 def descend(
-    weights: np.ndarray, visits: np.ndarray, slots: Slots, ids: np.ndarray, bounds: np.ndarray
+    weights: np.ndarray, visits: np.ndarray, tree: Tree, ids: np.ndarray, contexts: np.ndarray
 ) -> None:
     """Follow the gradient of the tokens' log-likelihood in small steps, and count the rows used.
 
@@ -67,7 +127,7 @@ def descend(
     # Two weights as one complex number halve the work of the scattered additions.
     pairs = weights.view(np.complex64).ravel()
     columns = np.arange(weights.shape[1] // 2)
-    for _, rows, prior, outcome in _decisions(weights, slots, ids, bounds):
+    for _, rows, prior, outcome in _decisions(weights, tree, ids, contexts):
         error = _softmax(weights, rows, prior)
         error[np.arange(len(outcome)), outcome] -= 1
         before = visits[rows]
@@ -80,25 +140,23 @@ def descend(
 
 
 def _decisions(
-    weights: np.ndarray, slots: Slots, ids: np.ndarray, bounds: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """For small runs of tokens and either softmax: the features' rows, the prior, the outcomes."""
-    previous = _shifted(ids, bounds)
-    skipped = _shifted(previous, bounds)
-    last_row, classes = len(weights) - 1, weights.shape[1]
+    weights: np.ndarray, tree: Tree, ids: np.ndarray, contexts: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For small runs of tokens and each softmax: the features' rows, the prior, the outcomes."""
+    last_row = len(weights) - 1
     for start in range(0, len(ids), _TOKENS_PER_STEP):
         tokens = slice(start, start + _TOKENS_PER_STEP)
-        near, far = previous[tokens].astype(np.int64) + 2, skipped[tokens].astype(np.int64) + 2
-        features = scrambled(np.stack([near, far << 32 | near, far << 32])).view(np.int64)
-        member, word_class = np.divmod(slots.of_word[ids[tokens]], classes)
-        yield tokens, features & last_row, slots.class_prior, word_class
-        in_class = features + (features >> 32 | 1) * (word_class + 1)
-        yield tokens, in_class & last_row, slots.member_prior.take(word_class, axis=0), member
+        near, far = scrambled(contexts[:, tokens])
+        far = scrambled(far)
+        features = np.stack([near, scrambled(near ^ far), far]).view(np.int64)
+        for at, node, prior, branch in tree.levels(ids[tokens]):
+            own = features.take(at, axis=1)
+            yield start + at, (own + (own >> 32 | 1) * node) & last_row, prior, branch
 
 
-def _shifted(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The id before each one, and -1 at the start of a text."""
-    before = np.roll(ids, 1)
+def _shifted(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The key before each one, and -1 at the start of a text."""
+    before = np.roll(keys, 1)
     before[bounds[:-1]] = -1
     return before
 

@@ -5,9 +5,10 @@ from collections import Counter
 from random import Random
 from zlib import crc32
 
+import numpy as np
 import pytest
 
-from aerostrata.llm import queries
+from aerostrata.llm import maxent, queries
 from aerostrata.llm.language_model import ModelSize, score, train
 from tests.llm.corpus import ODD_ROWS, corpus_folder, documents, prose
 
@@ -69,6 +70,30 @@ def test_probabilities_add_up_to_one_with_most_words_left_in_the_table():
     assert [row[1:4] for row in found] == [unigram_figures(text, counts) for text in outcomes]
 
 
+@pytest.mark.parametrize("frequent_words", [2**18, 0])
+def test_the_context_tells_every_word_from_all_others(frequent_words):
+    size = 400
+    texts = [f"a{number % size:03} b{number % size:03}" for number in range(size * 200)]
+    model = train(documents(enumerate(texts)), size=ModelSize(frequent_words=frequent_words))
+    firsts = range(0, size, 20)
+    pairs = [f"a{first:03} b{second:03}" for first in firsts for second in range(size)]
+    found = sorted(score(documents(enumerate(pairs)), model).collect())
+    for first, scores in zip(firsts, np.reshape([row.score for row in found], (-1, size))):
+        assert scores[first] > np.delete(scores, first).max() + math.log10(2)
+
+
+def test_both_trees_start_from_the_counts_and_stay_distributions():
+    counts = np.repeat([1, 2, 50], [3000, 1500, 7])
+    ids, contexts = np.arange(len(counts)), np.full((2, len(counts)), 5)
+    weights = np.random.default_rng(0).normal(size=(1024, 16)).astype(np.float32)
+    ranks = maxent.RankTree(np.array([0, 3000, 4500, 4507]), np.array([0, 3000, 6000, 6350]), 16)
+    for tree in (maxent.HuffmanTree.grow(counts, 16), ranks):
+        untrained = 10 ** maxent.log_probabilities(0 * weights, tree, ids, contexts)
+        assert untrained == pytest.approx(counts / counts.sum(), rel=1e-5)
+        trained = 10 ** maxent.log_probabilities(weights, tree, ids, contexts)
+        assert trained.sum() == pytest.approx(1)
+
+
 def test_empty_tables():
     model = train(documents([]), rounds=1, size=ModelSize(hash_bits=8))
     assert score(documents([]), model).isEmpty()
