@@ -8,7 +8,7 @@ Trigrams weigh in by the root of their count, so that a few frequent ones do not
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 # This bounds the prototypes that are collected and broadcast.
 MOST_LANGUAGES = 8192
 _LETTERS_TO_JUDGE = 16
+# A text's length is its number of different trigrams, as repeats do not raise a score.
+_BANDS, _BANDS_PER_DOUBLING = 128, 2
 _SLICE_BYTES = 2**20
 _TEXTS_AT_ONCE = 2048
 _TRIGRAMS_AT_ONCE = 512
@@ -31,10 +33,11 @@ _CODE_POINT_BITS = 21
 
 
 class Prototypes(NamedTuple):
-    """The learned languages in order, and a unit vector for each."""
+    """The learned languages in order, a unit vector for each, and the texts behind them."""
 
     languages: list[str]
     vectors: np.ndarray
+    labelled: DataFrame
 
 
 def learn_prototypes(docs: DataFrame, dimensions: int = 4096) -> Prototypes:
@@ -72,7 +75,8 @@ def learn_prototypes(docs: DataFrame, dimensions: int = 4096) -> Prototypes:
     if found.num_rows > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} different values")
     vectors = found["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
-    return Prototypes(found["lang"].to_pylist(), vectors / np.linalg.norm(vectors, axis=1)[:, None])
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    return Prototypes(found["lang"].to_pylist(), units, labelled)
 
 
 def predicted_language(spark: SparkSession, prototypes: Prototypes) -> Column:
@@ -82,34 +86,80 @@ def predicted_language(spark: SparkSession, prototypes: Prototypes) -> Column:
     learned. Ties go to the language that sorts first.
     """
     names = pa.array([*prototypes.languages, UNDETERMINED], pa.string())
-    shared = spark.sparkContext.broadcast(prototypes.vectors)
 
-    @F.arrow_udf("lang string, score double")
-    def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        letters = _letter_table()
-        batches = (pa.record_batch({"text": column}) for column in columns)
-        for batch in text_slices(batches, _SLICE_BYTES):
-            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                texts = batch["text"].slice(start, _TEXTS_AT_ONCE).to_pylist()
-                best, score = _nearest(texts, letters, shared.value)
-                yield pa.StructArray.from_arrays([names.take(best), score], ["lang", "score"])
+    def named(best: np.ndarray, score: np.ndarray, _: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays([names.take(best), score], ["lang", "score"])
 
-    return predict(whole_text())
+    return _judged(spark, prototypes, named, "lang string, score double")
 
 
 def keep_known_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     """The rows, with all their columns, whose text resembles a learned language.
 
-    A text is rejected if it has no letter, or if its score is within three standard deviations of
-    what unrelated profiles reach by chance. A word or two can score that low in their own language,
-    so only the former counts for them, and for all texts if no language was learned.
+    A text is rejected if it has no letter, or if its score is at most half of what is usual for
+    labelled texts of that language and length: a shared alphabet alone gives about a third. A word
+    or two can score that low in their own language, so only the former counts for them, and for
+    all texts if no language was learned.
     """
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     if not prototypes.languages:
         return lettered
     is_short = ~F.col("text").rlike(rf"^(?:\P{{L}}*+\p{{L}}){{{_LETTERS_TO_JUDGE}}}")
-    score = predicted_language(docs.sparkSession, prototypes)["score"]
-    return lettered.where(is_short | (score > 3 / math.sqrt(prototypes.vectors.shape[1])))
+    limits = docs.sparkSession.sparkContext.broadcast(_limits(prototypes))
+
+    def resembles(best: np.ndarray, score: np.ndarray, band: np.ndarray) -> pa.Array:
+        return pa.array(score > limits.value[best, band])
+
+    return lettered.where(is_short | _judged(docs.sparkSession, prototypes, resembles, "boolean"))
+
+
+def _limits(prototypes: Prototypes) -> np.ndarray:
+    """Per language and band of length, half the median score of the texts recognised as labelled.
+
+    Scores rise with the length, at most by its root. So each band bounds those with fewer texts,
+    which covers the ones that are empty or hold only junk. No limit is below three standard
+    deviations of what unrelated profiles reach by chance.
+    """
+    languages, vectors, labelled = prototypes
+    names = pa.array([*languages, None], pa.string())
+
+    def listed(best: np.ndarray, score: np.ndarray, band: np.ndarray) -> pa.Array:
+        columns = [names.take(best), best, score, band]
+        return pa.StructArray.from_arrays(columns, ["lang", "best", "score", "band"])
+
+    schema = "lang string, best long, score double, band long"
+    found = labelled.withColumn("it", _judged(labelled.sparkSession, prototypes, listed, schema))
+    # Rounded scores keep the state of an exact median small.
+    score = F.when(F.col("it.lang") == F.col("lang"), F.round("it.score", 3))
+    bands = found.groupBy("it.best", "it.band").agg(
+        F.count(score).alias("texts"), F.median(score).alias("median")
+    )
+    bands = sorted(bands.dropna().collect(), key=lambda row: (-row.texts, row.median, row.band))
+    low, high = np.zeros((len(names), _BANDS)), np.ones((len(names), _BANDS))
+    for best, band, _, median in bands:
+        usual = np.clip(median, low[best, band], high[best, band])
+        growth = np.sqrt(2 ** ((np.arange(_BANDS) - band) / _BANDS_PER_DOUBLING))
+        low[best] = np.maximum(low[best], usual * np.minimum(growth, 1))
+        high[best] = np.minimum(high[best], usual * np.maximum(growth, 1))
+    return np.maximum(low / 2, 3 / math.sqrt(vectors.shape[1]))
+
+
+def _judged(
+    spark: SparkSession, prototypes: Prototypes, result: Callable[..., pa.Array], schema: str
+) -> Column:
+    """What `result` makes of the language number, score and band of length of the column `text`."""
+    shared = spark.sparkContext.broadcast(prototypes.vectors)
+
+    @F.arrow_udf(schema)
+    def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        letters = _letter_table()
+        batches = (pa.record_batch({"text": column}) for column in columns)
+        for batch in text_slices(batches, _SLICE_BYTES):
+            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                texts = batch["text"].slice(start, _TEXTS_AT_ONCE).to_pylist()
+                yield result(*_nearest(texts, letters, shared.value))
+
+    return predict(whole_text())
 
 
 class _Tally(NamedTuple):
@@ -174,15 +224,17 @@ def _profiles(tally: _Tally, owners: int, dimensions: int) -> np.ndarray:
 
 def _nearest(
     texts: list[str], letters: np.ndarray, prototypes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each text's language, or the next number if it has none, and the score."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each text's language, or the next number if it has none, its score and band."""
     best, score = np.full(len(texts), len(prototypes)), np.zeros(len(texts))
+    sizes = np.ones(len(texts))
     if len(prototypes):
         tally = _tally(*_trigrams(texts, letters), len(texts))
+        sizes = np.bincount(tally.owner, minlength=len(texts)).clip(1)
         profiles = _profiles(tally, len(texts), prototypes.shape[1]).astype(np.float64)
         lengths = np.sqrt(np.einsum("ij,ij->i", profiles, profiles))
         lettered = lengths > 0
         cosines = (profiles @ prototypes.T)[lettered] / lengths[lettered, None]
         cosines = cosines.round(12)
         best[lettered], score[lettered] = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1)
-    return best, score
+    return best, score, (_BANDS_PER_DOUBLING * np.log2(sizes)).astype(np.int64)

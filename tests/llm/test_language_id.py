@@ -1,6 +1,7 @@
 """Language identification on held-out texts of made-up languages."""
 
 from random import Random
+from string import ascii_lowercase
 from zlib import crc32
 
 from aerostrata.llm import queries
@@ -37,6 +38,22 @@ def test_the_order_of_letters_counts_and_ties_go_to_the_first_language(spark):
     assert kept.columns == docs.columns and bag(kept, "doc_id") == bag([(1,), (2,), (4,)])
 
 
+def test_an_unlearned_language_in_the_same_alphabet_goes_and_clean_texts_stay():
+    pick = Random(1)
+    # A made-up language that shares a syllable with a learned one, and made-up gibberish.
+    syllables = "ka ro mi sha tu ne zo ya".split()
+    foreign = [
+        " ".join("".join(pick.choices(syllables, k=pick.randint(1, 4))) for _ in range(words))
+        for words in (30, 100, 1000)
+    ]
+    gibberish = " ".join("".join(pick.choices(ascii_lowercase, k=6)) for _ in range(300))
+    labelled = [(n, prose(pick, 10 + n, lang), lang) for n, lang in enumerate(["aa", "bb"] * 60)]
+    learned = learn_prototypes(documents([*labelled, (0, gibberish, "aa"), (0, gibberish, "bb")]))
+    clean = [prose(pick, words, lang) for words in (1, 4, 8, 50, 3000) for lang in ("aa", "bb")]
+    kept = keep_known_languages(documents(enumerate([*clean, *foreign, gibberish])), learned)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
 def test_without_anything_to_learn_from(spark):
     nothing, docs = learn_prototypes(documents([])), documents([(1, "words"), (2, "123")])
     assert bag(docs.select(predicted_language(spark, nothing)["lang"])) == {("und",): 2}
