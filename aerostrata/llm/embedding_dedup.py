@@ -4,10 +4,12 @@
 2. A cluster is hashed into shards of bounded size, and a task builds each shard's graph.
 3. Each node's adjacency lists from all its shards are united.
 4. Every node is searched for in every shard of its clusters, and what is met is verified.
-5. The links of a sample are counted by brute force; too low a recall widens the search.
+5. The links of a sample are counted by brute force; too low a recall, per link or per vector,
+   widens the search.
 
 Tasks count links and emit a spanning forest of them, so a large group of near copies is never
-written out as pairs. A pair that shares several clusters is counted in the first of them only.
+written out as pairs. Every verified link enters the forest. A node's count takes each pair in the
+first cluster that it shares, but is never less than what any one cluster found for the node.
 """
 
 import math
@@ -41,7 +43,7 @@ class GraphSettings:
     overlap: int = 3
     degree: int = 16
     beam: int = 24
-    # A task holds two shards and a byte for each pair of their nodes.
+    # A task holds two shards and two bytes for each pair of their nodes.
     shard_rows: int = 4096
     # The most vectors that are collected to fit the centres, and to audit the result.
     sample_rows: int = 65_536
@@ -56,7 +58,8 @@ def near_duplicate_vectors(
 
     Rows link if their cosine in double precision is at least `least_cosine`. The component is the
     smallest id that links lead to, and the row with that id is kept. If even the widest search
-    fails the audit, a RuntimeError says so.
+    fails the audit, a RuntimeError says so. `n_links` never exceeds the true number, and
+    `audited_recall` is the share of a sample's links that it counts.
 
     Vectors that are null, zero, or hold a null or non-finite component link with nothing, and
     only vectors of equal length are compared. Repeated rows link with each other. A row without
@@ -76,8 +79,7 @@ def near_duplicate_vectors(
     nodes, size = measured(nodes, "distinct-vectors", F.count("*"))
     found, recall = _audited_links(nodes, size, least_cosine, settings)
 
-    counts = found.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
-    labels = with_component_ids(nodes, found).join(counts, "node", "left")
+    labels = with_component_ids(nodes, found).join(_link_counts(found), "node", "left")
     n_links = F.col("copies") - 1 + F.zeroifnull("linked_rows")
     labels = labels.select("vector", n_links.alias("n_links"), "component_id")
     component = F.coalesce("component_id", "vec_id")
@@ -101,12 +103,14 @@ def _audited_links(
         graph = _united_graph(_members(clustered, sizes), settings)
         members = _members(clustered.join(graph, "node"), sizes)
         found = stored(_searched(members, least_cosine, settings.beam), "found")
-        recall = _recall(nodes, found, least_cosine, settings.audit_rows)
-        if recall >= settings.least_recall:
-            return found, recall
+        per_link, per_vector = _recalls(nodes, found, least_cosine, settings.audit_rows)
+        if min(per_link, per_vector) >= settings.least_recall:
+            return found, per_link
         doubled = {name: 2 * getattr(settings, name) for name in ("overlap", "degree", "beam")}
         settings = replace(settings, **doubled)
-    raise RuntimeError(f"the search finds only {recall:.1%} of the audited links")
+    raise RuntimeError(
+        f"the search finds only {per_link:.1%} of the audited links, {per_vector:.1%} per vector"
+    )
 
 
 def _sample(nodes: DataFrame, rows: int) -> pa.Table:
@@ -218,7 +222,11 @@ class _Shard:
 
 
 def _searched(members: DataFrame, least_cosine: float, beam: int) -> DataFrame:
-    """Per task and linked `node`: `linked_nodes`, `linked_rows` and an `other` in its component."""
+    """Per task and linked `node`: the `cluster`, an `other` in its component, and its links.
+
+    `linked_nodes` and `linked_rows` count all of them, `first_nodes` and `first_rows` those whose
+    ends share no earlier cluster.
+    """
 
     def search(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         numbers = sorted(rows["shard"].unique(), key=lambda number: number.as_py())
@@ -230,50 +238,72 @@ def _searched(members: DataFrame, least_cosine: float, beam: int) -> DataFrame:
         else:
             # A shard whose partner is empty has its own links counted elsewhere.
             linked = np.triu(linked | linked.T, 1) & (low == high)
-        busy = one.clusters[linked.any(axis=1)]
+        busy, first = one.clusters[linked.any(axis=1)], linked.copy()
         for earlier in np.unique(busy[busy < cluster]):
-            linked[(one.clusters == earlier).any(axis=1)] &= (two.clusters != earlier).all(axis=1)
-        return _summary(linked, one, two)
+            first[(one.clusters == earlier).any(axis=1)] &= (two.clusters != earlier).all(axis=1)
+        return _summary(linked, first, cluster, one, two)
 
     paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     paired = paired.withColumns(
         {"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")}
     )
     return paired.groupBy("length", "cluster", "low", "high").applyInArrow(
-        search, "node long, other long, linked_nodes long, linked_rows long"
+        search,
+        "node long, cluster long, other long,"
+        " linked_nodes long, linked_rows long, first_nodes long, first_rows long",
     )
 
 
-def _summary(linked: np.ndarray, one: _Shard, two: _Shard) -> pa.Table:
-    nodes, copies = np.append(one.nodes, two.nodes), np.append(one.copies, two.copies)
+def _summary(
+    linked: np.ndarray, first: np.ndarray, cluster: int, one: _Shard, two: _Shard
+) -> pa.Table:
+    nodes = np.append(one.nodes, two.nodes)
     roots = np.arange(len(nodes))
-    linked_nodes, linked_rows = np.zeros((2, len(nodes)), np.int64)
     for start in range(0, len(linked), _ROWS_PER_PRODUCT // 4):
         left, right = np.nonzero(linked[start : start + _ROWS_PER_PRODUCT // 4])
-        left, right = left + start, right + len(linked)
-        unite(roots, left, right)
-        for own, partner in ((left, right), (right, left)):
-            np.add.at(linked_nodes, own, 1)
-            np.add.at(linked_rows, own, copies[partner])
-    counts = {"linked_nodes": linked_nodes, "linked_rows": linked_rows}
-    return pa.table({"node": nodes, "other": nodes[roots], **counts}).filter(linked_nodes > 0)
+        unite(roots, left + start, right + len(linked))
+    columns = {"node": nodes, "cluster": np.full(len(nodes), cluster), "other": nodes[roots]}
+    for name, links in (("linked", linked), ("first", first)):
+        rows = np.einsum("ij,j->i", links, two.copies), np.einsum("ij,i->j", links, one.copies)
+        columns[f"{name}_nodes"] = np.append(links.sum(axis=1), links.sum(axis=0))
+        columns[f"{name}_rows"] = np.append(*rows)
+    return pa.table(columns).filter(columns["linked_nodes"] > 0)
+
+
+def _link_counts(found: DataFrame) -> DataFrame:
+    """Per `node`, its `linked_nodes` and `linked_rows` over all clusters; no pair counts twice."""
+    names = ("linked_nodes", "linked_rows", "first_nodes", "first_rows")
+    per_cluster = found.groupBy("node", "cluster").agg(*(F.sum(name).alias(name) for name in names))
+    return per_cluster.groupBy("node").agg(
+        F.greatest(F.sum("first_nodes"), F.max("linked_nodes")).alias("linked_nodes"),
+        F.greatest(F.sum("first_rows"), F.max("linked_rows")).alias("linked_rows"),
+    )
+
 
+def _recalls(
+    nodes: DataFrame, found: DataFrame, least_cosine: float, audit_rows: int
+) -> tuple[float, float]:
+    """The share of a sample's links that were found, and the mean share of its linked vectors.
 
-def _recall(nodes: DataFrame, found: DataFrame, least_cosine: float, audit_rows: int) -> float:
-    """The share of a sample's links that were found, against comparing it with every node."""
+    The sample is compared with every node. A crowd of near copies weighs in the first figure by
+    the square of its size, and would hide the misses in small groups.
+    """
     sample = _sample(nodes, audit_rows)
+    sampled, lengths = sample["node"].to_numpy(), sample["length"].to_numpy()
     probes = nodes.sparkSession.sparkContext.broadcast(_gathered(sample))
 
     def count_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matches = np.zeros(len(lengths), np.int64)
         for batch in batches:
             for _, points in _by_length(batch):
                 cosines = points @ probes.value.get(points.shape[1], points[:0]).T
-                yield pa.record_batch({"matches": [np.count_nonzero(cosines >= least_cosine)]})
+                matches[lengths == points.shape[1]] += (cosines >= least_cosine).sum(axis=0)
+        yield pa.record_batch({"node": sampled, "matches": matches})
 
-    matches = nodes.select("length", "vector").mapInArrow(count_matches, "matches long")
+    matches = nodes.select("length", "vector").mapInArrow(count_matches, "node long, matches long")
     # Every sampled node also matches itself.
-    true_links = (matches.agg(F.sum("matches")).first()[0] or 0) - sample.num_rows
-    if true_links <= 0:
-        return 1.0
-    audited = F.broadcast(nodes.sparkSession.createDataFrame(sample.select(["node"])))
-    return (found.join(audited, "node").agg(F.sum("linked_nodes")).first()[0] or 0) / true_links
+    true = matches.groupBy("node").agg((F.sum("matches") - 1).alias("links")).where("links > 0")
+    links, counted = F.col("links"), F.zeroifnull("linked_nodes")
+    audited = true.join(_link_counts(found), "node", "left")
+    recalls = audited.agg(F.sum(counted) / F.sum(links), F.avg(counted / links)).first()
+    return (1.0, 1.0) if recalls[0] is None else tuple(recalls)

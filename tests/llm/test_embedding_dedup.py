@@ -4,8 +4,9 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from aerostrata.llm import queries
+from aerostrata.llm import embedding_dedup, queries
 from aerostrata.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
 from aerostrata.llm.proximity_graph import build, range_search
 from aerostrata.llm.vectors import unit_rows
@@ -62,6 +63,35 @@ def test_the_audit_widens_a_search_that_misses_too_much():
     assert [found[0].audited_recall for found in results] == pytest.approx(shares)
 
 
+def test_a_link_that_only_a_later_cluster_finds_is_kept(monkeypatch):
+    searched = embedding_dedup._searched
+
+    def in_two_clusters(nodes, *_):
+        return nodes.withColumn("clusters", F.expr("array(0L, 1L)"))
+
+    def missing_the_first(members, *arguments):
+        return searched(members.where("cluster = 1"), *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_with_clusters", in_two_clusters)
+    monkeypatch.setattr(embedding_dedup, "_searched", missing_the_first)
+    rows = vectors([(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0])])
+    found = near_duplicate_vectors(rows, settings=GraphSettings(least_recall=0))
+    assert sorted(found.collect()) == [(1, 1, 1, True, 1), (2, 1, 1, False, 1), (3, 0, 3, True, 1)]
+
+
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(monkeypatch):
+    def parting_the_pairs_at_first(nodes, _, settings):
+        cluster = f"if(first_id < 20 AND {settings.overlap} = 1, first_id, 20)"
+        return nodes.withColumn("clusters", F.array(F.expr(cluster)))
+
+    monkeypatch.setattr(embedding_dedup, "_with_clusters", parting_the_pairs_at_first)
+    points = np.repeat(np.eye(11), [2] * 10 + [20], axis=0)
+    points += 0.01 * np.random.default_rng(0).normal(size=points.shape)
+    rows = vectors(enumerate(points.tolist()))
+    found = near_duplicate_vectors(rows, settings=GraphSettings(overlap=1))
+    assert [row.n_links for row in sorted(found.collect())] == [1] * 20 + [19] * 20
+
+
 def test_odd_rows_have_their_stated_results(spark, tmp_path):
     rows = [*enumerate(UNUSABLE), (10, [1.0, 0.0]), (10, [1.0, 0.0]), (None, [3e30, 1e29])]
     rows += [(11, [1.0, 0.0, 0.0]), (None, None), (12, [0.0, 0.0])]
