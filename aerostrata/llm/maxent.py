@@ -20,6 +20,7 @@ _LEARNING_RATE = 0.5
 # A row learns as if it had been visited this often before, which shrinks rare features.
 _PRIOR_VISITS = 16
 _LARGEST_LOGIT = 30
+_CACHE_LINE = 64
 
 
 # One softmax for some tokens: their positions, their classes, the log priors, the branches taken.
@@ -62,10 +63,10 @@ class HuffmanTree(NamedTuple):
         All tokens of a class come together, as a gradient step on only some branches is biased.
         """
         inner, classes = self.priors.shape
-        edge, depths = self.edges[ids], self.depths[ids]
+        edge, depths = self.edges.take(ids), self.depths.take(ids)
         for depth in range(depths.max(), 0, -1):
             at = np.flatnonzero(depths >= depth)
-            node, branch = np.divmod(edge[at], classes)
+            node, branch = _divided(edge[at], classes)
             yield at, node, self.priors.take(node, axis=0), branch
             edge[at] = self.edges[-inner:][node]
 
@@ -84,21 +85,35 @@ class RankTree(NamedTuple):
     def levels(self, ids: np.ndarray) -> Iterator[_Level]:
         """The softmaxes from each word up to the root."""
         at, words, span = np.arange(len(ids)), int(self.bounds[-1]), 1
+        run = np.searchsorted(self.bounds, ids, "right")
+        node, first, stop = ids, self.bounds[run - 1], self.bounds[run]
         first_node = 0
         while span < words:
-            node, branch = np.divmod(ids // span, self.classes)
-            nodes, own = np.unique(node, return_inverse=True)
+            node, branch = _divided(node, self.classes)
+            # The branches of a class that lies within one run are equally likely.
+            first, stop = -(-first // self.classes), stop // self.classes
+            uneven = np.flatnonzero((node < first) | (node >= stop))
+            priors = np.full((len(ids), self.classes), np.log(1 / self.classes), np.float32)
+            nodes, own = np.unique(node[uneven], return_inverse=True)
             ranks = (nodes[:, None] * self.classes + np.arange(self.classes + 1)) * span
             masses = np.diff(np.interp(ranks, self.bounds, self.masses))
             with np.errstate(divide="ignore"):
-                priors = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-            yield at, first_node + node, priors.take(own, axis=0), branch
+                shares = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+            _whole_rows(priors).put(uneven, _whole_rows(shares).take(own))
+            yield at, first_node + node, priors, branch
             span, first_node = span * self.classes, first_node + words
 
 
 Tree = HuffmanTree | RankTree
 
 
+def zero_weights(rows: int, classes: int) -> np.ndarray:
+    """A table that starts at a cache line, so that a row of 16 weights is fetched in one piece."""
+    room = np.zeros(4 * rows * classes + _CACHE_LINE, np.uint8)
+    start = -room.ctypes.data % _CACHE_LINE
+    return np.frombuffer(room, np.float32, rows * classes, start).reshape(rows, classes)
+
+
 def contexts_of(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Two rows: the key of the word before each token in its text, and of the one before that."""
     previous = _shifted(keys, bounds)
@@ -111,8 +126,8 @@ def log_probabilities(
     """The base-10 logarithm of the probability of each token, given its context."""
     result = np.zeros(len(ids))
     for tokens, rows, prior, outcome in _decisions(weights, tree, ids, contexts):
-        chances = _softmax(weights, rows, prior)
-        result[tokens] += np.log10(chances[np.arange(len(outcome)), outcome], dtype=np.float64)
+        odds, totals = _odds(weights.take(rows, axis=0), prior)
+        result[tokens] += np.log10(odds.take(outcome) / totals, dtype=np.float64)
     return result
 
 
@@ -125,25 +140,34 @@ def descend(
     of its uses, which keeps a text that repeats one word from throwing the weights off.
     """
     # Two weights as one complex number halve the work of the scattered additions.
-    pairs = weights.view(np.complex64).ravel()
-    columns = np.arange(weights.shape[1] // 2)
+    pairs = weights.view(np.complex64)
+    columns = np.arange(pairs.shape[1])[:, None]
     for _, rows, prior, outcome in _decisions(weights, tree, ids, contexts):
-        error = _softmax(weights, rows, prior)
-        error[np.arange(len(outcome)), outcome] -= 1
-        before = visits[rows]
+        used = weights.take(rows, axis=0)
+        error, totals = _odds(used, prior)
+        error /= totals[:, None]
+        error.ravel()[outcome] -= 1
+        before = visits.take(rows)
         np.add.at(visits, rows.ravel(), 1)
-        after = visits[rows]
+        after = visits.take(rows)
         steps = -1 / (np.sqrt(_PRIOR_VISITS + after) / _LEARNING_RATE + after - before)
-        for row, step in zip(rows, steps.astype(np.float32)):
-            cells = (row * len(columns))[:, None] + columns
-            np.add.at(pairs, cells.ravel(), (error * step[:, None]).view(np.complex64).ravel())
+        steps = steps.astype(np.float32)
+        # Most rows have one use and are written back whole. Only the others need additions.
+        shared = np.flatnonzero(after - before > 1)
+        changes = np.einsum("ij,i->ij", error.take(shared, 0, mode="wrap"), steps.take(shared))
+        steps.put(shared, 0)
+        for row, old, step in zip(rows, used, steps):
+            old += np.einsum("ij,i->ij", error, step)
+            _whole_rows(weights).put(row, _whole_rows(old))
+        cells = rows.take(shared) * len(columns) + columns
+        np.add.at(pairs.ravel(), cells.ravel(), changes.view(np.complex64).T.ravel())
 
 
 def _decisions(
     weights: np.ndarray, tree: Tree, ids: np.ndarray, contexts: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For small runs of tokens and each softmax: the features' rows, the prior, the outcomes."""
-    last_row = len(weights) - 1
+    """For small runs of tokens and each softmax: the features' rows, the prior, the cells taken."""
+    last_row, first_cells = len(weights) - 1, np.arange(_TOKENS_PER_STEP) * weights.shape[1]
     for start in range(0, len(ids), _TOKENS_PER_STEP):
         tokens = slice(start, start + _TOKENS_PER_STEP)
         near, far = scrambled(contexts[:, tokens])
@@ -151,7 +175,8 @@ def _decisions(
         features = np.stack([near, scrambled(near ^ far), far]).view(np.int64)
         for at, node, prior, branch in tree.levels(ids[tokens]):
             own = features.take(at, axis=1)
-            yield start + at, (own + (own >> 32 | 1) * node) & last_row, prior, branch
+            rows = (own + (own >> 32 | 1) * node) & last_row
+            yield start + at, rows, prior, first_cells[: len(at)] + branch
 
 
 def _shifted(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -161,7 +186,22 @@ def _shifted(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return before
 
 
-def _softmax(weights: np.ndarray, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    logits = weights.take(rows, axis=0).sum(axis=0)
-    chances = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits) + prior)
-    return np.divide(chances, np.einsum("ij->i", chances)[:, None], out=chances)
+def _divided(numbers: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like `np.divmod`, which is several times slower."""
+    quotients = numbers // divisor
+    return quotients, numbers - quotients * divisor
+
+
+def _whole_rows(table: np.ndarray) -> np.ndarray:
+    """A view with one item per row, so that rows are copied in one piece."""
+    return table.view(f"V{table.shape[1] * table.itemsize}").ravel()
+
+
+def _odds(used: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators and denominators of softmaxes, from the weights of their three features."""
+    logits = used[0] + used[1]
+    logits += used[2]
+    logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+    logits += prior
+    odds = np.exp(logits, out=logits)
+    return odds, np.einsum("ij->i", odds)
