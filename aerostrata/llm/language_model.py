@@ -5,16 +5,11 @@ text. Spark counts all of them exactly. The most frequent words travel with the
 stay in a table and form the class `rare`. A join finds their leaves in a second tree below that
 class, so the features predict every word itself, and every word is a feature of its own.
 
-Training is iterative parameter mixing (McDonald et al.): in each round, replicas follow the
-gradient on their own part of the texts, and Spark averages their changes. See `maxent` for the
-model itself.
+See `maxent` for the model itself, and `parameter_mixing` for how Spark trains it.
 """
 
 import math
-import pickle
-import zlib
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -26,15 +21,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostrata.llm.arrays import binary_column, bounds_of, list_column, text_slices
+from aerostrata.llm.arrays import bounds_of, list_column, text_slices
 from aerostrata.llm.maxent import (
     HuffmanTree,
     RankTree,
     Tree,
     contexts_of,
-    descend,
     log_probabilities,
+    working_copy,
 )
+from aerostrata.llm.parameter_mixing import Reader, mixed_weights
 from aerostrata.llm.tables import stored, whole_text
 from aerostrata.operators.lookups import lookup
 
@@ -43,13 +39,6 @@ _RARE, _END, _FIRST_WORD = 0, 1, 2
 _RARE_LIST = "rare array<struct<word: string, near: int, far: int>>"
 _SLICE_BYTES = 2**22
 _WORDS_PER_BUCKET = 2**18
-_TOKENS_PER_REPLICA = 5_000_000
-_FEWEST_REPLICAS, _MOST_REPLICAS = 6, 4096
-_ROWS_PER_BLOCK = 512
-_ROWS_PER_BATCH = 128 * _ROWS_PER_BLOCK
-
-# Turns a task's batches into runs of tokens: their leaves in a tree, and their contexts.
-_Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 @dataclass(frozen=True)
@@ -143,7 +132,7 @@ def score(docs: DataFrame, model: LanguageModel, smoothing: float = 0.1) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, counts, tree, weights = shared.value
-        weights = weights.astype(np.float32)
+        weights = working_copy(weights)
         for batch in text_slices(batches, _SLICE_BYTES):
             ids, contexts, bounds, rare = _tokens(batch["text"], frequent)
             is_rare = ids == _RARE
@@ -159,7 +148,7 @@ def score(docs: DataFrame, model: LanguageModel, smoothing: float = 0.1) -> Data
 
     def run_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, weights = below_rare.value
-        weights = weights.astype(np.float32)
+        weights = working_copy(weights)
         for batch in batches:
             known, scores = batch["rank"].is_valid(), np.zeros(batch.num_rows)
             tokens = _ranks_and_contexts(batch.filter(known))
@@ -289,72 +278,7 @@ def _count_words(docs: DataFrame, size: ModelSize) -> Vocabulary:
 
 
 def _fit(
-    examples: DataFrame, read: _Reader, tokens: int, tree: Tree, rounds: int, size: ModelSize
+    examples: DataFrame, read: Reader, tokens: int, tree: Tree, rounds: int, size: ModelSize
 ) -> Predictor:
-    """Train a tree's softmaxes on examples that hold so many `tokens`, dealt by their `draw`."""
-    context = examples.sparkSession.sparkContext
-    weights = np.zeros((size.rows(tokens), size.classes), np.float16)
-    visits = np.zeros(len(weights), np.int64)
-    replicas = math.ceil(tokens / max(rounds, 1) / _TOKENS_PER_REPLICA)
-    replicas = min(max(replicas, _FEWEST_REPLICAS), _MOST_REPLICAS)
-    for turn in range(rounds):
-        dealt = examples.where(F.pmod(F.hash("draw"), F.lit(rounds)) == turn)
-        dealt = dealt.repartitionById(replicas, F.pmod("draw", F.lit(replicas)).cast("int"))
-        # Executors keep a broadcast on disk long after its round, so it travels in a small form.
-        start = context.broadcast(zlib.compress(pickle.dumps((tuple(tree), weights, visits), 5), 1))
-        dealt = dealt.sortWithinPartitions("draw", *examples.drop("draw").columns)
-        changes = _replica_changes(dealt, read, type(tree), start)
-        for block, packed in stored(_added_up(changes, size.classes), "changes").toLocalIterator():
-            sums = np.frombuffer(packed, np.float32).reshape(-1, size.classes + 1)[: len(weights)]
-            rows = slice(block * _ROWS_PER_BLOCK, (block + 1) * _ROWS_PER_BLOCK)
-            weights[rows] += sums[:, 1:] / np.maximum(sums[:, :1], 1)
-            visits[rows] += sums[:, 0].astype(np.int64) // replicas
-        start.destroy()
-    return Predictor(tree, weights)
-
-
-def _change_type(classes: int) -> np.dtype:
-    return np.dtype([("row", "<u2"), ("visits", "<f4"), ("change", "<f2", classes)])
-
-
-def _replica_changes(
-    examples: DataFrame, read: _Reader, kind: type[Tree], start: Broadcast
-) -> DataFrame:
-    """Train one replica per partition; per `block` of rows, the `changes` of those it visited."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, old_weights, old_visits = pickle.loads(zlib.decompress(start.value))
-        weights, visits = old_weights.astype(np.float32), old_visits.copy()
-        for ids, contexts in read(batches):
-            descend(weights, visits, kind(*tree), ids, contexts)
-        for first in range(0, len(weights), _ROWS_PER_BATCH):
-            part = slice(first, first + _ROWS_PER_BATCH)
-            rows = first + np.flatnonzero(visits[part] != old_visits[part])
-            changes = np.empty(len(rows), _change_type(weights.shape[1]))
-            block, changes["row"] = np.divmod(rows, _ROWS_PER_BLOCK)
-            changes["visits"] = visits[rows] - old_visits[rows]
-            changes["change"] = weights[rows] - old_weights[rows]
-            blocks, lengths = np.unique(block, return_counts=True)
-            packed = binary_column(changes.view(np.uint8), bounds_of(lengths) * changes.itemsize)
-            yield pa.record_batch({"block": blocks, "changes": packed})
-
-    return examples.drop("draw").mapInArrow(run, "block long, changes binary")
-
-
-def _added_up(changes: DataFrame, classes: int) -> DataFrame:
-    """Per block and row, the replicas' visits and their changes weighted by those visits.
-
-    The changes stream past one running sum per block, so no task holds more than the model.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(lambda: np.zeros((_ROWS_PER_BLOCK, classes + 1)))
-        for blocks, packed in batches:
-            for block, part in zip(blocks.to_pylist(), packed.to_pylist()):
-                part = np.frombuffer(part, _change_type(classes))
-                terms = np.column_stack([np.ones(len(part)), part["change"]])
-                sums[block][part["row"]] += part["visits"][:, None] * terms
-        for block, total in sums.items():
-            yield pa.record_batch({"block": [block], "sums": [total.astype(np.float32).tobytes()]})
-
-    return changes.repartition("block").mapInArrow(run, "block long, sums binary")
+    shape = size.rows(tokens), size.classes
+    return Predictor(tree, mixed_weights(examples, read, tokens, tree, rounds, shape))

@@ -7,7 +7,7 @@ previous two, and the word before the previous one alone. Feature and class are
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 from typing import NamedTuple
 
@@ -23,6 +23,8 @@ _LARGEST_LOGIT = 30
 _CACHE_LINE = 64
 
 
+# A run of tokens: their leaves in a tree, and their contexts.
+Tokens = tuple[np.ndarray, np.ndarray]
 # One softmax for some tokens: their positions, their classes, the log priors, the branches taken.
 _Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
@@ -114,6 +116,24 @@ def zero_weights(rows: int, classes: int) -> np.ndarray:
     return np.frombuffer(room, np.float32, rows * classes, start).reshape(rows, classes)
 
 
+def working_copy(weights: np.ndarray) -> np.ndarray:
+    """Stored weights in the precision and layout of `zero_weights`."""
+    copy = zero_weights(*weights.shape)
+    copy[:] = weights
+    return copy
+
+
+def in_whole_steps(runs: Iterable[Tokens]) -> Iterator[Tokens]:
+    """Cut runs of tokens anew, so that the steps of `descend` do not depend on where they end."""
+    ids, contexts = np.zeros(0, np.int32), np.zeros((2, 0), np.int32)
+    for more_ids, more_contexts in runs:
+        ids, contexts = np.append(ids, more_ids), np.append(contexts, more_contexts, axis=1)
+        whole = len(ids) - len(ids) % _TOKENS_PER_STEP
+        yield ids[:whole], contexts[:, :whole]
+        ids, contexts = ids[whole:], contexts[:, whole:]
+    yield ids, contexts
+
+
 def contexts_of(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Two rows: the key of the word before each token in its text, and of the one before that."""
     previous = _shifted(keys, bounds)

@@ -1,6 +1,7 @@
 """The language model: exact counts, a proper distribution, and what it learns from context."""
 
 import math
+import pickle
 from collections import Counter
 from random import Random
 from zlib import crc32
@@ -94,6 +95,34 @@ def test_both_trees_start_from_the_counts_and_stay_distributions():
         assert trained.sum() == pytest.approx(1)
 
 
+def test_training_broadcasts_no_weights_and_fetches_them_once(spark, monkeypatch):
+    pick, sent, fetched = Random(3), [], []
+    docs = documents((number, chained(pick)) for number in range(90))
+    broadcast, fetch = spark.sparkContext.broadcast, type(docs).toLocalIterator
+
+    def noted_broadcast(value):
+        sent.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    def noted_fetch(rows):
+        fetched.append(rows)
+        return fetch(rows)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noted_broadcast)
+    monkeypatch.setattr(type(docs), "toLocalIterator", noted_fetch)
+    assert np.count_nonzero(train(docs, rounds=3).frequent.weights) > 20_000
+    assert sum(sent) < 5_000 and len(fetched) == 1
+
+
+def test_the_weights_depend_on_neither_the_batches_nor_the_cores(spark, settings, monkeypatch):
+    pick, size = Random(4), ModelSize(hash_bits=12)
+    docs = documents((number, chained(pick)) for number in range(400))
+    expected = train(docs, rounds=2, size=size).frequent.weights
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    assert np.array_equal(train(docs, rounds=2, size=size).frequent.weights, expected)
+
+
 def test_empty_tables():
     model = train(documents([]), rounds=1, size=ModelSize(hash_bits=8))
     assert score(documents([]), model).isEmpty()
