@@ -1,10 +1,11 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
 import json
+import os
 import re
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,10 @@ from aerostrata.llm.arrays import (
 from aerostrata.llm.tables import whole_text
 from aerostrata.llm.word_cache import WordCache
 
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**22
+# The tokenizer is quickest on texts that fit the processor's cache.
+_WORDS_PER_TEXT = 64
+_MARKS = frozenset(b'.,;:!?)"\n')
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -40,7 +44,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _keeps_words_apart(json.loads(definition))
+    settings = json.loads(definition)
+    by_word = _keeps_words_apart(settings)
+    marks = _MARKS.difference(*(added["content"].encode() for added in settings["added_tokens"]))
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +54,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         for batch in text_slices(batches, _SLICE_BYTES):
             cache = cache or WordCache(_encoder(shared.value, by_word))
             data, bounds = flat_bytes(batch["text"])
-            ids, bounds = cache.encode(data, bounds, _word_ends(data) if by_word else bounds)
+            cuts = np.append(_word_ends(data), _mark_edges(data, marks)) if by_word else bounds
+            ids, bounds = cache.encode(data, bounds, cuts)
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             yield _pieces(batch["doc_id"], ids, np.diff(bounds) + 1, capacity)
 
@@ -58,6 +65,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
 
 def _encoder(definition: str, by_word: bool) -> Callable[[list[str]], pa.Array]:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -93,6 +102,22 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return spaces[(data[spaces - 1] > 0x20) & ~may_be_wide]
 
 
+def _mark_edges(data: np.ndarray, marks: frozenset[int]) -> np.ndarray:
+    """Where one of the `marks` follows an ASCII letter, or a letter follows a lone line feed.
+
+    No token reaches across these, so a word is encoded once whatever punctuation stands beside it.
+    """
+    is_mark = data.tobytes().translate(bytes(byte in marks for byte in range(256)))
+    at = np.flatnonzero(np.frombuffer(is_mark, bool)[1:-1]) + 1
+    before = data[at - 1]
+    is_lone_feed = (data[at] == 0x0A) & (before > 0x20) & (before < 0x7F)
+    return np.append(at[_is_letter(before)], at[is_lone_feed & _is_letter(data[at + 1])] + 1)
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - np.uint8(ord("a")) < 26
+
+
 def _text_ids(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
     ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     return pa.array(ids, pa.list_(pa.uint32()))
@@ -102,12 +127,12 @@ def _word_ids(tokenizer: Tokenizer, widths: np.ndarray, words: list[str]) -> pa.
     """Words that cannot affect each other are encoded as one text, which halves the cost."""
     runs = []
     for previous, word in pairwise([" ", *words]):
-        if previous[-1].isspace() or word[0] != " ":
+        if previous[-1].isspace() or word[0] != " " or len(runs[-1]) == _WORDS_PER_TEXT:
             runs.append([])
         runs[-1].append(word)
-    texts = ["".join(run) for run in runs]
-    ids = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False).ids
-    ids, word_bounds = np.array(ids, np.uint32), bounds_of([len(word.encode()) for word in words])
+    texts = tokenizer.encode_batch_fast(["".join(run) for run in runs], add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(text.ids for text in texts), np.uint32)
+    word_bounds = bounds_of([len(word.encode()) for word in words])
     return list_column(ids, np.searchsorted(bounds_of(widths[ids]), word_bounds))
 
 

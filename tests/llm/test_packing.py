@@ -6,12 +6,14 @@ from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from aerostrata.llm.packing import fullest_combination, pack, plan_bins, sequences
 from aerostrata.llm.queries import packing_plan
 from aerostrata.llm.token_pieces import token_pieces
+from aerostrata.llm.word_cache import WordCache
 from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer_file
 from tests.support import bag, frame
 
@@ -60,6 +62,30 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_their_sequences_without_gaps():
     assert found[-1].sequence_id == sum(row.length for row in found) // 2048
 
 
+def test_a_word_is_encoded_once_whatever_punctuation_stands_beside_it(monkeypatch):
+    docs, encoded = documents([]), []
+
+    def noting_cache(encode):
+        return WordCache(lambda words: encoded.extend(words) or encode(words))
+
+    monkeypatch.setattr("aerostrata.llm.token_pieces.WordCache", noting_cache)
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, task, schema: task)
+    task = token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), 2048, 0)
+    list(task([pa.record_batch({"doc_id": [1], "text": ["The gate, gate! gate.\nThe gate"]})]))
+    assert encoded == ["The", " gate", ",", "!", ".\n"]
+
+
+def test_cuts_at_punctuation_keep_the_ids_and_leave_added_tokens_whole(tmp_path):
+    pick, tokenizer = Random(2), Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.add_tokens(["<role:user>"])
+    tokenizer.save(file := str(tmp_path / "tokenizer.json"))
+    parts = [*EDGES, *'.,;:!?)"\n\n\r@[`{', "Z", "gate", "<role:user>"]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(200))) for _ in range(1000)]
+    found = sorted(token_pieces(documents(enumerate(texts)), file, 2048, 0).collect())
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in texts]
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in found] == expected
+
+
 def test_sequences_give_back_the_documents_of_a_tokenizer_that_is_not_cut_at_words():
     file = tokenizer_file("word_bpe_49k.json")
     texts = [prose(Random(number), number) for number in range(9)]
