@@ -20,7 +20,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerostrata.operators.incremental import Combiners, combined, overlay_sql, require_unique
+from aerostrata.operators.incremental import (
+    Combiners,
+    combined,
+    join_on_keys,
+    overlay_sql,
+    require_unique,
+)
 from aerostrata.operators.screening import EVIDENCE
 from aerostrata.sinks.files import Folder
 
@@ -242,11 +248,20 @@ class Table:
         paths, sizes = version.paths, version.sizes
         for first in range(len(paths) - 1):
             if sum(sizes[first + 1 :]) >= sizes[first]:
-                rows = self._rows(version, paths[first:]).hint("rebalance")
-                path, size = self._write(rows.sortWithinPartitions(*version.keys))
+                path, size = paths[-1], sizes[-1]
+                if size < sizes[first] or not self._supersedes(version, path, paths[first:-1]):
+                    rows = self._rows(version, paths[first:]).hint("rebalance")
+                    path, size = self._write(rows.sortWithinPartitions(*version.keys))
                 return replace(version, paths=[*paths[:first], path], sizes=[*sizes[:first], size])
         return version
 
+    def _supersedes(self, version: _Version, path: str, older: Sequence[str]) -> bool:
+        """Whether the rows under `path` replace all the older ones; only their keys are read."""
+        if version.combiners:
+            return False
+        old, new = (self._scan(version.schema, paths) for paths in (older, [path]))
+        return not join_on_keys(old, new, version.keys, "left_anti").count()
+
     def _rows(self, version: _Version, paths: Sequence[str]) -> DataFrame:
         if not version.keys or len(paths) == 1:
             return self._scan(version.schema, paths)

@@ -50,6 +50,15 @@ def test_merge_replaces_whole_rows_inserts_and_never_deletes(opened):
     assert bag(opened().read()) == bag([(1, 1), (2, None), (3, 3), (None, 9)])
 
 
+def test_a_merge_that_replaces_every_row_is_written_only_once(opened):
+    opened().merge(rows((1, 1), (None, 2)), ["id"])
+    written = opened().merge(rows((1, 3), (None, 4), (2, 5)), ["id"])
+    assert opened().read().inputFiles() == written.inputFiles()
+    assert bag(opened().read()) == bag([(1, 3), (None, 4), (2, 5)])
+    opened().merge(rows((1, 6), (2, 7), (3, 8)), ["id"])
+    assert bag(opened().read()) == bag([(1, 6), (2, 7), (3, 8), (None, 4)])
+
+
 def test_small_merges_leave_the_stored_files_alone_and_are_folded_together(spark, opened):
     opened().merge(spark.range(40, numPartitions=4).selectExpr("int(id) id", "id value"), ["id"])
     before, changed = set(opened().read().inputFiles()), (5, 15, 25, 35)
