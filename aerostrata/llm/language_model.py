@@ -9,36 +9,44 @@ See `maxent` for the model itself, and `parameter_mixing` for how Spark trains i
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby, islice
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark import Broadcast
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostrata.llm.arrays import bounds_of, list_column, text_slices
-from aerostrata.llm.maxent import (
-    HuffmanTree,
-    RankTree,
-    Tree,
-    contexts_of,
-    log_probabilities,
-    working_copy,
-)
-from aerostrata.llm.parameter_mixing import Reader, mixed_weights
+from aerostrata.llm.arrays import binary_column, bounds_of, list_column, text_slices
+from aerostrata.llm.lexicon import Lexicon, Words, hashes_of
+from aerostrata.llm.maxent import HuffmanTree, RankTree, Tokens, Tree, contexts_of, scorer
+from aerostrata.llm.parameter_mixing import Reader, mixed_weights, shares_of
 from aerostrata.llm.tables import stored, whole_text
-from aerostrata.operators.lookups import lookup
+from aerostrata.session import with_defaults
 
 # Word ids: all rare and unknown words, the end of a text, then the frequent words by their count.
 _RARE, _END, _FIRST_WORD = 0, 1, 2
-_RARE_LIST = "rare array<struct<word: string, near: int, far: int>>"
-_SLICE_BYTES = 2**22
+# A text's rare tokens: the words joined by spaces, and the two keys of each context as one number.
+_RARE_COLUMNS = "words string, contexts array<long>"
+_RARE_TOKEN = np.dtype([("draw", "<i4"), ("rank", "<i8"), ("context", "<i8")])
+# The draws of one bundle differ only in so many bits, so a replica sorts a sixteenth at a time.
+_BUNDLE_BITS = 28
+_SLICE_BYTES = 2**19
+_SLICES_PER_COUNT = 32
+_COUNTING_GROUPS = 4096
 _WORDS_PER_BUCKET = 2**18
+_WHILE_JOINING = {
+    # Rare tokens need no sorting as long as each partition of the vocabulary fits a hash table.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Ranks and hashes never fit a dictionary.
+    "parquet.enable.dictionary": "false",
+    # A row is only a few numbers.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(2**18),
+}
 
 
 @dataclass(frozen=True)
@@ -85,6 +93,19 @@ class LanguageModel:
     rare: Predictor
 
 
+class _PerWorker:
+    """A broadcast from which each worker builds something once, for all its tasks of a stage."""
+
+    def __init__(self, context: SparkContext, build: Callable[..., Any], *parts: Any) -> None:
+        self.shared, self._build = context.broadcast({"parts": parts}), build
+
+    def get(self) -> Any:
+        held = self.shared.value
+        if "built" not in held:
+            held["built"] = self._build(*held["parts"])
+        return held["built"]
+
+
 def train(docs: DataFrame, rounds: int = 3, size: ModelSize = ModelSize()) -> LanguageModel:
     """Learn from every text once, a share of them in each of the `rounds`.
 
@@ -94,23 +115,21 @@ def train(docs: DataFrame, rounds: int = 3, size: ModelSize = ModelSize()) -> La
     if size.classes < 2 or size.classes % 2:
         raise ValueError("classes must be even")
     vocabulary = _count_words(docs, size)
-    lexicon = docs.sparkSession.sparkContext.broadcast(vocabulary.frequent)
+    lexicon = _PerWorker(docs.sparkSession.sparkContext, Lexicon, vocabulary.frequent)
     texts = docs.select(whole_text(), F.xxhash64("doc_id", "text").alias("draw"))
 
-    def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
         for batch in text_slices(batches, _SLICE_BYTES):
-            yield _tokens(batch["text"], lexicon.value)[:2]
-
-    def read_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        return map(_ranks_and_contexts, batches)
+            yield _tokens(batch["text"], lexicon.get())[:2]
 
     tree = HuffmanTree.grow(np.maximum(vocabulary.counts, 1), size.classes)
     frequent = _fit(texts, read_texts, vocabulary.tokens, tree, rounds, size)
     tree, tokens = vocabulary.rare_tree, int(vocabulary.counts[_RARE])
     rare = Predictor(tree, np.zeros((1, size.classes), np.float16))
     if tokens:
-        rare = _fit(_rare_tokens(texts, lexicon, vocabulary), read_rare, tokens, tree, rounds, size)
-    lexicon.destroy()
+        bundles = _bundled(_rare_tokens(texts, lexicon, vocabulary), tokens, rounds)
+        rare = _fit(bundles, _read_bundles, tokens, tree, rounds, size)
+    lexicon.shared.destroy()
     return LanguageModel(vocabulary, frequent, rare)
 
 
@@ -125,102 +144,148 @@ def score(docs: DataFrame, model: LanguageModel, smoothing: float = 0.1) -> Data
     table gives an empty result.
     """
     vocabulary, context = model.vocabulary, docs.sparkSession.sparkContext
-    shared = context.broadcast(
-        (vocabulary.frequent, vocabulary.counts, tuple(model.frequent.tree), model.frequent.weights)
-    )
-    below_rare = context.broadcast((tuple(model.rare.tree), model.rare.weights))
+    lexicon = _PerWorker(context, Lexicon, vocabulary.frequent)
+    among_frequent, below_rare = (_shared(context, part) for part in (model.frequent, model.rare))
+    shared_counts = context.broadcast(vocabulary.counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, counts, tree, weights = shared.value
-        weights = working_copy(weights)
+        (tree, predict), counts = among_frequent.get(), shared_counts.value
+        frequent, depths = lexicon.get(), tree.depths.astype(np.uint8)
+        is_known, base_scores = counts > 0, np.log10(counts + smoothing)
+        is_known[_RARE], base_scores[_RARE] = False, 0
         for batch in text_slices(batches, _SLICE_BYTES):
             ids, contexts, bounds, rare = _tokens(batch["text"], frequent)
-            is_rare = ids == _RARE
-            per_token = {
-                "n_known": ~is_rare & (counts[ids] > 0),
-                "base_score": np.where(is_rare, 0, np.log10(counts[ids] + smoothing)),
-                "score": log_probabilities(weights, HuffmanTree(*tree), ids, contexts),
-            }
+            # Words of equal depth go through their softmaxes together.
+            order, scores = np.argsort(depths.take(ids), kind="stable"), np.empty(len(ids))
+            scores[order] = predict(ids.take(order), contexts.take(order, axis=1))
+            per_token = {"n_known": is_known[ids], "base_score": base_scores[ids], "score": scores}
             sums = {name: np.add.reduceat(each, bounds[:-1]) for name, each in per_token.items()}
             yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), **sums, "rare": rare}
+                {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), **sums, **rare}
             )
 
+    # Training never meets an unknown word, so its share is estimated and not learned.
+    seen, unknown = int(vocabulary.counts[_RARE]), vocabulary.singletons + 1
+
     def run_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, weights = below_rare.value
-        weights = working_copy(weights)
+        tree, predict = below_rare.get()
+        counts = np.append(0, np.diff(tree.masses) // np.diff(tree.bounds))
         for batch in batches:
-            known, scores = batch["rank"].is_valid(), np.zeros(batch.num_rows)
-            tokens = _ranks_and_contexts(batch.filter(known))
-            scores[np.flatnonzero(known)] = log_probabilities(weights, RankTree(*tree), *tokens)
-            yield batch.select(["row_id", "count"]).append_column("score", pa.array(scores))
-
+            rows, ranks = batch["row_id"].to_numpy(), batch["rank"].fill_null(-1).to_numpy()
+            known, contexts = ranks >= 0, batch["context"].to_numpy()
+            base_scores = np.log10(counts + smoothing)[tree.bounds.searchsorted(ranks, "right")]
+            scores = np.log10(np.where(known, seen, unknown) / (seen + unknown))
+            scores[known] += predict(ranks[known], _keys_of(contexts[known]))
+            per_token = {"n_known": known, "base_score": base_scores, "score": scores}
+            firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+            sums = {name: np.add.reduceat(each, firsts) for name, each in per_token.items()}
+            yield pa.record_batch({"row_id": rows[firsts], **sums})
+
+    summed = "n_known long, base_score double, score double"
     partial = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
-        run,
-        f"doc_id long, n_tokens long, n_known long, base_score double, score double, {_RARE_LIST}",
+        run, f"doc_id long, n_tokens long, {summed}, {_RARE_COLUMNS}"
     )
     partial = stored(partial.withColumn("row_id", F.monotonically_increasing_id()), "scores")
 
-    # Training never meets an unknown word, so its share is estimated and not learned.
-    seen, unknown = int(vocabulary.counts[_RARE]), vocabulary.singletons + 1
-    share = F.when(F.isnull("count"), unknown).otherwise(seen) / (seen + unknown)
-    rare_words = lookup(partial.select("row_id", F.inline("rare")), vocabulary.rare, ["word"])
-    of_rare_words = rare_words.mapInArrow(run_rare, "row_id long, count long, score double").select(
-        "row_id",
-        F.isnotnull("count").cast("long").alias("n_known"),
-        F.log10(F.zeroifnull("count") + smoothing).alias("base_score"),
-        (F.log10(share) + F.col("score")).alias("score"),
+    rare_words = _uses(partial, "row_id").join(vocabulary.rare, "word", "left")
+    of_rare_words = rare_words.select("row_id", "rank", "context").mapInArrow(
+        run_rare, f"row_id long, {summed}"
     )
+    partial = partial.drop("words", "contexts")
     sums = (
-        partial.drop("rare")
-        .unionByName(of_rare_words, allowMissingColumns=True)
+        partial.unionByName(of_rare_words, allowMissingColumns=True)
         .groupBy("row_id")
-        .agg(*(F.sum(name).alias(name) for name in partial.drop("rare", "row_id").columns))
+        .agg(*(F.sum(name).alias(name) for name in partial.drop("row_id").columns))
     )
+    with with_defaults(docs.sparkSession, _WHILE_JOINING):
+        sums = stored(sums, "score-sums")
     per_token = math.log10(vocabulary.tokens + smoothing * (vocabulary.distinct + 1))
     base_score = F.col("base_score") - F.col("n_tokens") * per_token
     return sums.withColumn("base_score", base_score).drop("row_id")
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and their bounds."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    filled = pc.binary_length(split.values).to_numpy() > 0
-    return split.values.filter(filled), bounds_of(filled)[split.offsets.to_numpy()]
+def _shared(context: SparkContext, predictor: Predictor) -> _PerWorker:
+    """A predictor's tree and its `scorer`."""
+    kind = type(predictor.tree)
+
+    def build(fields: tuple, weights: np.ndarray) -> tuple[Tree, Callable]:
+        tree = kind(*fields)
+        return tree, scorer(weights, tree)
+
+    return _PerWorker(context, build, tuple(predictor.tree), predictor.weights)
 
 
 def _tokens(
-    texts: pa.Array, frequent: pa.Array
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    texts: pa.Array, frequent: Lexicon
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[str, pa.Array]]:
     """The ids, contexts and bounds of all tokens, ends included, and each text's rare tokens."""
-    words, bounds = _words(texts)
-    ids = pc.index_in(words, frequent).fill_null(_RARE - _FIRST_WORD).to_numpy() + _FIRST_WORD
-    words = words.filter(ids == _RARE)
-    ids, bounds = np.insert(ids, bounds[1:], _END), bounds + np.arange(len(bounds))
-    keys, is_rare = ids.astype(np.int32), ids == _RARE
-    hashes = map(xxhash.xxh32_intdigest, words.cast(pa.binary()).to_numpy(zero_copy_only=False))
-    keys[is_rare] = np.fromiter(hashes, np.uint32, len(words)).view(np.int32)
-    contexts = contexts_of(keys, bounds)
-    rare = pa.StructArray.from_arrays([words, *contexts[:, is_rare]], ["word", "near", "far"])
-    return ids, contexts, bounds, list_column(rare, bounds_of(is_rare)[bounds])
+    words = Words.of(texts)
+    places = frequent.places(words)
+    rare_words = words.strings(np.flatnonzero(places < 0))
+    ids = np.where(places < 0, _RARE, places + _FIRST_WORD)
+    ids, bounds = np.insert(ids, words.bounds[1:], _END), words.bounds + np.arange(len(texts) + 1)
+    keys, at = ids.astype(np.int32), np.flatnonzero(ids == _RARE)
+    keys[at] = hashes_of(rare_words).view(np.int32)
+    contexts, rare_bounds = contexts_of(keys, bounds), at.searchsorted(bounds)
+    rare = {
+        "words": pc.binary_join(list_column(rare_words, rare_bounds), " "),
+        "contexts": list_column(contexts.take(at, axis=1).T.ravel().view(np.int64), rare_bounds),
+    }
+    return ids, contexts, bounds, rare
+
 
+def _uses(texts: DataFrame, owner: str) -> DataFrame:
+    """A row for each rare token: its text's `owner`, its `pos` among them, `word` and `context`."""
+    words = F.posexplode(F.split("words", " ")).alias("pos", "word")
+    uses = texts.select(owner, "contexts", words).where(F.col("word") != "")
+    return uses.select(owner, "pos", "word", F.expr("contexts[pos] AS context"))
 
-def _ranks_and_contexts(rare: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return rare["rank"].to_numpy(), np.stack([rare["near"].to_numpy(), rare["far"].to_numpy()])
 
+def _keys_of(contexts: np.ndarray) -> np.ndarray:
+    """The two rows of keys behind contexts that are one number each."""
+    return np.ascontiguousarray(contexts).view(np.int32).reshape(-1, 2).T
 
-def _rare_tokens(texts: DataFrame, lexicon: Broadcast, vocabulary: Vocabulary) -> DataFrame:
-    """Every use of a rare word: its `rank`, its context `near` and `far`, and a `draw`."""
+
+def _rare_tokens(texts: DataFrame, lexicon: _PerWorker, vocabulary: Vocabulary) -> DataFrame:
+    """Every use of a rare word: its `rank`, its `context`, and a `draw`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
-            *_, rare = _tokens(batch["text"], lexicon.value)
-            yield pa.record_batch({"draw": batch["draw"], "rare": rare})
+            *_, rare = _tokens(batch["text"], lexicon.get())
+            yield pa.record_batch({"draw": batch["draw"], **rare})
+
+    uses = _uses(texts.mapInArrow(run, f"draw long, {_RARE_COLUMNS}"), "draw")
+    ranked = uses.withColumn("draw", F.hash("draw", "pos")).join(vocabulary.rare, "word")
+    return ranked.select(*_RARE_TOKEN.names)
+
+
+def _bundled(rare: DataFrame, tokens: int, rounds: int) -> DataFrame:
+    """Store rare tokens of one replica and round as one `bundle`, under the `draw` of the first."""
 
-    uses = texts.mapInArrow(run, f"draw long, {_RARE_LIST}").select("draw", F.posexplode("rare"))
-    uses = uses.select(F.hash("draw", "pos").alias("draw"), "col.*")
-    ranked = lookup(uses, vocabulary.rare, ["word"], "inner")
-    return stored(ranked.select("rank", "near", "far", "draw"), "rare-tokens")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by("share")
+            firsts = np.flatnonzero(np.diff(batch["share"].to_numpy(), prepend=-1))
+            fields = [batch[name].to_numpy() for name in _RARE_TOKEN.names]
+            packed = np.rec.fromarrays(fields, dtype=_RARE_TOKEN).view(np.uint8, np.ndarray)
+            bundles = binary_column(packed, np.append(firsts * _RARE_TOKEN.itemsize, len(packed)))
+            yield pa.record_batch({"draw": batch["draw"].take(firsts), "bundle": bundles})
+
+    replica, round_no = shares_of(tokens, rounds)
+    share = F.shiftleft(replica * rounds + round_no, 32 - _BUNDLE_BITS)
+    rare = rare.withColumn("share", share + F.shiftrightunsigned("draw", _BUNDLE_BITS))
+    with with_defaults(rare.sparkSession, _WHILE_JOINING):
+        return stored(rare.mapInArrow(run, "draw int, bundle binary"), "rare-tokens")
+
+
+def _read_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
+    """A replica's rare tokens in the order of their draws, however they were bundled."""
+    packed = (bundle for batch in batches for bundle in batch["bundle"].to_pylist())
+    bundles = (np.frombuffer(bundle, _RARE_TOKEN) for bundle in packed)
+    for _, alike in groupby(bundles, lambda bundle: bundle["draw"][0] >> _BUNDLE_BITS):
+        rare = np.frombuffer(b"".join(alike), _RARE_TOKEN)
+        rare = rare.take(np.lexsort([rare["context"], rare["rank"], rare["draw"]]))
+        yield rare["rank"], _keys_of(rare["context"])
 
 
 def _ranked(rare: DataFrame, buckets: int, classes: int) -> tuple[DataFrame, RankTree]:
@@ -229,23 +294,49 @@ def _ranked(rare: DataFrame, buckets: int, classes: int) -> tuple[DataFrame, Ran
     rare = rare.withColumn("bucket", F.pmod(F.hash("word"), F.lit(buckets)))
     runs = rare.groupBy(*run).agg(F.count("*").alias("words")).orderBy(*run).toArrow()
     counts, words = runs["count"].to_numpy(), runs["words"].to_numpy()
-    tree = RankTree(bounds_of(words), bounds_of(words * counts), classes)
-    firsts = runs.select(run).append_column("first", pa.array(tree.bounds[:-1]))
+    bounds, changes = bounds_of(words), np.flatnonzero(np.diff(counts, prepend=-1, append=0))
+    tree = RankTree(bounds[changes], bounds_of(words * counts)[changes], classes)
+    firsts = runs.select(run).append_column("first", pa.array(bounds[:-1]))
     rare = rare.join(F.broadcast(rare.sparkSession.createDataFrame(firsts)), run)
-    rank = F.col("first") + F.row_number().over(Window.partitionBy(*run).orderBy("word")) - 1
+    rank = F.col("first") + F.row_number().over(Window.partitionBy("first").orderBy("word")) - 1
     return stored(rare.select("word", "count", rank.alias("rank")), "rare-words"), tree
 
 
-def _count_words(docs: DataFrame, size: ModelSize) -> Vocabulary:
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """Each `word` and its `count`. No word is empty, so the empty one stands for the ends.
+
+    Most words of a task occur only once in it, so they are shuffled in hashed groups, not singly.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2 * _SLICE_BYTES):
-            words, counts = _words(batch["text"])[0].value_counts().flatten()
-            yield pa.record_batch({"word": words, "count": counts})
-            # No word is empty, so the empty one can stand for the ends.
-            yield pa.record_batch({"word": [""], "count": [batch.num_rows]})
-
-    counts = docs.select(whole_text()).mapInArrow(run, "word string, count long")
-    counts = stored(counts.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
+        slices = (Words.of(batch["text"]) for batch in text_slices(batches, _SLICE_BYTES))
+        parts = ((own.strings(np.arange(own.bounds[-1])), len(own.bounds) - 1) for own in slices)
+        while some := list(islice(parts, _SLICES_PER_COUNT)):
+            words, texts = zip(*some)
+            tokens = pa.chunked_array([*words, pa.repeat("", sum(texts))])
+            words, counts = tokens.value_counts().flatten()
+            groups = (hashes_of(words) % _COUNTING_GROUPS).astype(np.int16)
+            order, sizes = np.argsort(groups, kind="stable"), np.bincount(groups)
+            groups = np.flatnonzero(sizes)
+            bounds = bounds_of(sizes[groups])
+            words = pc.binary_join(list_column(words.take(order), bounds), " ")
+            counts = list_column(counts.take(order), bounds)
+            yield pa.record_batch({"group": groups, "words": words, "counts": counts})
+
+    groups = docs.select(whole_text()).mapInArrow(
+        run, "group long, words string, counts array<long>"
+    )
+    return (
+        groups.repartition("group")
+        .select("group", "counts", F.posexplode(F.split("words", " ")).alias("pos", "word"))
+        .groupBy("group", "word")
+        .agg(F.sum(F.expr("counts[pos]")).alias("count"))
+        .drop("group")
+    )
+
+
+def _count_words(docs: DataFrame, size: ModelSize) -> Vocabulary:
+    counts = stored(_word_counts(docs), "vocabulary")
 
     # At most 512 levels of frequency tell how many of the top ones fit the model.
     may_travel = F.octet_length("word").between(1, size.longest_word)

@@ -7,7 +7,7 @@ previous two, and the word before the previous one alone. Feature and class are
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heappop, heappush
 from typing import NamedTuple
 
@@ -20,12 +20,14 @@ _LEARNING_RATE = 0.5
 # A row learns as if it had been visited this often before, which shrinks rare features.
 _PRIOR_VISITS = 16
 _LARGEST_LOGIT = 30
+# Three such weights still give odds that single precision can hold.
+_LARGEST_WEIGHT = 29
 _CACHE_LINE = 64
 
 
 # A run of tokens: their leaves in a tree, and their contexts.
 Tokens = tuple[np.ndarray, np.ndarray]
-# One softmax for some tokens: their positions, their classes, the log priors, the branches taken.
+# One softmax for some tokens: their positions, their classes, rows of priors, the branches taken.
 _Level = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -66,11 +68,13 @@ class HuffmanTree(NamedTuple):
         """
         inner, classes = self.priors.shape
         edge, depths = self.edges.take(ids), self.depths.take(ids)
-        for depth in range(depths.max(), 0, -1):
+        for depth in range(depths.max(), 1, -1):
             at = np.flatnonzero(depths >= depth)
-            node, branch = _divided(edge[at], classes)
-            yield at, node, self.priors.take(node, axis=0), branch
-            edge[at] = self.edges[-inner:][node]
+            node, branch = _divided(edge.take(at), classes)
+            yield at, node, node, branch
+            edge[at] = self.edges[-inner:].take(node)
+        root = np.full(len(ids), inner - 1)
+        yield np.arange(len(ids)), root, root, edge - (inner - 1) * classes
 
 
 class RankTree(NamedTuple):
@@ -84,26 +88,36 @@ class RankTree(NamedTuple):
     masses: np.ndarray
     classes: int
 
+    @property
+    def priors(self) -> np.ndarray:
+        """The log priors of any class within one run; then, by level, of the one at each bound."""
+        tables = [np.ones((1, self.classes))]
+        for span in self._spans():
+            firsts = self.bounds // (span * self.classes) * self.classes
+            ranks = (firsts[:, None] + np.arange(self.classes + 1)) * span
+            tables.append(np.diff(np.interp(ranks, self.bounds, self.masses)))
+        masses = np.concatenate(tables)
+        with np.errstate(divide="ignore"):
+            return np.log(masses / masses.sum(axis=1, keepdims=True).clip(1)).astype(np.float32)
+
     def levels(self, ids: np.ndarray) -> Iterator[_Level]:
         """The softmaxes from each word up to the root."""
-        at, words, span = np.arange(len(ids)), int(self.bounds[-1]), 1
+        at, words = np.arange(len(ids)), int(self.bounds[-1])
         run = np.searchsorted(self.bounds, ids, "right")
         node, first, stop = ids, self.bounds[run - 1], self.bounds[run]
-        first_node = 0
-        while span < words:
+        for level, _ in enumerate(self._spans()):
             node, branch = _divided(node, self.classes)
-            # The branches of a class that lies within one run are equally likely.
-            first, stop = -(-first // self.classes), stop // self.classes
-            uneven = np.flatnonzero((node < first) | (node >= stop))
-            priors = np.full((len(ids), self.classes), np.log(1 / self.classes), np.float32)
-            nodes, own = np.unique(node[uneven], return_inverse=True)
-            ranks = (nodes[:, None] * self.classes + np.arange(self.classes + 1)) * span
-            masses = np.diff(np.interp(ranks, self.bounds, self.masses))
-            with np.errstate(divide="ignore"):
-                shares = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-            _whole_rows(priors).put(uneven, _whole_rows(shares).take(own))
-            yield at, first_node + node, priors, branch
-            span, first_node = span * self.classes, first_node + words
+            first, stop = first // self.classes, stop // self.classes
+            is_last = node == stop
+            prior = (level * len(self.bounds) + run + is_last) * (is_last | (node == first))
+            yield at, level * words + node, prior, branch
+
+    def _spans(self) -> Iterator[int]:
+        """The words below one branch, level by level."""
+        span = 1
+        while span < self.bounds[-1]:
+            yield span
+            span *= self.classes
 
 
 Tree = HuffmanTree | RankTree
@@ -116,13 +130,6 @@ def zero_weights(rows: int, classes: int) -> np.ndarray:
     return np.frombuffer(room, np.float32, rows * classes, start).reshape(rows, classes)
 
 
-def working_copy(weights: np.ndarray) -> np.ndarray:
-    """Stored weights in the precision and layout of `zero_weights`."""
-    copy = zero_weights(*weights.shape)
-    copy[:] = weights
-    return copy
-
-
 def in_whole_steps(runs: Iterable[Tokens]) -> Iterator[Tokens]:
     """Cut runs of tokens anew, so that the steps of `descend` do not depend on where they end."""
     ids, contexts = np.zeros(0, np.int32), np.zeros((2, 0), np.int32)
@@ -140,63 +147,103 @@ def contexts_of(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack([previous, _shifted(previous, bounds)])
 
 
+def scorer(weights: np.ndarray, tree: Tree) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """`log_probabilities` for many runs of tokens: each weight is exponentiated only once."""
+    factors, shares = zero_weights(*weights.shape), np.exp(tree.priors)
+    factors[:] = weights
+    np.exp(factors.clip(-_LARGEST_WEIGHT, _LARGEST_WEIGHT, out=factors), out=factors)
+    may_overshoot = max(factors.max(), 1 / factors.min()) > math.exp(_LARGEST_LOGIT / 3)
+
+    def score(ids: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        result = np.ones(len(ids))
+        for tokens, rows, prior, branch in _decisions(factors, tree, ids, contexts):
+            odds = _gathered(factors, rows[0])
+            odds *= _gathered(factors, rows[1])
+            odds *= _gathered(factors, rows[2])
+            if may_overshoot:
+                odds.clip(math.exp(-_LARGEST_LOGIT), math.exp(_LARGEST_LOGIT), out=odds)
+            odds *= shares.take(prior, axis=0)
+            result[tokens] *= odds.take(_cells(odds, branch)) / np.einsum("ij->i", odds)
+        return np.log10(result)
+
+    return score
+
+
 def log_probabilities(
     weights: np.ndarray, tree: Tree, ids: np.ndarray, contexts: np.ndarray
 ) -> np.ndarray:
     """The base-10 logarithm of the probability of each token, given its context."""
-    result = np.zeros(len(ids))
-    for tokens, rows, prior, outcome in _decisions(weights, tree, ids, contexts):
-        odds, totals = _odds(weights.take(rows, axis=0), prior)
-        result[tokens] += np.log10(odds.take(outcome) / totals, dtype=np.float64)
-    return result
+    return scorer(weights, tree)(ids, contexts)
 
 
-def descend(
-    weights: np.ndarray, visits: np.ndarray, tree: Tree, ids: np.ndarray, contexts: np.ndarray
-) -> None:
+def descend(weights: np.ndarray, visits: np.ndarray, tree: Tree, runs: Iterable[Tokens]) -> None:
     """Follow the gradient of the tokens' log-likelihood in small steps, and count the rows used.
 
     A row's step shrinks with the root of its visits. It never moves further than the mean gradient
     of its uses, which keeps a text that repeats one word from throwing the weights off.
     """
+    priors = tree.priors
+    for ids, contexts in in_whole_steps(runs):
+        for _, rows, prior, branch in _decisions(weights, tree, ids, contexts):
+            _step(weights, visits, rows, priors.take(prior, axis=0), branch)
+
+
+def _step(
+    weights: np.ndarray, visits: np.ndarray, rows: np.ndarray, prior: np.ndarray, branch: np.ndarray
+) -> None:
+    """Move the rows of some softmaxes; each `prior` is overwritten by its error."""
+    before = visits.take(rows)
+    np.add.at(visits, rows.ravel(), visits.dtype.type(1))
+    after = visits.take(rows)
+    steps = -1 / (np.sqrt(_PRIOR_VISITS + after) * (1 / _LEARNING_RATE) + after - before)
+    steps = steps.astype(np.float32)
+    # Most rows have one use and are written back whole. Only the others need additions.
+    shared = np.flatnonzero(after - before > 1)
+    used = [_gathered(weights, row) for row in rows]
+    error = _softmax(used, prior)
+    error.ravel()[_cells(error, branch)] -= 1
+    changes = np.einsum("ij,i->ij", error.take(shared, 0, mode="wrap"), steps.take(shared))
+    steps.put(shared, 0)
+    table = _whole_rows(weights)
+    for row, old, step in zip(rows, used, steps):
+        old += np.einsum("ij,i->ij", error, step)
+        table.put(row, old.view(table.dtype))
     # Two weights as one complex number halve the work of the scattered additions.
     pairs = weights.view(np.complex64)
-    columns = np.arange(pairs.shape[1])[:, None]
-    for _, rows, prior, outcome in _decisions(weights, tree, ids, contexts):
-        used = weights.take(rows, axis=0)
-        error, totals = _odds(used, prior)
-        error /= totals[:, None]
-        error.ravel()[outcome] -= 1
-        before = visits.take(rows)
-        np.add.at(visits, rows.ravel(), 1)
-        after = visits.take(rows)
-        steps = -1 / (np.sqrt(_PRIOR_VISITS + after) / _LEARNING_RATE + after - before)
-        steps = steps.astype(np.float32)
-        # Most rows have one use and are written back whole. Only the others need additions.
-        shared = np.flatnonzero(after - before > 1)
-        changes = np.einsum("ij,i->ij", error.take(shared, 0, mode="wrap"), steps.take(shared))
-        steps.put(shared, 0)
-        for row, old, step in zip(rows, used, steps):
-            old += np.einsum("ij,i->ij", error, step)
-            _whole_rows(weights).put(row, _whole_rows(old))
-        cells = rows.take(shared) * len(columns) + columns
-        np.add.at(pairs.ravel(), cells.ravel(), changes.view(np.complex64).T.ravel())
+    cells = rows.take(shared) * pairs.shape[1] + np.arange(pairs.shape[1])[:, None]
+    np.add.at(pairs.ravel(), cells.ravel(), changes.view(np.complex64).T.ravel())
 
 
 def _decisions(
     weights: np.ndarray, tree: Tree, ids: np.ndarray, contexts: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For small runs of tokens and each softmax: the features' rows, the prior, the cells taken."""
-    last_row, first_cells = len(weights) - 1, np.arange(_TOKENS_PER_STEP) * weights.shape[1]
+) -> Iterator[tuple[slice | np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The levels of small runs of tokens, with the rows of the features in place of the classes."""
     for start in range(0, len(ids), _TOKENS_PER_STEP):
         tokens = slice(start, start + _TOKENS_PER_STEP)
         near, far = scrambled(contexts[:, tokens])
         far = scrambled(far)
         features = np.stack([near, scrambled(near ^ far), far]).view(np.int64)
+        # The upper half of a feature is the distance between its rows, which has to be odd.
+        features |= 1 << 32
         for at, node, prior, branch in tree.levels(ids[tokens]):
-            own = features.take(at, axis=1)
-            rows = (own + (own >> 32 | 1) * node) & last_row
-            yield start + at, rows, prior, first_cells[: len(at)] + branch
+            is_whole = len(at) == len(near)
+            own = features if is_whole else features.take(at, axis=1)
+            rows = own >> 32
+            rows *= node
+            rows += own
+            rows &= len(weights) - 1
+            yield tokens if is_whole else start + at, rows, prior, branch
+
+
+def _gathered(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Copy rows; reading one cell of each beforehand lets their cache misses overlap."""
+    table.ravel().take(rows * table.shape[1])
+    return table.take(rows, axis=0)
+
+
+def _cells(table: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The flat position of one cell in each row."""
+    return np.arange(0, table.size, table.shape[1]) + columns
 
 
 def _shifted(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -217,11 +264,12 @@ def _whole_rows(table: np.ndarray) -> np.ndarray:
     return table.view(f"V{table.shape[1] * table.itemsize}").ravel()
 
 
-def _odds(used: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numerators and denominators of softmaxes, from the weights of their three features."""
+def _softmax(used: list[np.ndarray], prior: np.ndarray) -> np.ndarray:
+    """Turn log priors into probabilities, in place, by the weights of their three features."""
     logits = used[0] + used[1]
     logits += used[2]
     logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
     logits += prior
-    odds = np.exp(logits, out=logits)
-    return odds, np.einsum("ij->i", odds)
+    odds = np.exp(logits, out=prior)
+    odds /= np.einsum("ij->i", odds)[:, None]
+    return odds

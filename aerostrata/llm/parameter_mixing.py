@@ -13,16 +13,18 @@ from itertools import chain, groupby, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.llm.arrays import binary_column, bounds_of
-from aerostrata.llm.maxent import Tokens, Tree, descend, in_whole_steps, zero_weights
+from aerostrata.llm.maxent import Tokens, Tree, descend, zero_weights
 from aerostrata.llm.tables import stored
 
 _TOKENS_PER_REPLICA = 5_000_000
 _FEWEST_REPLICAS, _MOST_REPLICAS = 6, 4096
-_TASKS_PER_CORE = 2
+_FEWEST_TASKS, _TASKS_PER_CORE = 3, 2
+# Each task is sent all weights, which pays only if it has about so many tokens for each row.
+_TOKENS_PER_ROW = 3
 _ROWS_PER_BLOCK = 512
 _ROWS_PER_BATCH = 128 * _ROWS_PER_BLOCK
 _BYTES_PER_FETCH = 2**21
@@ -38,11 +40,11 @@ def mixed_weights(
 ) -> np.ndarray:
     """Train a tree's softmaxes on examples that hold so many `tokens`, dealt by their `draw`."""
     context = examples.sparkSession.sparkContext
-    replicas = math.ceil(tokens / max(rounds, 1) / _TOKENS_PER_REPLICA)
-    replicas = min(max(replicas, _FEWEST_REPLICAS), _MOST_REPLICAS)
+    replicas = _replicas(tokens, rounds)
     # Replicas take turns in a task, so the copies of the weights do not multiply with the corpus.
-    tasks = min(replicas, _TASKS_PER_CORE * context.defaultParallelism)
-    replica = F.pmod("draw", F.lit(replicas)).cast("int")
+    worthwhile = math.ceil(tokens / max(rounds, 1) / shape[0] / _TOKENS_PER_ROW)
+    tasks = min(replicas, max(worthwhile, _FEWEST_TASKS), _TASKS_PER_CORE * context.defaultParallelism)
+    replica, round_no = shares_of(tokens, rounds)
     dealt = examples.withColumns({"replica": replica, "task": replica % tasks})
     order = ["replica", "draw", *examples.drop("draw").columns]
     shared_tree = context.broadcast(tuple(tree))
@@ -50,18 +52,29 @@ def mixed_weights(
     for turn in range(rounds):
         copies = blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
         work = (
-            dealt.where(F.pmod(F.hash("draw"), F.lit(rounds)) == turn)
+            dealt.where(round_no == turn)
             .unionByName(copies, allowMissingColumns=True)
             .repartitionById(tasks, "task")
             .sortWithinPartitions(*order)
             .drop("task", "draw")
         )
         changes = _replica_changes(work, read, type(tree), shared_tree, shape)
-        blocks = stored(_averaged(blocks, changes, replicas, shape[1]), "weights")
+        blocks = stored(_averaged(blocks, changes, replicas, shape[1], 2 * tasks), "weights")
     shared_tree.destroy()
     return _fetched(blocks, shape)
 
 
+def shares_of(tokens: int, rounds: int) -> tuple[Column, Column]:
+    """The replica that learns from an example, and the round in which it does, by its `draw`."""
+    replica = F.pmod("draw", F.lit(_replicas(tokens, rounds))).cast("int")
+    return replica, F.pmod(F.hash("draw"), F.lit(max(rounds, 1)))
+
+
+def _replicas(tokens: int, rounds: int) -> int:
+    needed = math.ceil(tokens / max(rounds, 1) / _TOKENS_PER_REPLICA)
+    return min(max(needed, _FEWEST_REPLICAS), _MOST_REPLICAS)
+
+
 def _state_type(classes: int) -> np.dtype:
     return np.dtype([("visits", "<i8"), ("weights", "<f2", classes)])
 
@@ -106,9 +119,8 @@ def _replica_changes(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, weights = np.zeros(shape[0], _state_type(shape[1])), zero_weights(*shape)
         for examples in _by_replica(_examples_after_blocks(iter(batches), start)):
-            weights[:], visits = start["weights"], start["visits"].copy()
-            for ids, contexts in in_whole_steps(read(examples)):
-                descend(weights, visits, kind(*tree.value), ids, contexts)
+            weights[:], visits = start["weights"], start["visits"].astype(np.float64)
+            descend(weights, visits, kind(*tree.value), read(examples))
             yield from _changes_since(start, weights, visits)
 
     return work.mapInArrow(run, "block long, changes binary")
@@ -129,7 +141,9 @@ def _changes_since(
         yield pa.record_batch({"block": blocks, "changes": packed})
 
 
-def _averaged(blocks: DataFrame, changes: DataFrame, replicas: int, classes: int) -> DataFrame:
+def _averaged(
+    blocks: DataFrame, changes: DataFrame, replicas: int, classes: int, tasks: int
+) -> DataFrame:
     """The blocks after a round: each row moves by its replicas' changes, weighted by their visits.
 
     The changes stream past one running sum per block, so no task holds more than the model.
@@ -137,25 +151,29 @@ def _averaged(blocks: DataFrame, changes: DataFrame, replicas: int, classes: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states = defaultdict(lambda: np.zeros(_ROWS_PER_BLOCK, _state_type(classes)))
-        sums = defaultdict(lambda: np.zeros((_ROWS_PER_BLOCK, classes + 1)))
+        visits = defaultdict(lambda: np.zeros(_ROWS_PER_BLOCK))
+        sums = defaultdict(lambda: np.zeros((_ROWS_PER_BLOCK, classes)))
         for batch in batches:
             for block, state, part in zip(*batch.to_pydict().values()):
                 if part is None:
                     states[block][:] = np.frombuffer(state, _state_type(classes))
                     continue
                 part = np.frombuffer(part, _change_type(classes))
-                terms = np.column_stack([np.ones(len(part)), part["change"]])
-                sums[block][part["row"]] += part["visits"][:, None] * terms
+                whole = np.zeros(_ROWS_PER_BLOCK, part.dtype)
+                whole.put(part["row"], part)
+                own = whole["visits"].astype(np.float64)
+                visits[block] += own
+                sums[block] += np.einsum("ij,i->ij", whole["change"].astype(np.float64), own)
         while sums:
             block, total = sums.popitem()
-            total = total.astype(np.float32)
-            states[block]["weights"] += total[:, 1:] / np.maximum(total[:, :1], 1)
-            states[block]["visits"] += total[:, 0].astype(np.int64) // replicas
+            total, count = total.astype(np.float32), visits[block].astype(np.float32)
+            states[block]["weights"] += total / np.maximum(count, 1)[:, None]
+            states[block]["visits"] += count.astype(np.int64) // replicas
         for block, state in states.items():
             yield pa.record_batch({"block": [block], "state": [state.tobytes()]})
 
     both = blocks.unionByName(changes, allowMissingColumns=True)
-    return both.repartition("block").mapInArrow(run, _BLOCKS)
+    return both.repartition(tasks, "block").mapInArrow(run, _BLOCKS)
 
 
 def _fetched(blocks: DataFrame, shape: tuple[int, int]) -> np.ndarray:

@@ -7,10 +7,13 @@ from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from aerostrata.llm import maxent, queries
+from aerostrata.llm import maxent, queries, tables
 from aerostrata.llm.language_model import ModelSize, score, train
+from aerostrata.llm.lexicon import Lexicon, Words
+from aerostrata.sinks.scratch import materialized
 from tests.llm.corpus import ODD_ROWS, corpus_folder, documents, prose
 
 
@@ -123,6 +126,43 @@ def test_the_weights_depend_on_neither_the_batches_nor_the_cores(spark, settings
     assert np.array_equal(train(docs, rounds=2, size=size).frequent.weights, expected)
 
 
+def test_rare_tokens_travel_in_bundles_whose_size_leaves_the_weights_alone(settings, monkeypatch):
+    pick, size, written = Random(5), ModelSize(hash_bits=12, frequent_words=0), {}
+    docs = documents((number, chained(pick)) for number in range(600))
+
+    def noted(rows, purpose):
+        written[purpose] = materialized(rows, purpose)
+        return written[purpose]
+
+    monkeypatch.setattr(tables, "materialized", noted)
+    expected = train(docs, rounds=1, size=size).rare.weights
+    assert written["rare-tokens"].count() < 600 * 200 / 50 and expected.any()
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "700"})
+    assert np.array_equal(train(docs, rounds=1, size=size).rare.weights, expected)
+
+
+@pytest.mark.parametrize("largest", [2, 14])
+def test_scoring_gives_the_softmax_without_an_exponential_per_token(largest, monkeypatch):
+    counts, row = np.arange(1, 17), np.linspace(-largest, largest, 16, dtype=np.float32)
+    odds = counts * np.exp(np.clip(3 * row.astype(float), -30, 30))
+    predict = maxent.scorer(np.tile(row, (64, 1)), maxent.HuffmanTree.grow(counts, 16))
+    monkeypatch.delattr(np, "exp")
+    found = predict(np.arange(16), np.arange(32).reshape(2, 16))
+    assert found == pytest.approx(np.log10(odds / odds.sum()), abs=1e-6)
+
+
+def test_the_lexicon_tells_apart_words_that_differ_only_in_their_last_byte_or_length():
+    # Made-up words on both sides of every length at which the lookup changes.
+    words = ["x" * length + end for length in range(20) for end in ("a", "\0", "é", "\x1f")]
+    words += [f"w{number}" for number in range(8000)]
+    listed = Random(6).sample(words, len(words) // 2)
+    split = Words.of(pa.array(["", " \t".join(words), "\n", "\v" + "\r\f".join(words)]))
+    assert split.bounds.tolist() == [0, 0, len(words), len(words), 2 * len(words)]
+    places = {word: place for place, word in enumerate(listed)}
+    found = Lexicon(pa.array(listed)).places(split)
+    assert found.tolist() == [places.get(word, -1) for word in 2 * words]
+
+
 def test_empty_tables():
     model = train(documents([]), rounds=1, size=ModelSize(hash_bits=8))
     assert score(documents([]), model).isEmpty()
