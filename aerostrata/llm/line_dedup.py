@@ -15,6 +15,7 @@ from fractions import Fraction
 from functools import reduce
 from operator import or_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +24,23 @@ from aerostrata.operators.dedup import first_per_key
 from aerostrata.operators.lookups import lookup, narrowed
 from aerostrata.session import with_defaults
 
-# A ranked token is its rarity level followed by this many bits of its hash.
-_HASH_BITS = 56
+# A ranked token is seven bits of rarity level followed by this many bits of its hash.
+_HASH_BITS = 25
 # Lines with more tokens than this get a second word of parity bits.
 _LONG_LINE = 64
 _TRAITS = ("size", "parity", "long_parity")
+_TOKEN_SET = ("set_hash", "set_check")
+# A band of lengths is this much wider than the lengths that one line can match upwards.
+_BAND_MARGIN = 1.125
 # A pair of lines weighs about as much in a shuffle as this many tokens.
 _TOKENS_PER_PAIR = 4
 _WHILE_DESCRIBING = {
     # A task's counters fit the aggregate's quick map, and hashes never fit a dictionary.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
     "parquet.enable.dictionary": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Lines need no sorting as long as each partition of the repeated ones fits a hash table.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
@@ -48,8 +55,9 @@ def remove_repeated_lines(
     """
     removed = (
         repeated_lines(docs, threshold, counters)
-        .groupBy(F.col("at.document").alias("document"))
+        .groupBy("at.document.digest", F.col("at.document").alias("document"))
         .agg(F.collect_set("at.line_no").alias("removed"))
+        .select("document", "removed")
     )
     rows = docs.select(document_key(), F.struct("*").alias("row"))
     marked = lookup(rows, removed, ["document"]).withColumn("lines", F.split("row.text", "\n"))
@@ -67,20 +75,24 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 2**2
     """Where each line to remove is `at`: a struct of `document.doc_id` and `line_no`, from 0.
 
     A line may be listed more than once. The words of all texts are counted in `counters` hashed
-    counters of a byte each; their number affects speed, never which lines go.
+    counters of four bytes each; their number affects speed, never which lines go.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
     docs = docs.select("doc_id", "text")
-    lines = _described_lines(docs, share, 1 << (counters - 1).bit_length())
     with with_defaults(docs.sparkSession, _WHILE_DESCRIBING):
-        lines = stored(lines.withColumn("line", F.monotonically_increasing_id()), "lines")
-
-    copies = stored(_equal_to_earlier_documents(lines), "copies")
-    suspects = _suspects(lines.join(copies, "line", "left_anti"), share)
+        # Counting and ranking both need every word, and splitting the texts is the dearest step.
+        hashed = _hashed_lines(docs).persist(StorageLevel.DISK_ONLY)
+        try:
+            lines = _described_lines(hashed, share, max((counters - 1).bit_length(), 1))
+            lines = stored(lines.withColumn("line", F.monotonically_increasing_id()), "lines")
+        finally:
+            hashed.unpersist(blocking=True)
+
+    suspects = _suspects(lines.where("NOT is_copy"), share)
     suspects = stored(_with_tokens(suspects, lines, docs), "suspects")
-    return copies.select("at").union(stored(_verified(suspects, share), "matches"))
+    return lines.where("is_copy").select("at").union(stored(_verified(suspects, share), "matches"))
 
 
 def _fields(text: Column) -> Column:
@@ -109,53 +121,76 @@ def _at_least(size: Column, share: Fraction) -> Column:
     return F.call_function("div", product, F.lit(share.denominator)).cast("int")
 
 
-def _rarity_levels(docs: DataFrame, counters: int) -> Column:
-    """An array that holds, for each counter, three times the binary logarithm of its count."""
-    unbroken = docs.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("text"))
-    words = unbroken.select(F.explode(_fields(F.col("text"))).alias("word"))
-    hits = words.select(F.xxhash64("word").bitwiseAND(counters - 1).alias("id"))
-    counts = hits.union(docs.sparkSession.range(counters)).groupBy("id").count()
-    packed = F.col("id") * 128 + F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    in_order = F.sort_array(F.collect_list(packed))
-    return counts.agg(F.transform(in_order, lambda entry: (entry % 128).cast("byte"))).scalar()
-
-
-def _described_lines(docs: DataFrame, share: Fraction, counters: int) -> DataFrame:
-    """What the filters need to know of each line that has words."""
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each line that has words: a digest of them, its traits, and 32-bit `hashes` of its tokens."""
 
-    def ranked(hashed: Column) -> Column:
-        level = F.col("levels")[hashed.bitwiseAND(counters - 1)]
-        high = F.shiftleft(F.coalesce(level.cast("long"), F.lit(0)), _HASH_BITS)
-        return high.bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
+    def parity(hashes: str) -> Column:
+        """Each token flips the one of 64 bits that its last six name."""
+        return F.expr(f"aggregate({hashes}, 0L, (bits, token) -> bits ^ shiftleft(1L, token))")
 
-    tokens = F.sort_array(F.transform(_tokens(), ranked))
-    size = F.array_size("tokens")
-    prefix = F.slice("tokens", 1, size - _at_least(size, share) + 1)
-    # Each token flips one of 64 bits; in the second word, only every other token does.
-    flipped = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63)))"
-    parity, long_parity = (F.expr(flipped.format(bit)) for bit in ("1L", "token >> 6 & 1"))
+    # Sorted among the tokens, a zero divides them into two halves that all lines agree on.
+    zero, size = F.lit(0).cast("long"), F.array_size("hashes")
     return (
         _lines(docs)
         .where(F.col("content").rlike(r"\S"))
-        .withColumn("levels", _rarity_levels(docs, counters))
-        .select("at", tokens.alias("tokens"))
+        .select("at", F.sort_array(F.concat(_tokens(), F.array(zero))).alias("tokens"))
         .select(
             "at",
-            F.struct(F.xxhash64("tokens"), F.xxhash64(size, "tokens")).alias("token_set"),
+            F.xxhash64("tokens").alias("set_hash"),
+            F.xxhash64(F.array_size("tokens"), "tokens").alias("set_check"),
+            F.array_position("tokens", zero).cast("int").alias("middle"),
+            F.expr("transform(array_remove(tokens, 0L), token -> int(token >> 32)) AS hashes"),
+        )
+        .withColumn("lower_parity", parity("slice(hashes, 1, middle - 1)"))
+        .withColumn("upper_parity", parity("slice(hashes, middle, size(hashes))"))
+        .select(
+            "at",
+            *_TOKEN_SET,
             size.alias("size"),
-            parity.alias("parity"),
-            F.when(size > _LONG_LINE, long_parity).alias("long_parity"),
-            F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
+            F.expr("lower_parity ^ upper_parity AS parity"),
+            F.when(size > _LONG_LINE, F.col("lower_parity")).alias("long_parity"),
+            "hashes",
         )
     )
 
 
-def _equal_to_earlier_documents(lines: DataFrame) -> DataFrame:
-    """The `line` and `at` of the lines whose very tokens a line under a smaller id has."""
-    doc_id = F.col("at.document.doc_id")
-    sets = lines.groupBy("token_set").agg(F.min(doc_id).alias("first"), F.max(doc_id).alias("last"))
-    repeated = lookup(lines, sets.where("first < last"), ["token_set"], "inner")
-    return repeated.where(doc_id > F.col("first")).select("line", "at")
+def _rarity_levels(hashed: DataFrame, bits: int) -> Column:
+    """An array over the counters, each of which counts the hashes that share their first `bits`.
+
+    XOR with its counter's entry replaces a hash's leading bits by its level: three times the
+    binary logarithm of the count, less 64.
+    """
+    hits = hashed.select(F.explode("hashes").alias("hash"))
+    hits = hits.select(F.shiftrightunsigned("hash", 32 - bits).alias("id"))
+    counters = hashed.sparkSession.range(2**bits).select(F.col("id").cast("int"))
+    counts = hits.union(counters).groupBy("id").count()
+    level = F.least(F.floor(3 * F.log2("count")), F.lit(127)) - 64
+    leading = F.shiftright(F.shiftleft("id", 32 - bits), _HASH_BITS)
+    packed = F.col("id").cast("long") * 128 + level.bitwiseXOR(leading).bitwiseAND(127)
+    in_order = F.sort_array(F.collect_list(packed))
+    levels = F.transform(in_order, lambda entry: F.shiftleft((entry % 128).cast("int"), _HASH_BITS))
+    return counts.agg(levels).scalar()
+
+
+def _described_lines(hashed: DataFrame, share: Fraction, bits: int) -> DataFrame:
+    """What the filters need to know of each line; it `is_copy` if a smaller id has its tokens."""
+
+    def ranked(token: Column) -> Column:
+        level = F.col("levels")[F.shiftrightunsigned(token, 32 - bits)]
+        return F.coalesce(level, F.lit(0)).bitwiseXOR(token)
+
+    doc_id, size = F.col("at.document.doc_id"), F.col("size")
+    sets = hashed.groupBy(*_TOKEN_SET).agg(
+        F.min(doc_id).alias("first"), F.max(doc_id).alias("last")
+    )
+    repeated = stored(sets.where("first < last").drop("last"), "copies")
+    tokens = F.sort_array(F.transform("hashes", ranked))
+    prefix = F.slice(tokens, 1, size - _at_least(size, share) + 1).alias("prefix")
+    lines = hashed.withColumn("levels", _rarity_levels(hashed, bits))
+    lines = lookup(lines.select("at", *_TOKEN_SET, *_TRAITS, prefix), repeated, _TOKEN_SET)
+    is_copy = F.coalesce(doc_id > F.col("first"), F.lit(False))
+    prefix = F.when(~is_copy, F.col("prefix")).alias("prefix")
+    return lines.select("at", is_copy.alias("is_copy"), *_TRAITS, prefix)
 
 
 def _self_join(rows: DataFrame, condition: Column, how: str) -> DataFrame:
@@ -185,27 +220,48 @@ def _passes_filters(share: Fraction) -> Column:
     in_rest = F.expr("own.parity ^ other.parity").bitwiseXOR(in_half)
     unshared = F.bit_count(in_half) + F.bit_count(in_rest)
     in_reach = F.expr("own.key = other.key AND other.size <= own.reach AND own.size <= other.reach")
-    return in_reach & _suffices(F.shiftright(F.expr("own.size + other.size") - unshared, 1), share)
+    return _suffices(F.shiftright(F.expr("own.size + other.size") - unshared, 1), share) & in_reach
+
+
+def _banded_entries(lines: DataFrame, share: Fraction) -> DataFrame:
+    """The prefix entries under a `key` of token and band, so that unlike lengths never meet.
+
+    Two lines meet in the band of the longer one: an entry that reaches the next band enters both.
+    """
+    growth = _BAND_MARGIN / share
+    band = F.floor(F.log(growth, "size")).cast("int")
+    entries = (
+        lines.withColumns({"band": band, "next_size": F.pow(growth, band + 1)})
+        .select("*", F.posexplode("prefix").alias("place", "token"))
+        .select("*", _reach(share))
+        .select("*", F.expr("explode(if(reach + 1 > next_size, array(0, 1), array(0))) AS step"))
+    )
+    return entries.select("line", "reach", *_TRAITS, F.expr("hash(token, band + step) AS key"))
 
 
 def _suspects(lines: DataFrame, share: Fraction) -> DataFrame:
     """Each `line` that passes the filters with some other, and the `places` where it does."""
-    entries = lines.select("line", *_TRAITS, F.posexplode("prefix").alias("place", "key"))
     partnered = _passes_filters(share) & F.expr("own.line != other.line")
-    entries = entries.select("line", _reach(share), *_TRAITS, "key")
     place = F.col("size") - _at_least(F.expr("size + reach"), share / (1 + share))
-    found = _self_join(entries, partnered, "left_semi")
-    return found.groupBy("line").agg(F.collect_list(place).alias("places"))
+    found = _self_join(_banded_entries(lines, share), partnered, "left_semi")
+    return found.groupBy("line").agg(F.array_distinct(F.collect_list(place)).alias("places"))
 
 
 def _with_tokens(suspects: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the lines' descriptions and all their `tokens`; those of repeated rows come once."""
+
+    def once(rows: DataFrame, order: str) -> DataFrame:
+        """Keys of one type let the join reuse this shuffle, and a leading number sorts fast."""
+        at = F.col("at").cast(lines.schema["at"].dataType)
+        rows = rows.withColumns({"spot": F.xxhash64("at"), "at": at})
+        return first_per_key(rows, keys, [F.col(order)])
+
+    keys = ["spot", "at"]
     suspects, size = measured(suspects, "places", F.count("*"))
-    described = narrowed(lines, suspects, size, "line").join(suspects, "line")
-    described = first_per_key(described, ["at"], [F.col("line")])
+    described = narrowed(lines.drop("is_copy"), suspects, size, "line").join(suspects, "line")
     described = stored(described.withColumn("digest", F.col("at.document.digest")), "described")
     texts = narrowed(docs.withColumn("digest", document_key()["digest"]), described, size, "digest")
-    contents = first_per_key(_lines(texts).join(described, "at"), ["line"], [F.col("line")])
+    contents = once(_lines(texts), "content").join(once(described, "line"), keys)
     return contents.select("line", "at", *_TRAITS, "prefix", "places", _tokens().alias("tokens"))
 
 

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from aerostrata.llm import tables
-from aerostrata.llm.line_dedup import remove_repeated_lines
+from aerostrata.llm.line_dedup import remove_repeated_lines, repeated_lines
 from aerostrata.sinks.scratch import materialized
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import bag
@@ -77,5 +77,34 @@ def test_of_two_texts_under_one_id_exactly_one_keeps_a_shared_line():
     assert bag(cleaned, "n_removed") == {(0,): 1, (1,): 1}
 
 
+def test_one_pass_over_the_texts_serves_both_counting_and_ranking(spark):
+    rows, read = [(1, "a b c d e"), (2, "a b c d"), (3, "f g")], spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(rows).select("doc_id", "text")
+    found = repeated_lines(docs.mapInArrow(noted, docs.schema), counters=16)
+    assert bag(found, "at.document.doc_id") == {(2,): 1}
+    # The second pass fetches the few lines that have to be verified.
+    assert read.value == 2 * len(rows)
+
+
+@pytest.mark.parametrize("threshold", ["0.8", "0.25", "1"])
+def test_a_line_of_any_length_finds_its_longest_possible_match(threshold):
+    rows = []
+    for size in range(1, 140):
+        longest = int(size / Fraction(threshold))
+        for extra in (0, 1):
+            words = [f"w{size}.{extra}.{number}" for number in range(longest + extra)]
+            pair = [" ".join(words[:size]), " ".join(words)]
+            rows.append((2 * size + extra, "\n".join(pair if size % 2 else pair[::-1])))
+    cleaned = remove_repeated_lines(documents(rows), float(threshold), counters=4096)
+    found = bag(cleaned, "row.doc_id", "text", "n_lines", "n_removed")
+    assert found == bag(brute_force(rows, Fraction(threshold)))
+
+
 def test_an_empty_table_stays_empty():
     assert remove_repeated_lines(documents([]), counters=16).isEmpty()
