@@ -24,10 +24,12 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows that hold about `size` bytes of `text`."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], size: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows that hold about `size` bytes of `column`."""
     for batch in batches:
-        run = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // size
+        run = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1] // size
         firsts = np.flatnonzero(np.diff(run, prepend=-1))
         for start, stop in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(start, stop - start)

@@ -5,6 +5,9 @@ text. Spark counts all of them exactly. The most frequent words travel with the
 stay in a table and form the class `rare`. A join finds their leaves in a second tree below that
 class, so the features predict every word itself, and every word is a feature of its own.
 
+A corpus is encoded once: the ids of its tokens and the ranks of its rare words are stored, and
+serve every round of training as well as scoring.
+
 See `maxent` for the model itself, and `parameter_mixing` for how Spark trains it.
 """
 
@@ -18,10 +21,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostrata.llm.arrays import binary_column, bounds_of, list_column, text_slices
+from aerostrata.llm.arrays import binary_column, bounds_of, flat_bytes, list_column, text_slices
 from aerostrata.llm.lexicon import Lexicon, Words, hashes_of
 from aerostrata.llm.maxent import HuffmanTree, RankTree, Tokens, Tree, contexts_of, scorer
 from aerostrata.llm.parameter_mixing import Reader, mixed_weights, shares_of
@@ -30,8 +33,9 @@ from aerostrata.session import with_defaults
 
 # Word ids: all rare and unknown words, the end of a text, then the frequent words by their count.
 _RARE, _END, _FIRST_WORD = 0, 1, 2
-# A text's rare tokens: the words joined by spaces, and the two keys of each context as one number.
-_RARE_COLUMNS = "words string, contexts array<long>"
+# A text's rare words have hashes for keys, and are joined by spaces. The two keys before each of
+# them are one number.
+_ENCODED_COLUMNS = "ids binary, hashes binary, words string, contexts array<long>"
 _RARE_TOKEN = np.dtype([("draw", "<i4"), ("rank", "<i8"), ("context", "<i8")])
 # The draws of one bundle differ only in so many bits, so a replica sorts a sixteenth at a time.
 _BUNDLE_BITS = 28
@@ -84,6 +88,15 @@ class Predictor:
     weights: np.ndarray
 
 
+@dataclass(frozen=True)
+class EncodedCorpus:
+    """The stored `texts` and `rare_tokens` that were made from `docs`."""
+
+    docs: DataFrame
+    texts: DataFrame
+    rare_tokens: DataFrame
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A vocabulary, the choice of a frequent word or the class `rare`, and the choice within it."""
@@ -91,6 +104,7 @@ class LanguageModel:
     vocabulary: Vocabulary
     frequent: Predictor
     rare: Predictor
+    corpus: EncodedCorpus | None = None
 
 
 class _PerWorker:
@@ -106,31 +120,32 @@ class _PerWorker:
         return held["built"]
 
 
-def train(docs: DataFrame, rounds: int = 3, size: ModelSize = ModelSize()) -> LanguageModel:
+def train(
+    docs: DataFrame, rounds: int = 3, size: ModelSize = ModelSize(), held_out: Column | bool = False
+) -> LanguageModel:
     """Learn from every text once, a share of them in each of the `rounds`.
 
+    Rows for which `held_out` is true teach nothing. They are encoded along with the others, so
+    that `score` need not read the same `docs` again.
+
     A null text is empty, repeated rows count each time, and no rows give a model that knows
     nothing. The texts are dealt out by a hash, so the partitions of `docs` do not matter.
     """
     if size.classes < 2 or size.classes % 2:
         raise ValueError("classes must be even")
-    vocabulary = _count_words(docs, size)
-    lexicon = _PerWorker(docs.sparkSession.sparkContext, Lexicon, vocabulary.frequent)
-    texts = docs.select(whole_text(), F.xxhash64("doc_id", "text").alias("draw"))
-
-    def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
-        for batch in text_slices(batches, _SLICE_BYTES):
-            yield _tokens(batch["text"], lexicon.get())[:2]
+    teaches = ~F.lit(held_out).eqNullSafe(True)
+    vocabulary = _count_words(docs.where(teaches), size)
+    corpus = _encoded(docs, vocabulary, teaches, rounds)
 
+    texts = corpus.texts.where("teaches").select("draw", "ids", "hashes")
     tree = HuffmanTree.grow(np.maximum(vocabulary.counts, 1), size.classes)
-    frequent = _fit(texts, read_texts, vocabulary.tokens, tree, rounds, size)
+    frequent = _fit(texts, _read_texts, vocabulary.tokens, tree, rounds, size)
     tree, tokens = vocabulary.rare_tree, int(vocabulary.counts[_RARE])
     rare = Predictor(tree, np.zeros((1, size.classes), np.float16))
     if tokens:
-        bundles = _bundled(_rare_tokens(texts, lexicon, vocabulary), tokens, rounds)
+        bundles = corpus.rare_tokens.where("teaches").select("draw", "bundle")
         rare = _fit(bundles, _read_bundles, tokens, tree, rounds, size)
-    lexicon.shared.destroy()
-    return LanguageModel(vocabulary, frequent, rare)
+    return LanguageModel(vocabulary, frequent, rare, corpus)
 
 
 def score(docs: DataFrame, model: LanguageModel, smoothing: float = 0.1) -> DataFrame:
@@ -141,28 +156,27 @@ def score(docs: DataFrame, model: LanguageModel, smoothing: float = 0.1) -> Data
     is the same under a unigram model that adds `smoothing` to every count, for comparison.
 
     A null or empty text is the end token alone. Null and repeated ids pass through, and an empty
-    table gives an empty result.
+    table gives an empty result. The very DataFrame that `train` got is scored as it was then.
     """
-    vocabulary, context = model.vocabulary, docs.sparkSession.sparkContext
-    lexicon = _PerWorker(context, Lexicon, vocabulary.frequent)
+    vocabulary, corpus, context = model.vocabulary, model.corpus, docs.sparkSession.sparkContext
+    if corpus is None or corpus.docs is not docs:
+        corpus = _encoded(docs, vocabulary, teaches=F.lit(False), rounds=1)
     among_frequent, below_rare = (_shared(context, part) for part in (model.frequent, model.rare))
     shared_counts = context.broadcast(vocabulary.counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (tree, predict), counts = among_frequent.get(), shared_counts.value
-        frequent, depths = lexicon.get(), tree.depths.astype(np.uint8)
+        depths = tree.depths.astype(np.uint8)
         is_known, base_scores = counts > 0, np.log10(counts + smoothing)
         is_known[_RARE], base_scores[_RARE] = False, 0
-        for batch in text_slices(batches, _SLICE_BYTES):
-            ids, contexts, bounds, rare = _tokens(batch["text"], frequent)
+        for batch in text_slices(batches, _SLICE_BYTES, "ids"):
+            ids, contexts, bounds = _decoded(batch)
             # Words of equal depth go through their softmaxes together.
             order, scores = np.argsort(depths.take(ids), kind="stable"), np.empty(len(ids))
             scores[order] = predict(ids.take(order), contexts.take(order, axis=1))
-            per_token = {"n_known": is_known[ids], "base_score": base_scores[ids], "score": scores}
-            sums = {name: np.add.reduceat(each, bounds[:-1]) for name, each in per_token.items()}
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), **sums, **rare}
-            )
+            sums = _sums(bounds[:-1], is_known.take(ids), base_scores.take(ids), scores)
+            row = {name: batch[name] for name in ("row_id", "doc_id")}
+            yield pa.record_batch({**row, "n_tokens": np.diff(bounds), **sums})
 
     # Training never meets an unknown word, so its share is estimated and not learned.
     seen, unknown = int(vocabulary.counts[_RARE]), vocabulary.singletons + 1
@@ -170,28 +184,24 @@ def score(docs: DataFrame, model: LanguageModel, smoothing: float = 0.1) -> Data
     def run_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, predict = below_rare.get()
         counts = np.append(0, np.diff(tree.masses) // np.diff(tree.bounds))
+        base_scores = np.log10(counts + smoothing)
         for batch in batches:
-            rows, ranks = batch["row_id"].to_numpy(), batch["rank"].fill_null(-1).to_numpy()
-            known, contexts = ranks >= 0, batch["context"].to_numpy()
-            base_scores = np.log10(counts + smoothing)[tree.bounds.searchsorted(ranks, "right")]
+            rare = flat_bytes(batch["bundle"])[0].view(_RARE_TOKEN)
+            rows, ranks = flat_bytes(batch["row_ids"])[0].view(np.int64), rare["rank"]
+            known, runs = ranks >= 0, tree.bounds.searchsorted(ranks, "right")
             scores = np.log10(np.where(known, seen, unknown) / (seen + unknown))
-            scores[known] += predict(ranks[known], _keys_of(contexts[known]))
-            per_token = {"n_known": known, "base_score": base_scores, "score": scores}
-            firsts = np.flatnonzero(np.diff(rows, prepend=-1))
-            sums = {name: np.add.reduceat(each, firsts) for name, each in per_token.items()}
-            yield pa.record_batch({"row_id": rows[firsts], **sums})
+            scores[known] += predict(ranks[known], _keys_of(rare["context"][known]))
+            order = np.argsort(rows)
+            firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+            sums = _sums(firsts, known[order], base_scores[runs[order]], scores[order])
+            yield pa.record_batch({"row_id": rows[order[firsts]], **sums})
 
     summed = "n_known long, base_score double, score double"
-    partial = docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
-        run, f"doc_id long, n_tokens long, {summed}, {_RARE_COLUMNS}"
-    )
-    partial = stored(partial.withColumn("row_id", F.monotonically_increasing_id()), "scores")
-
-    rare_words = _uses(partial, "row_id").join(vocabulary.rare, "word", "left")
-    of_rare_words = rare_words.select("row_id", "rank", "context").mapInArrow(
-        run_rare, f"row_id long, {summed}"
-    )
-    partial = partial.drop("words", "contexts")
+    texts = corpus.texts.select("row_id", F.col("doc_id").cast("long"), "ids", "hashes")
+    partial = texts.mapInArrow(run, f"row_id long, doc_id long, n_tokens long, {summed}")
+    # In a job of its own, so that no worker holds both tables of weights.
+    partial = stored(partial, "scores")
+    of_rare_words = corpus.rare_tokens.mapInArrow(run_rare, f"row_id long, {summed}")
     sums = (
         partial.unionByName(of_rare_words, allowMissingColumns=True)
         .groupBy("row_id")
@@ -204,6 +214,12 @@ def score(docs: DataFrame, model: LanguageModel, smoothing: float = 0.1) -> Data
     return sums.withColumn("base_score", base_score).drop("row_id")
 
 
+def _sums(firsts: np.ndarray, *per_token: np.ndarray) -> dict[str, np.ndarray]:
+    """The three figures of the runs of tokens that begin at `firsts`."""
+    sums = (np.add.reduceat(each, firsts) for each in per_token)
+    return dict(zip(("n_known", "base_score", "score"), sums))
+
+
 def _shared(context: SparkContext, predictor: Predictor) -> _PerWorker:
     """A predictor's tree and its `scorer`."""
     kind = type(predictor.tree)
@@ -215,67 +231,107 @@ def _shared(context: SparkContext, predictor: Predictor) -> _PerWorker:
     return _PerWorker(context, build, tuple(predictor.tree), predictor.weights)
 
 
-def _tokens(
-    texts: pa.Array, frequent: Lexicon
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[str, pa.Array]]:
-    """The ids, contexts and bounds of all tokens, ends included, and each text's rare tokens."""
+def _encoded(
+    docs: DataFrame, vocabulary: Vocabulary, teaches: Column, rounds: int
+) -> EncodedCorpus:
+    """Look every word up: frequent ones in the lexicon, and the others by a join."""
+    lexicon = _PerWorker(docs.sparkSession.sparkContext, Lexicon, vocabulary.frequent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            row = {name: batch[name] for name in ("doc_id", "draw", "teaches")}
+            yield pa.record_batch(row | _tokens(batch["text"], lexicon.get()))
+
+    draw, id_type = F.xxhash64("doc_id", "text").alias("draw"), docs.select("doc_id").dtypes[0][1]
+    texts = (
+        docs.select("doc_id", draw, teaches.alias("teaches"), whole_text())
+        .mapInArrow(run, f"doc_id {id_type}, draw long, teaches boolean, {_ENCODED_COLUMNS}")
+        .withColumn("row_id", F.monotonically_increasing_id())
+    )
+    with with_defaults(docs.sparkSession, _WHILE_JOINING):
+        texts = stored(texts, "tokens")
+        ranked = _uses(texts).join(vocabulary.rare, "word", "left")
+        bundles = _bundled(ranked, int(vocabulary.counts[_RARE]), rounds)
+        bundles = stored(bundles, "rare-tokens")
+    lexicon.shared.destroy()
+    return EncodedCorpus(docs, texts, bundles)
+
+
+def _tokens(texts: pa.Array, frequent: Lexicon) -> dict[str, pa.Array]:
+    """The encoded columns of texts; the ids include the ends."""
     words = Words.of(texts)
     places = frequent.places(words)
     rare_words = words.strings(np.flatnonzero(places < 0))
     ids = np.where(places < 0, _RARE, places + _FIRST_WORD)
     ids, bounds = np.insert(ids, words.bounds[1:], _END), words.bounds + np.arange(len(texts) + 1)
-    keys, at = ids.astype(np.int32), np.flatnonzero(ids == _RARE)
-    keys[at] = hashes_of(rare_words).view(np.int32)
-    contexts, rare_bounds = contexts_of(keys, bounds), at.searchsorted(bounds)
-    rare = {
+    hashes, at = hashes_of(rare_words).view(np.int32), np.flatnonzero(ids == _RARE)
+    contexts, rare_bounds = _contexts(ids, hashes, bounds), at.searchsorted(bounds)
+    return {
+        "ids": binary_column(ids, bounds),
+        "hashes": binary_column(hashes, rare_bounds),
         "words": pc.binary_join(list_column(rare_words, rare_bounds), " "),
         "contexts": list_column(contexts.take(at, axis=1).T.ravel().view(np.int64), rare_bounds),
     }
-    return ids, contexts, bounds, rare
 
 
-def _uses(texts: DataFrame, owner: str) -> DataFrame:
-    """A row for each rare token: its text's `owner`, its `pos` among them, `word` and `context`."""
-    words = F.posexplode(F.split("words", " ")).alias("pos", "word")
-    uses = texts.select(owner, "contexts", words).where(F.col("word") != "")
-    return uses.select(owner, "pos", "word", F.expr("contexts[pos] AS context"))
+def _contexts(ids: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The keys before each token: a frequent word's id, or a rare word's hash."""
+    keys = ids.copy()
+    keys[np.flatnonzero(ids == _RARE)] = hashes
+    return contexts_of(keys, bounds)
 
 
-def _keys_of(contexts: np.ndarray) -> np.ndarray:
-    """The two rows of keys behind contexts that are one number each."""
-    return np.ascontiguousarray(contexts).view(np.int32).reshape(-1, 2).T
+def _decoded(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids, contexts and bounds of the tokens of encoded texts."""
+    (packed, bounds), (hashes, _) = flat_bytes(texts["ids"]), flat_bytes(texts["hashes"])
+    ids = packed.view(np.int32)
+    bounds //= ids.itemsize
+    return ids, _contexts(ids, hashes.view(np.int32), bounds), bounds
 
 
-def _rare_tokens(texts: DataFrame, lexicon: _PerWorker, vocabulary: Vocabulary) -> DataFrame:
-    """Every use of a rare word: its `rank`, its `context`, and a `draw`."""
+def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
+    return (_decoded(batch)[:2] for batch in text_slices(batches, _SLICE_BYTES, "ids"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
-            *_, rare = _tokens(batch["text"], lexicon.get())
-            yield pa.record_batch({"draw": batch["draw"], **rare})
 
-    uses = _uses(texts.mapInArrow(run, f"draw long, {_RARE_COLUMNS}"), "draw")
-    ranked = uses.withColumn("draw", F.hash("draw", "pos")).join(vocabulary.rare, "word")
-    return ranked.select(*_RARE_TOKEN.names)
+def _uses(texts: DataFrame) -> DataFrame:
+    """A row for each rare token, with its `word`, its `context` and a `draw` of its own."""
+    words = F.posexplode(F.split("words", " ")).alias("pos", "word")
+    uses = texts.select("row_id", "teaches", "draw", "contexts", words).where("word != ''")
+    return uses.selectExpr(
+        "row_id", "teaches", "hash(draw, pos) AS draw", "word", "contexts[pos] AS context"
+    )
+
+
+def _keys_of(contexts: np.ndarray) -> np.ndarray:
+    """The two rows of keys behind contexts that are one number each."""
+    return np.ascontiguousarray(contexts).view(np.int32).reshape(-1, 2).T
 
 
 def _bundled(rare: DataFrame, tokens: int, rounds: int) -> DataFrame:
-    """Store rare tokens of one replica and round as one `bundle`, under the `draw` of the first."""
+    """Rare tokens of one replica and round as one `bundle`, under the `draw` of the first.
+
+    Those that teach nothing have bundles of their own. Unknown words have the rank -1.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by("share")
             firsts = np.flatnonzero(np.diff(batch["share"].to_numpy(), prepend=-1))
+            bounds = np.append(firsts, batch.num_rows)
             fields = [batch[name].to_numpy() for name in _RARE_TOKEN.names]
             packed = np.rec.fromarrays(fields, dtype=_RARE_TOKEN).view(np.uint8, np.ndarray)
-            bundles = binary_column(packed, np.append(firsts * _RARE_TOKEN.itemsize, len(packed)))
-            yield pa.record_batch({"draw": batch["draw"].take(firsts), "bundle": bundles})
+            columns = {name: batch[name].take(firsts) for name in ("draw", "teaches")}
+            columns["bundle"] = binary_column(packed, bounds * _RARE_TOKEN.itemsize)
+            columns["row_ids"] = binary_column(batch["row_id"].to_numpy(), bounds)
+            yield pa.record_batch(columns)
 
     replica, round_no = shares_of(tokens, rounds)
-    share = F.shiftleft(replica * rounds + round_no, 32 - _BUNDLE_BITS)
-    rare = rare.withColumn("share", share + F.shiftrightunsigned("draw", _BUNDLE_BITS))
-    with with_defaults(rare.sparkSession, _WHILE_JOINING):
-        return stored(rare.mapInArrow(run, "draw int, bundle binary"), "rare-tokens")
+    share = F.shiftleft(replica * rounds + round_no + 1, 32 - _BUNDLE_BITS)
+    share = F.when(F.col("teaches"), share + F.shiftrightunsigned("draw", _BUNDLE_BITS))
+    rare = rare.select("row_id", "teaches", *_RARE_TOKEN.names, share.alias("share"))
+    return rare.fillna({"rank": -1, "share": 0}).mapInArrow(
+        run, "draw int, teaches boolean, bundle binary, row_ids binary"
+    )
 
 
 def _read_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:

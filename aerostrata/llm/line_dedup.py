@@ -34,10 +34,13 @@ _TOKEN_SET = ("set_hash", "set_check")
 _BAND_MARGIN = 1.125
 # A pair of lines weighs about as much in a shuffle as this many tokens.
 _TOKENS_PER_PAIR = 4
-_WHILE_DESCRIBING = {
-    # A task's counters fit the aggregate's quick map, and hashes never fit a dictionary.
+# Spark interprets a lambda, but compiles the same work for elements that are spelled out.
+_SPELLED_OUT = 80
+# Hashes never fit a dictionary.
+_WHILE_VERIFYING = {"parquet.enable.dictionary": "false"}
+_WHILE_DESCRIBING = _WHILE_VERIFYING | {
+    # A task's counters fit the aggregate's quick map.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
-    "parquet.enable.dictionary": "false",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Lines need no sorting as long as each partition of the repeated ones fits a hash table.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -90,27 +93,47 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 2**2
         finally:
             hashed.unpersist(blocking=True)
 
-    suspects = _suspects(lines.where("NOT is_copy"), share)
-    suspects = stored(_with_tokens(suspects, lines, docs), "suspects")
-    return lines.where("is_copy").select("at").union(stored(_verified(suspects, share), "matches"))
+    with with_defaults(docs.sparkSession, _WHILE_VERIFYING):
+        suspects = _suspects(lines.where("NOT is_copy"), share)
+        suspects = stored(_with_tokens(suspects, lines, docs), "suspects")
+        matches = stored(_verified(suspects, share), "matches")
+    return lines.where("is_copy").select("at").union(matches)
 
 
-def _fields(text: Column) -> Column:
-    """A line's words, and empty strings between adjacent spaces; most lines need no pattern."""
-    is_unusual = reduce(or_, map(text.contains, "\t\v\f\r"))
-    spaced = F.when(is_unusual, F.regexp_replace(text, r"\s", " ")).otherwise(text)
-    return F.split(F.lower(spaced), " ")
+def _mapped(values: str, template: str) -> Column:
+    """Like `transform`, by an SQL template; only the rest of a long array goes through a lambda."""
+    first = ", ".join(template.format(f"get({values}, {at})") for at in range(_SPELLED_OUT))
+    rest = f"slice({values}, {_SPELLED_OUT + 1}, size({values}))"
+    rest = f"transform({rest}, item -> {template.format('item')})"
+    return F.expr(f"concat(slice(array({first}), 1, size({values})), {rest})")
+
+
+def _xored(values: str, template: str) -> Column:
+    """The XOR of an SQL template over an array, spelled out as in `_mapped`."""
+    terms = [template.format(f"get({values}, {at})") for at in range(_SPELLED_OUT)]
+    terms = [f"coalesce({term}, 0L)" for term in terms]
+    rest = f"slice({values}, {_SPELLED_OUT + 1}, size({values}))"
+    terms.append(f"aggregate({rest}, 0L, (bits, item) -> bits ^ {template.format('item')})")
+    # Pairing the terms keeps the expression shallow.
+    while len(terms) > 1:
+        terms = [*terms[2:], f"({terms[0]} ^ {terms[1]})"]
+    return F.expr(terms[0])
 
 
-def _tokens() -> Column:
-    """The 64-bit hashes of the distinct words of `content`."""
-    hashes = F.transform(_fields(F.col("content")), lambda word: F.xxhash64(word))
-    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+def _tokenized(lines: DataFrame) -> DataFrame:
+    """Replace `content` by `tokens`, the 64-bit hashes of its distinct words."""
+    tokens = F.array_except(_mapped("words", "xxhash64({})"), F.array(F.xxhash64(F.lit(""))))
+    split = lines.withColumn("words", F.split(F.lower("content"), " "))
+    return split.withColumn("tokens", tokens).drop("content", "words")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
+    """The `content` of each line, with all white space as spaces; most texts need no pattern."""
+    text = F.col("text")
+    is_unusual = reduce(or_, map(text.contains, "\t\v\f\r"))
+    spaced = F.when(is_unusual, F.regexp_replace(text, r"[\t\x0B\f\r]", " ")).otherwise(text)
     numbered = docs.select(document_key(), "text").select(
-        "document", F.posexplode(F.split("text", "\n")).alias("line_no", "content")
+        "document", F.posexplode(F.split(spaced, "\n")).alias("line_no", "content")
     )
     return numbered.select(F.struct("document", "line_no").alias("at"), "content")
 
@@ -123,34 +146,19 @@ def _at_least(size: Column, share: Fraction) -> Column:
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
     """Each line that has words: a digest of them, its traits, and 32-bit `hashes` of its tokens."""
-
-    def parity(hashes: str) -> Column:
-        """Each token flips the one of 64 bits that its last six name."""
-        return F.expr(f"aggregate({hashes}, 0L, (bits, token) -> bits ^ shiftleft(1L, token))")
-
-    # Sorted among the tokens, a zero divides them into two halves that all lines agree on.
-    zero, size = F.lit(0).cast("long"), F.array_size("hashes")
-    return (
-        _lines(docs)
-        .where(F.col("content").rlike(r"\S"))
-        .select("at", F.sort_array(F.concat(_tokens(), F.array(zero))).alias("tokens"))
-        .select(
-            "at",
-            F.xxhash64("tokens").alias("set_hash"),
-            F.xxhash64(F.array_size("tokens"), "tokens").alias("set_check"),
-            F.array_position("tokens", zero).cast("int").alias("middle"),
-            F.expr("transform(array_remove(tokens, 0L), token -> int(token >> 32)) AS hashes"),
-        )
-        .withColumn("lower_parity", parity("slice(hashes, 1, middle - 1)"))
-        .withColumn("upper_parity", parity("slice(hashes, middle, size(hashes))"))
-        .select(
-            "at",
-            *_TOKEN_SET,
-            size.alias("size"),
-            F.expr("lower_parity ^ upper_parity AS parity"),
-            F.when(size > _LONG_LINE, F.col("lower_parity")).alias("long_parity"),
-            "hashes",
-        )
+    # Each token flips the one of 64 bits that its last six name. Its sign puts it into one of two
+    # halves that all lines agree on.
+    parity = _xored("tokens", "shiftleft(1L, int({} & 63))")
+    half_parity = _xored("tokens", "shiftleft({0} >>> 63, int({0} & 63))")
+    size = F.array_size("tokens")
+    return _tokenized(_lines(docs).where(F.ltrim("content") != "")).select(
+        "at",
+        F.xxhash64("tokens").alias("set_hash"),
+        F.xxhash64(size, "tokens").alias("set_check"),
+        size.alias("size"),
+        parity.alias("parity"),
+        F.when(size > _LONG_LINE, half_parity).alias("long_parity"),
+        _mapped("tokens", "int(shiftright({}, 32))").alias("hashes"),
     )
 
 
@@ -160,7 +168,9 @@ def _rarity_levels(hashed: DataFrame, bits: int) -> Column:
     XOR with its counter's entry replaces a hash's leading bits by its level: three times the
     binary logarithm of the count, less 64.
     """
-    hits = hashed.select(F.explode("hashes").alias("hash"))
+    # A task shuffles most of the counters however little it has read, so each core runs only one.
+    hits = hashed.coalesce(hashed.sparkSession.sparkContext.defaultParallelism)
+    hits = hits.select(F.explode("hashes").alias("hash"))
     hits = hits.select(F.shiftrightunsigned("hash", 32 - bits).alias("id"))
     counters = hashed.sparkSession.range(2**bits).select(F.col("id").cast("int"))
     counts = hits.union(counters).groupBy("id").count()
@@ -262,7 +272,7 @@ def _with_tokens(suspects: DataFrame, lines: DataFrame, docs: DataFrame) -> Data
     described = stored(described.withColumn("digest", F.col("at.document.digest")), "described")
     texts = narrowed(docs.withColumn("digest", document_key()["digest"]), described, size, "digest")
     contents = once(_lines(texts), "content").join(once(described, "line"), keys)
-    return contents.select("line", "at", *_TRAITS, "prefix", "places", _tokens().alias("tokens"))
+    return _tokenized(contents.select("line", "at", *_TRAITS, "prefix", "places", "content"))
 
 
 def _verified(suspects: DataFrame, share: Fraction) -> DataFrame:
@@ -282,7 +292,9 @@ def _verified(suspects: DataFrame, share: Fraction) -> DataFrame:
     entries = stored(lookup(entries, keys, ["key"], "inner"), "entries")
 
     is_candidate = _passes_filters(share) & F.expr("other.at < own.at")
-    is_match = _suffices(F.array_size(F.array_intersect("own.tokens", "other.tokens")), share)
+    # Candidates share most of their tokens, so it is quicker to list the others.
+    unshared = F.array_size(F.array_except("own.tokens", "other.tokens"))
+    is_match = _suffices(F.col("own.size") - unshared, share)
     pairs = _self_join(entries.where("NOT crowded"), is_candidate, "inner")
     in_pairs = (
         pairs.selectExpr("own.line AS later", "other.line AS earlier")

@@ -23,6 +23,8 @@ _LARGEST_LOGIT = 30
 # Three such weights still give odds that single precision can hold.
 _LARGEST_WEIGHT = 29
 _CACHE_LINE = 64
+# So many softmaxes stay in a core's own cache, from reading their rows to writing them back.
+_SOFTMAXES_PER_PIECE = 768
 
 
 # A run of tokens: their leaves in a tree, and their contexts.
@@ -157,12 +159,13 @@ def scorer(weights: np.ndarray, tree: Tree) -> Callable[[np.ndarray, np.ndarray]
     def score(ids: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         result = np.ones(len(ids))
         for tokens, rows, prior, branch in _decisions(factors, tree, ids, contexts):
-            odds = _gathered(factors, rows[0])
-            odds *= _gathered(factors, rows[1])
-            odds *= _gathered(factors, rows[2])
-            if may_overshoot:
-                odds.clip(math.exp(-_LARGEST_LOGIT), math.exp(_LARGEST_LOGIT), out=odds)
-            odds *= shares.take(prior, axis=0)
+            odds = shares.take(prior, axis=0)
+            for piece, _, (product, *others) in _pieces(factors, rows):
+                for other in others:
+                    product *= other
+                if may_overshoot:
+                    product.clip(math.exp(-_LARGEST_LOGIT), math.exp(_LARGEST_LOGIT), out=product)
+                odds[piece] *= product
             result[tokens] *= odds.take(_cells(odds, branch)) / np.einsum("ij->i", odds)
         return np.log10(result)
 
@@ -192,26 +195,35 @@ def _step(
     weights: np.ndarray, visits: np.ndarray, rows: np.ndarray, prior: np.ndarray, branch: np.ndarray
 ) -> None:
     """Move the rows of some softmaxes; each `prior` is overwritten by its error."""
-    before = visits.take(rows)
-    np.add.at(visits, rows.ravel(), visits.dtype.type(1))
-    after = visits.take(rows)
-    steps = -1 / (np.sqrt(_PRIOR_VISITS + after) * (1 / _LEARNING_RATE) + after - before)
-    steps = steps.astype(np.float32)
+    steps, shared = _visited(visits, rows)
     # Most rows have one use and are written back whole. Only the others need additions.
-    shared = np.flatnonzero(after - before > 1)
-    used = [_gathered(weights, row) for row in rows]
-    error = _softmax(used, prior)
-    error.ravel()[_cells(error, branch)] -= 1
-    changes = np.einsum("ij,i->ij", error.take(shared, 0, mode="wrap"), steps.take(shared))
+    shared_steps = steps.take(shared)
     steps.put(shared, 0)
-    table = _whole_rows(weights)
-    for row, old, step in zip(rows, used, steps):
-        old += np.einsum("ij,i->ij", error, step)
-        table.put(row, old.view(table.dtype))
+    table, taken = _whole_rows(weights), _cells(prior, branch)
+    for piece, own, used in _pieces(weights, rows):
+        error = _softmax(used, prior[piece])
+        np.subtract.at(prior.ravel(), taken[piece], np.float32(1))
+        used += np.einsum("ij,ki->kij", error, steps[:, piece])
+        table.put(own, used.view(table.dtype))
+    changes = np.einsum("ij,i->ij", prior.take(shared, 0, mode="wrap"), shared_steps)
     # Two weights as one complex number halve the work of the scattered additions.
-    pairs = weights.view(np.complex64)
-    cells = rows.take(shared) * pairs.shape[1] + np.arange(pairs.shape[1])[:, None]
-    np.add.at(pairs.ravel(), cells.ravel(), changes.view(np.complex64).T.ravel())
+    pairs, changes = weights.view(np.complex64), changes.view(np.complex64)
+    firsts = rows.take(shared) * pairs.shape[1]
+    for column, change in enumerate(changes.T):
+        np.add.at(pairs.ravel()[column:], firsts, change)
+
+
+def _visited(visits: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count the uses of rows; return the step of each, and those that share their row."""
+    before = visits.take(rows)
+    np.add.at(visits, rows.ravel(), visits.dtype.type(1))
+    after = visits.take(rows)
+    inertia = np.sqrt(after + _PRIOR_VISITS)
+    inertia *= 1 / _LEARNING_RATE
+    inertia += after
+    inertia -= before
+    after -= before
+    return np.divide(-1, inertia, out=inertia).astype(np.float32), np.flatnonzero(after > 1)
 
 
 def _decisions(
@@ -222,23 +234,27 @@ def _decisions(
         tokens = slice(start, start + _TOKENS_PER_STEP)
         near, far = scrambled(contexts[:, tokens])
         far = scrambled(far)
-        features = np.stack([near, scrambled(near ^ far), far]).view(np.int64)
+        features = np.stack([near, scrambled(near ^ far), far])
         # The upper half of a feature is the distance between its rows, which has to be odd.
-        features |= 1 << 32
+        halves = np.array([features, features >> 32 | 1], np.uint32)
         for at, node, prior, branch in tree.levels(ids[tokens]):
             is_whole = len(at) == len(near)
-            own = features if is_whole else features.take(at, axis=1)
-            rows = own >> 32
-            rows *= node
-            rows += own
+            first, distance = halves if is_whole else halves.take(at, axis=2)
+            rows = distance * node.astype(np.uint32)
+            rows += first
             rows &= len(weights) - 1
-            yield tokens if is_whole else start + at, rows, prior, branch
+            yield tokens if is_whole else start + at, rows.astype(np.intp), prior, branch
 
 
-def _gathered(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Copy rows; reading one cell of each beforehand lets their cache misses overlap."""
-    table.ravel().take(rows * table.shape[1])
-    return table.take(rows, axis=0)
+def _pieces(table: np.ndarray, rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Short runs of softmaxes: their places, the rows of their features, and a copy of those."""
+    size = math.ceil(rows.shape[1] / math.ceil(rows.shape[1] / _SOFTMAXES_PER_PIECE))
+    for start in range(0, rows.shape[1], size):
+        piece = slice(start, start + size)
+        own = rows[:, piece].copy()
+        # Reading one cell of each row beforehand lets their cache misses overlap.
+        table.take(own * table.shape[1])
+        yield piece, own, table.take(own, axis=0)
 
 
 def _cells(table: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -264,7 +280,7 @@ def _whole_rows(table: np.ndarray) -> np.ndarray:
     return table.view(f"V{table.shape[1] * table.itemsize}").ravel()
 
 
-def _softmax(used: list[np.ndarray], prior: np.ndarray) -> np.ndarray:
+def _softmax(used: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Turn log priors into probabilities, in place, by the weights of their three features."""
     logits = used[0] + used[1]
     logits += used[2]

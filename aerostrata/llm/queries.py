@@ -100,7 +100,7 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a model that has learned from nine tenths of them."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=10)
-    model = language_model.train(docs.where(~held_out))
+    model = language_model.train(docs, held_out=held_out)
     return language_model.score(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
