@@ -36,8 +36,12 @@ _BAND_MARGIN = 1.125
 _TOKENS_PER_PAIR = 4
 # Spark interprets a lambda, but compiles the same work for elements that are spelled out.
 _SPELLED_OUT = 80
-# Hashes never fit a dictionary.
-_WHILE_VERIFYING = {"parquet.enable.dictionary": "false"}
+# Hashes never fit a dictionary, and their ranges let no reader skip anything.
+_WHILE_VERIFYING = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 _WHILE_DESCRIBING = _WHILE_VERIFYING | {
     # A task's counters fit the aggregate's quick map.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
@@ -61,6 +65,8 @@ def remove_repeated_lines(
         .groupBy("at.document.digest", F.col("at.document").alias("document"))
         .agg(F.collect_set("at.line_no").alias("removed"))
         .select("document", "removed")
+        # Line numbers are small beside the texts, which a merge join would have to sort.
+        .hint("shuffle_hash")
     )
     rows = docs.select(document_key(), F.struct("*").alias("row"))
     marked = lookup(rows, removed, ["document"]).withColumn("lines", F.split("row.text", "\n"))
@@ -158,7 +164,8 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
         size.alias("size"),
         parity.alias("parity"),
         F.when(size > _LONG_LINE, half_parity).alias("long_parity"),
-        _mapped("tokens", "int(shiftright({}, 32))").alias("hashes"),
+        # Spark sorts numbers unboxed only if their array cannot hold a null.
+        _mapped("tokens", "coalesce(int(shiftright({}, 32)), 0)").alias("hashes"),
     )
 
 
@@ -166,7 +173,7 @@ def _rarity_levels(hashed: DataFrame, bits: int) -> Column:
     """An array over the counters, each of which counts the hashes that share their first `bits`.
 
     XOR with its counter's entry replaces a hash's leading bits by its level: three times the
-    binary logarithm of the count, less 64.
+    binary logarithm of the count, less 64. An entry is one byte, so that most stay in the cache.
     """
     # A task shuffles most of the counters however little it has read, so each core runs only one.
     hits = hashed.coalesce(hashed.sparkSession.sparkContext.defaultParallelism)
@@ -178,7 +185,7 @@ def _rarity_levels(hashed: DataFrame, bits: int) -> Column:
     leading = F.shiftright(F.shiftleft("id", 32 - bits), _HASH_BITS)
     packed = F.col("id").cast("long") * 128 + level.bitwiseXOR(leading).bitwiseAND(127)
     in_order = F.sort_array(F.collect_list(packed))
-    levels = F.transform(in_order, lambda entry: F.shiftleft((entry % 128).cast("int"), _HASH_BITS))
+    levels = F.transform(in_order, lambda entry: (entry % 128).cast("byte"))
     return counts.agg(levels).scalar()
 
 
@@ -187,7 +194,7 @@ def _described_lines(hashed: DataFrame, share: Fraction, bits: int) -> DataFrame
 
     def ranked(token: Column) -> Column:
         level = F.col("levels")[F.shiftrightunsigned(token, 32 - bits)]
-        return F.coalesce(level, F.lit(0)).bitwiseXOR(token)
+        return F.coalesce(F.shiftleft(level, _HASH_BITS), F.lit(0)).bitwiseXOR(token)
 
     doc_id, size = F.col("at.document.doc_id"), F.col("size")
     sets = hashed.groupBy(*_TOKEN_SET).agg(
@@ -250,11 +257,15 @@ def _banded_entries(lines: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _suspects(lines: DataFrame, share: Fraction) -> DataFrame:
-    """Each `line` that passes the filters with some other, and the `places` where it does."""
+    """Each `line` that passes the filters with some other, and the `places` where it does.
+
+    They are the bits of one number. Places 64 apart share a bit, which only adds comparisons.
+    """
     partnered = _passes_filters(share) & F.expr("own.line != other.line")
     place = F.col("size") - _at_least(F.expr("size + reach"), share / (1 + share))
     found = _self_join(_banded_entries(lines, share), partnered, "left_semi")
-    return found.groupBy("line").agg(F.array_distinct(F.collect_list(place)).alias("places"))
+    found = found.select("line", place.alias("place"))
+    return found.groupBy("line").agg(F.expr("bit_or(shiftleft(1L, place % 64)) AS places"))
 
 
 def _with_tokens(suspects: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -281,8 +292,10 @@ def _verified(suspects: DataFrame, share: Fraction) -> DataFrame:
     The few lines of a key are paired, and each pair is verified once. The lines of a crowded key
     bring their tokens instead, and each stops at its first match.
     """
-    entries = suspects.select("*", F.explode("places").alias("place")).withColumns(
-        {"key": F.expr("prefix[place]"), "previous": F.expr("get(prefix, place - 1)")}
+    entries = (
+        suspects.select("*", F.posexplode("prefix").alias("place", "key"))
+        .where("getbit(places, place % 64) = 1")
+        .withColumn("previous", F.expr("get(prefix, place - 1)"))
     )
     # If all lines of a key have the same token before it, they have already met there.
     has_met = F.expr("count(previous) = count(*) AND min(previous) = max(previous)").alias("met")

@@ -106,5 +106,25 @@ def test_a_line_of_any_length_finds_its_longest_possible_match(threshold):
     assert found == bag(brute_force(rows, Fraction(threshold)))
 
 
+def test_prefixes_hold_no_nulls_and_places_fit_one_number_however_long_the_line(monkeypatch):
+    schemas, rows = {}, []
+
+    def noted(table, purpose):
+        schemas[purpose] = table.schema
+        return materialized(table, purpose)
+
+    monkeypatch.setattr(tables, "materialized", noted)
+    # A line's own words are its rarest, so the first shared one comes after them.
+    for own in (63, 64, 65, 130):
+        shared = [f"s{own}.{number}" for number in range(8 * own)]
+        for side in (0, 1):
+            words = [f"w{own}.{side}.{number}" for number in range(own)]
+            rows.append((2 * own + side, " ".join(shared + words)))
+    found = bag(remove_repeated_lines(documents(rows)), "row.doc_id", "n_removed")
+    assert found == {(doc_id, doc_id % 2): 1 for doc_id, _ in rows}
+    assert not schemas["lines"]["prefix"].dataType.containsNull
+    assert schemas["places"]["places"].dataType.typeName() == "long"
+
+
 def test_an_empty_table_stays_empty():
     assert remove_repeated_lines(documents([]), counters=16).isEmpty()
