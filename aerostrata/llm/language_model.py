@@ -43,11 +43,11 @@ _SLICE_BYTES = 2**19
 _SLICES_PER_COUNT = 32
 _COUNTING_GROUPS = 4096
 _WORDS_PER_BUCKET = 2**18
-_WHILE_JOINING = {
+# Distinct words, ranks and hashes never fit a dictionary.
+_WITHOUT_DICTIONARY = {"parquet.enable.dictionary": "false"}
+_WHILE_JOINING = _WITHOUT_DICTIONARY | {
     # Rare tokens need no sorting as long as each partition of the vocabulary fits a hash table.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Ranks and hashes never fit a dictionary.
-    "parquet.enable.dictionary": "false",
     # A row is only a few numbers.
     "spark.sql.execution.arrow.maxRecordsPerBatch": str(2**18),
 }
@@ -355,7 +355,8 @@ def _ranked(rare: DataFrame, buckets: int, classes: int) -> tuple[DataFrame, Ran
     firsts = runs.select(run).append_column("first", pa.array(bounds[:-1]))
     rare = rare.join(F.broadcast(rare.sparkSession.createDataFrame(firsts)), run)
     rank = F.col("first") + F.row_number().over(Window.partitionBy("first").orderBy("word")) - 1
-    return stored(rare.select("word", "count", rank.alias("rank")), "rare-words"), tree
+    with with_defaults(rare.sparkSession, _WITHOUT_DICTIONARY):
+        return stored(rare.select("word", "count", rank.alias("rank")), "rare-words"), tree
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -392,7 +393,8 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
 
 def _count_words(docs: DataFrame, size: ModelSize) -> Vocabulary:
-    counts = stored(_word_counts(docs), "vocabulary")
+    with with_defaults(docs.sparkSession, _WITHOUT_DICTIONARY):
+        counts = stored(_word_counts(docs), "vocabulary")
 
     # At most 512 levels of frequency tell how many of the top ones fit the model.
     may_travel = F.octet_length("word").between(1, size.longest_word)

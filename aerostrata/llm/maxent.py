@@ -203,9 +203,9 @@ def _step(
     for piece, own, used in _pieces(weights, rows):
         error = _softmax(used, prior[piece])
         np.subtract.at(prior.ravel(), taken[piece], np.float32(1))
-        used += np.einsum("ij,ki->kij", error, steps[:, piece])
+        used += _scaled(error, steps[:, piece])
         table.put(own, used.view(table.dtype))
-    changes = np.einsum("ij,i->ij", prior.take(shared, 0, mode="wrap"), shared_steps)
+    changes = _scaled(prior.take(shared, 0, mode="wrap"), shared_steps)
     # Two weights as one complex number halve the work of the scattered additions.
     pairs, changes = weights.view(np.complex64), changes.view(np.complex64)
     firsts = rows.take(shared) * pairs.shape[1]
@@ -213,6 +213,13 @@ def _step(
         np.add.at(pairs.ravel()[column:], firsts, change)
 
 
+def _scaled(errors: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Each row of errors times its steps; broadcasting would start a loop for every short row."""
+    scaled = steps.repeat(errors.shape[1]).reshape(*steps.shape, errors.shape[1])
+    scaled *= errors
+    return scaled
+
+
 def _visited(visits: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Count the uses of rows; return the step of each, and those that share their row."""
     before = visits.take(rows)
@@ -287,5 +294,5 @@ def _softmax(used: np.ndarray, prior: np.ndarray) -> np.ndarray:
     logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
     logits += prior
     odds = np.exp(logits, out=prior)
-    odds /= np.einsum("ij->i", odds)[:, None]
+    odds /= np.einsum("ij->i", odds).repeat(odds.shape[1]).reshape(odds.shape)
     return odds

@@ -163,6 +163,36 @@ def test_the_lexicon_tells_apart_words_that_differ_only_in_their_last_byte_or_le
     assert found.tolist() == [places.get(word, -1) for word in 2 * words]
 
 
+def test_one_encoding_of_the_texts_serves_all_training_and_the_scores(spark):
+    pick, read = Random(7), spark.sparkContext.accumulator(0)
+    plain = documents((number, chained(pick)) for number in range(30)).select("doc_id", "text")
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs, size = plain.mapInArrow(noted, plain.schema), ModelSize(hash_bits=10, frequent_words=20)
+    model = train(docs, rounds=2, size=size, held_out=docs["doc_id"] < 5)
+    found = sorted(score(docs, model).collect())
+    # The other pass counts the words.
+    assert read.value == 2 * 30 and model.vocabulary.tokens == 25 * 201
+    assert np.array(found) == pytest.approx(np.array(sorted(score(plain, model).collect())))
+
+
+def test_a_step_follows_the_gradient_for_shared_and_unshared_rows():
+    pick, tokens = np.random.default_rng(8), 2000
+    weights, visits = maxent.zero_weights(8192, 16), np.zeros(8192)
+    weights[:] = pick.normal(size=weights.shape)
+    rows, branch = pick.integers(8192, size=(3, tokens)), pick.integers(16, size=tokens)
+    odds, expected = np.exp(weights[rows].sum(axis=0, dtype=float)), weights.astype(float)
+    error = odds / odds.sum(axis=1, keepdims=True) - np.eye(16)[branch]
+    uses = np.bincount(rows.ravel(), minlength=8192)
+    np.subtract.at(expected, rows, error / (2 * np.sqrt(uses + 16) + uses)[rows, None])
+    maxent._step(weights, visits, rows, np.zeros((tokens, 16), np.float32), branch)
+    assert np.allclose(weights, expected, rtol=0, atol=1e-5) and np.array_equal(visits, uses)
+
+
 def test_empty_tables():
     model = train(documents([]), rounds=1, size=ModelSize(hash_bits=8))
     assert score(documents([]), model).isEmpty()
